@@ -1,0 +1,88 @@
+"""Opening tasks that name their own dataset file, as benchmark YAML files define them."""
+
+import logging
+from collections.abc import Mapping, Sequence
+from typing import Any
+
+import yaml
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from castgauge.functions.names import column
+from castgauge.operators import series as series_ops
+from castgauge.operators.ordered import with_position
+from castgauge.operators.task_definitions import FIELDS, check_definitions
+from castgauge.operators.windows import Benchmark, column_problems
+from castgauge.sources.files import parse_task_lists, read_folder
+from castgauge.sources.schemas import TABLES
+from castgauge.sources.storage import materialize
+from castgauge.sources.tables import SchemaError, read_parquet
+
+log = logging.getLogger(__name__)
+
+# Tasks that agree in these settings read the same series table.
+_SOURCE = ["dataset_path", "dataset_config", "id_column", "timestamp_column", "generate_univariate_targets_from"]
+
+
+def open_task(spark: SparkSession, **definition: Any) -> Benchmark:
+    """The benchmark of a single task, given by the fields of a benchmark file. Its `task_id` is 0."""
+    return open_tasks(spark, [definition])[0]
+
+
+def open_tasks(spark: SparkSession, definitions: Sequence[Mapping[str, Any]]) -> list[Benchmark]:
+    """Like `open_benchmark`, for definitions given in Python."""
+    content = yaml.safe_dump({"tasks": [dict(definition) for definition in definitions]})
+    one_row = spark.range(1, numPartitions=1)
+    return _open(one_row.select(F.lit("definitions.yaml").alias("path"), F.lit(content).alias("content")))
+
+
+def open_benchmark(spark: SparkSession, path: str) -> list[Benchmark]:
+    """The tasks of a YAML file or a folder of them, as one benchmark per dataset, since each has columns of its own.
+
+    A task's dataset is the Parquet file, folder or glob `dataset_path`, or its subfolder `dataset_config`. Tasks are
+    numbered in the order written. Any invalid definition, or column that doesn't fit the dataset, is refused.
+    """
+    return _open(read_folder(spark, path))
+
+
+def _open(files: DataFrame) -> list[Benchmark]:
+    entries = parse_task_lists(files).select("path", "problem", F.posexplode_outer("entries").alias("number", "entry"))
+    checked = materialize(check_definitions(entries), "definitions")
+    if bad := checked.where("problem IS NOT NULL OR reason IS NOT NULL").first():
+        raise ValueError(f"{bad.path}: {bad.problem or f'task {bad.number}: {bad.reason}'}")
+    if outdated := checked.where("size(old_names) > 0").first():
+        log.warning("%s uses the outdated field names %s", outdated.path, outdated.old_names)
+
+    expanded_as = F.when(F.isnotnull("generate_univariate_targets_from"), F.col("target")[0]).alias("expanded_as")
+    source = F.struct(*_SOURCE, expanded_as)
+    tasks = with_position(checked, ["path", "number"]).select(
+        F.col("position").alias("task_id"), F.xxhash64(F.to_json(source)).alias("dataset_id"), *FIELDS
+    )
+    sources = tasks.groupBy("dataset_id", source.alias("source")).agg(F.min("task_id").alias("first_task"))
+    return [
+        _open_dataset(tasks.where(F.col("dataset_id") == found.dataset_id), found.dataset_id, found.source)
+        for found in sources.orderBy("first_task").collect()
+    ]
+
+
+def _open_dataset(tasks: DataFrame, dataset_id: int, source: Row) -> Benchmark:
+    path = "/".join(filter(None, [source.dataset_path, source.dataset_config]))
+    names = {"id_column": source.id_column, "timestamp_column": source.timestamp_column}
+    stored = series_ops.check_layout(read_parquet(tasks.sparkSession, path), **names)
+    series = stored.select(
+        F.lit(dataset_id).cast("bigint").alias("dataset_id"),
+        column(source.id_column).cast("string").alias("series_id"),
+        column(source.timestamp_column).cast("array<timestamp_ntz>").alias("timestamps"),
+        *(column(name) for name in stored.columns if name not in (*names.values(), *TABLES["series"])),
+    )
+    if chosen := source.generate_univariate_targets_from:
+        columns = series_ops.ALL_NUMERIC if chosen == [series_ops.ALL_NUMERIC] else chosen
+        series = series_ops.expand_univariate(series, columns, source.expanded_as)
+    if unfit := column_problems(tasks, series).first():
+        raise SchemaError(f"Task {unfit.task_id}, {unfit.role} column {unfit.column_name}: {unfit.problem} in {path}")
+
+    def named_in(*lists: str) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.concat(*lists)))))
+
+    named = tasks.agg(named_in("target"), named_in("known_dynamic_columns", "past_dynamic_columns")).first()
+    return Benchmark.of(tasks, series, *named)
