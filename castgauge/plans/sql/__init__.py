@@ -1,0 +1,39 @@
+"""What each job returns, stated a second time as plain DuckDB SQL over the input tables.
+
+The statements favour the obvious formulation over the fast one, so they serve as a specification that tests compare
+the jobs with. Definitions that several of them share are common table expressions in `terms/`; a file names the ones
+it needs in a line `-- uses: a, b`.
+"""
+
+import re
+from importlib.resources import files
+
+_USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
+
+
+def names() -> list[str]:
+    """The jobs that have a statement."""
+    return sorted(entry.name.removesuffix(".sql") for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
+
+
+def statement(job: str) -> str:
+    """A job's statement, preceded by all the shared definitions that it needs."""
+    body, terms = _read(f"{job}.sql"), {}
+    _gather(body, terms)
+    if not terms:
+        return body
+    definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in terms.items())
+    return f"WITH {definitions}\nSELECT * FROM (\n{body})"
+
+
+def _read(path: str) -> str:
+    return files(__name__).joinpath(path).read_text(encoding="utf-8")
+
+
+def _gather(text: str, terms: dict[str, str]) -> None:
+    for line in _USES.findall(text):
+        for name in line.split(", "):
+            if name not in terms:
+                definition = _read(f"terms/{name}.sql")
+                _gather(definition, terms)
+                terms[name] = definition
