@@ -111,9 +111,8 @@ def target_files(parsed: DataFrame) -> DataFrame:
     )
     settings = frequency.task_settings(frequency.SETTINGS_BY_RESAMPLING_UNIT, lambda name: unit == name)
     checks = {"a target is malformed": _any_malformed("targets"), "fewer than two times": F.size("times") < 2}
-    return with_problem(files, checks).select(
-        *FILE_KEY, "path", "problem", "targets", grid.alias("grid"), F.inline(F.array(settings))
-    )
+    described = with_problem(files, checks).withColumns({"grid": grid, "settings": settings})
+    return described.select(*FILE_KEY, "path", "problem", "targets", "grid", "settings.*")
 
 
 class _Grid:

@@ -38,20 +38,12 @@ def median_ensemble(usable: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
     A group holds one row per model, so it stays small however large a task is.
     """
-    if "quantiles" not in usable.columns:
-        usable = usable.withColumn("quantiles", F.array().cast("array<array<double>>"))
-    members = usable.groupBy(*SLOT_KEY).agg(
-        F.collect_list("forecast").alias("forecasts"),
-        F.collect_list("quantiles").alias("quantiles"),
+    medians = {"forecast": arrays.stepwise_median, "quantiles": median_quantiles}
+    return usable.groupBy(*SLOT_KEY).agg(
+        F.count("*").cast("int").alias("n_models"),
+        *(median(F.collect_list(name)).alias(name) for name, median in medians.items() if name in usable.columns),
         *(F.first(name).alias(name) for name in carry),
     )
-    return members.select(
-        *SLOT_KEY,
-        F.size("forecasts").alias("n_models"),
-        arrays.stepwise_median(F.col("forecasts")).alias("forecast"),
-        median_quantiles(F.col("quantiles")).alias("quantiles"),
-        *carry,
-    )
 
 
 def never_negative(past: Column) -> Column:

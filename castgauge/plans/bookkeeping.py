@@ -7,6 +7,7 @@ repeat and come in any order.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castgauge.functions.numbers import defined
 from castgauge.operators.joins import lookup_join
 from castgauge.operators.logs import standing
 from castgauge.sources.catalog_store import DOWNLOAD_DETAILS, METRIC_KEY, CatalogStore
@@ -74,4 +75,4 @@ def metric_lookup(
     if dataset is not None:
         found = found.where(F.col("unified_id" if isinstance(dataset, str) else "dataset_id") == dataset)
     key = [name for name in METRIC_KEY if name != "metric_name" or metric_name is None]
-    return found.select(*key, "metric_value", *shown)
+    return found.select(*key, defined("metric_value").alias("metric_value"), *shown)

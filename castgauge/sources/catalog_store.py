@@ -107,7 +107,7 @@ class CatalogStore:
 
     def apply_metric_log(self, batch: DataFrame) -> None:
         """Merge a batch of the metric log."""
-        self._merge_metrics(batch, _sequence(F.col("write_id")))
+        self._merge_metrics(batch.withColumn("metric_value", defined("metric_value")), _sequence(F.col("write_id")))
 
     def write_metrics(self, writes: DataFrame) -> DataFrame:
         """Merge a job's own metric values, at most one per key, and return them. Fields left out are null."""
