@@ -6,13 +6,14 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castgauge.forecasters.base import DEFAULT_MAX_CONTEXT, FORECASTERS, LocalForecaster, attach_members
+from castgauge.forecasters.base import DEFAULT_MAX_CONTEXT, FORECASTERS, Committee, LocalForecaster
 from castgauge.functions import arrays
 from castgauge.functions.metrics import STANDARD_METRICS, quantile_metric_names
 from castgauge.functions.numbers import finite
 from castgauge.functions.text import lookup, texts
 from castgauge.operators import scoring
 from castgauge.operators.joins import lookup_join
+from castgauge.operators.windows import SLOT_KEY
 from castgauge.sources.storage import materialize
 
 DEFAULT_MEMBERS = ("auto_ets", "auto_theta", "seasonal_naive", "naive", "drift")
@@ -20,10 +21,18 @@ DEFAULT_MEMBERS = ("auto_ets", "auto_theta", "seasonal_naive", "naive", "drift")
 # Mixes are compared on their point forecasts, so each quantile metric is stood in for by its counterpart at the median.
 _POINT_COUNTERPARTS = {"MQL": "MAE", "WQL": "WAPE", "SQL": "MASE"}
 _ERROR_DECIMALS = 9
+_VALIDATION_COLUMNS = [*SLOT_KEY, "abs_scale", "squared_scale", "forecasts", "inference_time_s"]
+
+
+class _SideBySide(Committee):
+    """Gives the members' point `forecasts` as they are."""
+
+    def combine(self, forecasts: Column, quantiles: Column) -> dict[str, Column]:
+        return {"forecasts": forecasts}
 
 
 @FORECASTERS.register
-class AutoMix(LocalForecaster):
+class AutoMix(Committee):
     """Learns member weights on a task's first window and reuses them for the later ones.
 
     The last horizon of each past in the first window is held out. Every mix whose weights are multiples of
@@ -36,8 +45,7 @@ class AutoMix(LocalForecaster):
     def __init__(
         self, members: Sequence[str] = DEFAULT_MEMBERS, parts: int = 3, max_context: int | None = DEFAULT_MAX_CONTEXT
     ):
-        super().__init__(max_context)
-        self.members = {name: FORECASTERS.create(name) for name in members}
+        super().__init__({name: FORECASTERS.create(name) for name in members}, max_context)
         if unfit := [name for name, member in self.members.items() if not isinstance(member, LocalForecaster)]:
             raise ValueError(f"Only models that forecast each series on its own can be mixed, not {unfit}")
         picks = combinations_with_replacement(self.members, parts)
@@ -47,19 +55,18 @@ class AutoMix(LocalForecaster):
         chosen = materialize(self.choose_mixes(inputs), "mixes")
         return super().prepare(lookup_join(inputs, chosen, ["task_id"], ["series_id"], "left"))
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        weights, members = F.lit(self.mixes)[F.zeroifnull("mix")], F.array(*self.members)
+    def combine(self, forecasts: Column, quantiles: Column) -> dict[str, Column]:
+        weights = self._mix_table()[F.zeroifnull("mix")]
 
-        def mixed_level(_: Column, level: Column) -> Column:
-            return _weighted(F.transform(members["quantiles"], lambda lists: lists[level]), weights)
+        def mixed_levels(members: Column) -> Column:
+            return F.transform(members[0], lambda _, at: _weighted(F.transform(members, lambda own: own[at]), weights))
 
-        mixed = {
+        return {
             "weights": F.map_from_arrays(texts(self.members), weights),
-            "forecast": _weighted(members["forecast"], weights),
-            "quantiles": F.transform("quantile_levels", mixed_level),
+            "forecast": _weighted(forecasts, weights),
+            "quantiles": arrays.let(quantiles, mixed_levels),
             "training_time_s": F.when(_is_validated(), F.col("training_time_s")).otherwise(0.0),
         }
-        return attach_members(rows, self.members).withColumns(mixed).drop("mix", *self.members)
 
     def choose_mixes(self, inputs: DataFrame) -> DataFrame:
         """Per task: the position of its best `mix`, its `validation_error`, and the mean time per validated slot."""
@@ -67,25 +74,28 @@ class AutoMix(LocalForecaster):
         rewound = inputs.where(_is_validated()).withColumns(
             {"past": F.slice("past", 1, F.size("past") - horizon), "actual": arrays.tail(F.col("past"), horizon)}
         )
-        forecasts = attach_members(super().prepare(scoring.with_scales(rewound)), self.members)
+        forecasts = _SideBySide(self.members, self.max_context).predict(scoring.with_scales(rewound))
 
         point_metrics = [name for name in STANDARD_METRICS if name not in quantile_metric_names()]
         usable = lookup({name: name for name in point_metrics} | _POINT_COUNTERPARTS, F.upper("eval_metric.name"))
         validation = forecasts.select(
-            *("task_id", "window_idx", "target_name", "abs_scale", "squared_scale", "inference_time_s"),
+            *_VALIDATION_COLUMNS,
             F.transform("actual", finite).alias("actual"),
             F.array(F.col("eval_metric").withField("name", F.coalesce(usable, F.lit("MASE")))).alias("metrics"),
-            F.array(*self.members)["forecast"].alias("forecasts"),
         )
         validation = materialize(validation, "validation")
 
-        candidates = validation.select("*", F.posexplode(F.lit(self.mixes)).alias("mix", "weights"))
+        candidates = validation.select("*", F.posexplode(self._mix_table()).alias("mix", "weights"))
         candidates = candidates.withColumn("forecast", _weighted(F.col("forecasts"), F.col("weights")))
         error = finite(F.col("scores")[0])
         ranking = F.when(error.isNotNull(), F.struct(F.round(error, _ERROR_DECIMALS), "mix"))
         best = scoring.task_scores(candidates, ["task_id", "mix"], point_metrics).groupBy("task_id")
         best = best.agg(F.min_by("mix", ranking).alias("mix"), F.min_by(error, ranking).alias("validation_error"))
-        return best.join(validation.groupBy("task_id").agg(F.avg("inference_time_s").alias("training_time_s")), "task_id")
+        times = validation.groupBy("task_id").agg(F.avg("inference_time_s").alias("training_time_s"))
+        return best.join(times, "task_id")
+
+    def _mix_table(self) -> Column:
+        return F.array(*map(arrays.doubles, self.mixes))
 
 
 def _is_validated() -> Column:

@@ -8,10 +8,11 @@ from typing import Any, ClassVar
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from castgauge.forecasters.batching import in_batches
 from castgauge.functions import arrays
-from castgauge.functions.names import column
+from castgauge.functions.normal import normal_quantile
 from castgauge.functions.numbers import finite
 from castgauge.operators.model_inputs import slot_inputs
 from castgauge.operators.windows import SLOT_KEY, Benchmark
@@ -47,12 +48,14 @@ FORECASTERS: Registry[Forecaster] = Registry("forecaster")
 
 def finite_context(max_context: int | None = None) -> Column:
     """The end of `past`, with each missing or infinite value replaced by the last earlier finite one, else 0."""
-    return arrays.let(arrays.forward_fill(F.transform("past", finite)), lambda filled: arrays.tail(filled, max_context))
+    past = F.col("past")
+    filled = F.when(arrays.all_finite(past), past).otherwise(arrays.forward_fill(F.transform(past, finite)))
+    return arrays.let(filled, lambda values: arrays.tail(values, max_context))
 
 
-def point_as_quantiles() -> Column:
+def point_as_quantiles(forecast: Column) -> Column:
     """`quantiles` for a model without a spread: the point forecast at every level."""
-    return F.array_repeat("forecast", F.size("quantile_levels"))
+    return F.array_repeat(forecast, F.size("quantile_levels"))
 
 
 class LocalForecaster(Forecaster):
@@ -62,7 +65,9 @@ class LocalForecaster(Forecaster):
         self.max_context = max_context
 
     def predict(self, inputs: DataFrame) -> DataFrame:
-        return self.attach(self.prepare(inputs))
+        modelled = self.prepare(inputs).withColumn("_model", self.model())
+        modelled = modelled.withColumn("z_scores", F.transform("quantile_levels", normal_quantile))
+        return modelled.withColumns(self.outputs(F.col("_model"))).drop("_model", "context", "z_scores")
 
     def prepare(self, inputs: DataFrame) -> DataFrame:
         """Add `context`, and deal the slots out evenly, so that a large task's fits use the whole cluster.
@@ -74,19 +79,36 @@ class LocalForecaster(Forecaster):
         return dealt.sortWithinPartitions("seasonality", "horizon", F.size("context"))
 
     @abstractmethod
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add `forecast` and `quantiles` to prepared rows, without moving them."""
+    def model(self) -> Column:
+        """The costly part of a prepared row's forecast, of any type. It is evaluated once per row."""
 
+    @abstractmethod
+    def outputs(self, model: Column) -> dict[str, Column]:
+        """`forecast`, `quantiles` and any further columns, from the value of `model`.
+
+        They may use the prepared row and its `z_scores`, the standard normal quantile of each level.
+        """
+
+
+class Committee(LocalForecaster):
+    """A model that combines other local models. All their fits share one trip to Python."""
+
+    def __init__(self, members: Mapping[str, LocalForecaster], max_context: int | None = DEFAULT_MAX_CONTEXT):
+        super().__init__(max_context)
+        self.members = members
 
-def attach_members(rows: DataFrame, members: Mapping[str, LocalForecaster]) -> DataFrame:
-    """Add a struct(forecast, quantiles) for each member, and the `inference_time_s` of them all."""
-    kept, seconds = [*rows.columns], F.lit(0.0)
-    for name, member in members.items():
-        attached = member.attach(rows)
-        spent = F.col("inference_time_s") if "inference_time_s" in attached.columns else F.lit(0.0)
-        rows = attached.select(*map(column, kept), F.struct("forecast", "quantiles", spent.alias("seconds")).alias(name))
-        kept, seconds = [*kept, name], seconds + F.col(name)["seconds"]
-    return rows.withColumn("inference_time_s", seconds)
+    def model(self) -> Column:
+        return F.struct(*(member.model().alias(name) for name, member in self.members.items()))
+
+    def outputs(self, model: Column) -> dict[str, Column]:
+        results = [member.outputs(model[name]) for name, member in self.members.items()]
+        forecasts, quantiles = (F.array(*(result[name] for result in results)) for name in ("forecast", "quantiles"))
+        seconds = sum((result.get("inference_time_s", 0.0) for result in results), F.lit(0.0))
+        return self.combine(forecasts, quantiles) | {"inference_time_s": seconds}
+
+    @abstractmethod
+    def combine(self, forecasts: Column, quantiles: Column) -> dict[str, Column]:
+        """The outputs, from lists that have one entry per member."""
 
 
 class SeriesForecaster(LocalForecaster):
@@ -106,12 +128,17 @@ class SeriesForecaster(LocalForecaster):
     def forecast(self, fitted: Any, horizon: int) -> dict[str, Any]:
         """`forecast` and any extra fields, from what `fit` returned."""
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        fields = ", ".join(filter(None, [self.extra_fields, "forecast array<double>, training_time_s double"]))
-        result = in_batches(self._one_by_one, fields, F.col("context"), F.col("seasonality"), F.col("horizon"))
-        unpacked = rows.withColumn("_result", result).select("*", "_result.*")
-        derived = {"quantiles": point_as_quantiles(), "inference_time_s": F.col("seconds") - F.col("training_time_s")}
-        return unpacked.withColumns(derived).drop("_result", "seconds")
+    def model(self) -> Column:
+        return in_batches(self._one_by_one, self._fields(), F.col("context"), F.col("seasonality"), F.col("horizon"))
+
+    def outputs(self, model: Column) -> dict[str, Column]:
+        return {name: model[name] for name in (*StructType.fromDDL(self._fields()).names, "error")} | {
+            "quantiles": point_as_quantiles(model["forecast"]),
+            "inference_time_s": model["seconds"] - model["training_time_s"],
+        }
+
+    def _fields(self) -> str:
+        return ", ".join(filter(None, [self.extra_fields, "forecast array<double>, training_time_s double"]))
 
     def _one_by_one(self, values: np.ndarray, seasonality: int, horizon: int) -> dict[str, list]:
         results = []
@@ -130,7 +157,7 @@ def run_forecaster(forecaster: Forecaster, benchmark: Benchmark, output: Output)
     inputs = slot_inputs(benchmark)
     started = time.perf_counter()
     predicted = forecaster.predict(inputs)
-    produced = [name for name in predicted.columns if name not in (*inputs.columns, "context")]
+    produced = [name for name in predicted.columns if name not in inputs.columns]
     observed, counter = counted(predicted.select(*SLOT_KEY, "horizon", "quantile_levels", *produced))
     forecasts = output.write("forecasts", observed)
     share = (time.perf_counter() - started) / max(counter.get["rows"], 1)

@@ -1,7 +1,5 @@
 """Baseline forecasters. They are column expressions, so they need neither Python workers nor a shuffle."""
 
-from abc import abstractmethod
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,16 +14,15 @@ def filled_context(max_context: int | None = None) -> Column:
 
 
 class Baseline(LocalForecaster):
-    """With `intervals`, quantiles spread like a random walk's; without, each equals the point forecast."""
+    """A forecaster whose `model` is its point forecast.
+
+    With `intervals`, quantiles spread like a random walk's; without, each equals the point forecast.
+    """
 
     def __init__(self, max_context: int | None = DEFAULT_MAX_CONTEXT, intervals: bool = False):
         super().__init__(max_context)
         self.intervals = intervals
 
-    @abstractmethod
-    def point(self, context: Column) -> Column:
-        """The point forecast from a context without gaps."""
-
     def lag(self) -> Column:
         """The distance at which the model expects the series to repeat itself."""
         return F.lit(1)
@@ -33,13 +30,12 @@ class Baseline(LocalForecaster):
     def prepare(self, inputs: DataFrame) -> DataFrame:
         return inputs.withColumn("context", filled_context(self.max_context))
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("forecast", self.point(F.col("context")))
+    def outputs(self, model: Column) -> dict[str, Column]:
         if not self.intervals:
-            return rows.withColumn("quantiles", point_as_quantiles())
+            return {"forecast": model, "quantiles": point_as_quantiles(model)}
         deviations = baselines.random_walk_deviations(F.col("context"), F.col("horizon"), self.lag())
-        quantiles = baselines.normal_quantiles(F.col("forecast"), deviations, F.col("quantile_levels"))
-        return rows.withColumn("quantiles", quantiles)
+        quantiles = arrays.let(deviations, lambda bound: baselines.normal_quantiles(model, bound, F.col("z_scores")))
+        return {"forecast": model, "quantiles": quantiles}
 
 
 @FORECASTERS.register
@@ -51,8 +47,8 @@ class SeasonalNaive(Baseline):
     def __init__(self, max_context: int | None = None, intervals: bool = False):
         super().__init__(max_context, intervals)
 
-    def point(self, context: Column) -> Column:
-        return baselines.seasonal_naive(context, F.col("seasonality"), F.col("horizon"))
+    def model(self) -> Column:
+        return baselines.seasonal_naive(F.col("context"), F.col("seasonality"), F.col("horizon"))
 
     def lag(self) -> Column:
         return F.when(F.size("context") > F.col("seasonality"), F.col("seasonality")).otherwise(1)
@@ -64,8 +60,8 @@ class Naive(Baseline):
 
     name = "naive"
 
-    def point(self, context: Column) -> Column:
-        return baselines.naive(context, F.col("horizon"))
+    def model(self) -> Column:
+        return baselines.naive(F.col("context"), F.col("horizon"))
 
 
 @FORECASTERS.register
@@ -74,5 +70,5 @@ class Drift(Baseline):
 
     name = "drift"
 
-    def point(self, context: Column) -> Column:
-        return F.transform(baselines.drift(context, F.col("horizon")), or_zero)
+    def model(self) -> Column:
+        return F.transform(baselines.drift(F.col("context"), F.col("horizon")), or_zero)

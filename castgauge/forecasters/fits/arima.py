@@ -9,7 +9,7 @@ from itertools import product
 
 import numpy as np
 
-from castgauge.forecasters.fits.common import aicc, require_length, seasonal_profile, seasonal_trend
+from castgauge.forecasters.fits.common import MIN_LENGTH, aicc, fit_season, require_length
 
 _STRONG_SEASON = 0.64
 _KPSS_5_PERCENT = 0.463
@@ -23,8 +23,8 @@ _RIDGE = 1e-9
 def fit_arima(values: np.ndarray, season: int, horizon: int) -> dict:
     """Per series, the chosen `form`, the `forecast` and its standard `deviations`."""
     require_length(values)
-    season = season if values.shape[1] > 2 * season + _MAX_AR_ORDER else 1
-    seasonal = _has_strong_season(values, season)
+    season = season if values.shape[1] > season + MIN_LENGTH else 1
+    seasonal = fit_season(values, season).strength > _STRONG_SEASON
     ordinary = np.where(seasonal, _wanders(values[:, season:] - values[:, :-season]), _wanders(values))
     form, (forecast, deviations) = np.empty(len(values), dtype=object), np.empty((2, len(values), horizon))
     for d, seasonal_d in set(zip(ordinary.tolist(), seasonal.tolist())):
@@ -33,12 +33,6 @@ def fit_arima(values: np.ndarray, season: int, horizon: int) -> dict:
     return {"form": form, "forecast": forecast, "deviations": deviations}
 
 
-def _has_strong_season(values: np.ndarray, season: int) -> np.ndarray:
-    detrended = values - seasonal_trend(values, season)
-    remainder = detrended - seasonal_profile(detrended, season)[:, np.arange(values.shape[1]) % season]
-    return (season > 1) & (np.nanvar(remainder, axis=1) < (1 - _STRONG_SEASON) * np.nanvar(detrended, axis=1))
-
-
 def _wanders(values: np.ndarray) -> np.ndarray:
     """Whether the KPSS test rejects a constant level."""
     length, centred = values.shape[1], values - values.mean(axis=1, keepdims=True)
@@ -73,7 +67,7 @@ def _best_arma(series: np.ndarray, season: int, ar_lags: list[int], with_constan
     gram = (filtered @ filtered.swapaxes(-1, -2))[:, :, None]
 
     orders = product(range(_MAX_AR_ORDER + 1), range(len(ar_lags) - _MAX_AR_ORDER + 1), range(1 + with_constant))
-    masks = np.array([[*(lag <= p or (sp and lag == season) for lag in ar_lags), c] for p, sp, c in orders], dtype=float)
+    masks = np.array([[*(lag <= p or (sp and lag == season) for lag in ar_lags), c] for p, sp, c in orders], float)
     system = gram[..., :-1, :-1] * masks[:, None] * masks[:, :, None]
     system += np.eye(masks.shape[1]) * (_RIDGE * system + (system == 0))
     moments = gram[..., :-1, -1] * masks
@@ -93,7 +87,7 @@ def _fit_differenced(values: np.ndarray, d: bool, seasonal_d: bool, season: int,
         stages.append(stages[-1][:, lag:] - stages[-1][:, :-lag])
     series = stages.pop()
     length = series.shape[1]
-    ar_lags = [*range(1, _MAX_AR_ORDER + 1), *([season] if season > _MAX_AR_ORDER else [])]
+    ar_lags = [*range(1, _MAX_AR_ORDER + 1), *([season] if _MAX_AR_ORDER < season < length else [])]
     weights, ma, residuals = _best_arma(series, season, ar_lags, with_constant=len(difference_lags) < 2)
 
     # Two paths run side by side: the series itself, and the response to a single unit error just after its end.

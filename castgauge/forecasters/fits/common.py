@@ -1,11 +1,13 @@
 """Steps that the statistical fits share. `values` is always a matrix with one series per row."""
 
+from typing import NamedTuple
+
 import numpy as np
 
 MIN_LENGTH = 4
 
-# The normal quantile of the two-sided 90% test for autocorrelation at the seasonal lag.
-_SEASON_TEST_Z = 1.645
+_MAX_KNOTS = 20
+_SCALABLE_SHARE = 0.2
 
 
 def require_length(values: np.ndarray) -> None:
@@ -27,38 +29,49 @@ def slope(values: np.ndarray) -> np.ndarray:
     return (values * time).sum(axis=1) / (time**2).sum()
 
 
-def seasonal_trend(values: np.ndarray, season: int) -> np.ndarray:
-    """The centred moving average over one season, NaN near the ends. Needs at least two seasons."""
-    sums = np.cumsum(np.pad(values, ((0, 0), (1, 0))), axis=1)
-    means = (sums[:, season:] - sums[:, :-season]) / season
-    if season % 2 == 0:
-        means = (means[:, 1:] + means[:, :-1]) / 2
-    return np.pad(means, ((0, 0), (season // 2, season // 2)), constant_values=np.nan)
+class Season(NamedTuple):
+    """Per series: the effect of each place in the season, its number of parameters, and the variance it explains."""
+
+    profile: np.ndarray
+    n_parameters: np.ndarray
+    strength: np.ndarray
+
 
+def fit_season(values: np.ndarray, season: int) -> Season:
+    """An additive season as a sum of harmonics, fitted together with a piecewise linear trend.
 
-def seasonal_profile(detrended: np.ndarray, season: int) -> np.ndarray:
-    """The mean of each place in the season, centred on 0 (series x season)."""
-    padded = np.pad(detrended, ((0, 0), (0, -detrended.shape[1] % season)), constant_values=np.nan)
-    means = np.nanmean(padded.reshape(len(padded), -1, season), axis=1)
-    return means - means.mean(axis=1, keepdims=True)
+    AICc picks how many harmonics each series gets, possibly none. A smooth season needs few parameters, so even a long
+    one can be estimated from a single cycle.
+    """
+    count, length = values.shape
+    time, knots = np.arange(length), np.linspace(0, length - 1, np.clip(length // (2 * season), 2, _MAX_KNOTS))
+    n_waves = min(season - 1, length - len(knots) - 2)
+    if length < season or n_waves < 1:
+        return Season(np.zeros((count, season)), np.zeros(count, dtype=int), np.zeros(count))
+    angles = 2 * np.pi / season * np.outer(np.arange(season), np.arange(1, season // 2 + 1))
+    waves = np.stack([np.cos(angles), np.sin(angles)], axis=2).reshape(season, -1)[:, :n_waves]
+    hats = np.maximum(0, 1 - np.abs(time[:, None] - knots) / knots[1])
+    basis, triangle = np.linalg.qr(np.hstack([hats, waves[time % season]]))
+
+    centred = values - values[:, :1]
+    of_trend, of_waves = np.split((centred[:, None] @ basis)[:, 0], [len(knots)], axis=1)
+    detrended = (centred**2).sum(axis=1, keepdims=True) - (of_trend**2).sum(axis=1, keepdims=True)
+    sse = np.maximum(np.hstack([detrended, detrended - np.cumsum(of_waves**2, axis=1)]), 0)
+    sizes = np.union1d(np.arange(0, n_waves, 2), [n_waves])
+    chosen = sizes[aicc(sse[:, sizes], length, len(knots) + sizes).argmin(axis=1)]
+
+    to_profile = np.linalg.solve(triangle[-n_waves:, -n_waves:].T, waves.T)
+    kept = of_waves * (np.arange(n_waves) < chosen[:, None])
+    return Season((kept[:, None] @ to_profile)[:, 0], chosen, 1 - sse[np.arange(count), chosen] / sse[:, 0])
 
 
 def seasonal_adjustment(values: np.ndarray, season: int, horizon: int) -> tuple[np.ndarray, np.ndarray]:
     """The season as a factor and a shift for each past and future point: value = adjusted * factor + shift.
 
-    A series is adjusted only if its autocorrelation at the seasonal lag is significant: by a factor if it is positive
-    throughout, and otherwise by a shift.
+    A series that stays well above zero is adjusted by a factor, any other by a shift, and one without a season not at
+    all.
     """
-    count, length = values.shape
-    if season < 2 or length < 2 * season:
-        return np.ones((count, length + horizon)), np.zeros((count, length + horizon))
-    spectrum = np.fft.rfft(values - values.mean(axis=1, keepdims=True), 2 * length)
-    covariances = np.fft.irfft(np.abs(spectrum) ** 2)[:, : season + 1]
-    correlations = covariances[:, 1:] / covariances[:, :1]
-    limit = _SEASON_TEST_Z * np.sqrt((1 + 2 * (correlations[:, :-1] ** 2).sum(axis=1)) / length)
-    seasonal, positive = (correlations[:, -1] > limit)[:, None], (values > 0).all(axis=1, keepdims=True)
-
-    trend, place = seasonal_trend(values, season), np.arange(length + horizon) % season
-    factor = np.exp(seasonal_profile(np.log(values / trend), season))[:, place]
-    shift = seasonal_profile(values - trend, season)[:, place]
-    return np.where(seasonal & positive, factor, 1.0), np.where(seasonal & ~positive, shift, 0.0)
+    scalable = (values.min(axis=1) > _SCALABLE_SHARE * values.max(axis=1))[:, None] & (values[:, :1] > 0)
+    profile = fit_season(np.where(scalable, np.log(values), values), season).profile
+    effect = profile[:, np.arange(values.shape[1] + horizon) % season]
+    return np.where(scalable, np.exp(effect), 1.0), np.where(scalable, 0.0, effect)

@@ -7,14 +7,7 @@ from itertools import product
 
 import numpy as np
 
-from castgauge.forecasters.fits.common import (
-    aicc,
-    require_length,
-    seasonal_adjustment,
-    seasonal_profile,
-    seasonal_trend,
-    slope,
-)
+from castgauge.forecasters.fits.common import aicc, fit_season, require_length, seasonal_adjustment, slope
 
 _LEVEL_WEIGHTS = (0.01, 0.08, 0.2, 0.4, 0.65, 0.95)
 # Trend forms as (name, weight as a share of the level's, damping), and season forms as (name, weight).
@@ -46,13 +39,13 @@ def fit_ets(values: np.ndarray, season: int, horizon: int) -> dict:
     """Additive-error exponential smoothing (Hyndman et al., 2008)."""
     require_length(values)
     count, length = values.shape
-    season = season if length >= 2 * season else 1
+    season = season if length >= season else 1
     grid = list(product(_LEVEL_WEIGHTS, _TRENDS, _SEASONS if season > 1 else _SEASONS[:1]))
     alpha, beta, damping, gamma, seasonal = np.array(
         [(a, a * t[1], t[2], (1 - a) * s[1], s[0] != "N") for a, t, s in grid]
     ).T
 
-    profile = seasonal_profile(values - seasonal_trend(values, season), season)
+    profile, season_size, _ = fit_season(values, season)
     adjusted = values - profile[:, np.arange(length) % season]
     seasons = profile.T[:, :, None] * seasonal
     trend = slope(adjusted)[:, None] * (damping > 0)
@@ -66,7 +59,7 @@ def fit_ets(values: np.ndarray, season: int, horizon: int) -> dict:
         trend += beta * error
         seasons[time % season] += gamma * error
 
-    n_parameters = 2 + (damping > 0) + (beta > 0) + (damping % 1 > 0) + seasonal * (season - 1) + (gamma > 0)
+    n_parameters = 2 + (damping > 0) + (beta > 0) + (damping % 1 > 0) + (gamma > 0) + seasonal * season_size[:, None]
     rows, best, steps = np.arange(count), aicc(sse, length, n_parameters).argmin(axis=1), np.arange(1, horizon + 1)
     reach = np.cumsum(damping[best, None] ** steps, axis=1)
     coming_seasons = seasons[:, rows, best].T[:, (length + steps - 1) % season]

@@ -24,8 +24,8 @@ class PretrainedForecaster(LocalForecaster):
 
     Gaps are filled, and contexts are cut or padded to `context_length` and standardised. A horizon beyond the network's
     own is reached by feeding its median back. Each level of a task is served by the closest of the network's `levels`.
-    The point forecast is their mean for squared-error metrics, else the median. Series that have never been negative
-    get no negative forecast.
+    The point forecast is their mean for squared-error metrics, else the median. A context without negative values
+    gets no negative forecast.
     """
 
     def __init__(
@@ -48,30 +48,25 @@ class PretrainedForecaster(LocalForecaster):
         # Leading gaps take the first known value, since a network would read zeros there as a jump in level.
         first_known = F.get(F.array_compact(F.transform("past", finite)), 0)
         backfilled = F.array_prepend(F.slice("past", 2, F.size("past")), first_known)
-        flagged = inputs.withColumns({"past": backfilled, "nonnegative": postprocessing.never_negative(F.col("past"))})
-        return super().prepare(flagged)
+        return super().prepare(inputs.withColumn("past", backfilled))
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        if "nonnegative" not in rows.columns:
-            rows = rows.withColumn("nonnegative", postprocessing.never_negative(F.col("context")))
-        heads = F.col("_result.heads")
-        entries = F.arrays_zip(F.lit(self.levels).alias("level"), heads.alias("forecast"))
+    def outputs(self, model: Column) -> dict[str, Column]:
+        heads, nonnegative = model["heads"], postprocessing.never_negative(F.col("context"))
+        entries = F.arrays_zip(arrays.doubles(self.levels).alias("level"), heads.alias("forecast"))
 
         def closest(level: Column) -> Column:
-            return postprocessing.nearest_entry(entries, level)["forecast"]
+            return postprocessing.clamped(postprocessing.nearest_entry(entries, level)["forecast"], nonnegative)
 
         mean = F.transform(heads[0], lambda _, at: arrays.total(heads, lambda head: head[at]) / len(self.levels))
-        forecasts = rows.withColumn("_result", self._inference(rows.sparkSession)("context", "horizon")).withColumns(
-            {
-                "forecast": point_forecast(F.col("eval_metric.name"), mean, closest(F.lit(0.5))),
-                "quantiles": F.transform("quantile_levels", closest),
-                "inference_time_s": F.col("_result.seconds"),
-            }
-        )
-        return postprocessing.clamp_nonnegative(forecasts).drop("_result", "nonnegative", "n_clamped")
-
-    def _inference(self, spark: SparkSession) -> Callable[..., Column]:
-        load, length, batch_size = self.loader(spark), self.max_context, self.batch_size
+        mean = postprocessing.clamped(mean, nonnegative)
+        return {
+            "forecast": point_forecast(F.col("eval_metric.name"), mean, closest(F.lit(0.5))),
+            "quantiles": F.transform("quantile_levels", closest),
+            "inference_time_s": model["seconds"],
+        }
+
+    def model(self) -> Column:
+        load, length, batch_size = self.loader(SparkSession.active()), self.max_context, self.batch_size
         median = int(np.abs(np.array(self.levels) - 0.5).argmin())
 
         def infer(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -86,7 +81,8 @@ class PretrainedForecaster(LocalForecaster):
                 seconds = pa.repeat((time.perf_counter() - started) / len(heads), len(heads))
                 yield pa.StructArray.from_arrays([pa.array(heads), seconds], ["heads", "seconds"])
 
-        return F.arrow_udf(infer, "heads array<array<double>>, seconds double").asNondeterministic()
+        inference = F.arrow_udf(infer, "heads array<array<double>>, seconds double").asNondeterministic()
+        return inference("context", "horizon")
 
 
 def _left_padded(contexts: pa.ListArray, length: int) -> np.ndarray:
@@ -118,7 +114,8 @@ class OnnxForecaster(PretrainedForecaster):
 
     def loader(self, spark: SparkSession) -> Callable[[], Network]:
         # The ONNX format and Spark's reader both bound the file at 2 GB.
-        model = spark.sparkContext.broadcast(bytes(spark.read.format("binaryFile").load(self.model_path).first().content))
+        stored = spark.read.format("binaryFile").load(self.model_path).first()
+        model = spark.sparkContext.broadcast(bytes(stored.content))
 
         def load() -> Network:
             import onnxruntime

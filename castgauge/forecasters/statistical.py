@@ -6,17 +6,17 @@ Spark prepares and spreads the slots, and takes care of fallbacks, quantiles and
 
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from castgauge.forecasters.base import DEFAULT_MAX_CONTEXT, FORECASTERS, LocalForecaster, attach_members
+from castgauge.forecasters.base import DEFAULT_MAX_CONTEXT, FORECASTERS, Committee, LocalForecaster, point_as_quantiles
 from castgauge.forecasters.batching import BatchFunction, in_batches
 from castgauge.forecasters.fits.arima import fit_arima
 from castgauge.forecasters.fits.smoothing import fit_ces, fit_ets, fit_theta
 from castgauge.functions import arrays, baselines
-from castgauge.functions.numbers import is_finite
 from castgauge.operators.postprocessing import median_quantiles
 
+DEFAULT_MAX_SEASON = 200
 FALLBACK_FORM = "seasonal naive"
 
 
@@ -28,31 +28,26 @@ class Fitted(LocalForecaster):
 
     fit: ClassVar[BatchFunction]
 
-    def __init__(self, max_context: int | None = DEFAULT_MAX_CONTEXT, max_season: int = 200):
+    def __init__(self, max_context: int | None = DEFAULT_MAX_CONTEXT, max_season: int = DEFAULT_MAX_SEASON):
         super().__init__(max_context)
         self.max_season = max_season
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        context, season, horizon, fit = F.col("context"), F.col("seasonality"), F.col("horizon"), F.col("_fit")
-        modelled = F.when(season <= self.max_season, season).otherwise(1)
+    def model(self) -> Column:
+        season = F.when(F.col("seasonality") <= self.max_season, F.col("seasonality")).otherwise(1)
         fields = "form string, forecast array<double>, deviations array<double>"
-        fitted = rows.withColumn("_fit", in_batches(type(self).fit, fields, context, modelled, horizon))
-
-        succeeded = F.forall(F.concat(fit["forecast"], fit["deviations"]), is_finite).eqNullSafe(True)
-        stand_ins = {
-            "form": F.lit(FALLBACK_FORM),
-            "forecast": baselines.seasonal_naive(context, season, horizon),
-            "deviations": F.transform(
-                baselines.random_walk_deviations(context, horizon), lambda d: F.when(is_finite(d), d).otherwise(0.0)
-            ),
+        return in_batches(type(self).fit, fields, F.col("context"), season, F.col("horizon"))
+
+    def outputs(self, model: Column) -> dict[str, Column]:
+        fell_back = ~arrays.all_finite(F.concat(model["forecast"], model["deviations"]))
+        fallback = baselines.seasonal_naive(F.col("context"), F.col("seasonality"), F.col("horizon"))
+        quantiles = baselines.normal_quantiles(model["forecast"], model["deviations"], F.col("z_scores"))
+        return {
+            "form": F.when(fell_back, FALLBACK_FORM).otherwise(model["form"]),
+            "fell_back": fell_back,
+            "forecast": F.when(fell_back, fallback).otherwise(model["forecast"]),
+            "quantiles": F.when(fell_back, point_as_quantiles(fallback)).otherwise(quantiles),
+            "inference_time_s": model["seconds"],
         }
-        quantiles = baselines.normal_quantiles(F.col("forecast"), F.col("deviations"), F.col("quantile_levels"))
-        return (
-            fitted.withColumn("fell_back", ~succeeded)
-            .withColumns({n: F.when(F.col("fell_back"), value).otherwise(fit[n]) for n, value in stand_ins.items()})
-            .withColumns({"quantiles": quantiles, "inference_time_s": fit["seconds"]})
-            .drop("_fit", "deviations")
-        )
 
 
 @FORECASTERS.register
@@ -71,31 +66,28 @@ class AutoArima(Fitted):
 
 @FORECASTERS.register
 class AutoTheta(Fitted):
-    """The optimised Theta method, seasonally adjusted where a test finds a season."""
+    """The optimised Theta method, seasonally adjusted where the series has a season."""
 
     name, fit = "auto_theta", fit_theta
 
 
 @FORECASTERS.register
 class AutoCes(Fitted):
-    """Complex exponential smoothing, seasonally adjusted where a test finds a season."""
+    """Complex exponential smoothing, seasonally adjusted where the series has a season."""
 
     name, fit = "auto_ces", fit_ces
 
 
 @FORECASTERS.register
-class StatisticalEnsemble(LocalForecaster):
+class StatisticalEnsemble(Committee):
     """The median of the four fitted models, for the point forecast and each quantile. Adds each member's forecast."""
 
     name = "statistical_ensemble"
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        members = {"ets": AutoEts(), "arima": AutoArima(), "theta": AutoTheta(), "ces": AutoCes()}
-        together = F.array(*members)
-        return attach_members(rows, members).withColumns(
-            {
-                **{name: F.col(name)["forecast"] for name in members},
-                "forecast": arrays.stepwise_median(together["forecast"]),
-                "quantiles": median_quantiles(together["quantiles"]),
-            }
-        )
+    def __init__(self, max_context: int | None = DEFAULT_MAX_CONTEXT, max_season: int = DEFAULT_MAX_SEASON):
+        kinds = {"ets": AutoEts, "arima": AutoArima, "theta": AutoTheta, "ces": AutoCes}
+        super().__init__({name: kind(max_season=max_season) for name, kind in kinds.items()}, max_context)
+
+    def combine(self, forecasts: Column, quantiles: Column) -> dict[str, Column]:
+        each = {name: forecasts[place] for place, name in enumerate(self.members)}
+        return each | {"forecast": arrays.stepwise_median(forecasts), "quantiles": median_quantiles(quantiles)}

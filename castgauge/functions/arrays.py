@@ -1,7 +1,7 @@
 """Expressions over the lists of one series. Each takes time linear in the list, apart from sorting."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def doubles(numbers: Iterable[float]) -> Column:
+    """A literal list of finite numbers, made in one call to the JVM rather than one per number."""
+    return F.expr(f"CAST(array({', '.join(f'{float(number)!r}D' for number in numbers)}) AS array<double>)")
+
+
 def positions(count: Column) -> Column:
     """The list 0, 1, ..., count - 1, empty for a count of 0."""
     return F.slice(F.sequence(F.lit(0), count), 1, count)
@@ -49,6 +54,12 @@ def nan_to_null(values: Column | str) -> Column:
     return F.transform(values, defined)
 
 
+def all_finite(values: Column | str) -> Column:
+    """Whether the list is there and has no missing or infinite value."""
+    # The overlap is null, not false, if the list holds a null. Unlike a lambda, this runs as generated code.
+    return F.arrays_overlap(values, F.lit([math.nan, math.inf, -math.inf])).eqNullSafe(False)
+
+
 def finite_only(values: Column | str) -> Column:
     """The list without its missing and infinite values."""
     return F.filter(values, lambda value: F.abs(value) < math.inf)
@@ -128,8 +139,17 @@ def forward_fill(values: Column) -> Column:
     return let(values, lambda bound: F.when(F.exists(bound, F.isnull), fill(bound)).otherwise(bound))
 
 
-def lagged_differences(values: Column, lag: Column | int) -> Column:
-    """Each value minus the one `lag` positions earlier. Times give intervals, and a null gives null."""
+def rises_strictly(values: Column) -> Column:
+    """Whether the list has no null and each element is above the one before it."""
+    rest = F.slice(values, 2, F.size(values))
+    highest = F.aggregate(rest, F.get(values, 0), lambda before, value: F.when(value > before, value))
+    return (F.size(values) == 0) | highest.isNotNull()
+
+
+def lagged_differences(
+    values: Column, lag: Column | int, then: Callable[[Column], Column] = lambda difference: difference
+) -> Column:
+    """Each value minus the one `lag` positions earlier, passed through `then`. Times give intervals."""
     count = F.greatest(F.size(values) - lag, F.lit(0))
     later, earlier = F.slice(values, F.least(F.lit(lag), F.size(values)) + 1, count), F.slice(values, 1, count)
-    return F.zip_with(later, earlier, lambda value, before: value - before)
+    return F.zip_with(later, earlier, lambda value, before: then(value - before))

@@ -4,28 +4,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from castgauge.functions import arrays
-from castgauge.functions.normal import normal_quantile
 from castgauge.functions.numbers import or_zero
 
 
-def repeat_pattern(pattern: Column, horizon: Column | int) -> Column:
-    """A non-empty pattern repeated from its start until it is `horizon` long."""
-    steps = arrays.positions(F.lit(horizon))
-    return arrays.let(pattern, lambda bound: F.transform(steps, lambda step: bound[step % F.size(bound)]))
-
-
 def seasonal_naive(past: Column, seasonality: Column | int, horizon: Column | int, tile_short: bool = False) -> Column:
     """Repeat the last `seasonality` values as they are; an empty past gives zeros.
 
     A past shorter than one season repeats its last value, or all of itself with `tile_short`.
     """
 
-    def pattern(values: Column) -> Column:
+    def repeat(values: Column) -> Column:
         size = F.size(values)
         length = F.when(size >= seasonality, seasonality).otherwise(size if tile_short else 1)
-        return F.when(size == 0, F.array(F.lit(0.0))).otherwise(arrays.tail(values, length))
+        cycles = F.array_repeat(F.slice(values, -length, length), F.ceil(horizon / length).cast("int"))
+        return F.when(size == 0, F.array_repeat(F.lit(0.0), horizon)).otherwise(F.slice(F.flatten(cycles), 1, horizon))
 
-    return repeat_pattern(arrays.let(past, pattern), horizon)
+    return arrays.let(past, repeat)
 
 
 def naive(past: Column, horizon: Column | int) -> Column:
@@ -53,15 +47,9 @@ def step_deviation(past: Column, lag: Column | int = 1) -> Column:
     )
 
 
-def normal_quantiles(forecast: Column, deviations: Column, levels: Column) -> Column:
-    """One forecast per level, for normal errors with these standard deviations. An undefined entry becomes 0."""
-    return arrays.let(
-        deviations,
-        lambda bound: F.transform(
-            F.transform(levels, normal_quantile),
-            lambda z: F.zip_with(forecast, bound, lambda point, deviation: or_zero(point + z * deviation)),
-        ),
-    )
+def normal_quantiles(forecast: Column, deviations: Column, z_scores: Column) -> Column:
+    """For each z-score, the forecast moved by that many standard deviations. An undefined entry becomes 0."""
+    return F.transform(z_scores, lambda z: F.zip_with(forecast, deviations, lambda point, sd: or_zero(point + z * sd)))
 
 
 def random_walk_deviations(past: Column, horizon: Column | int, lag: Column | int = 1) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from castgauge.functions.arrays import let
+from castgauge.functions.arrays import doubles
 
 # Numerator and denominator coefficients, highest power first, of the three rational approximations in Wichura (1988),
 # "Algorithm AS 241: The percentage points of the normal distribution".
@@ -79,7 +79,7 @@ _FAR_TAIL = (
 
 def _rational(coefficients: Sequence[Sequence[float]], x: Column) -> Column:
     numerator, denominator = (
-        F.aggregate(F.lit(list(polynomial)), F.lit(0.0), lambda value, coefficient: value * x + coefficient)
+        F.aggregate(doubles(polynomial), F.lit(0.0), lambda value, coefficient: value * x + coefficient)
         for polynomial in coefficients
     )
     return numerator / denominator
@@ -88,9 +88,7 @@ def _rational(coefficients: Sequence[Sequence[float]], x: Column) -> Column:
 def normal_quantile(level: Column) -> Column:
     """The z below which a standard normal value falls with probability `level`; exactly 0 at 0.5."""
     offset = level - 0.5
-    tail = let(
-        F.sqrt(-F.ln(F.least(level, 1 - level))),
-        lambda depth: F.when(depth <= 5, _rational(_TAIL, depth - 1.6)).otherwise(_rational(_FAR_TAIL, depth - 5)),
-    )
+    depth = F.sqrt(-F.ln(F.least(level, 1 - level)))
+    tail = F.when(depth <= 5, _rational(_TAIL, depth - 1.6)).otherwise(_rational(_FAR_TAIL, depth - 5))
     centre = offset * _rational(_CENTRE, 0.180625 - offset * offset)
     return F.when(F.abs(offset) <= 0.425, centre).otherwise(F.signum(offset) * tail)

@@ -43,7 +43,7 @@ def to_levels(text: Column) -> Column:
     Null text is the empty list, and text that is no list of numbers gives null.
     """
     parts = F.split(F.regexp_extract(text, _NUMBER_LIST, 1), ",")
-    numbers = F.transform(parts, lambda part: F.round(part.try_cast("double"), 4))
+    numbers = F.transform(parts, lambda part: F.rint(part.try_cast("double") * 1e4) / 1e4)
     all_read = let(numbers, lambda levels: F.when(F.forall(levels, F.isnotnull), levels))
     return F.when(text.isNull() | text.rlike(r"\A\s*\[\s*\]\s*\z"), F.array().cast("array<double>")).otherwise(all_read)
 

@@ -153,7 +153,8 @@ def regular_series(files: DataFrame) -> DataFrame:
     grid, key = _Grid(F.col("grid")), [*FILE_KEY, "grid", "name"]
     variables = files.where("problem IS NULL").select(*FILE_KEY, "grid", F.inline("targets"))
     points = variables.select(*key, F.inline(F.arrays_zip("times", "values"))).where("values IS NOT NULL")
-    means = points.groupBy(*key, grid.period(F.col("times")).alias("period")).agg(defined(F.avg("values")).alias("mean"))
+    periods = points.groupBy(*key, grid.period(F.col("times")).alias("period"))
+    means = periods.agg(defined(F.avg("values")).alias("mean"))
     known = means.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("period", "mean"))).alias("known"))
 
     def gap(length: Column) -> Column:

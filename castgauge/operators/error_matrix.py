@@ -29,7 +29,7 @@ _TERMS_PER_CHUNK = 4_000_000
 
 @dataclass(frozen=True)
 class Statistic:
-    """`terms` maps errors (setups x models) to terms (setups x cells); `finish` maps a cell's mean term to its value."""
+    """`terms` maps errors (setups x models) to terms (setups x cells); `finish` turns a mean term into the value."""
 
     name: str
     terms: Callable[[np.ndarray], np.ndarray]

@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,7 +45,7 @@ def training_table(
     Each dataset gets those of `lags` that its median series leaves room for after seasonal differencing. Past-only
     covariates are left out, because a model could not be given them at forecast time.
     """
-    lags, schema = sorted(lags), timelines.rows.schema
+    lags, schema = sorted(lags), timelines.whole.schema
 
     def feature(name: str, value: Column) -> Column:
         kind = schema[name].dataType
@@ -56,7 +57,7 @@ def training_table(
     chosen = lengths.agg(_suitable_lags(lags, F.floor(F.median("count")) - seasonality).alias("lags"))
 
     filled = with_filled(timelines, target, lags[-1])
-    lagged = filled.with_columns(_lagged=F.array(*(F.lag("y", lag).over(filled.window) for lag in lags)))
+    lagged = filled.with_windowed(lambda window: {"_lagged": F.array(*(F.lag("y", n).over(window) for n in lags))})
     earliest = F.min_by(F.struct("ts", *map(column, static_columns)), "ts")
     rows = lagged.with_position("running_index").with_totals(_earliest=earliest).to_frame()
     rows = lookup_join(rows, materialize(chosen, "lags"), ["dataset_id"], ["item_id", "ts"])
@@ -90,20 +91,24 @@ def smoothed(timelines: OrderedGroups, target: str, seasonality: int, weight: fl
     decay = 1 - weight
     passes = math.ceil(math.log(math.log(math.ulp(0.0)) / math.log(decay), _SMOOTHING_RADIX))
     filled = with_filled(timelines, target, max(_SMOOTHING_RADIX**passes, 2 * seasonality))
-    window, y = filled.window, F.col("y")
 
-    share = F.when(F.lag(y).over(window).isNull(), y).otherwise(weight * y)
-    summed = filled.with_columns(
-        rolling_mean=F.avg(y).over(window.rowsBetween(1 - 2 * seasonality, -seasonality)),
-        _infinite=F.sum(F.when(~is_finite(y), y)).over(window.rowsBetween(Window.unboundedPreceding, -1)),
-        _sum=F.when(is_finite(y), share).otherwise(0.0),
-    )
+    def start(window: WindowSpec) -> dict[str, Column]:
+        y, previous, is_second = F.col("y"), F.lag("y").over(window), F.lag("y", 2).over(window).isNull()
+        return {
+            "rolling_mean": F.avg(y).over(window.rowsBetween(1 - 2 * seasonality, -seasonality)),
+            "_infinite": F.sum(F.when(~is_finite(y), y)).over(window.rowsBetween(Window.unboundedPreceding, -1)),
+            "_sum": F.when(is_second, previous).otherwise(weight * previous),
+        }
+
+    def lengthen(stretch: int, window: WindowSpec) -> dict[str, Column]:
+        distances = range(stretch, stretch * _SMOOTHING_RADIX, stretch)
+        earlier = (decay**distance * F.zeroifnull(F.lag("_sum", distance).over(window)) for distance in distances)
+        return {"_sum": sum(earlier, F.col("_sum"))}
+
+    summed = filled.with_windowed(start)
     for done in range(passes):
-        distances = [count * _SMOOTHING_RADIX**done for count in range(1, _SMOOTHING_RADIX)]
-        earlier = (decay**distance * F.lag("_sum", distance, 0.0).over(window) for distance in distances)
-        summed = summed.with_columns(_sum=sum(earlier, F.col("_sum")))
-    rows = summed.with_columns(_sum=F.lag("_sum").over(window)).to_frame()
-    return rows.select(
+        summed = summed.with_windowed(partial(lengthen, _SMOOTHING_RADIX**done))
+    return summed.to_frame().select(
         *READING_KEY,
         "y",
         defined("rolling_mean").alias("rolling_mean"),
@@ -116,18 +121,18 @@ def differenced(timelines: OrderedGroups, target: str, seasonality: int) -> Data
 
     `centre` and `spread` undo the scaling. An item without spread gets a spread of 1.
     """
-    filled = with_filled(timelines, target, seasonality + 1)
-
-    def back(readings: int) -> Column:
-        return F.lag("y", readings).over(filled.window)
 
-    first = F.col("y") - back(1)
-    differences = filled.with_columns(
-        first=defined(first),
-        seasonal=defined(F.col("y") - back(seasonality)),
-        both=defined(first - (back(seasonality) - back(seasonality + 1))),
-    )
-    rows = differences.with_totals(centre=F.avg("seasonal"), spread=F.stddev_pop("seasonal")).to_frame()
+    def differences(window: WindowSpec) -> dict[str, Column]:
+        y = F.col("y")
+        step_ago, season_ago, both_ago = (F.lag(y, lag).over(window) for lag in (1, seasonality, seasonality + 1))
+        return {
+            "first": defined(y - step_ago),
+            "seasonal": defined(y - season_ago),
+            "both": defined((y - step_ago) - (season_ago - both_ago)),
+        }
+
+    changes = with_filled(timelines, target, seasonality + 1).with_windowed(differences)
+    rows = changes.with_totals(centre=F.avg("seasonal"), spread=F.stddev_pop("seasonal")).to_frame()
     spread = F.when(F.col("spread") < _MIN_SPREAD, 1.0).otherwise(defined("spread"))
     return rows.select(
         *READING_KEY,

@@ -3,15 +3,16 @@
 `Window.partitionBy(key)` sends each group to a single task. Here an oversized group is first cut into *segments*,
 consecutive ranges of its order column, and windows run per segment. What a segment must know of the rest of its group
 (a running total, a group total, the last few rows before it) is aggregated from the cut groups alone and handed back.
-Results never depend on where the cuts fall. If no group is oversized, all of this reduces to a plain window.
+Results never depend on where the cuts fall. All other groups go through a plain window.
 
 There are at most `MAX_CUTS` cuts in all, which bounds every frame that is broadcast in this module.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -21,32 +22,24 @@ from castgauge.sources.storage import materialize
 
 MAX_CUTS = 20_000
 
-_SEGMENTS_PER_TASK = 4
+_SEGMENTS_PER_TASK = 8
 _PROBES_PER_SEGMENT = 20
 _SEGMENT, _LAST_SEGMENT, _BORROWED, _EVERYTHING = "_segment", "_last_segment", "_borrowed", "_everything"
 
 
-@dataclass(frozen=True)
-class Cuts:
-    """The key of each oversized group with the sorted list `_cuts` of the values at which its segments start."""
-
-    table: DataFrame
-    most_per_group: int
-
-
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: str) -> Cuts | None:
-    """Choose cuts that give segments of about equal size; None if every group fits one task.
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: str) -> pa.Table | None:
+    """The key of each oversized group with `_cuts`, the sorted values at which its segments start; None if none is.
 
-    Like Spark's range partitioning, this estimates the boundaries from a random probe of the rows.
+    Like Spark's range partitioning, this estimates the boundaries from a random probe of the rows. They are fetched
+    once, because every later pass has to see the same ones.
     """
-    spark = rows.sparkSession
-    total = rows.count()
+    spark, total = rows.sparkSession, rows.count()
     segments = min(MAX_CUTS, _SEGMENTS_PER_TASK * task_count(spark))
     segment_rows = max(setting(spark, MIN_SEGMENT_ROWS), total // segments)
     if total <= segment_rows:
         return None
     spacing = min(_PROBES_PER_SEGMENT, segment_rows)
-    found = (
+    cuts = (
         rows.select(*keys, order)
         .sample(fraction=spacing / segment_rows, seed=0)
         .withColumn("_probe", F.row_number().over(Window.partitionBy(*keys).orderBy(order)))
@@ -54,67 +47,70 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: str) -> Cuts | None:
         .limit(MAX_CUTS)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_set(order)).alias("_cuts"))
+        .toArrow()
     )
-    # The cuts are fixed here, because every later pass over the rows has to see the same ones.
-    fixed = found.toArrow()
-    if fixed.num_rows == 0:
-        return None
-    return Cuts(spark.createDataFrame(fixed, found.schema), max(map(len, fixed["_cuts"])))
+    return cuts if cuts.num_rows else None
+
+
+def separate_oversized(rows: DataFrame, keys: Sequence[str], order: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit one task, and those of any other groups with their segment added."""
+    cuts = _find_cuts(rows, keys, order)
+    if cuts is None:
+        return rows, None
+    schema = rows.select(*keys, F.array(order).alias("_cuts")).schema
+    table = F.broadcast(rows.sparkSession.createDataFrame(cuts, schema))
+    oversized = rows.join(table, list(keys)).withColumns({_SEGMENT: F.lit(0), _LAST_SEGMENT: F.size("_cuts")})
+    # A binary search for the number of cuts at or before each row, one projection per halving.
+    for bit in reversed(range(max(map(len, cuts["_cuts"])).bit_length())):
+        further = F.col(_SEGMENT) + (1 << bit)
+        reached = F.get("_cuts", further - 1) <= F.col(order)
+        oversized = oversized.withColumn(_SEGMENT, F.when(reached, further).otherwise(F.col(_SEGMENT)))
+    return rows.join(table, list(keys), "left_anti"), oversized.drop("_cuts")
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in groups by non-null `keys`, ordered by a non-null column that is unique within each group."""
+    """Rows in groups by non-null `keys`, ordered by a non-null column that is unique within each group.
+
+    `whole` holds the groups that fit one task and `segmented` the others, as `separate_oversized` returns them.
+    """
 
-    rows: DataFrame
-    keys: tuple[str, ...]
+    whole: DataFrame
+    segmented: DataFrame | None
+    keys: Sequence[str]
     order: str
-    is_cut: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Self:
         """Group a frame that is cheap to scan more than once. Without keys, all rows form one group."""
         if not keys:
             rows, keys = rows.withColumn(_EVERYTHING, F.lit(True)), [_EVERYTHING]
-        return cls.cut(rows, keys, order, find_cuts(rows, keys, order))
-
-    @classmethod
-    def cut(cls, rows: DataFrame, keys: Sequence[str], order: str, cuts: Cuts | None) -> Self:
-        """Group a frame using cuts that were found beforehand, possibly on a cheaper frame with the same keys."""
-        if cuts is None:
-            return cls(rows, tuple(keys), order, is_cut=False)
-        rows = rows.join(F.broadcast(cuts.table), list(keys), "left").withColumns(
-            {_SEGMENT: F.lit(0), _LAST_SEGMENT: F.coalesce(F.array_size("_cuts"), F.lit(0)), _BORROWED: F.lit(False)}
-        )
-        # A binary search for the number of cuts at or before each row, one projection per halving.
-        for bit in reversed(range(cuts.most_per_group.bit_length())):
-            further = F.col(_SEGMENT) + (1 << bit)
-            reached = F.get("_cuts", further - 1) <= F.col(order)
-            rows = rows.withColumn(_SEGMENT, F.when(reached, further).otherwise(F.col(_SEGMENT)))
-        return cls(rows.drop("_cuts"), tuple(keys), order, is_cut=True)
-
-    @property
-    def window(self) -> WindowSpec:
-        """The ordered window to use. It sees earlier segments only as far as `with_history` has provided."""
-        return Window.partitionBy(*self._partition).orderBy(self.order)
+        return cls(*separate_oversized(rows, keys, order), keys, order)
 
     def with_columns(self, **columns: Column) -> Self:
-        """Add or replace columns, which may use `window`."""
-        return replace(self, rows=self.rows.withColumns(columns))
+        """Add or replace columns that depend on each row alone."""
+        return self.with_windowed(lambda _: columns)
+
+    def with_windowed(self, columns: Callable[[WindowSpec], dict[str, Column]]) -> Self:
+        """Add or replace columns over the ordered window, which reaches back as far as `with_history` has provided."""
+        whole = self.whole.withColumns(columns(self._window()))
+        if self.segmented is None:
+            return replace(self, whole=whole)
+        return replace(self, whole=whole, segmented=self.segmented.withColumns(columns(self._window(_SEGMENT))))
 
     def with_history(self, lookback: int, kind: Column | None = None) -> Self:
-        """Let `window` see the `lookback` rows before each segment. Call this at most once.
+        """Let windows see the `lookback` rows before each segment. Call this at most once.
 
-        With `kind`, an expression of few distinct values, it sees the last `lookback` earlier rows *of each kind*,
-        however far back they lie. That is what carrying a value forward over a long run of gaps needs.
+        With `kind`, an expression of few distinct values, they see the last `lookback` earlier rows *of each kind*,
+        however far back those lie. That is what carrying a value forward over a long run of gaps needs.
         """
-        if not self.is_cut:
+        if self.segmented is None:
             return self
-        rows = self._cut_rows.withColumn("_kind", F.lit(0) if kind is None else kind)
-        from_end = F.row_number().over(Window.partitionBy(*self._partition, "_kind").orderBy(F.desc(self.order)))
+        rows = self.segmented.withColumn("_kind", F.lit(0) if kind is None else kind)
+        from_end = F.row_number().over(Window.partitionBy(*self.keys, _SEGMENT, "_kind").orderBy(F.desc(self.order)))
         tails = rows.withColumn("_from_end", from_end).where(F.col("_from_end") <= lookback)
         # A row is lent to each later segment, up to the one in which enough rows of its kind have followed it.
-        outdated_in = F.lead(_SEGMENT, lookback).over(Window.partitionBy(*self.keys, "_kind").orderBy(self.order))
+        outdated_in = F.lead(_SEGMENT, lookback).over(self._window("_kind"))
         lent = (
             tails.withColumn("_until", F.coalesce(outdated_in, F.col(_LAST_SEGMENT)))
             .where(F.col("_until") > F.col(_SEGMENT))
@@ -122,22 +118,20 @@ class OrderedGroups:
             .withColumn(_BORROWED, F.lit(True))
             .drop("_kind", "_from_end", "_until")
         )
-        return replace(self, rows=self.rows.unionByName(lent))
+        return replace(self, segmented=self.segmented.withColumn(_BORROWED, F.lit(False)).unionByName(lent))
 
     def with_running_total(self, name: str, amount: Column) -> Self:
         """Add the sum of a non-null integer `amount` over the group's rows up to and including each row."""
-        so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        if not self.is_cut:
-            return self.with_columns(**{name: F.sum(amount).over(so_far)})
+        whole = self.whole.withColumn(name, F.sum(amount).over(so_far(self._window())))
+        if self.segmented is None:
+            return replace(self, whole=whole)
+        segment, own_amount = [*self.keys, _SEGMENT], F.when(self._is_own(), amount)
         earlier = Window.partitionBy(*self.keys).orderBy(_SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = (
-            self._cut_rows.groupBy(*self._partition)
-            .agg(F.sum(amount).alias("_amount"))
-            .select(*self._partition, F.sum("_amount").over(earlier).alias("_offset"))
-        )
-        own = self.rows.withColumn(name, F.sum(F.when(~F.col(_BORROWED), amount)).over(so_far))
-        joined = own.join(F.broadcast(offsets), self._partition, "left")
-        return replace(self, rows=joined.withColumn(name, F.col(name) + F.zeroifnull("_offset")).drop("_offset"))
+        sums = self.segmented.groupBy(*segment).agg(F.sum(own_amount).alias("_amount"))
+        offsets = sums.select(*segment, F.sum("_amount").over(earlier).alias("_offset"))
+        within = self.segmented.withColumn(name, F.sum(own_amount).over(so_far(self._window(_SEGMENT))))
+        overall = within.join(F.broadcast(offsets), segment).withColumn(name, F.col(name) + F.zeroifnull("_offset"))
+        return replace(self, whole=whole, segmented=overall.drop("_offset"))
 
     def with_position(self, name: str) -> Self:
         """Number each group's rows from 0."""
@@ -145,41 +139,44 @@ class OrderedGroups:
 
     def with_totals(self, **aggregates: Column) -> Self:
         """Add aggregates of the whole group to each of its rows. Each must be a single aggregate function."""
-        whole = Window.partitionBy(*self._partition)
-        rows = self.rows.withColumns({name: aggregate.over(whole) for name, aggregate in aggregates.items()})
-        if not self.is_cut:
-            return replace(self, rows=rows)
-        fields = F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        totals = self._cut_rows.groupBy(*self.keys).agg(fields.alias("_totals"))
-        was_cut = F.col(_LAST_SEGMENT) > 0
-        chosen = {name: F.when(was_cut, F.col("_totals")[name]).otherwise(F.col(name)) for name in aggregates}
-        joined = rows.join(F.broadcast(totals), list(self.keys), "left")
-        return replace(self, rows=joined.withColumns(chosen).drop("_totals"))
+        group = Window.partitionBy(*self.keys)
+        whole = self.whole.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
+        if self.segmented is None:
+            return replace(self, whole=whole)
+        groups = self.segmented.where(self._is_own()).groupBy(*self.keys)
+        totals = groups.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        return replace(self, whole=whole, segmented=self.segmented.join(F.broadcast(totals), list(self.keys)))
 
     def to_lists(self, entry: Column, name: str) -> DataFrame:
         """One row per group with its entries as a list. `entry` must be a struct that starts with the order column.
 
         Segments are sorted apart and then joined end to end, but the finished list must still fit in one row.
         """
-        lists = self.rows.groupBy(*self._partition).agg(F.sort_array(F.collect_list(entry)).alias(name))
-        if not self.is_cut:
+        in_order = F.sort_array(F.collect_list(entry)).alias(name)
+        lists = self.whole.groupBy(*self.keys).agg(in_order)
+        if self.segmented is None:
             return lists
-        in_order = F.sort_array(F.collect_list(F.struct(_SEGMENT, name)))[name]
-        return lists.groupBy(*self.keys).agg(F.flatten(in_order).alias(name))
+        pieces = self.segmented.where(self._is_own()).groupBy(*self.keys, _SEGMENT).agg(in_order)
+        joined = F.flatten(F.sort_array(F.collect_list(F.struct(_SEGMENT, name)))[name])
+        return lists.unionByName(pieces.groupBy(*self.keys).agg(joined.alias(name)))
 
     def to_frame(self) -> DataFrame:
         """The original rows with the added columns."""
-        rows = self.rows.where(~F.col(_BORROWED)) if self.is_cut else self.rows
-        return rows.drop(_SEGMENT, _LAST_SEGMENT, _BORROWED, _EVERYTHING)
+        if self.segmented is None:
+            return self.whole.drop(_EVERYTHING)
+        own = self.segmented.where(self._is_own()).drop(_SEGMENT, _LAST_SEGMENT, _BORROWED)
+        return self.whole.unionByName(own).drop(_EVERYTHING)
+
+    def _window(self, *also_by: str) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *also_by).orderBy(self.order)
+
+    def _is_own(self) -> Column:
+        return ~F.col(_BORROWED) if _BORROWED in self.segmented.columns else F.lit(True)
 
-    @property
-    def _partition(self) -> list[str]:
-        # The last segment is constant per group; naming it lets the filter for cut groups pass through windows.
-        return [*self.keys, _LAST_SEGMENT, _SEGMENT] if self.is_cut else list(self.keys)
 
-    @property
-    def _cut_rows(self) -> DataFrame:
-        return self.rows.where((F.col(_LAST_SEGMENT) > 0) & ~F.col(_BORROWED))
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The frame from the start of an ordered window up to and including the current row."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def with_position(rows: DataFrame, order_by: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

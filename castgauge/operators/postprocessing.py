@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castgauge.functions import arrays
-from castgauge.functions.numbers import defined, or_zero
+from castgauge.functions.numbers import at_least, defined, or_zero
 from castgauge.functions.text import first_match
 from castgauge.operators.logs import standing
 from castgauge.operators.windows import SLOT_KEY
@@ -51,19 +51,20 @@ def never_negative(past: Column) -> Column:
     return F.coalesce(F.array_min(past) >= 0, F.lit(True))
 
 
+def clamped(values: Column, applies: Column) -> Column:
+    """The list, with its negative entries raised to 0 if the condition applies."""
+    return F.when(applies, F.transform(values, lambda value: at_least(value, F.lit(0.0)))).otherwise(values)
+
+
 def clamp_nonnegative(forecasts: DataFrame) -> DataFrame:
     """Raise negative entries of `forecast` and `quantiles` to 0 where `nonnegative` holds, counted in `n_clamped`."""
     applies = F.col("nonnegative")
-
-    def clamped(values: Column) -> Column:
-        return F.transform(values, lambda value: F.when(applies & (value < 0), 0.0).otherwise(value))
-
     negatives = F.filter(F.concat("forecast", F.flatten("quantiles")), lambda value: value < 0)
     return forecasts.withColumns(
         {
             "n_clamped": F.when(applies, F.size(negatives)).otherwise(0),
-            "forecast": clamped(F.col("forecast")),
-            "quantiles": F.transform("quantiles", clamped),
+            "forecast": clamped(F.col("forecast"), applies),
+            "quantiles": F.transform("quantiles", lambda values: clamped(values, applies)),
         }
     )
 
@@ -81,7 +82,7 @@ def nearest_entry(entries: Column, level: Column) -> Column:
 def summarise_samples(rows: DataFrame, levels: Sequence[float]) -> DataFrame:
     """Reduce the finite draws in `samples` to their count, mean, median and `quantiles`."""
     draws = F.col("_draws")
-    quantiles = F.transform(F.lit(list(levels)).cast("array<double>"), lambda q: arrays.sorted_quantile(draws, q))
+    quantiles = F.transform(arrays.doubles(levels), lambda level: arrays.sorted_quantile(draws, level))
     summary = {
         "n_samples": F.size(draws),
         "sample_mean": F.try_divide(arrays.total(draws), F.size(draws)),

@@ -7,8 +7,7 @@ a point forecast and exactly one entry for each level of the task, all of them `
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castgauge.functions.arrays import computed_once
-from castgauge.functions.numbers import is_finite
+from castgauge.functions.arrays import all_finite, computed_once, let
 from castgauge.functions.text import first_name_where
 from castgauge.operators.joins import lookup_join
 from castgauge.operators.logs import standing
@@ -44,36 +43,42 @@ def _has_wrong_length(values: Column) -> Column:
     return ~F.array_size(values).eqNullSafe(F.col("horizon"))
 
 
-def _has_non_finite(values: Column) -> Column:
-    return ~F.forall(values, is_finite)
-
-
 def _list_checks() -> dict[str, Column]:
     lists = F.array_prepend("quantiles", F.col("forecast"))
-    return {"wrong_length": F.exists(lists, _has_wrong_length), "not_finite": F.exists(lists, _has_non_finite)}
+    return {"wrong_length": F.exists(lists, _has_wrong_length), "not_finite": ~all_finite(F.flatten(lists))}
+
+
+def _by_level() -> Column:
+    """The submitted `quantiles` as one list per level of the task; null unless each level has exactly one entry."""
+    levels, submitted = F.col("quantile_levels"), F.col("quantiles.level")
+    as_asked = (submitted == levels) & (F.size(F.array_distinct(levels)) == F.size(levels))
+    entries = F.transform(levels, lambda level: F.filter("quantiles", lambda entry: entry["level"] == level))
+
+    def if_unique(found: Column) -> Column:
+        return F.when(F.forall(found, lambda matches: F.array_size(matches) == 1), F.flatten(found)["forecast"])
+
+    return F.when(as_asked, F.col("quantiles.forecast")).otherwise(let(entries, if_unique))
 
 
 def _with_problem(matched: DataFrame, earlier_checks: dict[str, Column]) -> DataFrame:
     """Turn `quantiles` into one list per level of the task, and name the first `problem` with the prediction."""
-    entries = F.transform("quantile_levels", lambda level: F.filter("quantiles", lambda e: e["level"] == level))
-    checks = {
-        **earlier_checks,
-        "bad_levels": F.exists("_entries", lambda found: ~F.array_size(found).eqNullSafe(1)),
-        **_list_checks(),
-    }
-    by_level = F.transform("_entries", lambda found: F.when(F.size(found) == 1, found[0]["forecast"]))
-    aligned = matched.withColumn("_entries", computed_once(entries)).withColumn("quantiles", by_level)
-    return aligned.withColumn("problem", first_name_where(checks)).drop("_entries")
+    checks = {**earlier_checks, "bad_levels": F.isnull("quantiles"), **_list_checks()}
+    return matched.withColumn("quantiles", computed_once(_by_level())).withColumn("problem", first_name_where(checks))
+
+
+def _join_slots(latest: DataFrame, slots: DataFrame, how: str) -> DataFrame:
+    # Both sides hold lists that compress well, so their size on disk must not tempt Spark into a broadcast.
+    return latest.join(slots.hint("merge"), SLOT_KEY, how)
 
 
 def match_predictions(latest: DataFrame, slots: DataFrame) -> DataFrame:
     """The standing predictions with their slot's columns and their first `problem`, null if they are usable."""
-    return _with_problem(latest.join(slots, SLOT_KEY, "left"), {NO_SLOT: F.isnull("horizon")})
+    return _with_problem(_join_slots(latest, slots, "left"), {NO_SLOT: F.isnull("horizon")})
 
 
 def usable_predictions(latest: DataFrame, slots: DataFrame) -> DataFrame:
     """The usable predictions with their slot's columns; `quantiles` holds one list per level of the task, in order."""
-    return _with_problem(latest.join(slots, SLOT_KEY), {}).where("problem IS NULL").drop("problem")
+    return _with_problem(_join_slots(latest, slots, "inner"), {}).where("problem IS NULL").drop("problem")
 
 
 def reconcile(latest: DataFrame, slots: DataFrame, entries: DataFrame) -> DataFrame:
@@ -90,5 +95,5 @@ def faulty_column() -> Column:
     """In a matched frame: "forecast" or the level of the first list at fault; null if no list is to blame."""
     names = F.array_prepend(F.col("quantile_levels").cast("array<string>"), "forecast")
     lists = F.array_prepend("quantiles", F.col("forecast"))
-    blamed = F.zip_with(names, lists, lambda name, v: F.when(_has_wrong_length(v) | _has_non_finite(v), name))
+    blamed = F.zip_with(names, lists, lambda name, v: F.when(_has_wrong_length(v) | ~all_finite(v), name))
     return F.when(~F.col("problem").isin(NO_SLOT, "absent"), F.get(F.array_compact(blamed), 0))

@@ -1,6 +1,8 @@
 """Reading results out of parsed files: this library's summary files, and other people's tables of metrics."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castgauge.functions import arrays, text
@@ -38,6 +40,10 @@ _READERS = {
 }
 
 
+def _renamed_columns(rename: Callable[[Column], Column]) -> Column:
+    return F.transform("columns", lambda column: column.withField("name", rename(column["name"])))
+
+
 def summary_files(parsed: DataFrame) -> DataFrame:
     """Per summary file: its `columns` under their current names, and the expected ones that are `absent`."""
     names = F.col("columns.name")
@@ -46,7 +52,7 @@ def summary_files(parsed: DataFrame) -> DataFrame:
         "summaries must be CSV or JSON": ~F.col("path").rlike(r"(?i)\.(csv|json)\z"),
         "a column has both its old and its new name": F.greatest(*clashes),
     }
-    renamed = F.transform("columns", lambda c: c.withField("name", F.coalesce(text.lookup(OLD_NAMES, c["name"]), c["name"])))
+    renamed = _renamed_columns(lambda name: F.coalesce(text.lookup(OLD_NAMES, name), name))
     files = with_problem(parsed, checks).withColumn("columns", renamed)
     return files.withColumn("absent", F.array_except(text.texts(EXPECTED_COLUMNS), names))
 
@@ -64,9 +70,8 @@ def summary_rows(files: DataFrame) -> DataFrame:
 
 def result_files(parsed: DataFrame) -> DataFrame:
     """Per results file: the dataset `names` and `models` of its rows, and its `metrics` as columns of cells."""
-    lower_case = F.transform("columns", lambda column: column.withField("name", F.lower(column["name"])))
     is_metric = [name.lower() for name in STANDARD_METRICS]
-    files = parsed.withColumn("columns", lower_case).select(
+    files = parsed.withColumn("columns", _renamed_columns(F.lower)).select(
         *FILE_KEY,
         "path",
         "problem",

@@ -16,6 +16,7 @@ from castgauge.functions.metrics import METRICS, Metric, Step, quantile_losses
 from castgauge.functions.numbers import defined, or_zero
 from castgauge.functions.text import texts
 from castgauge.operators.ordered import exact_median
+from castgauge.sources.storage import materialize
 
 SCORE_KEY = ["task_id", "model_name", "window_idx", "target_name"]
 
@@ -25,15 +26,16 @@ def with_scales(rows: DataFrame) -> DataFrame:
 
     Values are compared by position, `seasonality` apart. Undefined differences are skipped; infinite ones stay.
     """
-    differences = arrays.lagged_differences(F.col("past"), F.col("seasonality"))
+    differences = arrays.lagged_differences(
+        F.col("past"), F.col("seasonality"), then=lambda difference: F.coalesce(F.abs(difference), F.lit(math.nan))
+    )
     count = F.size("_differences")
     scales = {
         "n_diffs": count.cast("bigint"),
-        "abs_scale": F.try_divide(arrays.total("_differences", F.abs), count),
+        "abs_scale": F.try_divide(arrays.total("_differences"), count),
         "squared_scale": F.try_divide(arrays.total("_differences", lambda value: value * value), count),
     }
-    # NaN sorts above infinity, so this one comparison drops both null and NaN.
-    known = F.filter(differences, lambda value: value <= math.inf)
+    known = F.array_remove(differences, math.nan)
     return rows.withColumn("_differences", known).withColumns(scales).drop("_differences")
 
 
@@ -59,14 +61,15 @@ def _to_steps(scored: DataFrame) -> tuple[DataFrame, Step]:
 def pooled_scores(scored: DataFrame, keys: Sequence[str], metrics: Mapping[str, Metric]) -> DataFrame:
     """One row per group with `n_series` and one column per metric, pooled over all its series and steps."""
     steps, step = _to_steps(scored)
-    means = {name: metric for name, metric in metrics.items() if metric.pooling == "mean"}
-    pooled = steps.groupBy(*keys).agg(
-        F.count_if(F.col("_step") == 0).alias("n_series"),
-        F.avg(F.abs(step.actual)).alias("_size"),
-        *(F.avg(defined(metric.term(step))).alias(name) for name, metric in means.items()),
-    )
-    for name in metrics.keys() - means.keys():
-        pooled = pooled.join(exact_median(steps, keys, metrics[name].term(step), name), list(keys), "left")
+    terms = [defined(metric.term(step)).alias(name) for name, metric in metrics.items()]
+    steps = steps.select(*keys, "_step", F.abs(step.actual).alias("_size"), *terms)
+    medians = [name for name, metric in metrics.items() if metric.pooling == "median"]
+    if medians:
+        steps = materialize(steps, "terms")
+    means = [F.avg(name).alias(name) for name in ("_size", *metrics) if name not in medians]
+    pooled = steps.groupBy(*keys).agg(F.count_if(F.col("_step") == 0).alias("n_series"), *means)
+    for name in medians:
+        pooled = pooled.join(exact_median(steps, keys, F.col(name), name), list(keys), "left")
     scores = [defined(metric.finish(F.col(name), F.col("_size"))).alias(name) for name, metric in metrics.items()]
     return pooled.select(*keys, "n_series", *scores)
 

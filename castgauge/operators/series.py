@@ -61,12 +61,10 @@ def check_layout(
 def _shape_checks(series: DataFrame) -> dict[str, Column]:
     times = F.col("timestamps")
     lengths = F.array(*(F.array_size(column(name)) for name in dynamic_columns(series)))
-    rises = F.forall(F.sequence(F.lit(1), F.size(times) - 1), lambda at: times[at - 1] < times[at])
-    ordered = F.when(F.size(times) > 1, rises).otherwise(F.forall(times, F.isnotnull))
     return {
         "null_list": F.exists(lengths, F.isnull),
         "unequal_length": F.exists(lengths, lambda length: length.isNotNull() & (length != F.size(times))),
-        "unordered": ~ordered.eqNullSafe(True),
+        "unordered": ~arrays.rises_strictly(times),
     }
 
 

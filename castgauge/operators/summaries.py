@@ -30,11 +30,17 @@ def per_setup() -> WindowSpec:
 
 
 def with_setup_key(summaries: DataFrame) -> DataFrame:
-    """Add `setup_key`, a digest of the setup columns, so that shuffles carry 32 bytes instead of all of them."""
-    written = F.col("quantile_levels")
-    levels = F.coalesce(to_levels(written).cast("string"), written).alias("quantile_levels")
-    setup = F.struct(*(levels if name == "quantile_levels" else name for name in SETUP_COLUMNS))
-    return summaries.withColumn("setup_key", F.unhex(F.sha2(F.to_json(setup, {"ignoreNullFields": "true"}), 256)))
+    """Add `setup_key`, a 128-bit hash of the setup columns, so that shuffles need not carry all of them.
+
+    Quantile levels count by their numbers, however they are spelled; text that is no list counts as it is.
+    """
+    fields = [F.col(name) for name in SETUP_COLUMNS if name != "quantile_levels"]
+    fields += [F.col("_levels"), F.when(F.isnull("_levels"), F.col("quantile_levels"))]
+    # Spark's hash passes over nulls, so which fields are null is hashed too.
+    parts = [*map(F.isnull, fields), *fields]
+    key = F.struct(F.xxhash64(F.lit(0), *parts).alias("high"), F.xxhash64(F.lit(1), *reversed(parts)).alias("low"))
+    with_levels = summaries.withColumn("_levels", to_levels(F.col("quantile_levels")))
+    return with_levels.withColumn("setup_key", key).drop("_levels")
 
 
 def standing_summaries(summaries: DataFrame) -> DataFrame:

@@ -160,8 +160,9 @@ def check_definitions(entries: DataFrame) -> DataFrame:
     checks = {**_type_checks(), "no dataset_path": F.isnull("dataset_path"), **_window_checks(), **_scoring_checks()}
 
     parent_folders = F.regexp_extract("dataset_path", r"((?:[^/]+/)?[^/]+)/[^/]*\z", 1)
+    cutoff = F.coalesce(iso_text(F.col("_cutoff_time")), "initial_cutoff", _latest_cutoff().cast("string"))
     settings = {name: F.col(name) for name in FIELDS} | {
-        "initial_cutoff": F.coalesce(iso_text(F.col("_cutoff_time")), "initial_cutoff", _latest_cutoff().cast("string")),
+        "initial_cutoff": cutoff,
         "window_step_size": F.coalesce("window_step_size", F.col("horizon").cast("string")),
         "quantile_levels": F.sort_array("quantile_levels"),
         "task_name": F.coalesce("task_name", "dataset_config", parent_folders),

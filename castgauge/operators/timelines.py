@@ -6,16 +6,16 @@ returns, so an item with a large share of all rows is processed in segments rath
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from castgauge.functions import arrays, baselines, calendar
+from castgauge.functions import baselines, calendar
 from castgauge.functions.names import column
 from castgauge.functions.numbers import defined, is_finite, whole_times
 from castgauge.operators.joins import lookup_join
 from castgauge.operators.logs import standing
-from castgauge.operators.ordered import OrderedGroups, find_cuts
+from castgauge.operators.ordered import OrderedGroups, separate_oversized, so_far
 from castgauge.sources.storage import materialize
 
 ITEM_KEY = ["dataset_id", "item_id"]
@@ -29,12 +29,12 @@ _GRID_CHUNK = 10_000
 
 def item_timelines(observations: DataFrame) -> OrderedGroups:
     """The readings of an observation log, grouped by item and ordered by time."""
-    keyed = observations.where(HAS_KEY)
-    cuts = find_cuts(keyed, ITEM_KEY, "ts")
-    if cuts is None:
-        # No item is oversized, so a single shuffle serves both the choice of standing rows and the windows after it.
-        keyed = keyed.repartition(*ITEM_KEY)
-    return OrderedGroups.cut(standing(keyed, READING_KEY, "obs_id"), ITEM_KEY, "ts", cuts)
+    ordinary, oversized = separate_oversized(observations.where(HAS_KEY), ITEM_KEY, "ts")
+    # For ordinary items, a single shuffle serves both the choice of standing rows and the windows after it.
+    ordinary = standing(ordinary.repartition(*ITEM_KEY), READING_KEY, "obs_id")
+    if oversized is not None:
+        oversized = materialize(standing(oversized, READING_KEY, "obs_id"), "oversized-items")
+    return OrderedGroups(ordinary, oversized, ITEM_KEY, "ts")
 
 
 def with_filled(timelines: OrderedGroups, target: str, lookback: int = 0) -> OrderedGroups:
@@ -45,8 +45,7 @@ def with_filled(timelines: OrderedGroups, target: str, lookback: int = 0) -> Ord
     known = F.col("known")
     kind = F.when(is_finite(known), 0.0).otherwise(known)
     timelines = timelines.with_columns(known=defined(column(target).cast("double"))).with_history(lookback + 1, kind)
-    so_far = timelines.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = timelines.with_columns(carried=F.last(known, ignorenulls=True).over(so_far))
+    carried = timelines.with_windowed(lambda window: {"carried": F.last(known, ignorenulls=True).over(so_far(window))})
     return carried.with_columns(y=F.coalesce("carried", F.lit(0.0)))
 
 
@@ -65,7 +64,7 @@ def impute(timelines: OrderedGroups, target: str) -> DataFrame:
 
 def to_series(timelines: OrderedGroups, dynamic: Sequence[str], static: Sequence[str]) -> DataFrame:
     """A series table with one row per item. Numbers become doubles; static values are those of the earliest reading."""
-    schema = timelines.rows.schema
+    schema = timelines.whole.schema
 
     def entry(name: str) -> Column:
         is_number = isinstance(schema[name].dataType, T.NumericType)
@@ -83,8 +82,7 @@ def to_series(timelines: OrderedGroups, dynamic: Sequence[str], static: Sequence
 
 def with_previous_time(timelines: OrderedGroups) -> OrderedGroups:
     """Add `previous_ts`, the time of the item's reading before each one."""
-    timelines = timelines.with_history(1)
-    return timelines.with_columns(previous_ts=F.lag("ts").over(timelines.window))
+    return timelines.with_history(1).with_windowed(lambda window: {"previous_ts": F.lag("ts").over(window)})
 
 
 def modal_steps(readings: DataFrame) -> DataFrame:
@@ -103,7 +101,7 @@ def regularise(timelines: OrderedGroups, target: str) -> DataFrame:
     The grid starts at the item's first reading and moves by its dataset's commonest step. Each reading generates the
     grid times between its predecessor and itself, so the full grid is never built and joined back.
     """
-    spans = with_previous_time(timelines).with_totals(first_ts=F.min("ts")).to_frame()
+    spans = with_previous_time(timelines.with_totals(first_ts=F.min("ts"))).to_frame()
     spans = materialize(spans.select(*READING_KEY, "previous_ts", "first_ts", column(target)), "spans")
     spans = lookup_join(spans, materialize(modal_steps(spans), "steps"), ["dataset_id"], ["item_id", "ts"], "left")
 
@@ -143,16 +141,18 @@ def seasonal_backtest(
     Only the last few readings of an item are gathered; the rest of its past enters as the mean behind its scale.
     """
     held_out = [(num_windows - window) * horizon for window in range(num_windows)]
-    filled = with_filled(timelines, target, seasonality)
-    change = defined(F.abs(F.col("known") - F.lag("known", seasonality).over(filled.window)))
-    numbered = filled.with_columns(change=change).with_position("position").with_totals(length=F.count("*"))
-    readings = numbered.to_frame().withColumn("to_end", F.expr("length - position"))
-
-    to_end = F.col("to_end")
+    readings = (
+        with_filled(timelines, target, seasonality)
+        .with_windowed(lambda window: {"season_ago": F.lag("known", seasonality).over(window)})
+        .with_position("position")
+        .with_totals(length=F.count("*"))
+        .to_frame()
+    )
+    to_end, change = F.col("length") - F.col("position"), defined(F.abs(F.col("known") - F.col("season_ago")))
     recent = F.when(to_end <= held_out[0] + seasonality, F.struct("ts", "known", "y"))
     items = readings.groupBy(*ITEM_KEY).agg(
         F.sort_array(F.collect_list(recent)).alias("recent"),
-        F.array(*(F.avg(F.when(to_end > count, F.col("change"))) for count in held_out)).alias("scales"),
+        F.array(*(F.avg(F.when(to_end > count, change)) for count in held_out)).alias("scales"),
     )
     cut = F.size("recent") - F.lit(held_out)[F.col("window_idx")]
     windows = items.select("*", F.posexplode("scales").alias("window_idx", "abs_scale")).where(cut > 0)

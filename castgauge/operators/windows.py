@@ -18,6 +18,7 @@ from castgauge.functions.names import column
 from castgauge.functions.text import first_match, texts
 from castgauge.operators import series as series_ops
 from castgauge.operators.joins import lookup_join
+from castgauge.session import has_few_splits, over_all_cores
 from castgauge.sources.tables import read_table
 
 WINDOW_KEY = ["task_id", "window_idx"]
@@ -50,19 +51,25 @@ def expand_windows(tasks: DataFrame) -> DataFrame:
     return windows.withColumns(cutoffs).drop("_time", "_unit", "_moves")
 
 
+def _counts_points() -> Column:
+    cutoff, step = F.col("initial_cutoff").try_cast("bigint"), F.col("window_step_size").try_cast("bigint")
+    return cutoff.isNull() & step.isNotNull()
+
+
 def needs_frequency(tasks: DataFrame) -> bool:
     """Whether any task has a time cutoff with an integer step, which only its dataset's frequency can resolve."""
-    is_index = {name: F.col(name).try_cast("bigint").isNotNull() for name in ("initial_cutoff", "window_step_size")}
-    return not tasks.where(~is_index["initial_cutoff"] & is_index["window_step_size"]).isEmpty()
+    return not tasks.where(_counts_points()).isEmpty()
 
 
 def with_calendar_steps(tasks: DataFrame, series: DataFrame) -> DataFrame:
     """The tasks, where a time cutoff with an integer step now moves by that many steps of the dataset's frequency."""
+    if not needs_frequency(tasks):
+        return tasks
     setters = series_ops.series_frequencies(series).where("sets_dataset")
     frequencies = setters.select("dataset_id", F.struct("unit", "multiple", "first_time").alias("_frequency"))
     points, found = F.col("window_step_size").try_cast("bigint"), F.col("_frequency")
     step = frequency.calendar_step(found["unit"], found["multiple"] * points, found["first_time"])
-    resolved = F.coalesce(F.when(F.col("initial_cutoff").try_cast("bigint").isNull(), step), "window_step_size")
+    resolved = F.coalesce(F.when(_counts_points(), step), "window_step_size")
     return tasks.join(frequencies, "dataset_id", "left").withColumn("window_step_size", resolved).drop("_frequency")
 
 
@@ -98,13 +105,15 @@ def enough_to_tune(n_backtestable: Column, n_all: Column) -> Column:
 class Benchmark:
     """A table of tasks together with the series they are set on.
 
-    `targets` are the columns that tasks may forecast. `covariates` default to all other dynamic columns.
+    `targets` are the columns that tasks may forecast. `covariates` default to all other dynamic columns. `spread`
+    deals the series out over all cores before they are cut, which pays only if their table has too few splits.
     """
 
     tasks: DataFrame
     series: DataFrame
     targets: Sequence[str] = DEFAULT_TARGETS
     covariates: Sequence[str] | None = None
+    spread: bool = False
 
     def __post_init__(self) -> None:
         series_ops.check_layout(self.series, [*self.targets, *(self.covariates or ())])
@@ -112,14 +121,8 @@ class Benchmark:
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, targets: Sequence[str] = DEFAULT_TARGETS) -> Self:
         """The benchmark made of a data folder's `eval_tasks` and `series`."""
-        return cls.of(read_table(spark, data_dir, "eval_tasks"), read_table(spark, data_dir, "series"), targets)
-
-    @classmethod
-    def of(
-        cls, tasks: DataFrame, series: DataFrame, targets: Sequence[str], covariates: Sequence[str] | None = None
-    ) -> Self:
-        """The benchmark of these tasks, with a calendar step derived for every time cutoff that lacks one."""
-        return cls(with_calendar_steps(tasks, series) if needs_frequency(tasks) else tasks, series, targets, covariates)
+        tasks, series = read_table(spark, data_dir, "eval_tasks"), read_table(spark, data_dir, "series")
+        return cls(with_calendar_steps(tasks, series), series, targets, spread=has_few_splits(series))
 
     def only(self, condition: Column | str) -> Self:
         """The benchmark of the tasks that meet a condition."""
@@ -140,7 +143,8 @@ class Benchmark:
     @cached_property
     def sound_series(self) -> DataFrame:
         """The series that take part in evaluation."""
-        return series_ops.sound_series(self.series)
+        sound = series_ops.sound_series(self.series)
+        return over_all_cores(sound) if self.spread else sound
 
     @cached_property
     def windows(self) -> DataFrame:

@@ -4,5 +4,5 @@ FROM (
     SELECT dataset_id, model_name, left(unique_id, -7) AS item_id, cutoff,
         list(value ORDER BY ds) FILTER (ends_with(unique_id, '_demand')) AS demand,
         list(value ORDER BY ds) FILTER (ends_with(unique_id, '_visits')) AS visits
-    FROM (SELECT *, coalesce(nullif(prediction, 'nan'::DOUBLE), 0) AS value FROM latest_forecast_rows)
+    FROM (SELECT *, coalesce(if(isnan(prediction), NULL, prediction), 0) AS value FROM latest_forecast_rows)
     WHERE right(unique_id, 7) IN ('_demand', '_visits') GROUP BY ALL)

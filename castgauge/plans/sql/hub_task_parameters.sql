@@ -7,7 +7,8 @@ SELECT dataset_id, segments[1] || '/' || segments[2] AS repo, config,
     overrides.max_series
 FROM (
     SELECT *, list_position(
-        [ends_with(upper(config), e) FOR e IN ['10T', '15T', '30T', '1H', '1D', '1W', '1M', '1Q', '1Y']], true) AS ending
+        [ends_with(upper(config), e) FOR e IN ['10T', '15T', '30T', '1H', '1D', '1W', '1M', '1Q', '1Y']], true)
+        AS ending
     FROM (
         SELECT *, string_split(rtrim(regexp_extract(homepage, 'hub\.example/datasets/(.*)', 1), '/'), '/') AS segments,
             if(len(segments) > 2, segments[-1], NULL) AS config

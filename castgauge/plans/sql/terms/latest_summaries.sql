@@ -1,7 +1,7 @@
 SELECT DISTINCT ON (setup_id, model_name) * REPLACE (
-    nullif(test_error, 'nan'::DOUBLE) AS test_error, nullif(wql, 'nan'::DOUBLE) AS wql,
-    nullif(training_time_s, 'nan'::DOUBLE) AS training_time_s,
-    nullif(inference_time_s, 'nan'::DOUBLE) AS inference_time_s)
+    if(isnan(test_error), NULL, test_error) AS test_error, if(isnan(wql), NULL, wql) AS wql,
+    if(isnan(training_time_s), NULL, training_time_s) AS training_time_s,
+    if(isnan(inference_time_s), NULL, inference_time_s) AS inference_time_s)
 FROM (
     SELECT *, min(summary_id) OVER (
         PARTITION BY dataset_path, dataset_config, horizon, initial_cutoff, min_context_length, max_context_length,

@@ -1,9 +1,9 @@
 -- The series with a key of their own, equally long lists and strictly rising timestamps, with NaN as null.
 SELECT * REPLACE (
-    [nullif(v, 'nan'::DOUBLE) FOR v IN demand] AS demand,
-    [nullif(v, 'nan'::DOUBLE) FOR v IN visits] AS visits,
-    [nullif(v, 'nan'::DOUBLE) FOR v IN price] AS price,
-    [nullif(v, 'nan'::DOUBLE) FOR v IN temperature] AS temperature)
+    [if(isnan(v), NULL, v) FOR v IN demand] AS demand,
+    [if(isnan(v), NULL, v) FOR v IN visits] AS visits,
+    [if(isnan(v), NULL, v) FOR v IN price] AS price,
+    [if(isnan(v), NULL, v) FOR v IN temperature] AS temperature)
 FROM (SELECT * FROM series QUALIFY count(*) OVER (PARTITION BY dataset_id, series_id) = 1)
 WHERE len(demand) = len(timestamps) AND len(visits) = len(timestamps) AND len(price) = len(timestamps)
     AND len(temperature) = len(timestamps) AND len(holiday) = len(timestamps)

@@ -39,10 +39,14 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """A scan dealt out over all cores if it has fewer splits than that; a large table is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+def has_few_splits(scan: DataFrame) -> bool:
+    """Whether a file scan is so small that more than half the cores would get no split."""
+    return 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
+def over_all_cores(frame: DataFrame) -> DataFrame:
+    """The rows dealt out evenly, for costly work on a scan that `has_few_splits`."""
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

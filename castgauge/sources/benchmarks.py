@@ -12,7 +12,7 @@ from castgauge.functions.names import column
 from castgauge.operators import series as series_ops
 from castgauge.operators.ordered import with_position
 from castgauge.operators.task_definitions import FIELDS, check_definitions
-from castgauge.operators.windows import Benchmark, column_problems
+from castgauge.operators.windows import Benchmark, column_problems, with_calendar_steps
 from castgauge.sources.files import parse_task_lists, read_folder
 from castgauge.sources.schemas import TABLES
 from castgauge.sources.storage import materialize
@@ -85,4 +85,4 @@ def _open_dataset(tasks: DataFrame, dataset_id: int, source: Row) -> Benchmark:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.concat(*lists)))))
 
     named = tasks.agg(named_in("target"), named_in("known_dynamic_columns", "past_dynamic_columns")).first()
-    return Benchmark.of(tasks, series, *named)
+    return Benchmark(with_calendar_steps(tasks, series), series, *named)

@@ -72,8 +72,8 @@ def _metric_writes(summaries: DataFrame) -> DataFrame:
     """One write per summary and standard metric column with a finite value."""
     present = [name for name in STANDARD_METRICS if name.lower() in summaries.columns]
     values = F.create_map(*(part for name in present for part in (F.lit(name), F.col(name.lower()))))
-    writes = summaries.where("dataset_id IS NOT NULL").select("*", F.explode(values).alias("metric_name", "metric_value"))
-    return writes.where(is_finite("metric_value")).withColumns(
+    writes = summaries.select("*", F.explode(values).alias("metric_name", "metric_value"))
+    return writes.where(F.isnotnull("dataset_id") & is_finite("metric_value")).withColumns(
         {
             "prediction_length": F.col("horizon").try_cast("int"),
             "dataset_split": F.lit("test"),

@@ -139,6 +139,10 @@ class UpsertTable:
         """Whether any merge has finished."""
         return self.folder.exists()
 
+    def has_earlier_merges(self) -> bool:
+        """Whether the table holds more than its latest merge."""
+        return len(self.folder.live_paths()) > 1
+
     def merge(self, writes: DataFrame) -> DataFrame:
         """Apply a batch of writes, creating the table if needed, and return a scan of the batch's folded records."""
         if len(self.folder.live_paths()) >= MAX_PARTS:
@@ -154,7 +158,7 @@ class UpsertTable:
         records = self.folder.read()
         if within is not None:
             records = records.join(within, within.columns, "left_semi")
-        return self.rules.fold(records) if len(self.folder.live_paths()) > 1 else records
+        return self.rules.fold(records) if self.has_earlier_merges() else records
 
     def last_sequence(self) -> Any:
         """The sequence of the latest write, None for an absent or empty table."""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type
 
-from castgauge.session import spread
+from castgauge.session import has_few_splits, over_all_cores
 from castgauge.sources.tables import read_parquet, read_table
 
 _DELIMITERS = {".csv": ",", ".tsv": "\t"}
@@ -60,8 +60,9 @@ def load_files(spark: SparkSession, data_dir: str, kind: str, folder: str | None
     """A files frame of the `raw_files` of one kind, or of the files under `folder` if one is given."""
     if folder is not None:
         return read_folder(spark, folder)
-    files = read_table(spark, data_dir, "raw_files").where(F.col("kind") == kind)
-    return spread(files.select("file_id", "dataset_id", "path", "content"))
+    table = read_table(spark, data_dir, "raw_files")
+    files = table.where(F.col("kind") == kind).select("file_id", "dataset_id", "path", "content")
+    return over_all_cores(files) if has_few_splits(files) else files
 
 
 def parse_tables(files: DataFrame) -> DataFrame:
@@ -107,8 +108,8 @@ def _parse(files: DataFrame, parser: Callable[[str, str], list], name: str, kind
             parsed = batch.drop_columns(["content"]).append_column(name, pa.concat_arrays(values))
             yield parsed.append_column("problem", pa.array(problems, pa.string()))
 
-    kept = files.drop("content").schema.fields
-    return files.mapInArrow(parse_batches, T.StructType([*kept]).add(name, from_arrow_type(kind)).add("problem", "string"))
+    added = [T.StructField(name, from_arrow_type(kind)), T.StructField("problem", T.StringType())]
+    return files.mapInArrow(parse_batches, T.StructType(files.drop("content").schema.fields + added))
 
 
 class _Number(str):

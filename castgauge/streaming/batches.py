@@ -26,11 +26,13 @@ def revise(table: UpsertTable, rows: DataFrame, batch_id: int) -> DataFrame:
 
 
 def touched(table: UpsertTable, changed: DataFrame, group: list[str], span_of: str | None = None) -> DataFrame:
-    """The table's current rows in the groups that a batch's `changed` rows fall in.
+    """The table's current rows in the groups that `changed`, the result of its latest merge, falls in.
 
     `span_of` names a time column of the group. Stored files that lie outside the batch's span of it are skipped by
     their Parquet statistics, so a batch of fresh rows doesn't read the whole history.
     """
+    if not table.has_earlier_merges():
+        return table.read()
     rows = table.read(within=broadcast_if_small(changed.select(*group).distinct()))
     if span_of is None:
         return rows

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from castgauge.functions import arrays, baselines, calendar
 from castgauge.functions.numbers import defined
+from castgauge.operators.joins import broadcast_if_small
 from castgauge.operators.logs import standing
 from castgauge.operators.timelines import HAS_KEY, ITEM_KEY, READING_KEY
 from castgauge.sources.commits import SEQUENCE, MergeRules, UpsertTable
@@ -66,7 +67,8 @@ def stream_series_context(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if contexts.exists():
             stored = F.inline(F.arrays_zip("times", "obs_ids", "context")).alias("ts", "obs_id", "value")
-            batch = batch.unionByName(touched(contexts, batch, ITEM_KEY).select(*ITEM_KEY, stored))
+            items = broadcast_if_small(batch.select(*ITEM_KEY).distinct())
+            batch = batch.unionByName(contexts.read(within=items).select(*ITEM_KEY, stored))
         # Spark applies this limit to each input partition before the shuffle, so a busy item causes no skew.
         age = F.row_number().over(Window.partitionBy(*ITEM_KEY).orderBy(F.desc("ts")))
         latest = standing(batch, READING_KEY, "obs_id").withColumn("age", age).where(F.col("age") <= max_context)

@@ -28,6 +28,8 @@ _ITEM_BUCKETS = 64
 _LIVE_KEY = ["dataset_id", "model_name", "target_name"]
 _LIVE_SUMS = ["n_pairs", "abs_errors", "squared_errors", "abs_actuals"]
 
+_SETUP_CELLS = 65_536
+
 _CHECKED_RULES = MergeRules(PREDICTION_KEY, latest=["problem", "errors", "n_errors", "scaled", "n_scaled"])
 _FAULTY_RULES = MergeRules(["prediction_id", *PREDICTION_KEY], latest=["problem"])
 _WINDOW_SCORE_RULES = MergeRules(SCORE_KEY, latest=["n_scored", "n_rejected", "n_open", "mae", "mase"])
@@ -167,7 +169,7 @@ def stream_leaderboard(
     board = CommitFolder(spark, output.path("leaderboard"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed = with_setup_key(batch).withColumn("cell", F.substring("setup_key", 1, 2))
+        keyed = with_setup_key(batch).withColumn("cell", F.pmod(F.hash("setup_key"), F.lit(_SETUP_CELLS)))
         changed = latest.merge(keyed.withColumn(SEQUENCE, F.col("summary_id")))
         relative = comparison.relative(comparison.results(touched(latest, changed, ["cell"])))
         listed = F.collect_list(F.struct("model_name", *ranking.TALLIES)).alias("tallies")
