@@ -1,8 +1,40 @@
 """Forecast evaluation on Spark: backtest windows, accuracy metrics, leaderboards and a dataset catalog."""
 
-from castgauge.session import ship_with_tasks
+from castgauge.forecasters import FORECASTERS, Forecaster, SeriesForecaster
+from castgauge.functions.metrics import METRICS, Metric
+from castgauge.operators.comparisons import Results, error_table
+from castgauge.operators.error_matrix import Bootstrap
+from castgauge.operators.evaluation import evaluate
+from castgauge.operators.model_inputs import LongInput, slot_inputs
+from castgauge.operators.predictions import as_predictions
+from castgauge.operators.summaries import as_published
+from castgauge.operators.windows import Benchmark
+from castgauge.session import build_session, ship_with_tasks
+from castgauge.sources.benchmarks import open_benchmark, open_task, open_tasks
+from castgauge.sources.summaries import load_summaries
 from castgauge.version import VERSION
 
 __version__ = VERSION
+__all__ = [
+    "FORECASTERS",
+    "METRICS",
+    "Benchmark",
+    "Bootstrap",
+    "Forecaster",
+    "LongInput",
+    "Metric",
+    "Results",
+    "SeriesForecaster",
+    "as_predictions",
+    "as_published",
+    "build_session",
+    "error_table",
+    "evaluate",
+    "load_summaries",
+    "open_benchmark",
+    "open_task",
+    "open_tasks",
+    "slot_inputs",
+]
 
 ship_with_tasks(__name__)

@@ -2,13 +2,15 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castgauge.functions.text import names_where, strip
 from castgauge.functions.urls import Hosts
 from castgauge.operators.joins import lookup_join
 from castgauge.operators.matching import candidate_occurrences
+from castgauge.sources.catalog_store import download_records
+from castgauge.sources.tables import read_table
 
 # Task types by priority tier; any other type, or none, is the lowest tier.
 TIERS = {
@@ -62,6 +64,19 @@ def with_downloads(datasets: DataFrame, downloads: DataFrame) -> DataFrame:
     return datasets.join(downloads, "dataset_id", "left").fillna("pending", ["status"])
 
 
+def read_catalog(spark: SparkSession, data_dir: str, downloads: DataFrame | None = None) -> DataFrame:
+    """Every dataset with its `tier`, `active` flag and download record, by default from the download log."""
+    if downloads is None:
+        downloads = download_records(read_table(spark, data_dir, "download_log"))
+    datasets, purposes = read_table(spark, data_dir, "datasets"), read_table(spark, data_dir, "dataset_tasks")
+    return with_downloads(with_priority(datasets, purposes), downloads)
+
+
+def is_dataset(dataset: int | str) -> Column:
+    """Whether a row is that of the dataset with this id or, for a text, this unified id."""
+    return F.col("unified_id" if isinstance(dataset, str) else "dataset_id") == dataset
+
+
 def is_waiting() -> Column:
     """Whether a dataset is active and neither fetched nor being fetched."""
     return F.col("active") & ~F.col("status").isin("success", "running")

@@ -137,13 +137,20 @@ def best_first(board: DataFrame) -> DataFrame:
     return board.orderBy(F.desc("win_rate"), "model_name")
 
 
-def median_times(rows: DataFrame, scale: Column | None = None) -> DataFrame:
-    """Per model, the exact medians named in `TIME_COLUMNS`, each time first multiplied by `scale`."""
+def median_times(rows: DataFrame, per_forecasts: int | None = None) -> DataFrame:
+    """Per model, the exact medians named in `TIME_COLUMNS`.
+
+    With `per_forecasts`, each time is first scaled from its setup's `agreed_forecasts` to that many, and the names say
+    so. Setups without a positive count are then left out.
+    """
     training, inference = F.col("training_time_s"), F.col("inference_time_s")
     times = rows.select("*", F.posexplode(F.array(training, inference, training + inference)).alias("kind", "time"))
-    seconds = F.col("time") if scale is None else F.col("time") * scale
+    seconds, names = F.col("time"), TIME_COLUMNS
+    if per_forecasts is not None:
+        seconds = F.when(F.col("agreed_forecasts") > 0, seconds / F.col("agreed_forecasts") * per_forecasts)
+        names = [f"{name}_per{per_forecasts}" for name in names]
     medians = exact_median(times, ["model_name", "kind"], seconds, "median")
-    columns = [F.max(F.when(F.col("kind") == at, F.col("median"))).alias(name) for at, name in enumerate(TIME_COLUMNS)]
+    columns = [F.max(F.when(F.col("kind") == at, F.col("median"))).alias(name) for at, name in enumerate(names)]
     return medians.groupBy("model_name").agg(*columns)
 
 

@@ -31,6 +31,7 @@ EXPECTED_COLUMNS = (
     "lib_version",
 )
 
+_GATHERED = SUMMARY_COLUMNS | {name.lower(): "double" for name in STANDARD_METRICS}
 _READERS = {
     "string": lambda cell: cell,
     "bigint": text.to_whole_number,
@@ -57,15 +58,19 @@ def summary_files(parsed: DataFrame) -> DataFrame:
     return files.withColumn("absent", F.array_except(text.texts(EXPECTED_COLUMNS), names))
 
 
+def typed_summary_columns(text_of: Callable[[str], Column]) -> list[Column]:
+    """Every summary column and standard metric, read as its type from the text that `text_of` gives for its name."""
+    return [_READERS[kind](text_of(name)).alias(name) for name, kind in _GATHERED.items()]
+
+
 def summary_rows(files: DataFrame) -> DataFrame:
     """One row per file and `row` with every summary column; null where a cell is absent or doesn't fit its type."""
     row = F.col("row")
     lists = files.where("problem IS NULL").select(
-        "file_id", row_count().alias("_rows"), *(cells_of(name).alias(name) for name in SUMMARY_COLUMNS)
-    )
-    return lists.withColumn("row", F.explode(arrays.positions(F.col("_rows")))).select(
-        "file_id", row, *(_READERS[kind](F.col(name)[row]).alias(name) for name, kind in SUMMARY_COLUMNS.items())
+        "file_id", row_count().alias("_rows"), *(cells_of(name).alias(name) for name in _GATHERED)
     )
+    rows = lists.withColumn("row", F.explode(arrays.positions(F.col("_rows"))))
+    return rows.select("file_id", row, *typed_summary_columns(lambda name: F.col(name)[row]))
 
 
 def result_files(parsed: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,7 +12,7 @@ from castgauge.functions.numbers import defined
 from castgauge.functions.text import names_where, first_name_where
 from castgauge.operators.joins import broadcast_if_small
 from castgauge.sources.storage import materialize
-from castgauge.sources.tables import SchemaError, require_columns
+from castgauge.sources.tables import SchemaError, read_table, require_columns
 
 SERIES_KEY = ["dataset_id", "series_id"]
 ALL_NUMERIC = "__ALL__"
@@ -58,6 +58,11 @@ def check_layout(
     return series
 
 
+def read_series(spark: SparkSession, data_dir: str, required: Sequence[str] = ()) -> DataFrame:
+    """The series table of a data folder, refused unless it has the series layout and the required columns."""
+    return check_layout(read_table(spark, data_dir, "series"), required)
+
+
 def _shape_checks(series: DataFrame) -> dict[str, Column]:
     times = F.col("timestamps")
     lengths = F.array(*(F.array_size(column(name)) for name in dynamic_columns(series)))

@@ -103,7 +103,7 @@ def summary_problems(
     )
 
 
-def as_published(summaries: DataFrame, dataset_path: str) -> DataFrame:
+def as_published(summaries: DataFrame, dataset_path: str = "series") -> DataFrame:
     """This library's own summaries in the flat form in which results are shared, fit for CSV.
 
     Each standard metric gets a column of its own, and lists are written as JSON. Tasks that name no dataset path get

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castgauge.functions.numbers import defined
+from castgauge.operators.catalog import is_dataset
 from castgauge.operators.joins import lookup_join
 from castgauge.operators.logs import standing
 from castgauge.sources.catalog_store import DOWNLOAD_DETAILS, METRIC_KEY, CatalogStore
@@ -73,6 +74,6 @@ def metric_lookup(
     current = standing(writes, METRIC_KEY, "write_id")
     found = lookup_join(current, details.select("dataset_id", *shown), ["dataset_id"], METRIC_KEY, "left", writes)
     if dataset is not None:
-        found = found.where(F.col("unified_id" if isinstance(dataset, str) else "dataset_id") == dataset)
+        found = found.where(is_dataset(dataset))
     key = [name for name in METRIC_KEY if name != "metric_name" or metric_name is None]
     return found.select(*key, defined("metric_value").alias("metric_value"), *shown)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from castgauge.functions import arrays, frequency, urls
 from castgauge.functions.urls import Hosts
 from castgauge.operators import budget, catalog
+from castgauge.operators.catalog import read_catalog
 from castgauge.operators.ordered import with_position
 from castgauge.operators.task_definitions import yaml_documents
 from castgauge.session import concurrently
@@ -27,14 +28,6 @@ _TASKS_PER_FILE = 10_000
 _DECISION_RULES = MergeRules(key=["dataset_id"], latest=["dedup_action", "canonical_id", "reason"])
 
 
-def read_catalog(spark: SparkSession, data_dir: str, downloads: DataFrame | None = None) -> DataFrame:
-    """Every dataset with its `tier`, `active` flag and download record, by default from the download log."""
-    if downloads is None:
-        downloads = download_records(read_table(spark, data_dir, "download_log"))
-    datasets, purposes = read_table(spark, data_dir, "datasets"), read_table(spark, data_dir, "dataset_tasks")
-    return catalog.with_downloads(catalog.with_priority(datasets, purposes), downloads)
-
-
 def eligible_datasets(spark: SparkSession, data_dir: str, *, tier: int | None = None) -> DataFrame:
     """List the active datasets that still need fetching, numbered by tier and then id; optionally of one tier."""
     waiting = read_catalog(spark, data_dir).where(catalog.is_waiting() & catalog.in_tier(tier))
@@ -152,6 +145,17 @@ def catalog_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def downloaded_datasets(spark: SparkSession, data_dir: str, *, dataset: int | str | None = None) -> DataFrame:
+    """List the finished downloads with their source, resolution, place and size; or one dataset, whatever its status.
+
+    `dataset` is an id or a unified id.
+    """
+    wanted = F.col("status") == "success" if dataset is None else catalog.is_dataset(dataset)
+    described = ["unified_id", "title", "source_name", "temporal_resolution", "tier"]
+    found = read_catalog(spark, data_dir).where(wanted).withColumn("has_loader", F.expr("dataloader_created <=> 1"))
+    return found.select("dataset_id", *described, "status", "local_path", "file_size_bytes", "has_loader")
+
+
 def catalog_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the datasets that need a person: failed downloads with their error, and finished ones without a loader."""
     downloads = download_records(read_table(spark, data_dir, "download_log"))

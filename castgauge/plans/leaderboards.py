@@ -1,70 +1,52 @@
-"""Jobs that compare models over the published `summaries`. Their `rules` are the fields of `Comparison`."""
+"""Jobs that compare models over the published `summaries`. Their `rules` are the fields of `ranking.Comparison`."""
 
 import logging
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castgauge.functions.numbers import defined, divide, whole_times
-from castgauge.functions.text import texts
+from castgauge.functions.numbers import defined
 from castgauge.operators import ranking
-from castgauge.operators import summaries as summary_ops
-from castgauge.operators.error_matrix import (
-    Bootstrap,
-    ErrorMatrix,
-    Statistic,
-    model_names,
-    model_statistics,
-    pair_statistics,
-)
-from castgauge.operators.ranking import TIME_COLUMNS, Comparison
+from castgauge.operators.comparisons import Results, error_table, lacking_results
+from castgauge.operators.error_matrix import Bootstrap, Statistic
+from castgauge.operators.summaries import is_ranked, standing_summaries
 from castgauge.session import concurrently
-from castgauge.sources.schemas import SETUP_COLUMNS
-from castgauge.sources.storage import Output, materialize
+from castgauge.sources.storage import Output
 from castgauge.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 _SCORES = ["win_rate", "skill_score"]
-_RUN_DETAILS = ["training_time_s", "inference_time_s", "num_forecasts", "trained_on_this_dataset", "lib_version"]
 
 
-def _standing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summary_ops.standing_summaries(read_table(spark, data_dir, "summaries"))
-
-
-def _stored_standing(summaries: DataFrame, metric: str = "test_error") -> DataFrame:
-    """The standing summaries without their setup columns, computed once for jobs that read them repeatedly."""
-    needed = dict.fromkeys(["setup_key", "setup_id", "summary_id", "model_name", metric, *_RUN_DETAILS])
-    return materialize(summary_ops.standing_summaries(summaries).select(*needed), "standing-summaries")
-
-
-def _full_board(latest: DataFrame, comparison: Comparison) -> DataFrame:
-    relative = comparison.relative(comparison.results(latest))
-    overlap = F.avg(F.when(F.col("counted"), F.col("trained_on_this_dataset").cast("double")))
-    board = ranking.standings(ranking.tally(relative, training_corpus_overlap=overlap))
-    return ranking.best_first(board.join(ranking.median_times(relative.where("counted")), "model_name", "left"))
-
-
-def leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None, **rules: Any) -> DataFrame:
+def leaderboard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    n_resamples: int | None = None,
+    seed: int = 123,
+    per_forecasts: int | None = None,
+    **rules: Any,
+) -> DataFrame:
     """Rank all models by win rate and skill score against the baseline, with run times and failure counts.
 
-    Writes `questionable_summaries` and warns of each kind: superseded rows, setups without a baseline result, and
-    versions that are too old or unreadable.
+    `n_resamples` adds bootstrap intervals, and `per_forecasts` gives times per that many forecasts. Writes
+    `questionable_summaries` and warns of each kind: superseded rows, setups without a baseline result, and versions
+    that are too old or unreadable.
     """
-    comparison, summaries = Comparison(**rules), read_table(spark, data_dir, "summaries")
-    latest = _stored_standing(summaries, comparison.metric)
+    results = Results(read_table(spark, data_dir, "summaries"), **rules)
+    problems, bootstrap = results.problems(), None if n_resamples is None else Bootstrap(n_resamples, seed=seed)
 
     def audit() -> None:
-        problems = summary_ops.summary_problems(summaries, latest, comparison.metric, comparison.baseline)
         written = Output(spark, output_dir, "leaderboard").write("questionable_summaries", problems)
         for problem, count in written.groupBy("problem").count().collect():
             log.warning("%d summaries have the problem %s", count, problem)
 
-    board, _ = concurrently(spark, lambda: _full_board(latest, comparison), audit)
-    return board.select("model_name", *_SCORES, *TIME_COLUMNS, "training_corpus_overlap", "num_failures")
+    board, _ = concurrently(spark, lambda: results.leaderboard(bootstrap, per_forecasts), audit)
+    return board.drop("n_setups")
 
 
 def leaderboard_complete_tasks(
@@ -76,8 +58,8 @@ def leaderboard_complete_tasks(
     **rules: Any,
 ) -> DataFrame:
     """Rank models on only those setups that every one of them finished, by default by weighted quantile loss."""
-    comparison = Comparison(metric=metric, missing="drop", excluded_models=excluded_models, **rules)
-    board = _full_board(_stored_standing(read_table(spark, data_dir, "summaries"), metric), comparison)
+    summaries = read_table(spark, data_dir, "summaries")
+    board = Results(summaries, metric=metric, missing="drop", excluded_models=excluded_models, **rules).leaderboard()
     return board.select("model_name", "n_setups", "num_failures", *_SCORES, "median_inference_time_s")
 
 
@@ -88,8 +70,8 @@ def leaderboard_without_leakage(
 
     Warns if the stand-in has no results or was itself trained on some dataset. Writes the `leaderboard`.
     """
-    comparison = Comparison(leakage_stand_in=stand_in, **rules)
-    relative = comparison.relative(comparison.results(_standing(spark, data_dir)))
+    comparison = ranking.Comparison(leakage_stand_in=stand_in, **rules)
+    relative = comparison.relative(comparison.results(standing_summaries(read_table(spark, data_dir, "summaries"))))
     board = ranking.standings(ranking.tally(relative, n_replaced=F.count_if("trained_on_this_dataset")))
     board = board.select("model_name", *_SCORES, "n_replaced", "num_failures")
     board = Output(spark, output_dir, "leaderboard_without_leakage").write("leaderboard", board)
@@ -113,44 +95,20 @@ def leaderboard_bootstrap(
     **rules: Any,
 ) -> DataFrame:
     """Put bootstrap intervals on each model's win rate and skill score, or on other per-model `statistics`."""
-    comparison = Comparison(**rules)
-    latest = _stored_standing(read_table(spark, data_dir, "summaries"), comparison.metric)
-    matrix = ErrorMatrix.of(comparison.relative(comparison.results(latest)), "relative_error", F.lit(1.0))
-    cells = matrix.estimate(statistics or model_statistics(), Bootstrap(n_resamples, level, seed))
-    figures = cells.drop("cell").columns
-    named = cells.select(matrix.model_at(F.col("cell")).alias("model_name"), *figures)
-    return named.orderBy(F.desc(figures[0]), "model_name")
-
-
-def _head_to_head(summaries: DataFrame, comparison: Comparison, bootstrap: Bootstrap | None) -> DataFrame:
-    results = comparison.with_counted(comparison.results(_stored_standing(summaries, comparison.metric)))
-    matrix = ErrorMatrix.of(results, "error", F.col("baseline_error"))
-    cells = matrix.estimate(pair_statistics(comparison.min_relative_error, comparison.max_relative_error), bootstrap)
-    cell, n_models = F.col("cell"), len(matrix.models)
-    pairs = cells.select(
-        matrix.model_at(whole_times(cell, n_models)).alias("model_1"),
-        matrix.model_at(cell % n_models).alias("model_2"),
-        *cells.drop("cell").columns,
-    )
-    # A model's mean rank is one half plus the sum of its losing rates against all models, itself included.
-    ranks = {
-        "_rank_1": F.round(F.sum(1 - F.col("win_rate")).over(Window.partitionBy("model_1")), 9),
-        "_rank_2": F.round(F.sum("win_rate").over(Window.partitionBy("model_2")), 9),
-    }
-    return pairs.withColumns(ranks).orderBy("_rank_1", "model_1", "_rank_2", "model_2").drop(*ranks)
+    results = Results(read_table(spark, data_dir, "summaries"), **rules)
+    return results.intervals(Bootstrap(n_resamples, level, seed), statistics)
 
 
 def pairwise_comparison(spark: SparkSession, data_dir: str, **rules: Any) -> DataFrame:
     """Compare every ordered pair of models by win rate and skill score, with the models in order of mean rank."""
-    return _head_to_head(read_table(spark, data_dir, "summaries"), Comparison(**rules), None)
+    return Results(read_table(spark, data_dir, "summaries"), **rules).head_to_head()
 
 
 def pairwise_bootstrap(
     spark: SparkSession, data_dir: str, *, n_resamples: int = 1000, level: float = 0.95, seed: int = 123, **rules: Any
 ) -> DataFrame:
     """Put bootstrap intervals on the head-to-head win rates and skill scores, to show which differences are real."""
-    bootstrap = Bootstrap(n_resamples, level, seed)
-    return _head_to_head(read_table(spark, data_dir, "summaries"), Comparison(**rules), bootstrap)
+    return Results(read_table(spark, data_dir, "summaries"), **rules).head_to_head(Bootstrap(n_resamples, level, seed))
 
 
 def pivot_errors(
@@ -166,18 +124,7 @@ def pivot_errors(
 
     `row_columns` are the setup columns to show. With a `baseline`, errors are divided by that model's.
     """
-    if unknown := [name for name in row_columns if name not in SETUP_COLUMNS]:
-        raise ValueError(f"{unknown} are not setup columns")
-    summaries = read_table(spark, data_dir, "summaries")
-    models = model_names(summaries) if models is None else list(models)
-    error = defined(F.col(metric).cast("double"))
-    if baseline is not None:
-        error = divide(error, summary_ops.value_of_model(baseline, error))
-    model = F.col("model_name")
-    chosen = summary_ops.standing_summaries(summaries).withColumn("_error", error).where(model.isin(models))
-    columns = [F.max(F.when(model == name, F.col("_error"))).alias(name) for name in models]
-    described = [F.min(name).alias(name) for name in row_columns]
-    return chosen.groupBy("setup_key", "setup_id").agg(*described, *columns).drop("setup_key")
+    return error_table(read_table(spark, data_dir, "summaries"), metric, row_columns, models, baseline)
 
 
 def relative_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None, **rules: Any) -> DataFrame:
@@ -185,58 +132,49 @@ def relative_errors(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes the `setups_without_baseline`, which give no rows.
     """
-    comparison = Comparison(**rules)
-    latest = _stored_standing(read_table(spark, data_dir, "summaries"), comparison.metric)
-    of_baseline = F.max(F.when(F.col("model_name") == comparison.baseline, defined(comparison.metric)))
-    setups = latest.groupBy("setup_id").agg(of_baseline.alias("baseline_error"), F.count("*").alias("n_models"))
-    unranked = setups.where(~summary_ops.is_ranked(F.col("baseline_error")))
+    results = Results(read_table(spark, data_dir, "summaries"), **rules)
+    of_baseline = F.max(F.when(F.col("model_name") == results.comparison.baseline, defined(results.comparison.metric)))
+    setups = results.latest.groupBy("setup_id").agg(of_baseline.alias("baseline_error"), F.count("*").alias("n_models"))
+    unranked = setups.where(~is_ranked(F.col("baseline_error")))
     Output(spark, output_dir, "relative_errors").report("setups_without_baseline", unranked)
-    ratio = F.try_divide("error", "baseline_error")
-    return comparison.results(latest).select(
-        "setup_id", "model_name", ratio.alias("relative_error"), comparison.clipped(ratio).alias("clipped_error")
+    return results.relative.select(
+        "setup_id",
+        "model_name",
+        F.try_divide("error", "baseline_error").alias("relative_error"),
+        F.col("relative_error").alias("clipped_error"),
     )
 
 
 def runtime_per_forecasts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, per: int = 100
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, per_forecasts: int = 100
 ) -> DataFrame:
-    """Compare the models' speed as median time `per` so many forecasts, so that large setups don't dominate.
+    """Compare the models' speed as median time per so many forecasts, so that large setups don't dominate.
 
     Writes the `setups_without_forecast_count`, whose rows give none or disagree and are left out.
     """
-    latest = _standing(spark, data_dir).withColumn("agreed", summary_ops.agreed_forecast_count())
-    latest = materialize(latest.select("setup_id", "model_name", "agreed", *_RUN_DETAILS), "standing-summaries")
-    has_count = (F.col("agreed") > 0).eqNullSafe(True)
+    latest = Results(read_table(spark, data_dir, "summaries")).latest
+    has_count = (F.col("agreed_forecasts") > 0).eqNullSafe(True)
     unclear = latest.where(~has_count).groupBy("setup_id").agg(F.collect_set("num_forecasts").alias("counts"))
     medians, _ = concurrently(
         spark,
-        lambda: ranking.median_times(latest.where(has_count), per / F.col("agreed")),
+        lambda: ranking.median_times(latest, per_forecasts),
         lambda: Output(spark, output_dir, "runtime_per_forecasts").report("setups_without_forecast_count", unclear),
     )
     models = latest.where(has_count).groupBy("model_name").agg(F.count("*").alias("n_setups"))
-    return models.join(medians, "model_name", "left").withColumnsRenamed({n: f"{n}_per{per}" for n in TIME_COLUMNS})
+    return models.join(medians, "model_name", "left")
 
 
 def mean_rank(spark: SparkSession, data_dir: str, *, metric: str = "test_error") -> DataFrame:
     """Order models by their mean rank over all setups in which they have a result."""
-    return ranking.mean_ranks(_standing(spark, data_dir), metric).orderBy("mean_rank", "model_name")
+    latest = standing_summaries(read_table(spark, data_dir, "summaries"))
+    return ranking.mean_ranks(latest, metric).orderBy("mean_rank", "model_name")
 
 
 def missing_results(spark: SparkSession, data_dir: str, *, metric: str = "test_error") -> DataFrame:
     """List the pairs of setup and model that are absent or failed, and so stand in the way of a strict leaderboard."""
-    summaries = read_table(spark, data_dir, "summaries")
-    described = ["dataset_path", "dataset_config"]
-    setups = summary_ops.standing_summaries(summaries).groupBy("setup_key", "setup_id", *described)
-    setups = setups.agg(
-        F.collect_list("model_name").alias("ran"),
-        F.collect_list(F.when(defined(metric).isNotNull(), F.col("model_name"))).alias("succeeded"),
-    )
-    lacking = setups.withColumn("model_name", F.explode(F.array_except(texts(model_names(summaries)), "succeeded")))
-    reason = F.when(F.array_contains("ran", F.col("model_name")), "failed").otherwise("absent")
-    return lacking.select("setup_id", "model_name", *described, reason.alias("reason"))
+    return lacking_results(read_table(spark, data_dir, "summaries"), metric, ["dataset_path", "dataset_config"])
 
 
 def audit_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find summaries that would spoil a ranking: superseded, too old, without a baseline or with conflicting counts."""
-    summaries = read_table(spark, data_dir, "summaries")
-    return summary_ops.summary_problems(summaries, _stored_standing(summaries))
+    return Results(read_table(spark, data_dir, "summaries")).problems()

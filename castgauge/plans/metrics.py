@@ -3,10 +3,27 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-
-from castgauge.functions.metrics import MAE, MAPE, MASE, MQL, MSE, RMSE, RMSLE, RMSSE, SMAPE, SQL, WAPE, WQL, Metric
+from pyspark.sql import functions as F
+
+from castgauge.functions.metrics import (
+    MAE,
+    MAPE,
+    MASE,
+    METRICS,
+    MQL,
+    MSE,
+    RMSE,
+    RMSLE,
+    RMSSE,
+    SMAPE,
+    SQL,
+    STANDARD_METRICS,
+    WAPE,
+    WQL,
+    Metric,
+)
 from castgauge.operators import scoring
-from castgauge.operators.predictions import standing_predictions, usable_predictions
+from castgauge.operators.predictions import ENTRY_KEY, standing_predictions, usable_predictions
 from castgauge.operators.windows import DEFAULT_TARGETS, SLOT_KEY, Benchmark
 from castgauge.sources.tables import read_table
 
@@ -17,6 +34,18 @@ def score_windows(benchmark: Benchmark, predictions: DataFrame, metrics: Mapping
     return scoring.pooled_scores(scored, scoring.SCORE_KEY, metrics)
 
 
+def task_metric_table(spark: SparkSession, data_dir: str, *, targets: Sequence[str] = DEFAULT_TARGETS) -> DataFrame:
+    """Score each model on each task by all twelve metrics at once, to see whether a ranking depends on the metric.
+
+    Scores rest on the `n_forecasts` usable predictions, and are averaged over the windows and targets that have any.
+    """
+    metrics = {name.lower(): METRICS.create(name) for name in STANDARD_METRICS}
+    benchmark, predictions = Benchmark.load(spark, data_dir, targets), read_table(spark, data_dir, "predictions")
+    means = [scoring.strict_mean(name).alias(name) for name in metrics]
+    entries = score_windows(benchmark, predictions, metrics).groupBy(*ENTRY_KEY)
+    return entries.agg(F.sum("n_series").alias("n_forecasts"), *means)
+
+
 def seasonal_error(spark: SparkSession, data_dir: str, *, targets: Sequence[str] = DEFAULT_TARGETS) -> DataFrame:
     """Compute each slot's in-sample seasonal error, the scale behind MASE, RMSSE and the scaled quantile loss."""
     scaled = scoring.with_scales(Benchmark.load(spark, data_dir, targets).slots)

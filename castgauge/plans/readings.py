@@ -10,11 +10,13 @@ from castgauge.functions.metrics import MAE, MASE, WAPE
 from castgauge.functions.names import column
 from castgauge.functions.numbers import defined
 from castgauge.operators import features, timelines
+from castgauge.operators.detection import detect_layout, long_to_series
 from castgauge.operators.ordered import OrderedGroups
 from castgauge.operators.scoring import pooled_scores
 from castgauge.operators.series import check_layout, series_problems
 from castgauge.operators.timelines import HAS_KEY, READING_KEY
 from castgauge.session import concurrently
+from castgauge.sources.files import read_any
 from castgauge.sources.storage import Output
 from castgauge.sources.tables import read_parquet, read_table, require_columns, table_path
 
@@ -65,6 +67,23 @@ def convert_long_dataset(
     return series
 
 
+def convert_long_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    file_name: str,
+    dataset_id: int = 0,
+    id_column: str | None = None,
+    time_column: str | None = None,
+    static_columns: Sequence[str] = (),
+) -> DataFrame:
+    """Convert one CSV, TSV, JSON or Parquet table of any size into `series`, detecting unnamed columns."""
+    table = read_any(spark, f"{data_dir}/{file_name}")
+    series = long_to_series(table, detect_layout(table, id_column, time_column, static_columns), dataset_id)
+    return Output(spark, output_dir, "convert_long_table").write("series", series)
+
+
 def modal_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each dataset's resampling frequency, such as 15min or W, from its commonest time step, gaps or not."""
     steps = timelines.modal_steps(timelines.with_previous_time(_timelines(spark, data_dir)).to_frame())

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from castgauge.functions import arrays, calendar, frequency
 from castgauge.operators import series as series_ops
-from castgauge.operators.series import SERIES_KEY
+from castgauge.operators.series import SERIES_KEY, read_series
 from castgauge.operators.windows import DEFAULT_TARGETS
 from castgauge.session import concurrently
 from castgauge.sources.commits import CommitFolder
 from castgauge.sources.storage import Output
-from castgauge.sources.tables import read_table
 
 
 class Resolution(NamedTuple):
@@ -27,11 +26,6 @@ class Resolution(NamedTuple):
 RESOLUTIONS = {"weekly": Resolution(calendar.week_end, 52), "monthly": Resolution(calendar.month_end, 12)}
 
 
-def read_series(spark: SparkSession, data_dir: str, required: Sequence[str] = ()) -> DataFrame:
-    """The series table of a data folder, refused unless it has the series layout and the required columns."""
-    return series_ops.check_layout(read_table(spark, data_dir, "series"), required)
-
-
 def validate_series(spark: SparkSession, data_dir: str, *, required_columns: Sequence[str] = ()) -> DataFrame:
     """List every series that breaks the dataset format, with the rule it breaks and how many rows do."""
     return series_ops.series_problems(read_series(spark, data_dir, required_columns))

@@ -12,7 +12,7 @@ _USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 
 
 def names() -> list[str]:
-    """The jobs that have a statement."""
+    """The names of all statements. One that states a job's whole result has that job's name."""
     return sorted(entry.name.removesuffix(".sql") for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
 
 

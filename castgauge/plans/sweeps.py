@@ -15,13 +15,13 @@ from castgauge.functions.names import column
 from castgauge.functions.text import first_match
 from castgauge.operators import catalog
 from castgauge.operators import series as series_ops
+from castgauge.operators.catalog import read_catalog
 from castgauge.operators.holdout import HOLDOUT_FIGURES, holdout_scores, with_outcome
 from castgauge.operators.joins import lookup_join
 from castgauge.operators.ordered import with_position
+from castgauge.operators.series import read_series
 from castgauge.operators.summaries import BASELINE
 from castgauge.operators.windows import DEFAULT_TARGETS
-from castgauge.plans.catalog import read_catalog
-from castgauge.plans.series import read_series
 from castgauge.session import concurrently
 from castgauge.sources.catalog_store import CatalogStore, next_sequence
 from castgauge.sources.commits import SEQUENCE, CommitFolder, MergeRules, UpsertTable

@@ -24,6 +24,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from castgauge.session import has_few_splits, over_all_cores
 from castgauge.sources.tables import read_parquet, read_table
 
+NO_ROWS = "no data row"
+
 _DELIMITERS = {".csv": ",", ".tsv": "\t"}
 _TABLE_TYPE = pa.list_(pa.struct([("name", pa.string()), ("cells", pa.list_(pa.string()))]))
 
@@ -148,7 +150,7 @@ def _table(ending: str, content: str) -> list[tuple[str, list[str | None]]]:
     reader = csv.reader(io.StringIO(content, newline=""), delimiter=_DELIMITERS[ending], strict=True)
     rows = [row or [""] for row in reader]
     if len(rows) < 2:
-        raise ValueError("no data row")
+        raise ValueError(NO_ROWS)
     if any(len(row) != len(rows[0]) for row in rows):
         raise ValueError("a row has more or fewer cells than the header")
     columns: dict[str, list[str | None]] = {}

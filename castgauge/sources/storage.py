@@ -1,7 +1,7 @@
 """Where jobs put intermediate results and outputs.
 
 Intermediate results go to the shared folder that the cluster names in `spark.checkpoint.dir`, so they outlive any
-executor. Nothing here overwrites or deletes a path.
+executor. No path that a caller names is ever overwritten or deleted.
 """
 
 import logging
@@ -72,8 +72,15 @@ def write_documents(documents: DataFrame, path: str, ending: str) -> None:
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Compute a frame once and cut its lineage, for results that several later steps read."""
-    return write_parquet(frame, fresh_folder(frame.sparkSession, label))
+    """Compute a frame once and cut its lineage, for results that several later steps read.
+
+    The folder made for it here is removed again when the Spark application ends.
+    """
+    path = fresh_folder(frame.sparkSession, label)
+    scan = write_parquet(frame, path)
+    file_system, own_folder = _locate(frame.sparkSession, path)
+    file_system.deleteOnExit(own_folder)
+    return scan
 
 
 def counted(frame: DataFrame) -> tuple[DataFrame, Observation]:

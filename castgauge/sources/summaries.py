@@ -1,0 +1,41 @@
+"""Gathering summaries from wherever they are at hand, for use with `castgauge.operators.comparisons`."""
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from castgauge.operators.result_files import summary_files, summary_rows, typed_summary_columns
+from castgauge.sources.files import NO_ROWS, parse_tables, read_folder
+from castgauge.sources.schemas import OLD_NAMES
+from castgauge.sources.storage import materialize
+
+Source = DataFrame | Sequence[Mapping[str, Any]] | str
+
+
+def load_summaries(spark: SparkSession, *sources: Source) -> DataFrame:
+    """One typed table from frames, lists of dicts, and CSV or JSON files, folders or globs.
+
+    Outdated column names are replaced and absent columns are null. Rows get a new `summary_id`, so where a model has
+    several summaries for a setup, the one from the later source stands. An unreadable file is refused.
+    """
+    rows = reduce(DataFrame.unionByName, (_typed_rows(spark, source) for source in sources))
+    return materialize(rows.select(F.monotonically_increasing_id().alias("summary_id"), "*"), "summaries")
+
+
+def _typed_rows(spark: SparkSession, source: Source) -> DataFrame:
+    if isinstance(source, str):
+        files = materialize(summary_files(parse_tables(read_folder(spark, source))), "summary-files")
+        if bad := files.where(~F.col("problem").endswith(NO_ROWS)).select("path", "problem").first():
+            raise ValueError(f"{bad.path}: {bad.problem}")
+        return summary_rows(files).drop("file_id", "row")
+    if not isinstance(source, DataFrame):
+        names = dict.fromkeys(name for summary in source for name in summary)
+        cells = {n: pa.array([None if s.get(n) is None else str(s[n]) for s in source], pa.string()) for n in names}
+        source = spark.createDataFrame(pa.table(cells))
+    renamed = source.withColumnsRenamed(OLD_NAMES)
+    present = {name.lower() for name in renamed.columns}
+    return renamed.select(typed_summary_columns(lambda n: (F.col(n) if n in present else F.lit(None)).cast("string")))
