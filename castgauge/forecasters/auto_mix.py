@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from castgauge.forecasters.base import DEFAULT_MAX_CONTEXT, FORECASTERS, Committee, LocalForecaster
 from castgauge.functions import arrays
 from castgauge.functions.metrics import STANDARD_METRICS, quantile_metric_names
-from castgauge.functions.numbers import finite
+from castgauge.functions.numbers import comparable, finite, is_finite
 from castgauge.functions.text import lookup, texts
 from castgauge.operators import scoring
 from castgauge.operators.joins import lookup_join
@@ -20,7 +20,6 @@ DEFAULT_MEMBERS = ("auto_ets", "auto_theta", "seasonal_naive", "naive", "drift")
 
 # Mixes are compared on their point forecasts, so each quantile metric is stood in for by its counterpart at the median.
 _POINT_COUNTERPARTS = {"MQL": "MAE", "WQL": "WAPE", "SQL": "MASE"}
-_ERROR_DECIMALS = 9
 _VALIDATION_COLUMNS = [*SLOT_KEY, "abs_scale", "squared_scale", "forecasts", "inference_time_s"]
 
 
@@ -36,8 +35,8 @@ class AutoMix(Committee):
     """Learns member weights on a task's first window and reuses them for the later ones.
 
     The last horizon of each past in the first window is held out. Every mix whose weights are multiples of
-    1/`parts` is scored on it under the task's own metric, all in one aggregation, and the best one wins. A task whose
-    pasts are too short for that gets the first member alone. Adds `weights` by member and the `validation_error`.
+    1/`parts` is scored on it in one aggregation, under the task's own metric or, where that is undefined, by MAE. A
+    task whose pasts are too short for that gets the first member alone. Adds `weights` and the `validation_error`.
     """
 
     name = "auto_mix"
@@ -78,17 +77,18 @@ class AutoMix(Committee):
 
         point_metrics = [name for name in STANDARD_METRICS if name not in quantile_metric_names()]
         usable = lookup({name: name for name in point_metrics} | _POINT_COUNTERPARTS, F.upper("eval_metric.name"))
+        metrics = [F.col("eval_metric").withField("name", name) for name in (usable, F.lit("MAE"))]
         validation = forecasts.select(
             *_VALIDATION_COLUMNS,
             F.transform("actual", finite).alias("actual"),
-            F.array(F.col("eval_metric").withField("name", F.coalesce(usable, F.lit("MASE")))).alias("metrics"),
+            F.array(*metrics).alias("metrics"),
         )
         validation = materialize(validation, "validation")
 
         candidates = validation.select("*", F.posexplode(self._mix_table()).alias("mix", "weights"))
         candidates = candidates.withColumn("forecast", _weighted(F.col("forecasts"), F.col("weights")))
-        error = finite(F.col("scores")[0])
-        ranking = F.when(error.isNotNull(), F.struct(F.round(error, _ERROR_DECIMALS), "mix"))
+        error = F.get(arrays.finite_only("scores"), 0)
+        ranking = F.when(error.isNotNull(), F.struct(~is_finite(F.col("scores")[0]), comparable(error), "mix"))
         best = scoring.task_scores(candidates, ["task_id", "mix"], point_metrics).groupBy("task_id")
         best = best.agg(F.min_by("mix", ranking).alias("mix"), F.min_by(error, ranking).alias("validation_error"))
         times = validation.groupBy("task_id").agg(F.avg("inference_time_s").alias("training_time_s"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from castgauge.functions.numbers import whole_times
 from castgauge.functions.text import lookup
 
 MINUTE, HOUR, DAY, WEEK = 60, 3600, 86400, 7 * 86400
@@ -26,6 +27,11 @@ def seconds_in(interval: Column) -> Column:
     return interval.cast("decimal(18, 6)")
 
 
+def from_nanos(nanos: Column) -> Column:
+    """A time from nanoseconds since 1970, which is how Spark reads a Parquet time of that precision."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01'") + F.expr("INTERVAL 1 MICROSECOND") * whole_times(nanos, 1000)
+
+
 def midnight(time: Column) -> Column:
     """00:00 of the day of a time or date."""
     return time.cast("date").cast("timestamp_ntz")

@@ -48,6 +48,11 @@ def clip(value: Column, lower: float | None, upper: float | None) -> Column:
     return F.when(value < lower, lower).when(value > upper, upper).otherwise(value)
 
 
+def comparable(score: Column | str) -> Column:
+    """A score at the precision at which scores are compared, so that the order of a sum never decides a tie."""
+    return F.round(score, 9)
+
+
 def ln(value: Column) -> Column:
     """Natural logarithm that gives minus infinity at 0, where Spark gives null."""
     return F.when(value == 0, -math.inf).otherwise(F.ln(value))

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from castgauge.functions.numbers import defined, divide, whole_times
+from castgauge.functions.numbers import comparable, defined, divide, whole_times
 from castgauge.functions.text import texts
 from castgauge.operators import ranking
 from castgauge.operators import summaries as summary_ops
@@ -23,7 +23,6 @@ from castgauge.sources.schemas import SETUP_COLUMNS
 from castgauge.sources.storage import materialize
 
 _RUN_DETAILS = ["training_time_s", "inference_time_s", "num_forecasts", "trained_on_this_dataset", "lib_version"]
-_RANK_DECIMALS = 9
 
 
 class Results:
@@ -88,8 +87,8 @@ class Results:
         )
         # A model's mean rank is one half plus the sum of its losing rates against all models, itself included.
         ranks = {
-            "_rank_1": F.round(F.sum(1 - F.col("win_rate")).over(Window.partitionBy("model_1")), _RANK_DECIMALS),
-            "_rank_2": F.round(F.sum("win_rate").over(Window.partitionBy("model_2")), _RANK_DECIMALS),
+            "_rank_1": comparable(F.sum(1 - F.col("win_rate")).over(Window.partitionBy("model_1"))),
+            "_rank_2": comparable(F.sum("win_rate").over(Window.partitionBy("model_2"))),
         }
         return pairs.withColumns(ranks).orderBy("_rank_1", "model_1", "_rank_2", "model_2").drop(*ranks)
 

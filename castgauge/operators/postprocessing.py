@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castgauge.functions import arrays
-from castgauge.functions.numbers import at_least, defined, or_zero
+from castgauge.functions.numbers import at_least, comparable, defined, or_zero
 from castgauge.functions.text import first_match
 from castgauge.operators.logs import standing
 from castgauge.operators.windows import SLOT_KEY
@@ -15,8 +15,6 @@ FLAT_KEY = ["dataset_id", "model_name", "unique_id", "cutoff", "ds"]
 FOLDED_KEY = ["dataset_id", "model_name", "item_id", "cutoff"]
 DECILES = tuple(tenths / 10 for tenths in range(1, 10))
 
-_DISTANCE_DECIMALS = 9
-
 
 def standing_forecast_rows(forecast_rows: DataFrame) -> DataFrame:
     """The latest flat forecast row for each model, series, cutoff and forecast time."""
@@ -73,7 +71,7 @@ def nearest_entry(entries: Column, level: Column) -> Column:
     """The struct(level, forecast) whose level is closest: the lower one on ties, then the earlier; null if none."""
 
     def rank(entry: Column, place: Column) -> Column:
-        distance = F.round(F.abs(entry["level"] - level), _DISTANCE_DECIMALS)
+        distance = comparable(F.abs(entry["level"] - level))
         return F.when(defined(entry["level"]).isNotNull(), F.struct(distance, entry["level"], place.alias("place")))
 
     return entries[F.array_min(F.transform(entries, rank))["place"]]

@@ -26,7 +26,9 @@ def standing_predictions(predictions: DataFrame) -> DataFrame:
 
 
 def as_predictions(forecasts: DataFrame, model_name: str) -> DataFrame:
-    """A forecaster's output, which has one list in `quantiles` per level, as that model's submissions."""
+    """A forecaster's output, with one list per level in `quantiles` if it has any, as that model's submissions."""
+    if "quantiles" not in forecasts.columns:
+        forecasts = forecasts.withColumn("quantiles", F.lit(None).cast("array<array<double>>"))
     entries = F.arrays_zip(F.col("quantile_levels").alias("level"), F.col("quantiles").alias("forecast"))
     submitted = {"prediction_id": F.lit(0), "model_name": F.lit(model_name), "quantiles": entries}
     return forecasts.withColumns(submitted).select("prediction_id", *PREDICTION_KEY, "forecast", "quantiles")
@@ -92,8 +94,9 @@ def reconcile(latest: DataFrame, slots: DataFrame, entries: DataFrame) -> DataFr
 
 
 def faulty_column() -> Column:
-    """In a matched frame: "forecast" or the level of the first list at fault; null if no list is to blame."""
+    """In a matched frame: what is at fault, as "forecast", "quantiles" or a level; null if no list is to blame."""
     names = F.array_prepend(F.col("quantile_levels").cast("array<string>"), "forecast")
     lists = F.array_prepend("quantiles", F.col("forecast"))
     blamed = F.zip_with(names, lists, lambda name, v: F.when(_has_wrong_length(v) | ~all_finite(v), name))
-    return F.when(~F.col("problem").isin(NO_SLOT, "absent"), F.get(F.array_compact(blamed), 0))
+    problem, first_blamed = F.col("problem"), F.get(F.array_compact(blamed), 0)
+    return F.when(problem == "bad_levels", "quantiles").when(~problem.isin(NO_SLOT, "absent"), first_blamed)

@@ -31,6 +31,7 @@ EXPECTED_COLUMNS = (
     "lib_version",
 )
 
+_CURRENT_NAMES = OLD_NAMES | {name: name.lower() for name in STANDARD_METRICS}
 _GATHERED = SUMMARY_COLUMNS | {name.lower(): "double" for name in STANDARD_METRICS}
 _READERS = {
     "string": lambda cell: cell,
@@ -53,7 +54,7 @@ def summary_files(parsed: DataFrame) -> DataFrame:
         "summaries must be CSV or JSON": ~F.col("path").rlike(r"(?i)\.(csv|json)\z"),
         "a column has both its old and its new name": F.greatest(*clashes),
     }
-    renamed = _renamed_columns(lambda name: F.coalesce(text.lookup(OLD_NAMES, name), name))
+    renamed = _renamed_columns(lambda name: F.coalesce(text.lookup(_CURRENT_NAMES, name), name))
     files = with_problem(parsed, checks).withColumn("columns", renamed)
     return files.withColumn("absent", F.array_except(text.texts(EXPECTED_COLUMNS), names))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from castgauge.forecasters import FORECASTERS, Forecaster, SeasonalNaive, run_forecaster
 from castgauge.forecasters.base import TIMINGS
 from castgauge.functions import arrays, baselines
+from castgauge.functions.numbers import comparable
 from castgauge.functions.text import texts
 from castgauge.operators import ranking
 from castgauge.operators.evaluation import Evaluation, complete_tasks, evaluate, task_mase
@@ -39,9 +40,6 @@ from castgauge.sources.benchmarks import open_benchmark
 from castgauge.sources.storage import Output, materialize
 from castgauge.sources.tables import read_table, table_path
 
-# Scores are compared at this precision, so that the order of a floating-point sum never decides a tie.
-SCORE_DECIMALS = 9
-
 _TRUTH = [*SLOT_KEY, "num_windows", "horizon", "quantile_levels", "actual", "abs_scale"]
 
 
@@ -155,7 +153,7 @@ def predictions_to_leaderboard(
 
     comparison = ranking.Comparison(metric="mase")
     relative = comparison.relative(comparison.results(scores.withColumn("setup_key", F.col("task_id"))))
-    tallies = ranking.tally(relative.withColumn("relative_error", F.round("relative_error", SCORE_DECIMALS)))
+    tallies = ranking.tally(relative.withColumn("relative_error", comparable("relative_error")))
     models = submitted.select("model_name").distinct().union(spark.range(1, numPartitions=1).select(F.lit(BASELINE)))
     board = ranking.standings(models.join(tallies, "model_name", "left"))
     return ranking.best_first(board.select("model_name", "win_rate", "skill_score", "num_failures"))
@@ -174,7 +172,7 @@ def ensemble_evaluation(spark: SparkSession, data_dir: str, *, targets: Sequence
     from_members = lookup_join(usable, members.select(*ENTRY_KEY), ENTRY_KEY, ["series_id"])
     combined = median_ensemble(from_members, carry=["actual", "abs_scale"]).withColumn("model_name", F.lit("ensemble"))
     mase = F.col("mase")
-    best = F.min(F.when(mase.isNotNull(), F.struct(F.round(mase, SCORE_DECIMALS), "model_name", mase)))
+    best = F.min(F.when(mase.isNotNull(), F.struct(comparable(mase), "model_name", mase)))
     tasks = members.groupBy("task_id").agg(F.count("*").cast("int").alias("n_members"), best.alias("best"))
     compared = tasks.where("n_members >= 2").join(task_mase(combined), "task_id")
     return compared.selectExpr(
@@ -215,7 +213,7 @@ def backtest_model_selection(
     errors = [F.when(enough, F.try_divide(F.sum(arrays.total(name)), F.sum(F.array_size(name)))) for name in candidates]
     tasks = folds.groupBy("task_id").agg(F.array(*errors).alias("errors"))
 
-    rounded = F.transform("errors", lambda error: F.round(error, SCORE_DECIMALS))
+    rounded = F.transform("errors", comparable)
     winner = F.coalesce(F.array_position(rounded, F.array_min(rounded)) - 1, F.lit(0))
     return tasks.select("task_id", winner.alias("winner"), F.posexplode("errors").alias("place", "error")).select(
         "task_id", texts(candidates)[F.col("place")].alias("candidate"), "error", F.expr("place = winner AS chosen")

@@ -8,6 +8,7 @@ import yaml
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from castgauge.functions.calendar import from_nanos
 from castgauge.functions.names import column
 from castgauge.operators import series as series_ops
 from castgauge.operators.ordered import with_position
@@ -68,8 +69,10 @@ def _open(files: DataFrame) -> list[Benchmark]:
 def _open_dataset(tasks: DataFrame, dataset_id: int, source: Row) -> Benchmark:
     path = "/".join(filter(None, [source.dataset_path, source.dataset_config]))
     names = {"id_column": source.id_column, "timestamp_column": source.timestamp_column}
-    stored = series_ops.check_layout(read_parquet(tasks.sparkSession, path), **names)
-    series = stored.select(
+    stored = read_parquet(tasks.sparkSession, path)
+    if (source.timestamp_column, "array<bigint>") in stored.dtypes:
+        stored = stored.withColumn(source.timestamp_column, F.transform(column(source.timestamp_column), from_nanos))
+    series = series_ops.check_layout(stored, **names).select(
         F.lit(dataset_id).cast("bigint").alias("dataset_id"),
         column(source.id_column).cast("string").alias("series_id"),
         column(source.timestamp_column).cast("array<timestamp_ntz>").alias("timestamps"),

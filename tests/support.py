@@ -1,16 +1,23 @@
-"""Comparing rows, and running the SQL statements that specify the jobs."""
+"""Making and comparing frames, and running the SQL statements that specify the jobs."""
 
+import io
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from castgauge.plans import sql
 from castgauge.session import MAX_BROADCAST_ROWS, MIN_SEGMENT_ROWS
+from tests.builders import add_file
 
 # Settings under which small tables take the paths meant for huge ones, in a session that is set up unlike the default.
 AS_IF_HUGE = {
@@ -37,6 +44,28 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def frame_of(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    struct = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def deliveries(data_dir: str, logs: Sequence[str], folders: Sequence[Path]) -> Iterator[str]:
+    """Deal the rows of some logs out at random, adding one share to each folder in turn and yielding that folder."""
+    for share, folder in enumerate(folders):
+        for name in logs:
+            table = pq.read_table(f"{data_dir}/{name}.parquet")
+            dealt = np.random.default_rng(0).integers(len(folders), size=table.num_rows)
+            add_file(folder, name, table.filter(dealt == share))
+        yield str(folder)
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
@@ -49,7 +78,8 @@ def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
 def expected_rows(job: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
+            # Read through Arrow: DuckDB would conclude from Parquet statistics that a column holds no NaN.
+            connection.register(path.stem, pq.read_table(path))
         return connection.sql(sql.statement(job)).to_arrow_table().to_pylist()
 
 
