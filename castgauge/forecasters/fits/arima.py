@@ -26,7 +26,8 @@ def fit_arima(values: np.ndarray, season: int, horizon: int) -> dict:
     season = season if values.shape[1] > season + MIN_LENGTH else 1
     seasonal = fit_season(values, season).strength > _STRONG_SEASON
     ordinary = np.where(seasonal, _wanders(values[:, season:] - values[:, :-season]), _wanders(values))
-    form, (forecast, deviations) = np.empty(len(values), dtype=object), np.empty((2, len(values), horizon))
+    form = np.empty(len(values), dtype=object)
+    forecast, deviations = np.empty((2, len(values), horizon))
     for d, seasonal_d in set(zip(ordinary.tolist(), seasonal.tolist())):
         rows = (ordinary == d) & (seasonal == seasonal_d)
         form[rows], forecast[rows], deviations[rows] = _fit_differenced(values[rows], d, seasonal_d, season, horizon)
@@ -35,7 +36,8 @@ def fit_arima(values: np.ndarray, season: int, horizon: int) -> dict:
 
 def _wanders(values: np.ndarray) -> np.ndarray:
     """Whether the KPSS test rejects a constant level."""
-    length, centred = values.shape[1], values - values.mean(axis=1, keepdims=True)
+    length = values.shape[1]
+    centred = values - values.mean(axis=1, keepdims=True)
     lags = int(3 * np.sqrt(length) / 13)
     long_run = (centred**2).sum(axis=1)
     for lag in range(1, lags + 1):
@@ -53,7 +55,9 @@ def _shifted(values: np.ndarray, lag: int) -> np.ndarray:
 def _recur(values: np.ndarray, weight: np.ndarray | float, lag: int) -> np.ndarray:
     """Solve x[t] = values[t] + weight * x[t - lag] along the last axis, doubling the reach at each step."""
     while lag < values.shape[-1]:
-        values, weight, lag = values + weight * _shifted(values, lag), weight * weight, 2 * lag
+        values = values + weight * _shifted(values, lag)
+        weight = weight * weight
+        lag = 2 * lag
     return values
 
 
@@ -77,12 +81,14 @@ def _best_arma(series: np.ndarray, season: int, ar_lags: list[int], with_constan
     sse[np.abs(weights[..., :-1]).sum(axis=-1) > _MAX_AR_MASS] = np.inf
     criterion = aicc(sse, length, 1 + (ma != 0).sum(axis=1)[:, None] + masks.sum(axis=1))
     best_ma, best_mask = np.unravel_index(criterion.reshape(count, -1).argmin(axis=1), criterion.shape[1:])
-    weights, filtered = weights[np.arange(count), best_ma, best_mask], filtered[np.arange(count), best_ma]
+    weights = weights[np.arange(count), best_ma, best_mask]
+    filtered = filtered[np.arange(count), best_ma]
     return weights, ma[best_ma], filtered[:, -1] - (weights[:, :, None] * filtered[:, :-1]).sum(axis=1)
 
 
 def _fit_differenced(values: np.ndarray, d: bool, seasonal_d: bool, season: int, horizon: int) -> tuple:
-    difference_lags, stages = [season] * seasonal_d + [1] * d, [values]
+    difference_lags = [season] * seasonal_d + [1] * d
+    stages = [values]
     for lag in difference_lags:
         stages.append(stages[-1][:, lag:] - stages[-1][:, :-lag])
     series = stages.pop()
@@ -92,7 +98,9 @@ def _fit_differenced(values: np.ndarray, d: bool, seasonal_d: bool, season: int,
 
     # Two paths run side by side: the series itself, and the response to a single unit error just after its end.
     paths, shocks = np.zeros((2, 2, len(series), length + horizon))
-    paths[0, :, :length], shocks[0, :, :length], shocks[1, :, length] = series, residuals, 1.0
+    paths[0, :, :length] = series
+    shocks[0, :, :length] = residuals
+    shocks[1, :, length] = 1.0
     shocks += ma[:, :1] * _shifted(shocks, 1)
     shocks += ma[:, 1:] * _shifted(shocks, season)
     shocks[0] += weights[:, -1:]

@@ -44,7 +44,8 @@ def fit_season(values: np.ndarray, season: int) -> Season:
     one can be estimated from a single cycle.
     """
     count, length = values.shape
-    time, knots = np.arange(length), np.linspace(0, length - 1, np.clip(length // (2 * season), 2, _MAX_KNOTS))
+    time = np.arange(length)
+    knots = np.linspace(0, length - 1, np.clip(length // (2 * season), 2, _MAX_KNOTS))
     n_waves = min(season - 1, length - len(knots) - 2)
     if length < season or n_waves < 1:
         return Season(np.zeros((count, season)), np.zeros(count, dtype=int), np.zeros(count))

@@ -49,7 +49,8 @@ def fit_ets(values: np.ndarray, season: int, horizon: int) -> dict:
     adjusted = values - profile[:, np.arange(length) % season]
     seasons = profile.T[:, :, None] * seasonal
     trend = slope(adjusted)[:, None] * (damping > 0)
-    level, sse = _start_level(adjusted, trend), np.zeros((count, len(grid)))
+    level = _start_level(adjusted, trend)
+    sse = np.zeros((count, len(grid)))
     for time in range(length):
         trend *= damping
         level += trend
@@ -60,7 +61,9 @@ def fit_ets(values: np.ndarray, season: int, horizon: int) -> dict:
         seasons[time % season] += gamma * error
 
     n_parameters = 2 + (damping > 0) + (beta > 0) + (damping % 1 > 0) + (gamma > 0) + seasonal * season_size[:, None]
-    rows, best, steps = np.arange(count), aicc(sse, length, n_parameters).argmin(axis=1), np.arange(1, horizon + 1)
+    rows = np.arange(count)
+    best = aicc(sse, length, n_parameters).argmin(axis=1)
+    steps = np.arange(1, horizon + 1)
     reach = np.cumsum(damping[best, None] ** steps, axis=1)
     coming_seasons = seasons[:, rows, best].T[:, (length + steps - 1) % season]
     echoes = alpha[best, None] + beta[best, None] * reach + gamma[best, None] * (steps % season == 0)
@@ -84,14 +87,16 @@ def fit_theta(values: np.ndarray, season: int, horizon: int) -> dict:
     alpha, share = np.array(list(product(_LEVEL_WEIGHTS, _TREND_SHARES))).T
 
     drift = slope(adjusted)[:, None] * share
-    level, sse = _start_level(adjusted, drift), np.zeros((count, len(alpha)))
+    level = _start_level(adjusted, drift)
+    sse = np.zeros((count, len(alpha)))
     for time in range(length):
         level += drift
         error = adjusted[:, time, None] - level
         sse += error * error
         level += alpha * error
 
-    rows, best = np.arange(count), aicc(sse, length, 2 + share).argmin(axis=1)
+    rows = np.arange(count)
+    best = aicc(sse, length, 2 + share).argmin(axis=1)
     line = level[rows, best, None] + drift[rows, best, None] * np.arange(1, horizon + 1)
     echoes = np.repeat(alpha[best, None], horizon, axis=1)
     thetas = 1 / (1 - share[best])
@@ -111,7 +116,9 @@ def fit_ces(values: np.ndarray, season: int, horizon: int) -> dict:
     real, imaginary = np.array(list(product(_CES_REAL, _CES_IMAGINARY))).T
 
     level = _start_level(adjusted, np.zeros(len(real)))
-    potential, sse, path = level / real, np.zeros_like(level), []
+    potential = level / real
+    sse = np.zeros_like(level)
+    path = []
     for time in range(length + horizon):
         if time < length:
             error = adjusted[:, time, None] - level
@@ -124,7 +131,8 @@ def fit_ces(values: np.ndarray, season: int, horizon: int) -> dict:
             level + (1 - real) * potential + (real + imaginary) * error,
         )
 
-    rows, best = np.arange(count), aicc(sse, length, 2 + (imaginary != 1)).argmin(axis=1)
+    rows = np.arange(count)
+    best = aicc(sse, length, 2 + (imaginary != 1)).argmin(axis=1)
     echoes = np.repeat((real - imaginary)[best, None], horizon, axis=1)
     names = _season_names(factor, shift)
     return {

@@ -51,7 +51,8 @@ class PretrainedForecaster(LocalForecaster):
         return super().prepare(inputs.withColumn("past", backfilled))
 
     def outputs(self, model: Column) -> dict[str, Column]:
-        heads, nonnegative = model["heads"], postprocessing.never_negative(F.col("context"))
+        heads = model["heads"]
+        nonnegative = postprocessing.never_negative(F.col("context"))
         entries = F.arrays_zip(arrays.doubles(self.levels).alias("level"), heads.alias("forecast"))
 
         def closest(level: Column) -> Column:
@@ -66,13 +67,16 @@ class PretrainedForecaster(LocalForecaster):
         }
 
     def model(self) -> Column:
-        load, length, batch_size = self.loader(SparkSession.active()), self.max_context, self.batch_size
+        load = self.loader(SparkSession.active())
+        length = self.max_context
+        batch_size = self.batch_size
         median = int(np.abs(np.array(self.levels) - 0.5).argmin())
 
         def infer(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             network = load()
             for contexts, horizons in batches:
-                started, heads = time.perf_counter(), []
+                started = time.perf_counter()
+                heads = []
                 for start in range(0, len(contexts), batch_size):
                     steps = horizons.slice(start, batch_size).to_numpy()
                     padded = _left_padded(contexts.slice(start, batch_size), length)
@@ -94,8 +98,10 @@ def _left_padded(contexts: pa.ListArray, length: int) -> np.ndarray:
 
 def _roll_out(network: Network, contexts: np.ndarray, horizon: int, median: int) -> np.ndarray:
     """At least `horizon` steps of non-crossing quantiles on the original scale (series x steps x levels)."""
-    centre, spread = contexts.mean(axis=1, keepdims=True), contexts.std(axis=1, keepdims=True)
-    window, pieces = (contexts - centre) / np.where(spread > 0, spread, 1), []
+    centre = contexts.mean(axis=1, keepdims=True)
+    spread = contexts.std(axis=1, keepdims=True)
+    window = (contexts - centre) / np.where(spread > 0, spread, 1)
+    pieces = []
     while sum(piece.shape[1] for piece in pieces) < horizon:
         pieces.append(np.sort(network(window.astype(np.float32)), axis=2))
         window = np.hstack([window, pieces[-1][:, :, median]])[:, -contexts.shape[1] :]

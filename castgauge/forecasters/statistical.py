@@ -54,28 +54,32 @@ class Fitted(LocalForecaster):
 class AutoEts(Fitted):
     """Exponential smoothing, with trend and season chosen by AICc."""
 
-    name, fit = "auto_ets", fit_ets
+    name = "auto_ets"
+    fit = fit_ets
 
 
 @FORECASTERS.register
 class AutoArima(Fitted):
     """Seasonal ARIMA, with differences chosen by tests and orders by AICc."""
 
-    name, fit = "auto_arima", fit_arima
+    name = "auto_arima"
+    fit = fit_arima
 
 
 @FORECASTERS.register
 class AutoTheta(Fitted):
     """The optimised Theta method, seasonally adjusted where the series has a season."""
 
-    name, fit = "auto_theta", fit_theta
+    name = "auto_theta"
+    fit = fit_theta
 
 
 @FORECASTERS.register
 class AutoCes(Fitted):
     """Complex exponential smoothing, seasonally adjusted where the series has a season."""
 
-    name, fit = "auto_ces", fit_ces
+    name = "auto_ces"
+    fit = fit_ces
 
 
 @FORECASTERS.register

@@ -151,5 +151,6 @@ def lagged_differences(
 ) -> Column:
     """Each value minus the one `lag` positions earlier, passed through `then`. Times give intervals."""
     count = F.greatest(F.size(values) - lag, F.lit(0))
-    later, earlier = F.slice(values, F.least(F.lit(lag), F.size(values)) + 1, count), F.slice(values, 1, count)
+    later = F.slice(values, F.least(F.lit(lag), F.size(values)) + 1, count)
+    earlier = F.slice(values, 1, count)
     return F.zip_with(later, earlier, lambda value, before: then(value - before))

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from castgauge.functions.numbers import whole_times
 from castgauge.functions.text import lookup
 
-MINUTE, HOUR, DAY, WEEK = 60, 3600, 86400, 7 * 86400
+MINUTE = 60
+HOUR = 3600
+DAY = 86400
+WEEK = 7 * 86400
 
 # Units of a calendar step such as "15min" or "3ME", spelled as in pandas.
 FIXED_UNIT_SECONDS = {"s": 1, "min": MINUTE, "h": HOUR, "D": DAY}
@@ -89,7 +92,9 @@ def advance(time: Column, unit: Column, moves: Column) -> Column:
     Anchored units (weeks, business days, starts and ends of periods) move to the next *later* such day and keep the
     time of day: one move by "ME" takes 1 June to 30 June, and 30 June to 31 July.
     """
-    day, weekday, month = time.cast("date"), F.weekday(time), month_number(time)
+    day = time.cast("date")
+    weekday = F.weekday(time)
+    month = month_number(time)
 
     to_anchor = F.pmod(lookup(WEEK_ANCHORS, unit) - weekday - 1, F.lit(7)) + 1
     by_weeks = F.date_add(day, (to_anchor + 7 * (moves - 1)).cast("int"))

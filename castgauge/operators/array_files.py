@@ -9,7 +9,8 @@ from castgauge.functions.text import lookup, to_time
 from castgauge.operators.file_series import FILE_KEY, with_problem
 from castgauge.sources.files import cells_of, row_count
 
-TARGET, COVARIATE = "target", "covariate"
+TARGET = "target"
+COVARIATE = "covariate"
 
 _COLUMNS = ("variable_name", "variable_type", "timestamps", "values")
 
@@ -119,7 +120,8 @@ class _Grid:
     """The periods of a file, numbered from 0: a fixed width from the first day's or week's start, or whole months."""
 
     def __init__(self, grid: Column):
-        unit, first = grid["unit"], grid["first"]
+        unit = grid["unit"]
+        first = grid["first"]
         self._label_shift = calendar.duration(F.when(unit == "W", 6 * calendar.DAY).otherwise(0))
         first_label = F.when(unit == "W", calendar.week_end(first)).otherwise(calendar.midnight(first))
         self._origin = first_label - self._label_shift
@@ -139,7 +141,8 @@ class _Grid:
 
     def labels(self) -> Column:
         """Every period's label: its start if it is shorter than a week, else 00:00 of its last day."""
-        first, last = self._skipped, self._skipped + self.size - 1
+        first = self._skipped
+        last = self._skipped + self.size - 1
         start = self._origin + self._label_shift
         ends = F.transform(
             F.sequence((first + 1) * self._months, (last + 1) * self._months, self._months.cast("bigint")),
@@ -150,7 +153,8 @@ class _Grid:
 
 def regular_series(files: DataFrame) -> DataFrame:
     """One series per file and target with a value: its mean in every period of the file's grid, null if it has none."""
-    grid, key = _Grid(F.col("grid")), [*FILE_KEY, "grid", "name"]
+    grid = _Grid(F.col("grid"))
+    key = [*FILE_KEY, "grid", "name"]
     variables = files.where("problem IS NULL").select(*FILE_KEY, "grid", F.inline("targets"))
     points = variables.select(*key, F.inline(F.arrays_zip("times", "values"))).where("values IS NOT NULL")
     periods = points.groupBy(*key, grid.period(F.col("times")).alias("period"))

@@ -35,8 +35,10 @@ def admit(queue: DataFrame, order_by: Sequence[str], budget_bytes: int, used_byt
 
 
 def _with_admitted(queue: DataFrame, order_by: list[str], room: int) -> DataFrame:
-    size, place = F.col("size_bytes"), F.col("_place")
-    admitted, undecided = size == 0, F.lit(True)
+    size = F.col("size_bytes")
+    place = F.col("_place")
+    admitted = size == 0
+    undecided = F.lit(True)
     while not is_small(candidates := queue.where(undecided & size.between(1, room))):
         small = size <= room // 2
         event = _first_event(candidates, small, room)
@@ -53,7 +55,8 @@ def _with_admitted(queue: DataFrame, order_by: list[str], room: int) -> DataFram
 
 def _first_event(candidates: DataFrame, small: Column, room: int) -> Row | None:
     """The `_place` of the first small row that overflows or large row that fits, and the bytes `_spent` through it."""
-    size, so_far = F.col("size_bytes"), F.col("_small_bytes")
+    size = F.col("size_bytes")
+    so_far = F.col("_small_bytes")
     amount = F.when(small, size).otherwise(0).cast("decimal(20, 0)")
     totals = OrderedGroups.of(candidates, [], "_place").with_running_total("_small_bytes", amount).to_frame()
     events = totals.where(F.when(small, so_far > room).otherwise(so_far + size <= room))
@@ -65,7 +68,9 @@ def _walk(few: DataFrame, order_by: list[str], room: int) -> DataFrame:
     """The admitted ones among rows whose number has been checked to be small."""
 
     def admitted_rows(rows: pd.DataFrame) -> pd.DataFrame:
-        rows, left, fits = rows.sort_values(order_by), room, []
+        rows = rows.sort_values(order_by)
+        left = room
+        fits = []
         for size in rows["size_bytes"].tolist():
             fits.append(size <= left)
             left -= size * fits[-1]

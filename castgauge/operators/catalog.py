@@ -35,7 +35,8 @@ OFF_TOPIC_TYPES = [
 ]
 
 MIRROR_MARK = "(Mirror)"
-SUITE_SOURCE, CURATED_SOURCE = "suite_", "curated/"
+SUITE_SOURCE = "suite_"
+CURATED_SOURCE = "curated/"
 PAPER_FIELDS = ["publisher", "organization", "pub_year"]
 DESCRIPTIVE_FIELDS = [*PAPER_FIELDS, "doi"]
 
@@ -68,7 +69,8 @@ def read_catalog(spark: SparkSession, data_dir: str, downloads: DataFrame | None
     """Every dataset with its `tier`, `active` flag and download record, by default from the download log."""
     if downloads is None:
         downloads = download_records(read_table(spark, data_dir, "download_log"))
-    datasets, purposes = read_table(spark, data_dir, "datasets"), read_table(spark, data_dir, "dataset_tasks")
+    datasets = read_table(spark, data_dir, "datasets")
+    purposes = read_table(spark, data_dir, "dataset_tasks")
     return with_downloads(with_priority(datasets, purposes), downloads)
 
 
@@ -104,7 +106,9 @@ def mirror_decisions(datasets: DataFrame) -> DataFrame:
 
     Candidates are reduced to one per title before the join, so a title with many copies makes no pairs.
     """
-    is_mirror, source, dataset_id = F.col("title").contains(MIRROR_MARK), F.col("source_name"), F.col("dataset_id")
+    is_mirror = F.col("title").contains(MIRROR_MARK)
+    source = F.col("source_name")
+    dataset_id = F.col("dataset_id")
     preferred = F.when(source.contains(SUITE_SOURCE) | source.contains(CURATED_SOURCE), dataset_id)
     canonical = (
         datasets.where(~is_mirror & (F.col("dedup_action") == "KEEP"))
@@ -147,7 +151,8 @@ def fill_metadata(datasets: DataFrame, publications: DataFrame, hosts: Hosts) ->
     resolver_link = rf"(?s)\Ahttps?://{re.escape(hosts.doi)}/(10\..*)"
     linked_doi = F.nullif(strip(F.regexp_extract("paper_url", resolver_link, 1)), F.lit(""))
 
-    paper, prefix = F.col("_paper"), F.col("_prefix")
+    paper = F.col("_paper")
+    prefix = F.col("_prefix")
     filled = {field: F.coalesce(field, paper[field]) for field in PAPER_FIELDS}
     rules = {
         "paper": F.greatest(*(F.isnull(field) & paper[field].isNotNull() for field in PAPER_FIELDS)),

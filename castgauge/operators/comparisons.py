@@ -64,7 +64,8 @@ class Results:
         scores = ["model_name", "win_rate", "skill_score"]
         if bootstrap is not None:
             intervals = self.intervals(bootstrap)
-            board, scores = board.join(intervals.drop(*scores[1:]), "model_name", "left"), intervals.columns
+            board = board.join(intervals.drop(*scores[1:]), "model_name", "left")
+            scores = intervals.columns
         shown = [*scores, *times.columns[1:], "training_corpus_overlap", "num_failures", "n_setups"]
         return ranking.best_first(board.join(times, "model_name", "left").select(*shown))
 
@@ -79,7 +80,8 @@ class Results:
         rules = self.comparison
         matrix = ErrorMatrix.of(rules.with_counted(rules.results(self.latest)), "error", F.col("baseline_error"))
         cells = matrix.estimate(pair_statistics(rules.min_relative_error, rules.max_relative_error), bootstrap)
-        cell, n_models = F.col("cell"), len(matrix.models)
+        cell = F.col("cell")
+        n_models = len(matrix.models)
         pairs = cells.select(
             matrix.model_at(whole_times(cell, n_models)).alias("model_1"),
             matrix.model_at(cell % n_models).alias("model_2"),
@@ -107,7 +109,8 @@ def error_table(
     if unknown := [name for name in row_columns if name not in SETUP_COLUMNS]:
         raise ValueError(f"{unknown} are not setup columns")
     models = model_names(summaries) if models is None else list(models)
-    model, error = F.col("model_name"), defined(F.col(metric).cast("double"))
+    model = F.col("model_name")
+    error = defined(F.col(metric).cast("double"))
     if baseline is not None:
         error = divide(error, summary_ops.value_of_model(baseline, error))
     chosen = summary_ops.standing_summaries(summaries).withColumn("_error", error).where(model.isin(models))

@@ -34,7 +34,8 @@ def _of_type(table: DataFrame, kinds: type | tuple[type, ...]) -> list[str]:
 
 
 def _detect_id(table: DataFrame) -> str | None:
-    named, texts = [name for name in ID_NAMES if name in table.columns], _of_type(table, T.StringType)
+    named = [name for name in ID_NAMES if name in table.columns]
+    texts = _of_type(table, T.StringType)
     if named or not texts:
         return next(iter(named), None)
     repeats = table.agg(*(2 * F.count_distinct(column(name)) < F.count("*") for name in texts)).first()
@@ -54,7 +55,8 @@ def detect_layout(
     table: DataFrame, id_column: str | None = None, time_column: str | None = None, static_columns: Sequence[str] = ()
 ) -> Layout:
     """Find the id and time columns that aren't given, by name or else by content. Other numeric columns are targets."""
-    id_column, time_column = id_column or _detect_id(table), time_column or _detect_time(table)
+    id_column = id_column or _detect_id(table)
+    time_column = time_column or _detect_time(table)
     targets = [name for name in _of_type(table, T.NumericType) if name not in (id_column, time_column, *static_columns)]
     if time_column is None or not targets:
         raise SchemaError(f"Found no time column or no numeric column among {table.columns}")
@@ -66,7 +68,8 @@ def long_to_series(table: DataFrame, layout: Layout, dataset_id: int = 0) -> Dat
 
     A table's rows have no order, so among rows with the same id and time one is picked by a hash of its values.
     """
-    values, time = [column(name) for name in (*layout.targets, *layout.static_columns)], column(layout.time_column)
+    values = [column(name) for name in (*layout.targets, *layout.static_columns)]
+    time = column(layout.time_column)
     is_text = layout.time_column in _of_type(table, T.StringType)
     observations = table.select(
         F.xxhash64(*values).alias("obs_id"),

@@ -50,7 +50,8 @@ class Bootstrap:
 
 
 def _duels(errors: np.ndarray) -> np.ndarray:
-    own, other = errors[:, :, None], errors[:, None, :]
+    own = errors[:, :, None]
+    other = errors[:, None, :]
     return (own < other) + 0.5 * (own == other)
 
 
@@ -68,7 +69,8 @@ def pair_statistics(min_ratio: float | None, max_ratio: float | None) -> list[St
     """Win rate and skill score of each ordered pair of models, for a matrix of plain errors."""
 
     def log_ratios(errors: np.ndarray) -> np.ndarray:
-        own, other = errors[:, :, None], errors[:, None, :]
+        own = errors[:, :, None]
+        other = errors[:, None, :]
         return np.log(np.clip(np.where(own == other, 1.0, own / (other + 0.0)), min_ratio, max_ratio))
 
     return [Statistic("win_rate", _duels), Statistic("skill_score", log_ratios, _skill)]
@@ -89,7 +91,8 @@ def draws_in_block(block: int, n_setups: int, block_setups: int, bootstrap: Boot
     of one exact multinomial draw, without any task knowing the others'.
     """
     draws = np.full(bootstrap.n_resamples, n_setups)
-    low, high = 0, math.ceil(n_setups / block_setups)
+    low = 0
+    high = math.ceil(n_setups / block_setups)
     while high - low > 1:
         middle = (low + high) // 2
         share = (middle - low) * block_setups / (min(high * block_setups, n_setups) - low * block_setups)
@@ -174,7 +177,8 @@ def _intervals(rows: DataFrame, statistics: Sequence[Statistic], bootstrap: Boot
     n_setups = rows.count()
 
     def resample(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-        number, size = key[0].as_py(), block.num_rows
+        number = key[0].as_py()
+        size = block.num_rows
         generator = np.random.default_rng([bootstrap.seed, number, number + 1])
         draws = draws_in_block(number, n_setups, block_setups, bootstrap)
         weights = np.array([np.bincount(generator.integers(size, size=n), minlength=size) for n in draws], dtype=float)

@@ -20,7 +20,8 @@ MISSING_TEXT = "_NA_"
 
 # Series keep at least this many training rows after lagging, and short ones get only the first few lags.
 _MIN_TRAINING_ROWS = 10
-_SHORT_LENGTH, _SHORT_LAG_COUNT = 30, 5
+_SHORT_LENGTH = 30
+_SHORT_LAG_COUNT = 5
 
 _MIN_SPREAD = 1e-9
 _SMOOTHING_RADIX = 7
@@ -45,7 +46,8 @@ def training_table(
     Each dataset gets those of `lags` that its median series leaves room for after seasonal differencing. Past-only
     covariates are left out, because a model could not be given them at forecast time.
     """
-    lags, schema = sorted(lags), timelines.whole.schema
+    lags = sorted(lags)
+    schema = timelines.whole.schema
 
     def feature(name: str, value: Column) -> Column:
         kind = schema[name].dataType
@@ -93,7 +95,9 @@ def smoothed(timelines: OrderedGroups, target: str, seasonality: int, weight: fl
     filled = with_filled(timelines, target, max(_SMOOTHING_RADIX**passes, 2 * seasonality))
 
     def start(window: WindowSpec) -> dict[str, Column]:
-        y, previous, is_second = F.col("y"), F.lag("y").over(window), F.lag("y", 2).over(window).isNull()
+        y = F.col("y")
+        previous = F.lag("y").over(window)
+        is_second = F.lag("y", 2).over(window).isNull()
         return {
             "rolling_mean": F.avg(y).over(window.rowsBetween(1 - 2 * seasonality, -seasonality)),
             "_infinite": F.sum(F.when(~is_finite(y), y)).over(window.rowsBetween(Window.unboundedPreceding, -1)),

@@ -20,7 +20,8 @@ def holdout_scores(series: DataFrame, target: str, key: str) -> DataFrame:
     In each series longer than the horizon, the last values are held out and forecast by repeating the last season of
     finite values before them. A key without such a series gets no row.
     """
-    values, horizon = column(target).cast("array<double>"), F.col("horizon")
+    values = column(target).cast("array<double>")
+    horizon = F.col("horizon")
     split = series.where(F.size(values) > horizon).select(
         key,
         "horizon",

@@ -22,7 +22,8 @@ def candidate_occurrences(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     openings = patterns.groupBy(F.left("pattern", width).alias("_opening")).agg(F.collect_set(length).alias("_lengths"))
     widths = patterns.agg(F.collect_set(width)).first()[0]
 
-    text, start = F.col("text"), F.col("_start")
+    text = F.col("text")
+    start = F.col("_start")
     stretches = (
         texts.withColumn("_width", F.explode(F.lit(widths).cast("array<int>")))
         .where(F.length(text) >= F.col("_width"))

@@ -17,8 +17,13 @@ from castgauge.operators.windows import KEPT_KEY, SLOT_KEY, WINDOW_KEY, Benchmar
 from castgauge.sources.storage import materialize
 from castgauge.sources.tables import SchemaError
 
-KNOWN_PREFIX, PAST_ONLY_PREFIX, STATIC_PREFIX = "known_", "past_only_", "static_"
+KNOWN_PREFIX = "known_"
+PAST_ONLY_PREFIX = "past_only_"
+STATIC_PREFIX = "static_"
 MISSING_CODE = -1
+MAX_LISTED_TEXTS = 64
+
+_CODE_SCOPE = [*WINDOW_KEY, "feature"]
 
 
 def _visible_past(benchmark: Benchmark, name: str) -> Column:
@@ -87,7 +92,9 @@ class LongInput:
 
     def points(self) -> DataFrame:
         """Past and future rows together, told apart by `is_future`, with the static values on every row."""
-        benchmark, covariates, statics = self.benchmark, self.benchmark.covariate_columns, self.benchmark.static_columns
+        benchmark = self.benchmark
+        covariates = self.benchmark.covariate_columns
+        statics = self.benchmark.static_columns
 
         def recent(past: Column) -> Column:
             return past if self.max_context is None else arrays.tail(past, self.max_context)
@@ -159,10 +166,29 @@ def _covariate_lists(benchmark: Benchmark, names: list[str], element_type: str)
 
 def _encode_texts(lists: DataFrame) -> DataFrame:
     """Replace each text by its rank among the distinct texts of its window, however many of them there are."""
-    scope, key = [*WINDOW_KEY, "feature"], [*KEPT_KEY, "feature", "role"]
-    in_use = lists.select(*scope, F.explode(F.array_distinct("feature_values")).alias("text")).dropna().distinct()
-    codes = with_position(materialize(in_use, "vocabulary"), ["text"], keys=scope)
-    cells = lists.select(*key, F.posexplode("feature_values").alias("at", "text"))
-    coded = lookup_join(cells, codes, [*scope, "text"], ["series_id"], "left")
+    in_use = lists.select(*_CODE_SCOPE, F.explode(F.array_distinct("feature_values")).alias("text"))
+    vocabulary = materialize(in_use.dropna().distinct(), "vocabulary")
+    if vocabulary.groupBy(*_CODE_SCOPE).count().where(F.col("count") > MAX_LISTED_TEXTS).isEmpty():
+        return _encode_within_rows(lists, vocabulary)
+    return _encode_by_join(lists, vocabulary)
+
+
+def _encode_within_rows(lists: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Short vocabularies travel to the lists, which need not be taken apart."""
+    listed = vocabulary.groupBy(*_CODE_SCOPE).agg(F.sort_array(F.collect_list("text")).alias("texts"))
+
+    def code_of(text: Column) -> Column:
+        return F.coalesce(F.array_position("texts", text) - 1, F.lit(MISSING_CODE)).cast("float")
+
+    joined = lookup_join(lists, listed, _CODE_SCOPE, ["series_id"], "left")
+    return joined.withColumn("feature_values", F.transform("feature_values", code_of)).drop("texts")
+
+
+def _encode_by_join(lists: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Long vocabularies are ranked in segments and joined to the single entries."""
+    key = [*KEPT_KEY, "feature", "role"]
+    codes = with_position(vocabulary, ["text"], keys=_CODE_SCOPE)
+    entries = lists.select(*key, F.posexplode("feature_values").alias("at", "text"))
+    coded = lookup_join(entries, codes, [*_CODE_SCOPE, "text"], ["series_id"], "left")
     code = F.coalesce("position", F.lit(MISSING_CODE)).cast("float").alias("code")
     return coded.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("at", code)))["code"].alias("feature_values"))

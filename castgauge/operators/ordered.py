@@ -24,7 +24,10 @@ MAX_CUTS = 20_000
 
 _SEGMENTS_PER_TASK = 8
 _PROBES_PER_SEGMENT = 20
-_SEGMENT, _LAST_SEGMENT, _BORROWED, _EVERYTHING = "_segment", "_last_segment", "_borrowed", "_everything"
+_SEGMENT = "_segment"
+_LAST_SEGMENT = "_last_segment"
+_BORROWED = "_borrowed"
+_EVERYTHING = "_everything"
 
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: str) -> pa.Table | None:
@@ -33,7 +36,8 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: str) -> pa.Table | N
     Like Spark's range partitioning, this estimates the boundaries from a random probe of the rows. They are fetched
     once, because every later pass has to see the same ones.
     """
-    spark, total = rows.sparkSession, rows.count()
+    spark = rows.sparkSession
+    total = rows.count()
     segments = min(MAX_CUTS, _SEGMENTS_PER_TASK * task_count(spark))
     segment_rows = max(setting(spark, MIN_SEGMENT_ROWS), total // segments)
     if total <= segment_rows:
@@ -84,7 +88,8 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Self:
         """Group a frame that is cheap to scan more than once. Without keys, all rows form one group."""
         if not keys:
-            rows, keys = rows.withColumn(_EVERYTHING, F.lit(True)), [_EVERYTHING]
+            rows = rows.withColumn(_EVERYTHING, F.lit(True))
+            keys = [_EVERYTHING]
         return cls(*separate_oversized(rows, keys, order), keys, order)
 
     def with_columns(self, **columns: Column) -> Self:
@@ -125,7 +130,8 @@ class OrderedGroups:
         whole = self.whole.withColumn(name, F.sum(amount).over(so_far(self._window())))
         if self.segmented is None:
             return replace(self, whole=whole)
-        segment, own_amount = [*self.keys, _SEGMENT], F.when(self._is_own(), amount)
+        segment = [*self.keys, _SEGMENT]
+        own_amount = F.when(self._is_own(), amount)
         earlier = Window.partitionBy(*self.keys).orderBy(_SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
         sums = self.segmented.groupBy(*segment).agg(F.sum(own_amount).alias("_amount"))
         offsets = sums.select(*segment, F.sum("_amount").over(earlier).alias("_offset"))

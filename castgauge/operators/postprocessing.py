@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from castgauge.functions import arrays
 from castgauge.functions.numbers import at_least, comparable, defined, or_zero
 from castgauge.functions.text import first_match
+from castgauge.operators.joins import lookup_join
 from castgauge.operators.logs import standing
 from castgauge.operators.windows import SLOT_KEY
 
@@ -112,15 +113,16 @@ def flat_forecast_problems(lengths: DataFrame, horizon: int) -> DataFrame:
 def fold_flat_forecasts(steps: DataFrame, lengths: DataFrame, targets: Sequence[str], horizon: int) -> DataFrame:
     """One row per model, item and cutoff with a list per target: its predictions by time, missing ones as 0.
 
-    A list is null unless the forecast has exactly `horizon` steps. Only those forecasts' steps are collected, so a
-    runaway forecast can't swell a group.
+    A list is null unless the forecast has exactly `horizon` steps. The steps of longer ones are not even collected, so
+    a runaway forecast can't swell a group.
     """
     forecast_key = [*FOLDED_KEY, "target_name"]
-    values = steps.select(*forecast_key, F.lit(horizon).alias("n_steps"), "ds", or_zero("prediction").alias("value"))
-    joined = lengths.where("target_name IS NOT NULL").join(values, [*forecast_key, "n_steps"], "left")
+    overlong = lengths.where(F.col("n_steps") > horizon).select(*forecast_key, F.lit(True).alias("overlong"))
+    flagged = lookup_join(steps.where("target_name IS NOT NULL"), overlong, forecast_key, ["ds"], "left")
 
     def listed(target: str) -> Column:
-        step = F.when((F.col("target_name") == target) & F.isnotnull("ds"), F.struct("ds", "value"))
-        return F.when(F.count(step) > 0, F.sort_array(F.collect_list(step))["value"]).alias(target)
+        belongs = (F.col("target_name") == target) & F.isnull("overlong")
+        step = F.when(belongs, F.struct("ds", or_zero("prediction").alias("value")))
+        return F.when(F.count(step) == horizon, F.sort_array(F.collect_list(step))["value"]).alias(target)
 
-    return joined.groupBy(*FOLDED_KEY).agg(*map(listed, targets))
+    return flagged.groupBy(*FOLDED_KEY).agg(*map(listed, targets))

@@ -52,7 +52,8 @@ def _list_checks() -> dict[str, Column]:
 
 def _by_level() -> Column:
     """The submitted `quantiles` as one list per level of the task; null unless each level has exactly one entry."""
-    levels, submitted = F.col("quantile_levels"), F.col("quantiles.level")
+    levels = F.col("quantile_levels")
+    submitted = F.col("quantiles.level")
     as_asked = (submitted == levels) & (F.size(F.array_distinct(levels)) == F.size(levels))
     entries = F.transform(levels, lambda level: F.filter("quantiles", lambda entry: entry["level"] == level))
 
@@ -98,5 +99,6 @@ def faulty_column() -> Column:
     names = F.array_prepend(F.col("quantile_levels").cast("array<string>"), "forecast")
     lists = F.array_prepend("quantiles", F.col("forecast"))
     blamed = F.zip_with(names, lists, lambda name, v: F.when(_has_wrong_length(v) | ~all_finite(v), name))
-    problem, first_blamed = F.col("problem"), F.get(F.array_compact(blamed), 0)
+    problem = F.col("problem")
+    first_blamed = F.get(F.array_compact(blamed), 0)
     return F.when(problem == "bad_levels", "quantiles").when(~problem.isin(NO_SLOT, "absent"), first_blamed)

@@ -96,8 +96,10 @@ def tally(relative: DataFrame, by: Sequence[str] = (), **extra: Column) -> DataF
     """
     error = F.coalesce("relative_error", F.lit(1.0))
     by_error = per_setup().orderBy(error)
-    present, beats_one = F.count("*").over(per_setup()), F.signum(1 - error).cast("bigint")
-    beaten, beaten_by = present - F.count("*").over(by_error), F.rank().over(by_error) - 1
+    present = F.count("*").over(per_setup())
+    beats_one = F.signum(1 - error).cast("bigint")
+    beaten = present - F.count("*").over(by_error)
+    beaten_by = F.rank().over(by_error) - 1
     margin = beaten - beaten_by - present * beats_one + F.sum(beats_one).over(per_setup())
     terms = {"margin": margin, "beats_one": beats_one, "log_error": ln(error)}
     return (
@@ -120,7 +122,8 @@ def standings(tallies: DataFrame) -> DataFrame:
     The skill score is 1 minus the geometric mean relative error. The baseline must have a row in every setup.
     """
     everyone = Window.partitionBy()
-    n_models, n_setups = F.count("*").over(everyone), F.max("n_counted").over(everyone)
+    n_models = F.count("*").over(everyone)
+    n_setups = F.max("n_counted").over(everyone)
     wins_less_losses = F.col("margin") + n_models * F.col("beats_one") - F.sum("beats_one").over(everyone)
     return tallies.fillna(0, TALLIES).withColumns(
         {
@@ -143,9 +146,11 @@ def median_times(rows: DataFrame, per_forecasts: int | None = None) -> DataFrame
     With `per_forecasts`, each time is first scaled from its setup's `agreed_forecasts` to that many, and the names say
     so. Setups without a positive count are then left out.
     """
-    training, inference = F.col("training_time_s"), F.col("inference_time_s")
+    training = F.col("training_time_s")
+    inference = F.col("inference_time_s")
     times = rows.select("*", F.posexplode(F.array(training, inference, training + inference)).alias("kind", "time"))
-    seconds, names = F.col("time"), TIME_COLUMNS
+    seconds = F.col("time")
+    names = TIME_COLUMNS
     if per_forecasts is not None:
         seconds = F.when(F.col("agreed_forecasts") > 0, seconds / F.col("agreed_forecasts") * per_forecasts)
         names = [f"{name}_per{per_forecasts}" for name in names]

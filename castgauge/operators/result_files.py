@@ -32,7 +32,6 @@ EXPECTED_COLUMNS = (
 )
 
 _CURRENT_NAMES = OLD_NAMES | {name: name.lower() for name in STANDARD_METRICS}
-_GATHERED = SUMMARY_COLUMNS | {name.lower(): "double" for name in STANDARD_METRICS}
 _READERS = {
     "string": lambda cell: cell,
     "bigint": text.to_whole_number,
@@ -41,6 +40,10 @@ _READERS = {
     "timestamp_ntz": text.to_time,
 }
 
+# How each summary column, and a column for each standard metric, is read from text.
+SUMMARY_READERS = {name: _READERS[kind] for name, kind in SUMMARY_COLUMNS.items()}
+SUMMARY_READERS |= {name.lower(): text.to_double for name in STANDARD_METRICS}
+
 
 def _renamed_columns(rename: Callable[[Column], Column]) -> Column:
     return F.transform("columns", lambda column: column.withField("name", rename(column["name"])))
@@ -59,19 +62,12 @@ def summary_files(parsed: DataFrame) -> DataFrame:
     return files.withColumn("absent", F.array_except(text.texts(EXPECTED_COLUMNS), names))
 
 
-def typed_summary_columns(text_of: Callable[[str], Column]) -> list[Column]:
-    """Every summary column and standard metric, read as its type from the text that `text_of` gives for its name."""
-    return [_READERS[kind](text_of(name)).alias(name) for name, kind in _GATHERED.items()]
-
-
 def summary_rows(files: DataFrame) -> DataFrame:
     """One row per file and `row` with every summary column; null where a cell is absent or doesn't fit its type."""
-    row = F.col("row")
-    lists = files.where("problem IS NULL").select(
-        "file_id", row_count().alias("_rows"), *(cells_of(name).alias(name) for name in _GATHERED)
-    )
+    typed = [F.transform(cells_of(name), read).alias(name) for name, read in SUMMARY_READERS.items()]
+    lists = files.where("problem IS NULL").select("file_id", row_count().alias("_rows"), *typed)
     rows = lists.withColumn("row", F.explode(arrays.positions(F.col("_rows"))))
-    return rows.select("file_id", row, *typed_summary_columns(lambda name: F.col(name)[row]))
+    return rows.select("file_id", "row", *(F.get(name, F.col("row")).alias(name) for name in SUMMARY_READERS))
 
 
 def result_files(parsed: DataFrame) -> DataFrame:

@@ -106,7 +106,8 @@ def series_problems(series: DataFrame, check_frequency: bool = True) -> DataFram
 
 def to_long(series: DataFrame) -> DataFrame:
     """One row per series and position, with `ts`, the entries of the other lists, and the static values."""
-    schema, position = series.schema, F.col("position")
+    schema = series.schema
+    position = F.col("position")
     entries = [
         without_nan(column(name)[position], schema[name].dataType.elementType).alias(name)
         for name in dynamic_columns(series)

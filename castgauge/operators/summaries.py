@@ -12,6 +12,7 @@ from castgauge.functions import arrays
 from castgauge.functions.metrics import STANDARD_METRICS
 from castgauge.functions.numbers import is_finite
 from castgauge.functions.text import names_where, to_levels
+from castgauge.operators.joins import lookup_join
 from castgauge.operators.scoring import task_metrics
 from castgauge.sources.schemas import SETUP_COLUMNS
 
@@ -34,13 +35,17 @@ def with_setup_key(summaries: DataFrame) -> DataFrame:
 
     Quantile levels count by their numbers, however they are spelled; text that is no list counts as it is.
     """
-    fields = [F.col(name) for name in SETUP_COLUMNS if name != "quantile_levels"]
-    fields += [F.col("_levels"), F.when(F.isnull("_levels"), F.col("quantile_levels"))]
+    # There are few spellings, so each is parsed once and looked up.
+    spelled = summaries.withColumn("_spelling", F.coalesce("quantile_levels", F.lit("[]")))
+    canonical = F.coalesce(to_levels(F.col("_spelling")).cast("string"), "_spelling")
+    spellings = spelled.select("_spelling").distinct().withColumn("_levels", canonical)
+
+    fields = [F.col("_levels" if name == "quantile_levels" else name) for name in SETUP_COLUMNS]
     # Spark's hash passes over nulls, so which fields are null is hashed too.
     parts = [*map(F.isnull, fields), *fields]
-    key = F.struct(F.xxhash64(F.lit(0), *parts).alias("high"), F.xxhash64(F.lit(1), *reversed(parts)).alias("low"))
-    with_levels = summaries.withColumn("_levels", to_levels(F.col("quantile_levels")))
-    return with_levels.withColumn("setup_key", key).drop("_levels")
+    key = F.concat_ws("-", F.hex(F.xxhash64(*parts)), F.hex(F.xxhash64(*reversed(parts))))
+    with_levels = lookup_join(spelled, spellings, ["_spelling"], ["summary_id"])
+    return with_levels.withColumn("setup_key", key).drop("_spelling", "_levels")
 
 
 def standing_summaries(summaries: DataFrame) -> DataFrame:
@@ -70,7 +75,8 @@ def is_ranked(baseline_error: Column) -> Column:
 
 def agreed_forecast_count() -> Column:
     """In standing summaries: the setup's one distinct `num_forecasts`, null if it has none or several."""
-    lowest, highest = F.min("num_forecasts").over(per_setup()), F.max("num_forecasts").over(per_setup())
+    lowest = F.min("num_forecasts").over(per_setup())
+    highest = F.max("num_forecasts").over(per_setup())
     return F.when(lowest == highest, lowest)
 
 

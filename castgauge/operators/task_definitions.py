@@ -30,7 +30,9 @@ def _scalar(pattern: str, kind: str) -> Reader:
     return lambda value: F.when(_has_type(value, pattern), value.try_cast(kind))
 
 
-_count, _number, _text = _scalar("BIGINT", "int"), _scalar(_NUMBER, "double"), _scalar("STRING", "string")
+_count = _scalar("BIGINT", "int")
+_number = _scalar(_NUMBER, "double")
+_text = _scalar("STRING", "string")
 _count_or_text = _scalar("BIGINT|STRING", "string")
 
 
@@ -120,7 +122,8 @@ def _type_checks() -> dict[str, Column]:
 
 
 def _window_checks() -> dict[str, Column]:
-    cutoff, calendar_step = _written("initial_cutoff"), _text(_written("window_step_size"))
+    cutoff = _written("initial_cutoff")
+    calendar_step = _text(_written("window_step_size"))
     counts = ("horizon", "num_windows", "seasonality", "min_context_length", "max_context_length")
     return {
         **{f"{name} is below 1": F.col(name) < 1 for name in counts},
@@ -133,7 +136,8 @@ def _window_checks() -> dict[str, Column]:
 
 
 def _scoring_checks() -> dict[str, Column]:
-    metrics, has_no_levels = task_metrics()["name"], F.size("quantile_levels") == 0
+    metrics = task_metrics()["name"]
+    has_no_levels = F.size("quantile_levels") == 0
     is_multivariate = _text(_written("target")).isNull()
     return {
         "a level is not strictly between 0 and 1": F.exists("quantile_levels", lambda q: (q <= 0) | (q >= 1)),

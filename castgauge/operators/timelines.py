@@ -16,6 +16,7 @@ from castgauge.functions.numbers import defined, is_finite, whole_times
 from castgauge.operators.joins import lookup_join
 from castgauge.operators.logs import standing
 from castgauge.operators.ordered import OrderedGroups, separate_oversized, so_far
+from castgauge.session import task_count
 from castgauge.sources.storage import materialize
 
 ITEM_KEY = ["dataset_id", "item_id"]
@@ -103,34 +104,37 @@ def regularise(timelines: OrderedGroups, target: str) -> DataFrame:
     """
     spans = with_previous_time(timelines.with_totals(first_ts=F.min("ts"))).to_frame()
     spans = materialize(spans.select(*READING_KEY, "previous_ts", "first_ts", column(target)), "spans")
-    spans = lookup_join(spans, materialize(modal_steps(spans), "steps"), ["dataset_id"], ["item_id", "ts"], "left")
+    with_steps = lookup_join(spans, materialize(modal_steps(spans), "steps"), ["dataset_id"], ["item_id", "ts"])
+
+    readings = spans.select(*READING_KEY, defined(column(target)).alias(target), F.lit(False).alias("added"))
+    added = _missing_times(with_steps).withColumn("added", F.lit(True))
+    return readings.unionByName(added, allowMissingColumns=True)
 
-    first, step, time = F.col("first_ts"), F.col("step"), F.col("ts")
-    monthly = step.between(*(calendar.duration(days * calendar.DAY) for days in _MONTH_DAYS))
 
-    def grid_time(index: Column) -> Column:
-        return F.when(monthly, calendar.plus_months(first, index)).otherwise(first + step * index)
+def _missing_times(spans: DataFrame) -> DataFrame:
+    """The times of the grid from `first_ts` by `step` that lie strictly between each `previous_ts` and `ts`."""
+    first = F.col("first_ts")
+    step = F.col("step")
+    monthly = step.between(*(calendar.duration(days * calendar.DAY) for days in _MONTH_DAYS))
 
-    def last_index_until(moment: Column) -> Column:
+    def index_of(moment: Column) -> Column:
+        """The index of the grid time in the moment's month, or of the last fixed step up to the moment."""
         months = calendar.month_number(moment) - calendar.month_number(first)
-        overshoots = (calendar.plus_months(first, months) > moment).cast("int")
-        return F.when(monthly, months - overshoots).otherwise(whole_times(moment - first, step))
+        return F.when(monthly, months).otherwise(whole_times(moment - first, step))
 
-    # Indexes from `_from` up to before `_own` are missing grid times; `_own` stands for the reading itself.
-    has_gap, just_before = F.isnotnull("previous_ts"), time - F.expr("INTERVAL 1 MICROSECOND")
-    start, own, index = F.col("_from"), F.col("_own"), F.col("_index")
     bounds = {
-        "_from": F.when(has_gap, last_index_until(F.col("previous_ts")) + 1).otherwise(0),
-        "_own": F.when(has_gap, last_index_until(just_before) + 1).otherwise(0),
+        "from_index": index_of(F.col("previous_ts")) + F.when(monthly, 0).otherwise(1),
+        "to_index": index_of(F.col("ts") - F.expr("INTERVAL 1 MICROSECOND")),
     }
-    chunks = spans.withColumns(bounds).withColumn("_from", F.explode(F.sequence(start, own, F.lit(_GRID_CHUNK))))
-    rows = chunks.withColumn("_index", F.explode(F.sequence(start, F.least(own, start + _GRID_CHUNK - 1))))
-    return rows.select(
-        *ITEM_KEY,
-        F.when(index == own, time).otherwise(grid_time(index)).alias("ts"),
-        F.when(index == own, defined(column(target))).alias(target),
-        (index != own).alias("added"),
-    )
+    gaps = spans.withColumns(bounds).where("from_index <= to_index")
+
+    # A long gap is dealt out in chunks, so that no single task has to generate all of it.
+    start = F.col("start")
+    chunks = gaps.withColumn("start", F.explode(F.sequence(*bounds, F.lit(_GRID_CHUNK))))
+    chunks = chunks.repartition(task_count(spans.sparkSession), *ITEM_KEY, "start")
+    points = chunks.withColumn("index", F.explode(F.sequence(start, F.least("to_index", start + _GRID_CHUNK - 1))))
+    time = F.when(monthly, calendar.plus_months(first, F.col("index"))).otherwise(first + step * F.col("index"))
+    return points.withColumn("time", time).where("previous_ts < time AND time < ts").selectExpr(*ITEM_KEY, "time AS ts")
 
 
 def seasonal_backtest(
@@ -148,7 +152,8 @@ def seasonal_backtest(
         .with_totals(length=F.count("*"))
         .to_frame()
     )
-    to_end, change = F.col("length") - F.col("position"), defined(F.abs(F.col("known") - F.col("season_ago")))
+    to_end = F.col("length") - F.col("position")
+    change = defined(F.abs(F.col("known") - F.col("season_ago")))
     recent = F.when(to_end <= held_out[0] + seasonality, F.struct("ts", "known", "y"))
     items = readings.groupBy(*ITEM_KEY).agg(
         F.sort_array(F.collect_list(recent)).alias("recent"),

@@ -37,7 +37,9 @@ def expand_windows(tasks: DataFrame) -> DataFrame:
 
     A time cutoff needs a calendar step; `with_calendar_steps` derives one where a task counts in points instead.
     """
-    window, step, cutoff = F.col("window_idx"), F.col("window_step_size"), F.col("initial_cutoff")
+    window = F.col("window_idx")
+    step = F.col("window_step_size")
+    cutoff = F.col("initial_cutoff")
     index = cutoff.try_cast("bigint")
     time = F.when(index.isNull(), cutoff.try_cast("timestamp_ntz"))
     windows = tasks.withColumn("window_idx", F.explode(arrays.positions(F.col("num_windows")))).withColumns(
@@ -52,7 +54,8 @@ def expand_windows(tasks: DataFrame) -> DataFrame:
 
 
 def _counts_points() -> Column:
-    cutoff, step = F.col("initial_cutoff").try_cast("bigint"), F.col("window_step_size").try_cast("bigint")
+    cutoff = F.col("initial_cutoff").try_cast("bigint")
+    step = F.col("window_step_size").try_cast("bigint")
     return cutoff.isNull() & step.isNotNull()
 
 
@@ -67,7 +70,8 @@ def with_calendar_steps(tasks: DataFrame, series: DataFrame) -> DataFrame:
         return tasks
     setters = series_ops.series_frequencies(series).where("sets_dataset")
     frequencies = setters.select("dataset_id", F.struct("unit", "multiple", "first_time").alias("_frequency"))
-    points, found = F.col("window_step_size").try_cast("bigint"), F.col("_frequency")
+    points = F.col("window_step_size").try_cast("bigint")
+    found = F.col("_frequency")
     step = frequency.calendar_step(found["unit"], found["multiple"] * points, found["first_time"])
     resolved = F.coalesce(F.when(_counts_points(), step), "window_step_size")
     return tasks.join(frequencies, "dataset_id", "left").withColumn("window_step_size", resolved).drop("_frequency")
@@ -75,7 +79,8 @@ def with_calendar_steps(tasks: DataFrame, series: DataFrame) -> DataFrame:
 
 def column_problems(tasks: DataFrame, series: DataFrame) -> DataFrame:
     """The columns that a task names in some role although the series table lacks them or has the other kind."""
-    dynamic, static = series_ops.dynamic_columns(series), series_ops.static_columns(series)
+    dynamic = series_ops.dynamic_columns(series)
+    static = series_ops.static_columns(series)
     roles = {
         "target": ("target", dynamic),
         "known": ("known_dynamic_columns", dynamic),
@@ -121,7 +126,8 @@ class Benchmark:
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, targets: Sequence[str] = DEFAULT_TARGETS) -> Self:
         """The benchmark made of a data folder's `eval_tasks` and `series`."""
-        tasks, series = read_table(spark, data_dir, "eval_tasks"), read_table(spark, data_dir, "series")
+        tasks = read_table(spark, data_dir, "eval_tasks")
+        series = read_table(spark, data_dir, "series")
         return cls(with_calendar_steps(tasks, series), series, targets, spread=has_few_splits(series))
 
     def only(self, condition: Column | str) -> Self:
@@ -161,8 +167,12 @@ class Benchmark:
         series = self.sound_series.select(*series_ops.SERIES_KEY, *data)
         pairs = lookup_join(series, self.windows, ["dataset_id"], ["series_id"], keys_from=self.series)
 
-        times, horizon, least = column(_DATA + "timestamps"), F.col("horizon"), F.col("min_context_length")
-        length, index, time = F.size(times), F.col("cutoff_index"), F.col("cutoff_time")
+        times = column(_DATA + "timestamps")
+        horizon = F.col("horizon")
+        least = F.col("min_context_length")
+        length = F.size(times)
+        index = F.col("cutoff_index")
+        time = F.col("cutoff_time")
         index_cut = F.greatest(F.lit(0), F.least(length, F.when(index < 0, length + index).otherwise(index)))
         time_cut = F.size(F.filter(times, lambda point: point <= time))
         # Timestamps rise, so two lookups tell whether a time cutoff leaves enough points; only then is it searched for.

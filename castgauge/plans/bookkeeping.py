@@ -66,7 +66,8 @@ def metric_lookup(
     the one on `metric_name`, the result gains that column.
     """
     shown = ["unified_id", "title", "source_name", "temporal_resolution"]
-    writes, details = read_table(spark, data_dir, "metric_log"), read_table(spark, data_dir, "datasets")
+    writes = read_table(spark, data_dir, "metric_log")
+    details = read_table(spark, data_dir, "datasets")
     if model_pattern is not None:
         writes = writes.where(F.col("model_name").ilike(model_pattern))
     if metric_name is not None:

@@ -70,7 +70,8 @@ def hub_task_parameters(
     """
     store = CatalogStore(spark, Output(spark, output_dir, "hub_task_parameters").folder)
     store.apply_download_log(read_table(spark, data_dir, "download_log"))
-    segments, config = F.col("segments"), F.col("config")
+    segments = F.col("segments")
+    config = F.col("config")
     hosted = (
         read_catalog(spark, data_dir, store.downloads.read())
         .withColumn("segments", urls.hub_segments(F.col("homepage"), hosts))
@@ -181,7 +182,8 @@ def refresh_catalog_metadata(
     Writes the whole updated catalog as `datasets`, and which rule filled which row as `filled_rows`.
     """
     output = Output(spark, output_dir, "refresh_catalog_metadata")
-    datasets, publications = read_table(spark, data_dir, "datasets"), read_table(spark, data_dir, "publications")
+    datasets = read_table(spark, data_dir, "datasets")
+    publications = read_table(spark, data_dir, "publications")
     filled = materialize(catalog.fill_metadata(datasets, publications, hosts), "filled")
     concurrently(
         spark,

@@ -51,7 +51,8 @@ def evaluate_predictions(
     Returns one row per task and submitting model. Writes `evaluation_summaries` (with the task's definition, dataset
     fingerprint and library version), `rejected_submissions` and `unsound_series`.
     """
-    benchmark, output = Benchmark.load(spark, data_dir, targets), Output(spark, output_dir, "evaluate_predictions")
+    benchmark = Benchmark.load(spark, data_dir, targets)
+    output = Output(spark, output_dir, "evaluate_predictions")
     training_lists = read_table(spark, data_dir, "datasets").select("dataset_id", "trained_models")
     evaluation, _ = concurrently(
         spark,
@@ -80,14 +81,16 @@ def evaluate_predictions(
 def validate_predictions(spark: SparkSession, data_dir: str, *, targets: Sequence[str] = DEFAULT_TARGETS) -> DataFrame:
     """List every submitted forecast that is absent, has no slot or is malformed, with its first problem."""
     predictions = read_table(spark, data_dir, "predictions")
-    slots, entries = Benchmark.load(spark, data_dir, targets).slots, predictions.select(*ENTRY_KEY).distinct()
+    slots = Benchmark.load(spark, data_dir, targets).slots
+    entries = predictions.select(*ENTRY_KEY).distinct()
     checked = reconcile(standing_predictions(predictions), slots, entries)
     return checked.where("problem IS NOT NULL").select(*PREDICTION_KEY, "problem")
 
 
 def run_and_score(forecaster: Forecaster, benchmark: Benchmark, output: Output, model_name: str) -> Evaluation:
     """Forecast and score every task. The summaries also say how long it took and whether the model knew the data."""
-    forecasts, tasks = run_forecaster(forecaster, benchmark, output), benchmark.tasks
+    forecasts = run_forecaster(forecaster, benchmark, output)
+    tasks = benchmark.tasks
     entries = tasks.select("task_id", F.lit(model_name).alias("model_name"))
     evaluation = evaluate(benchmark, as_predictions(forecasts, model_name), entries)
 
@@ -115,7 +118,8 @@ def run_benchmark(
     task. Writes the `forecasts`, any `rejected_forecasts`, and the summaries both as `evaluation_summaries` and as
     the CSV folder `<display name>.csv`.
     """
-    forecaster, output = FORECASTERS.create(model, **(settings or {})), Output(spark, output_dir, "run_benchmark")
+    forecaster = FORECASTERS.create(model, **(settings or {}))
+    output = Output(spark, output_dir, "run_benchmark")
     name = display_name or forecaster.name
     if benchmark_path is None:
         runs = [run_and_score(forecaster, Benchmark.load(spark, data_dir, targets), output, name)]
@@ -188,7 +192,8 @@ def backtest_model_selection(
     One row per task and candidate with its mean absolute `error`. Where too few series are long enough, the errors
     are null and the first candidate is `chosen`.
     """
-    history, horizon = F.col("history"), F.col("horizon")
+    history = F.col("history")
+    horizon = F.col("horizon")
     candidates = {
         "seasonal_naive": baselines.seasonal_naive(history, F.col("seasonality"), horizon),
         "naive": baselines.naive(history, horizon),

@@ -28,7 +28,8 @@ def load_benchmark_files(
     output = Output(spark, output_dir, "load_benchmark_files")
     files = materialize(parse_task_lists(load_files(spark, data_dir, "benchmark", folder)), "benchmark-files")
     entries = files.select("file_id", F.posexplode("entries").alias("position", "entry"))
-    checked, valid = materialize(check_definitions(entries), "definitions"), F.isnull("reason")
+    checked = materialize(check_definitions(entries), "definitions")
+    valid = F.isnull("reason")
     outdated = checked.select("file_id", "position", F.explode("old_names").alias("old_name"))
     concurrently(
         spark,
@@ -97,7 +98,8 @@ def import_result_files(
     The values go to the catalog store at `output_dir`, where importing again adds no rows. Lists the
     `skipped_result_files` and the `unmatched_names`.
     """
-    output, datasets = Output(spark, output_dir, "import_result_files"), read_table(spark, data_dir, "datasets")
+    output = Output(spark, output_dir, "import_result_files")
+    datasets = read_table(spark, data_dir, "datasets")
     files = result_files.result_files(parse_tables(load_files(spark, data_dir, "results", folder)))
     files = materialize(files, "result-files")
     attached = result_files.attach_datasets(result_files.reported_metrics(files), datasets)

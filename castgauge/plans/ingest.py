@@ -30,7 +30,8 @@ class _Ingest:
 
     def __init__(self, spark: SparkSession, output_dir: str | None, kind: str, folder_per_dataset: bool):
         output = Output(spark, output_dir, f"ingest_{kind}")
-        self.spark, self.kind = spark, kind
+        self.spark = spark
+        self.kind = kind
         self.store = CatalogStore(spark, output.folder)
         self.ledger = CommitFolder(spark, output.path(f"{kind}/files"))
         self.series = CommitFolder(spark, output.path(f"{kind}/series"), "dataset_id" if folder_per_dataset else None)

@@ -38,7 +38,8 @@ def leaderboard(
     that are too old or unreadable.
     """
     results = Results(read_table(spark, data_dir, "summaries"), **rules)
-    problems, bootstrap = results.problems(), None if n_resamples is None else Bootstrap(n_resamples, seed=seed)
+    problems = results.problems()
+    bootstrap = None if n_resamples is None else Bootstrap(n_resamples, seed=seed)
 
     def audit() -> None:
         written = Output(spark, output_dir, "leaderboard").write("questionable_summaries", problems)

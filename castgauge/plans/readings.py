@@ -177,7 +177,8 @@ def approx_dataset_profile(spark: SparkSession, data_dir: str, *, target: str =
     def distinct(name: str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name))))
 
-    datasets, value = read_table(spark, data_dir, "observations").groupBy("dataset_id"), defined(column(target))
+    datasets = read_table(spark, data_dir, "observations").groupBy("dataset_id")
+    value = defined(column(target))
     profile = datasets.agg(
         F.count("*").alias("n_rows"),
         F.count_if(value.isNull()).alias("n_missing"),

@@ -18,7 +18,8 @@ def names() -> list[str]:
 
 def statement(job: str) -> str:
     """A job's statement, preceded by all the shared definitions that it needs."""
-    body, terms = _read(f"{job}.sql"), {}
+    body = _read(f"{job}.sql")
+    terms = {}
     _gather(body, terms)
     if not terms:
         return body

@@ -49,7 +49,8 @@ def sweep_remaining_datasets(
     `series_copies`. Returns the outcomes of this and all earlier sweeps into the same folder.
     """
     output = Output(spark, output_dir, "sweep_remaining_datasets")
-    store, copies = CatalogStore(spark, output.folder), CommitFolder(spark, output.path("series_copies"))
+    store = CatalogStore(spark, output.folder)
+    copies = CommitFolder(spark, output.path("series_copies"))
     store.apply_download_log(read_table(spark, data_dir, "download_log"))
     store.reset_failed()
 
@@ -100,7 +101,8 @@ def retry_failed_datasets(
     tasks = catalog.with_overrides(mendable, targets[0], frequency.default_settings())
     tasks = materialize(tasks.select("dataset_id", "target_name", *_SETTINGS, "max_series"), "retries")
 
-    series, name = read_series(spark, data_dir, targets), F.col("target_name")
+    series = read_series(spark, data_dir, targets)
+    name = F.col("target_name")
     values = first_match({t: column(t).cast("array<double>") for t in targets}, lambda target: name == target)
     sound = lookup_join(series_ops.sound_series(series), tasks, ["dataset_id"], ["series_id"], keys_from=series)
     sound = materialize(sound.select(*tasks.columns, "series_id", values.alias("values")), "retried-series")
@@ -116,7 +118,8 @@ def retry_failed_datasets(
 
 def _record(store: CatalogStore, output: Output, outcomes: DataFrame, dataset_path: str) -> None:
     """Store the metrics and runs, then the statuses, and report where the catalog stands."""
-    spark, succeeded = output.spark, F.col("status") == "success"
+    spark = output.spark
+    succeeded = F.col("status") == "success"
     store.record_scores(outcomes.where(succeeded).withColumn("dataset_path", F.lit(dataset_path)), BASELINE)
     store.record_statuses(outcomes.withColumn("has_loader", F.when(succeeded, True)))
 

@@ -18,6 +18,10 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job compiles more classes than Spark's default cache holds. Without per-session class loaders, which only
+    # applications shared by several users need, each of them is also compiled once per JVM.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Datasets written by pandas hold nanosecond times, which Spark otherwise refuses to read.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     # Recording a Python call site for every column expression makes building a plan several times slower.

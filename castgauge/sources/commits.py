@@ -19,7 +19,8 @@ from castgauge.sources.storage import list_paths, warning_of_rows, write_parquet
 SEQUENCE = "sequence"
 MAX_PARTS = 16
 
-_WHOLE, _PART = "whole", "part"
+_WHOLE = "whole"
+_PART = "part"
 
 
 class CommitFolder:

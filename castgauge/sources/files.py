@@ -1,4 +1,4 @@
-"""Text files of unknown layout.
+"""Files of unknown layout.
 
 Downloads arrive as many files that each have columns of their own, which Spark's readers, with their one schema per
 scan, can't take together. So a *files frame* has one row per file (`file_id`, `dataset_id`, `path`, `content`), and
@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import yaml
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,11 @@ from pyspark.sql.pandas.types import from_arrow_type
 from castgauge.session import has_few_splits, over_all_cores
 from castgauge.sources.tables import read_parquet, read_table
 
+Cells = list[tuple[str, list[str | None]]]
+
 NO_ROWS = "no data row"
 
+_ENCODING = "utf-8-sig"
 _DELIMITERS = {".csv": ",", ".tsv": "\t"}
 _TABLE_TYPE = pa.list_(pa.struct([("name", pa.string()), ("cells", pa.list_(pa.string()))]))
 
@@ -54,7 +58,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.xxhash64("path").alias("file_id"),
         F.xxhash64(F.regexp_replace("path", "/[^/]*$", "")).alias("dataset_id"),
         "path",
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+        "content",
     )
 
 
@@ -97,11 +101,11 @@ def skipped_files(files: DataFrame) -> DataFrame:
     return files.where("problem IS NOT NULL").select("file_id", "dataset_id", "path", "problem")
 
 
-def _parse(files: DataFrame, parser: Callable[[str, str], list], name: str, kind: pa.DataType) -> DataFrame:
-    def attempt(path: str, content: str) -> tuple[pa.Array, str | None]:
+def _parse(files: DataFrame, parser: Callable[[str, bytes], list], name: str, kind: pa.DataType) -> DataFrame:
+    def attempt(path: str, content: bytes) -> tuple[pa.Array, str | None]:
         try:
-            return pa.array([parser(ending_of(path), content.removeprefix("\ufeff"))], kind), None
-        except (ValueError, TypeError, RecursionError, csv.Error, yaml.YAMLError) as error:
+            return pa.array([parser(ending_of(path), content)], kind), None
+        except (ValueError, TypeError, RecursionError, OSError, csv.Error, yaml.YAMLError) as error:
             return pa.nulls(1, kind), f"unreadable: {error}"
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,18 +115,20 @@ def _parse(files: DataFrame, parser: Callable[[str, str], list], name: str, kind
             yield parsed.append_column("problem", pa.array(problems, pa.string()))
 
     added = [T.StructField(name, from_arrow_type(kind)), T.StructField("problem", T.StringType())]
-    return files.mapInArrow(parse_batches, T.StructType(files.drop("content").schema.fields + added))
+    as_bytes = files.withColumn("content", F.col("content").cast("binary"))
+    return as_bytes.mapInArrow(parse_batches, T.StructType(files.drop("content").schema.fields + added))
 
 
 class _Number(str):
     """A JSON number as it was written, so that an id such as 1.50 reads the same from JSON as from CSV."""
 
 
-def _json_objects(ending: str, content: str, number: Callable[[str], Any]) -> list[dict]:
+def _json_objects(ending: str, content: bytes, number: Callable[[str], Any]) -> list[dict]:
     decode = json.JSONDecoder(parse_float=number, parse_int=number, parse_constant=lambda _: None).decode
     if ending not in (".json", ".jsonl"):
         raise ValueError(f"unsupported ending {ending!r}")
-    objects = decode(content) if ending == ".json" else list(map(decode, content.removesuffix("\n").split("\n")))
+    text = content.decode(_ENCODING)
+    objects = decode(text) if ending == ".json" else list(map(decode, text.removesuffix("\n").split("\n")))
     if not (isinstance(objects, list) and all(isinstance(entry, dict) for entry in objects) and any(objects)):
         raise ValueError("no list of objects")
     return objects
@@ -140,14 +146,20 @@ def _json_cell(value: Any) -> str | None:
     return value if value is None or isinstance(value, str) else _json_text(value)
 
 
-def _table(ending: str, content: str) -> list[tuple[str, list[str | None]]]:
-    if ending not in _DELIMITERS:
-        objects = _json_objects(ending, content, _Number)
-        names = dict.fromkeys(name for entry in objects for name in entry)
-        return [(name, [_json_cell(entry.get(name)) for entry in objects]) for name in names]
+def _table(ending: str, content: bytes) -> Cells:
+    if ending in _DELIMITERS:
+        return _delimited_table(content.decode(_ENCODING), _DELIMITERS[ending])
+    if ending == ".parquet":
+        columns = pq.read_table(pa.BufferReader(content)).to_pydict()
+        return [(name, [None if cell is None else str(cell) for cell in cells]) for name, cells in columns.items()]
+    objects = _json_objects(ending, content, _Number)
+    names = dict.fromkeys(name for entry in objects for name in entry)
+    return [(name, [_json_cell(entry.get(name)) for entry in objects]) for name in names]
+
 
-    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
-    reader = csv.reader(io.StringIO(content, newline=""), delimiter=_DELIMITERS[ending], strict=True)
+def _delimited_table(text: str, delimiter: str) -> Cells:
+    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
+    reader = csv.reader(io.StringIO(text, newline=""), delimiter=delimiter, strict=True)
     rows = [row or [""] for row in reader]
     if len(rows) < 2:
         raise ValueError(NO_ROWS)
@@ -159,7 +171,7 @@ def _table(ending: str, content: str) -> list[tuple[str, list[str | None]]]:
     return list(columns.items())
 
 
-def _sequences(ending: str, content: str) -> list[list[float]]:
+def _sequences(ending: str, content: bytes) -> list[list[float]]:
     sequences = [entry.get("sequence") for entry in _json_objects(ending, content, float)]
     for line, sequence in enumerate(sequences):
         if not (isinstance(sequence, list) and set(map(type, sequence)) <= {float}):
@@ -167,7 +179,7 @@ def _sequences(ending: str, content: str) -> list[list[float]]:
     return sequences
 
 
-def _task_list(ending: str, content: str) -> list[str]:
+def _task_list(ending: str, content: bytes) -> list[str]:
     if ending != ".yaml":
         raise ValueError(f"unsupported ending {ending!r}")
     document = yaml.load(content, getattr(yaml, "CSafeLoader", yaml.SafeLoader))

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castgauge.operators.result_files import summary_files, summary_rows, typed_summary_columns
+from castgauge.operators.result_files import SUMMARY_READERS, summary_files, summary_rows
 from castgauge.sources.files import NO_ROWS, parse_tables, read_folder
 from castgauge.sources.schemas import OLD_NAMES
 from castgauge.sources.storage import materialize
@@ -28,14 +28,22 @@ def load_summaries(spark: SparkSession, *sources: Source) -> DataFrame:
 
 def _typed_rows(spark: SparkSession, source: Source) -> DataFrame:
     if isinstance(source, str):
-        files = materialize(summary_files(parse_tables(read_folder(spark, source))), "summary-files")
-        if bad := files.where(~F.col("problem").endswith(NO_ROWS)).select("path", "problem").first():
-            raise ValueError(f"{bad.path}: {bad.problem}")
-        return summary_rows(files).drop("file_id", "row")
-    if not isinstance(source, DataFrame):
-        names = dict.fromkeys(name for summary in source for name in summary)
-        cells = {n: pa.array([None if s.get(n) is None else str(s[n]) for s in source], pa.string()) for n in names}
-        source = spark.createDataFrame(pa.table(cells))
-    renamed = source.withColumnsRenamed(OLD_NAMES)
-    present = {name.lower() for name in renamed.columns}
-    return renamed.select(typed_summary_columns(lambda n: (F.col(n) if n in present else F.lit(None)).cast("string")))
+        return _from_files(spark, source)
+    frame = source if isinstance(source, DataFrame) else _from_dicts(spark, source)
+    frame = frame.withColumnsRenamed(OLD_NAMES)
+    absent = SUMMARY_READERS.keys() - {name.lower() for name in frame.columns}
+    complete = frame.withColumns({name: F.lit(None) for name in absent})
+    return complete.select(*(read(F.col(name).cast("string")).alias(name) for name, read in SUMMARY_READERS.items()))
+
+
+def _from_files(spark: SparkSession, path: str) -> DataFrame:
+    files = materialize(summary_files(parse_tables(read_folder(spark, path))), "summary-files")
+    if bad := files.where(~F.col("problem").endswith(NO_ROWS)).select("path", "problem").first():
+        raise ValueError(f"{bad.path}: {bad.problem}")
+    return summary_rows(files).drop("file_id", "row")
+
+
+def _from_dicts(spark: SparkSession, summaries: Sequence[Mapping[str, Any]]) -> DataFrame:
+    rows = [{name: str(value) for name, value in summary.items() if value is not None} for summary in summaries]
+    schema = pa.schema({name: pa.string() for row in rows for name in row})
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))

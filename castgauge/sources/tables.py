@@ -41,7 +41,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table, refusing it unless it has the declared columns and types. Further columns are kept."""
-    frame, declared = read_parquet(spark, table_path(data_dir, name)), TABLES[name]
+    frame = read_parquet(spark, table_path(data_dir, name))
+    declared = TABLES[name]
     require_columns(frame, declared, f"Table {name}")
     found = dict(frame.dtypes)
     wrong = [f"{column} is {found[column]}, not {kind}" for column, kind in declared.items() if found[column] != kind]

@@ -31,7 +31,8 @@ def stream_weekly_means(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the table `weekly_means` current, revising a week whenever a late row or a correction for it arrives."""
-    output, mean = Output(spark, output_dir, "stream_weekly_means"), f"mean_{target}"
+    output = Output(spark, output_dir, "stream_weekly_means")
+    mean = f"mean_{target}"
     readings = UpsertTable(spark, output.path("readings"), MergeRules([*_WEEK_KEY, "ts"], latest=["value"]))
     weeks = UpsertTable(spark, output.path("weekly_means"), MergeRules(_WEEK_KEY, latest=["n_values", mean]))
 
@@ -61,7 +62,8 @@ def stream_series_context(
 
     A time that has dropped out of the context can never return to it, so the stored contexts are all the state needed.
     """
-    output, shown = Output(spark, output_dir, "stream_series_context"), ["last_ts", "context", "forecast"]
+    output = Output(spark, output_dir, "stream_series_context")
+    shown = ["last_ts", "context", "forecast"]
     contexts = UpsertTable(spark, output.path("contexts"), MergeRules(ITEM_KEY, latest=[*shown, "times", "obs_ids"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:

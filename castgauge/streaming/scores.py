@@ -47,7 +47,8 @@ def stream_live_scores(
 
     Both streams feed one table of standing values, in which a reading is a row without a model.
     """
-    output, forecast_key = Output(spark, output_dir, "stream_live_scores"), ["model_name", "target_name"]
+    output = Output(spark, output_dir, "stream_live_scores")
+    forecast_key = ["model_name", "target_name"]
     value_rules = MergeRules([*_CELL_KEY, "item_id", "ts", *forecast_key, "cutoff"], ["prediction", *DEFAULT_TARGETS])
     values = UpsertTable(spark, output.path("values"), value_rules)
     cells = UpsertTable(spark, output.path("cell_sums"), MergeRules([*_CELL_KEY, *forecast_key], _LIVE_SUMS))
@@ -106,8 +107,10 @@ def stream_prediction_scores(
     The held-out values are cut from the series once, on the first start. Each submission is reduced to a few sums when
     it arrives, and faulty ones are listed with their problem in `faulty_predictions`.
     """
-    output, pool = Output(spark, output_dir, "stream_prediction_scores"), [*WINDOW_KEY, "target_name"]
-    truth, sizes = CommitFolder(spark, output.path("truth")), CommitFolder(spark, output.path("slot_counts"))
+    output = Output(spark, output_dir, "stream_prediction_scores")
+    pool = [*WINDOW_KEY, "target_name"]
+    truth = CommitFolder(spark, output.path("truth"))
+    sizes = CommitFolder(spark, output.path("slot_counts"))
     if not sizes.exists():
         slots = with_scales(Benchmark.load(spark, data_dir, targets).slots)
         stored = truth.replace(slots.select(*SLOT_KEY, "horizon", "quantile_levels", "actual", "abs_scale"))
@@ -163,7 +166,8 @@ def stream_leaderboard(
     Setups are hashed into cells whose tallies add up, so a batch ranks again only the cells that it touches. A model
     that appears late counts as equal to the baseline everywhere else without any other cell changing.
     """
-    output, comparison = Output(spark, output_dir, "stream_leaderboard"), ranking.Comparison(metric, baseline)
+    output = Output(spark, output_dir, "stream_leaderboard")
+    comparison = ranking.Comparison(metric, baseline)
     latest = UpsertTable(spark, output.path("standing"), MergeRules(["cell", "setup_key", "model_name"], [metric]))
     cells = UpsertTable(spark, output.path("cell_tallies"), MergeRules(["cell"], ["tallies"]))
     board = CommitFolder(spark, output.path("leaderboard"))

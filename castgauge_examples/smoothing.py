@@ -28,7 +28,8 @@ class SimpleSmoothing(SeriesForecaster):
     extra_fields = "alpha double, sse double"
 
     def fit(self, values: np.ndarray, seasonality: int) -> Smoothed:
-        levels, sse = np.full(len(WEIGHTS), values[0]), np.zeros(len(WEIGHTS))
+        levels = np.full(len(WEIGHTS), values[0])
+        sse = np.zeros(len(WEIGHTS))
         for value in values[1:]:
             errors = value - levels
             sse += errors * errors

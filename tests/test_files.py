@@ -119,6 +119,18 @@ def test_importing_again_adds_no_rows_and_strays_are_listed(spark, tmp_path, out
     assert tuples_of(CommitFolder(spark, f"{out}/skipped_result_files").read(), "path") == [("b.csv",)]
 
 
+def test_results_in_a_folder_may_be_parquet_and_undecodable_files_are_skipped(spark, tmp_path, out):
+    folder = tmp_path / "results"
+    folder.mkdir()
+    pd.DataFrame({"dataset": ["ferry"], "MASE": [0.75], "WQL": [float("nan")]}).to_parquet(folder / "a.parquet")
+    for name in ("latin.csv", "fake.parquet"):
+        (folder / name).write_bytes("dataset,mae\ncafé,1\n".encode("latin-1"))
+    data_dir = write_tables(tmp_path, datasets=[dataset(1, title="Ferry Traffic")])
+    imported = imports.import_result_files(spark, data_dir, out, folder=str(folder))
+    assert tuples_of(imported, "metric_name", "metric_value") == [("MASE", 0.75)]
+    assert CommitFolder(spark, f"{out}/skipped_result_files").read().count() == 2
+
+
 def test_a_restart_on_a_folder_converts_only_the_new_files(spark, tmp_path, out):
     def run(**contents):
         for name, content in contents.items():

@@ -7,6 +7,7 @@ import pytest
 
 from castgauge import Benchmark, LongInput
 from castgauge.operators import series as series_ops
+from castgauge.operators.model_inputs import MAX_LISTED_TEXTS
 from castgauge.plans import metrics, readings, windows
 from castgauge.plans import series as series_jobs
 from castgauge.sources.commits import CommitFolder
@@ -75,6 +76,15 @@ def test_text_covariates_can_be_left_out(spark, tiny_dir):
     assert tuples_of(features) == [("price",), ("temperature",)]
 
 
+def test_a_long_vocabulary_gets_the_same_kind_of_codes(spark, tmp_path):
+    words = [f"word {number}" for number in range(MAX_LISTED_TEXTS + 10)]
+    data = [series("a", range(len(words)), holiday=words), series("b", range(4), holiday=[None, "Z", "é", words[2]])]
+    data_dir = write_tables(tmp_path, eval_tasks=[task(known_dynamic_columns=["holiday"])], series=data)
+    ranks = {word: rank for rank, word in enumerate(sorted([*words, "Z", "é"]))} | {None: -1}
+    found = tuples_of(windows.encoded_feature_arrays(spark, data_dir), "series_id", "feature_values")
+    assert found == [(row["series_id"], [ranks[word] for word in row["holiday"]]) for row in data]
+
+
 def test_slicing_shuffles_no_series_lists(spark, tiny_dir):
     benchmark = Benchmark(read_table(spark, tiny_dir, "eval_tasks"), read_table(spark, tiny_dir, "series"))
     plan = plan_of(benchmark.slots.select("task_id", "past", "actual"))
