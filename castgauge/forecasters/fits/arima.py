@@ -6,6 +6,7 @@ grid, that is a linear regression, so all candidates of all series are solved at
 """
 
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 
@@ -61,61 +62,89 @@ def _recur(values: np.ndarray, weight: np.ndarray | float, lag: int) -> np.ndarr
     return values
 
 
-def _best_arma(series: np.ndarray, season: int, ar_lags: list[int], with_constant: bool) -> tuple[np.ndarray, ...]:
-    """Per series: the weights of `ar_lags` followed by the constant, the two MA weights, and the residuals."""
+class _Arma(NamedTuple):
+    """Per series: the weight of each AR lag, the constant, the ordinary and seasonal MA weight, and the residuals."""
+
+    ar: np.ndarray
+    constant: np.ndarray
+    ma: np.ndarray
+    residuals: np.ndarray
+
+
+def _regressor_choices(n_lags: int, with_constant: bool) -> np.ndarray:
+    """One row of 0 and 1 per candidate, over the ordinary AR lags, the seasonal lag if there is one, and a constant."""
+    ordinary = [[1] * order + [0] * (_MAX_AR_ORDER - order) for order in range(_MAX_AR_ORDER + 1)]
+    seasonal = [[0], [1]] if n_lags > _MAX_AR_ORDER else [[]]
+    constant = [[0], [1]] if with_constant else [[0]]
+    return np.array([np.concatenate(parts) for parts in product(ordinary, seasonal, constant)], dtype=float)
+
+
+def _best_arma(series: np.ndarray, season: int, ar_lags: list[int], with_constant: bool) -> _Arma:
+    """Arrays in here are indexed by series, then MA candidate, then choice of regressors."""
     count, length = series.shape
     ma = np.array(list(product(_MA_WEIGHTS, _SEASONAL_MA_WEIGHTS if season > 1 else [0.0])))
-    start = series.mean(axis=1, keepdims=True) * with_constant
-    columns = np.stack([*(_shifted(series - start, lag) + start for lag in ar_lags), np.ones_like(series), series], 1)
+    choices = _regressor_choices(len(ar_lags), with_constant)
+
+    # Undoing the moving average on the regressors and the series alike leaves an ordinary regression.
+    before_start = series.mean(axis=1, keepdims=True) * with_constant
+    lagged = [_shifted(series - before_start, lag) + before_start for lag in ar_lags]
+    columns = np.stack([*lagged, np.ones_like(series), series], axis=1)
     filtered = _recur(_recur(columns[:, None], -ma[:, 0, None, None], 1), -ma[:, 1, None, None], season)
     gram = (filtered @ filtered.swapaxes(-1, -2))[:, :, None]
 
-    orders = product(range(_MAX_AR_ORDER + 1), range(len(ar_lags) - _MAX_AR_ORDER + 1), range(1 + with_constant))
-    masks = np.array([[*(lag <= p or (sp and lag == season) for lag in ar_lags), c] for p, sp, c in orders], float)
-    system = gram[..., :-1, :-1] * masks[:, None] * masks[:, :, None]
-    system += np.eye(masks.shape[1]) * (_RIDGE * system + (system == 0))
-    moments = gram[..., :-1, -1] * masks
+    # The normal equations. A regressor that is left out keeps only a 1 on the diagonal, which gives it weight 0.
+    system = gram[..., :-1, :-1] * choices[:, None] * choices[:, :, None]
+    system += np.eye(choices.shape[1]) * (_RIDGE * system + (system == 0))
+    moments = gram[..., :-1, -1] * choices
     weights = np.linalg.solve(system, moments[..., None])[..., 0]
 
     sse = np.maximum(gram[..., -1, -1] - (weights * moments).sum(axis=-1), 0)
-    sse[np.abs(weights[..., :-1]).sum(axis=-1) > _MAX_AR_MASS] = np.inf
-    criterion = aicc(sse, length, 1 + (ma != 0).sum(axis=1)[:, None] + masks.sum(axis=1))
-    best_ma, best_mask = np.unravel_index(criterion.reshape(count, -1).argmin(axis=1), criterion.shape[1:])
-    weights = weights[np.arange(count), best_ma, best_mask]
+    may_explode = np.abs(weights[..., :-1]).sum(axis=-1) > _MAX_AR_MASS
+    n_parameters = 1 + (ma != 0).sum(axis=1)[:, None] + choices.sum(axis=1)
+    criterion = aicc(np.where(may_explode, np.inf, sse), length, n_parameters)
+    best_ma, best_choice = np.unravel_index(criterion.reshape(count, -1).argmin(axis=1), criterion.shape[1:])
+
+    weights = weights[np.arange(count), best_ma, best_choice]
     filtered = filtered[np.arange(count), best_ma]
-    return weights, ma[best_ma], filtered[:, -1] - (weights[:, :, None] * filtered[:, :-1]).sum(axis=1)
+    residuals = filtered[:, -1] - (weights[:, :, None] * filtered[:, :-1]).sum(axis=1)
+    return _Arma(weights[:, :-1], weights[:, -1:], ma[best_ma], residuals)
 
 
-def _fit_differenced(values: np.ndarray, d: bool, seasonal_d: bool, season: int, horizon: int) -> tuple:
+def _continue(model: _Arma, series: np.ndarray, season: int, ar_lags: list[int], horizon: int) -> np.ndarray:
+    """Two paths past the end: the series itself, and the response to a single unit error at the first step."""
+    count, length = series.shape
+    paths, shocks = np.zeros((2, 2, count, length + horizon))
+    paths[0, :, :length] = series
+    shocks[0, :, :length] = model.residuals
+    shocks[1, :, length] = 1.0
+    shocks += model.ma[:, :1] * _shifted(shocks, 1)
+    shocks += model.ma[:, 1:] * _shifted(shocks, season)
+    shocks[0] += model.constant
+    for time in range(length, length + horizon):
+        paths[..., time] = shocks[..., time] + (model.ar * paths[..., time - np.array(ar_lags)]).sum(axis=-1)
+    return paths[..., length:]
+
+
+def _fit_differenced(
+    values: np.ndarray, d: bool, seasonal_d: bool, season: int, horizon: int
+) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Fit series that all take the same differences, and undo those on the forecast."""
     difference_lags = [season] * seasonal_d + [1] * d
     stages = [values]
     for lag in difference_lags:
         stages.append(stages[-1][:, lag:] - stages[-1][:, :-lag])
     series = stages.pop()
-    length = series.shape[1]
-    ar_lags = [*range(1, _MAX_AR_ORDER + 1), *([season] if _MAX_AR_ORDER < season < length else [])]
-    weights, ma, residuals = _best_arma(series, season, ar_lags, with_constant=len(difference_lags) < 2)
+    ar_lags = [*range(1, _MAX_AR_ORDER + 1), *([season] if _MAX_AR_ORDER < season < series.shape[1] else [])]
+    model = _best_arma(series, season, ar_lags, with_constant=len(difference_lags) < 2)
 
-    # Two paths run side by side: the series itself, and the response to a single unit error just after its end.
-    paths, shocks = np.zeros((2, 2, len(series), length + horizon))
-    paths[0, :, :length] = series
-    shocks[0, :, :length] = residuals
-    shocks[1, :, length] = 1.0
-    shocks += ma[:, :1] * _shifted(shocks, 1)
-    shocks += ma[:, 1:] * _shifted(shocks, season)
-    shocks[0] += weights[:, -1:]
-    for time in range(length, length + horizon):
-        paths[..., time] = shocks[..., time] + (weights[:, :-1] * paths[..., time - np.array(ar_lags)]).sum(axis=-1)
-
-    forecast, response = paths[..., length:]
+    forecast, response = _continue(model, series, season, ar_lags, horizon)
     for lag, stage in zip(reversed(difference_lags), reversed(stages)):
         forecast = _recur(np.hstack([stage[:, -lag:], forecast]), 1.0, lag)[:, lag:]
         response = _recur(response, 1.0, lag)
-    deviations = np.sqrt((residuals**2).mean(axis=1, keepdims=True) * np.cumsum(response**2, axis=1))
-
-    p, seasonal_p = (np.count_nonzero(part, axis=1) for part in np.split(weights[:, :-1], [_MAX_AR_ORDER], axis=1))
-    form = [
-        f"ARIMA({ar},{d:d},{q:d})" + (f"({seasonal_ar},{seasonal_d:d},{seasonal_q:d})[{season}]" if season > 1 else "")
-        for ar, seasonal_ar, (q, seasonal_q) in zip(p, seasonal_p, (ma != 0).tolist())
-    ]
-    return form, forecast, deviations
+    deviations = np.sqrt((model.residuals**2).mean(axis=1, keepdims=True) * np.cumsum(response**2, axis=1))
+
+    def form(ar: list[bool], ma: list[bool]) -> str:
+        ordinary = f"ARIMA({sum(ar[:_MAX_AR_ORDER])},{d:d},{ma[0]:d})"
+        return ordinary if season == 1 else f"{ordinary}({sum(ar[_MAX_AR_ORDER:])},{seasonal_d:d},{ma[1]:d})[{season}]"
+
+    return list(map(form, (model.ar != 0).tolist(), (model.ma != 0).tolist())), forecast, deviations

@@ -54,6 +54,7 @@ def fit_season(values: np.ndarray, season: int) -> Season:
     hats = np.maximum(0, 1 - np.abs(time[:, None] - knots) / knots[1])
     basis, triangle = np.linalg.qr(np.hstack([hats, waves[time % season]]))
 
+    # The basis is orthonormal, so each further wave lowers the squared error by the square of its coordinate.
     centred = values - values[:, :1]
     of_trend, of_waves = np.split((centred[:, None] @ basis)[:, 0], [len(knots)], axis=1)
     detrended = (centred**2).sum(axis=1, keepdims=True) - (of_trend**2).sum(axis=1, keepdims=True)
