@@ -2,6 +2,8 @@
 
 from castgauge.forecasters import FORECASTERS, Forecaster, SeriesForecaster
 from castgauge.functions.metrics import METRICS, Metric
+from castgauge.loaders.benchmarks import open_benchmark, open_task, open_tasks
+from castgauge.loaders.summaries import load_summaries
 from castgauge.operators.comparisons import Results, error_table
 from castgauge.operators.error_matrix import Bootstrap
 from castgauge.operators.evaluation import evaluate
@@ -10,8 +12,6 @@ from castgauge.operators.predictions import as_predictions
 from castgauge.operators.summaries import as_published
 from castgauge.operators.windows import Benchmark
 from castgauge.session import build_session, ship_with_tasks
-from castgauge.sources.benchmarks import open_benchmark, open_task, open_tasks
-from castgauge.sources.summaries import load_summaries
 from castgauge.version import VERSION
 
 __version__ = VERSION

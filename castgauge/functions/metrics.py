@@ -38,7 +38,12 @@ class Step:
 
 
 class Metric(ABC):
-    """Base class of metrics. `epsilon` is the floor of the denominator, for metrics that have one."""
+    """Base class of metrics. `epsilon` is the floor of the denominator, for metrics that have one.
+
+    A metric with `needs_quantiles` is refused for tasks without levels. One that reads `Step.past` must set
+    `needs_past`, because whole pasts are otherwise not carried along with the forecasts. `prefers_mean` says that the
+    mean of a forecast distribution scores best under it, rather than the median.
+    """
 
     name: ClassVar[str]
     pooling: ClassVar[Literal["mean", "median"]] = "mean"

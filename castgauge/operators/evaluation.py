@@ -15,8 +15,9 @@ from castgauge.operators.predictions import (
     reconcile,
     standing_predictions,
 )
-from castgauge.operators.series import fingerprints
+from castgauge.operators.series import Inspection
 from castgauge.operators.windows import Benchmark
+from castgauge.session import concurrently
 from castgauge.sources.storage import materialize
 from castgauge.version import VERSION
 
@@ -30,10 +31,12 @@ class Evaluation:
     rejected if any prediction is absent, unexpected or malformed, and else ok; only then are there scores.
 
     `rejections` has one row per task and model with a fault: how many there are, and where the first one is.
+    `unsound_series` lists the series that were left out, and why.
     """
 
     summaries: DataFrame
     rejections: DataFrame
+    unsound_series: DataFrame
 
 
 def evaluate(benchmark: Benchmark, predictions: DataFrame, entries: DataFrame | None = None) -> Evaluation:
@@ -43,25 +46,31 @@ def evaluate(benchmark: Benchmark, predictions: DataFrame, entries: DataFrame |
     """
     names = scoring.metrics_in_use(benchmark.tasks)
     entries = predictions.select(*ENTRY_KEY).distinct() if entries is None else entries
-    carried = ["metrics", "actual", "forecast", "quantiles", "quantile_levels", "seasonality"]
-    carried += ["abs_scale", "squared_scale"]
-    if any(METRICS.create(name).needs_past for name in names):
-        carried.append("past")
-
-    slots = scoring.with_scales(benchmark.slots).withColumn("metrics", scoring.task_metrics())
-    checked = reconcile(standing_predictions(predictions), slots, entries)
-    checked = checked.select(*PREDICTION_KEY, "problem", faulty_column().alias("faulty_column"), *carried)
-    checked = materialize(checked, "checked")
-
+    checked, inspection = concurrently(
+        predictions.sparkSession,
+        lambda: _checked(benchmark, predictions, entries, names),
+        Inspection.of(benchmark.series, check_frequency=False).stored,
+    )
     scores = scoring.task_scores(checked.where("problem IS NULL"), ENTRY_KEY, names)
-    identities = fingerprints(benchmark.series).select("dataset_id", F.col("fingerprint").alias("dataset_fingerprint"))
+    identities = inspection.fingerprints().selectExpr("dataset_id", "fingerprint AS dataset_fingerprint")
     facts = (
         benchmark.tasks.join(identities, "dataset_id", "left")
         .join(entries, "task_id")
         .join(_completeness(checked), ENTRY_KEY, "left")
         .join(scores, ENTRY_KEY, "left")
     )
-    return Evaluation(_summaries(facts, benchmark.tasks.columns), _first_faults(checked))
+    return Evaluation(_summaries(facts, benchmark.tasks.columns), _first_faults(checked), inspection.problems())
+
+
+def _checked(benchmark: Benchmark, predictions: DataFrame, entries: DataFrame, metric_names: list[str]) -> DataFrame:
+    """Every expected or submitted forecast with its problem and what the metrics need of its slot, computed once."""
+    needed = ["metrics", "actual", "forecast", "quantiles", "quantile_levels"]
+    needed += ["seasonality", "abs_scale", "squared_scale"]
+    if any(METRICS.create(name).needs_past for name in metric_names):
+        needed.append("past")
+    slots = scoring.with_scales(benchmark.slots).withColumn("metrics", scoring.task_metrics())
+    checked = reconcile(standing_predictions(predictions), slots, entries).withColumn("faulty_column", faulty_column())
+    return materialize(checked.select(*PREDICTION_KEY, "problem", "faulty_column", *needed), "checked")
 
 
 def _completeness(checked: DataFrame) -> DataFrame:

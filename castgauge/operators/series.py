@@ -1,6 +1,8 @@
 """Series tables: one row per time series, with its timestamps, targets and covariates as equally long lists."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from castgauge.functions import arrays, frequency
 from castgauge.functions.names import column
 from castgauge.functions.numbers import defined
 from castgauge.functions.text import names_where, first_name_where
-from castgauge.operators.joins import broadcast_if_small
+from castgauge.operators.joins import broadcast_if_small, is_small, lookup_join
 from castgauge.sources.storage import materialize
 from castgauge.sources.tables import SchemaError, read_table, require_columns
 
@@ -73,35 +75,100 @@ def _shape_checks(series: DataFrame) -> dict[str, Column]:
     }
 
 
-def repeated_ids(series: DataFrame) -> DataFrame:
-    """The keys that several rows share, with their number `n_rows`. Reads only the key columns."""
-    return series.groupBy(*SERIES_KEY).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+def _id_counts(series: DataFrame) -> DataFrame:
+    return series.groupBy(*SERIES_KEY).agg(F.count("*").alias("n_rows"))
+
+
+def _repeated_ids(series: DataFrame) -> DataFrame:
+    return _id_counts(series).where("n_rows > 1").drop("n_rows")
+
+
+def well_formed(series: DataFrame) -> DataFrame:
+    """The rows with equally long non-null lists and strictly rising timestamps."""
+    checks = _shape_checks(series)
+    return series.where(~(checks["null_list"] | checks["unequal_length"] | checks["unordered"]))
 
 
 def sound_series(series: DataFrame) -> DataFrame:
-    """The series with a key of their own, equally long non-null lists and strictly rising timestamps.
+    """The well-formed series that share their key with no other row.
 
     Repeated keys are found from the key columns alone, so the lists are not shuffled while such keys are few.
     """
-    checks = _shape_checks(series)
-    well_formed = series.where(~(checks["null_list"] | checks["unequal_length"] | checks["unordered"]))
-    return well_formed.join(broadcast_if_small(repeated_ids(series).drop("n_rows")), SERIES_KEY, "left_anti")
+    return well_formed(series).join(broadcast_if_small(_repeated_ids(series)), SERIES_KEY, "left_anti")
 
 
-def series_problems(series: DataFrame, check_frequency: bool = True) -> DataFrame:
-    """One row per series key and broken rule, with the number of rows that break it.
+def join_sound(rows: DataFrame, series: DataFrame, per_dataset: DataFrame) -> DataFrame:
+    """Join the sound ones among `rows`, which come from `well_formed(series)`, with a table keyed by dataset.
 
-    Without `check_frequency`, this lists exactly the reasons for which `sound_series` leaves rows out.
+    The lists are shuffled at most once, however many keys are repeated and however large that table is.
     """
-    checks = _shape_checks(series)
-    time_checks = {"unordered": checks.pop("unordered")}
-    if check_frequency:
+    repeated = _repeated_ids(series)
+    if is_small(repeated):
+        sound = rows.join(F.broadcast(repeated), SERIES_KEY, "left_anti")
+        return lookup_join(sound, per_dataset, ["dataset_id"], ["series_id"], keys_from=series)
+    unique = _id_counts(series).where("n_rows = 1").drop("n_rows")
+    per_series = lookup_join(unique, per_dataset, ["dataset_id"], ["series_id"], keys_from=series)
+    return rows.join(per_series.hint("merge"), SERIES_KEY)
+
+
+@dataclass(frozen=True)
+class Inspection:
+    """What one pass over a series table finds in each row: its `problems`, `n_points` and `row_hash`."""
+
+    rows: DataFrame
+    layout: str
+
+    @classmethod
+    def of(cls, series: DataFrame, check_frequency: bool = True) -> Self:
+        """Without `check_frequency`, the problems are exactly the reasons for which `sound_series` leaves rows out."""
+        checks = _shape_checks(series)
+        time_checks = {"unordered": checks.pop("unordered")}
         times = F.col("timestamps")
-        time_checks |= {"too_short": F.size(times) < 3, "irregular": ~frequency.is_regular(times)}
-    problems = F.array_compact(F.array_append(names_where(checks), first_name_where(time_checks)))
-    in_rows = series.select(*SERIES_KEY, F.explode(problems).alias("problem"))
-    counted = in_rows.groupBy(*SERIES_KEY, "problem").agg(F.count("*").alias("n_rows"))
-    return counted.unionByName(repeated_ids(series).withColumn("problem", F.lit("duplicate_id")))
+        if check_frequency:
+            time_checks |= {"too_short": F.size(times) < 3, "irregular": ~frequency.is_regular(times)}
+        content = T.StructType([field for field in series.schema if field.name != "dataset_id"])
+        rows = series.select(
+            *SERIES_KEY,
+            F.array_compact(F.array_append(names_where(checks), first_name_where(time_checks))).alias("problems"),
+            F.size(times).alias("n_points"),
+            _row_hash(content).alias("row_hash"),
+        )
+        return cls(rows, content.simpleString())
+
+    def stored(self) -> Self:
+        """The same inspection carried out now, for callers that want more than one of its reports."""
+        return replace(self, rows=materialize(self.rows, "inspection"))
+
+    def problems(self) -> DataFrame:
+        """One row per series key and broken rule, with the number of rows that break it."""
+        # An inner explode would make Spark add a filter for empty lists, and so run the checks twice.
+        in_rows = self.rows.select(*SERIES_KEY, F.explode_outer("problems").alias("problem")).dropna(subset="problem")
+        counted = in_rows.groupBy(*SERIES_KEY, "problem").agg(F.count("*").alias("n_rows"))
+        repeated = _id_counts(self.rows).where("n_rows > 1")
+        return counted.unionByName(repeated.withColumn("problem", F.lit("duplicate_id")))
+
+    def fingerprints(self) -> DataFrame:
+        """Each dataset's size and a hash of its schema and content that ignores row order and the dataset's id.
+
+        Row hashes are added up exactly rather than XOR-ed, so that a pair of identical rows doesn't cancel out.
+        """
+        described = F.concat_ws("|", F.lit(self.layout), F.count("*"), F.sum(F.col("row_hash").cast("decimal(28, 0)")))
+        return self.rows.groupBy("dataset_id").agg(
+            F.count("*").alias("n_series"),
+            F.sum("n_points").alias("n_points"),
+            F.sha2(described, 256).alias("fingerprint"),
+        )
+
+
+def _row_hash(fields: T.StructType) -> Column:
+    """Spark's hash passes over nulls and list boundaries, so both are hashed explicitly."""
+    parts = []
+    for field in fields:
+        value = column(field.name)
+        parts += [value.isNull(), value]
+        if isinstance(field.dataType, T.ArrayType):
+            parts += [F.array_size(value), F.transform(value, F.isnull)]
+    return F.xxhash64(*parts)
 
 
 def to_long(series: DataFrame) -> DataFrame:
@@ -138,28 +205,6 @@ def expand_univariate(series: DataFrame, columns: Sequence[str] | str, target_na
     )
 
 
-def fingerprints(series: DataFrame) -> DataFrame:
-    """Each dataset's size and a hash of its schema and content that ignores row order and the dataset's id.
-
-    Row hashes are added up exactly rather than XOR-ed, so that a pair of identical rows doesn't cancel out.
-    """
-    fields = [field for field in series.schema if field.name != "dataset_id"]
-    parts = []
-    for field in fields:
-        # Spark's hash passes over nulls and list boundaries, so both are hashed explicitly.
-        value = column(field.name)
-        parts += [value.isNull(), value]
-        if isinstance(field.dataType, T.ArrayType):
-            parts += [F.array_size(value), F.transform(value, F.isnull)]
-    content = F.sum(F.xxhash64(*parts).cast("decimal(28, 0)"))
-    described = F.concat_ws("|", F.lit(T.StructType(fields).simpleString()), F.count("*"), content)
-    return series.groupBy("dataset_id").agg(
-        F.count("*").alias("n_series"),
-        F.sum(F.size("timestamps")).alias("n_points"),
-        F.sha2(described, 256).alias("fingerprint"),
-    )
-
-
 def series_frequencies(series: DataFrame) -> DataFrame:
     """The `unit` and `multiple` of each sound series, and whether it `sets_dataset` by coming first by id."""
     inferred = sound_series(series).select(
@@ -188,9 +233,3 @@ def resample(series: DataFrame, target: str, label_of: Callable[[Column], Column
     periods = arrays.let(F.transform("timestamps", label_of), means)
     resampled = series.select(*SERIES_KEY, arrays.computed_once(periods).alias("periods"))
     return resampled.selectExpr(*SERIES_KEY, "periods.label AS timestamps", "periods.mean AS target")
-
-
-def approximate_bytes(series: DataFrame) -> Column:
-    """The uncompressed size of a row's lists, at eight bytes per entry."""
-    lengths = [F.zeroifnull(F.array_size(column(name))) for name in ("timestamps", *dynamic_columns(series))]
-    return sum(lengths, F.lit(0).cast("bigint")) * 8

@@ -17,7 +17,6 @@ from castgauge.functions import arrays, calendar, frequency
 from castgauge.functions.names import column
 from castgauge.functions.text import first_match, texts
 from castgauge.operators import series as series_ops
-from castgauge.operators.joins import lookup_join
 from castgauge.session import has_few_splits, over_all_cores
 from castgauge.sources.tables import read_table
 
@@ -146,12 +145,6 @@ class Benchmark:
         """The static columns that tasks may use."""
         return series_ops.static_columns(self.series)
 
-    @cached_property
-    def sound_series(self) -> DataFrame:
-        """The series that take part in evaluation."""
-        sound = series_ops.sound_series(self.series)
-        return over_all_cores(sound) if self.spread else sound
-
     @cached_property
     def windows(self) -> DataFrame:
         """One row per task and window, with the task's columns and the cutoff."""
@@ -164,8 +157,8 @@ class Benchmark:
         The series' data is reached through `past`, `future` and `static`.
         """
         data = [column(name).alias(_DATA + name) for name in self.series.columns if name not in series_ops.SERIES_KEY]
-        series = self.sound_series.select(*series_ops.SERIES_KEY, *data)
-        pairs = lookup_join(series, self.windows, ["dataset_id"], ["series_id"], keys_from=self.series)
+        rows = series_ops.well_formed(self.series).select(*series_ops.SERIES_KEY, *data)
+        pairs = series_ops.join_sound(over_all_cores(rows) if self.spread else rows, self.series, self.windows)
 
         times = column(_DATA + "timestamps")
         horizon = F.col("horizon")
@@ -218,7 +211,7 @@ class Benchmark:
             F.median(length).alias("median_past"),
             F.count_if(allows_backtest(length)).alias("n_tunable"),
         )
-        sizes = self.sound_series.groupBy("dataset_id").agg(F.count("*").alias("n_sound"))
+        sizes = series_ops.sound_series(self.series).groupBy("dataset_id").agg(F.count("*").alias("n_sound"))
         counts = self.windows.join(sizes, "dataset_id", "left").join(kept, WINDOW_KEY, "left")
         return counts.fillna(0, ["n_sound", "n_kept", "n_tunable"]).select(
             *WINDOW_KEY,

@@ -1,6 +1,7 @@
 """Jobs that score whole tasks: submitted forecasts, a forecaster run here, ensembles and backtests."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 from typing import Any
 
@@ -12,6 +13,7 @@ from castgauge.forecasters.base import TIMINGS
 from castgauge.functions import arrays, baselines
 from castgauge.functions.numbers import comparable
 from castgauge.functions.text import texts
+from castgauge.loaders.benchmarks import open_benchmark
 from castgauge.operators import ranking
 from castgauge.operators.evaluation import Evaluation, complete_tasks, evaluate, task_mase
 from castgauge.operators.joins import lookup_join
@@ -25,7 +27,6 @@ from castgauge.operators.predictions import (
     usable_predictions,
 )
 from castgauge.operators.scoring import with_scales
-from castgauge.operators.series import series_problems
 from castgauge.operators.summaries import BASELINE, as_published
 from castgauge.operators.windows import (
     BACKTEST_FOLDS,
@@ -36,7 +37,6 @@ from castgauge.operators.windows import (
     enough_to_tune,
 )
 from castgauge.session import concurrently
-from castgauge.sources.benchmarks import open_benchmark
 from castgauge.sources.storage import Output, materialize
 from castgauge.sources.tables import read_table, table_path
 
@@ -54,17 +54,14 @@ def evaluate_predictions(
     benchmark = Benchmark.load(spark, data_dir, targets)
     output = Output(spark, output_dir, "evaluate_predictions")
     training_lists = read_table(spark, data_dir, "datasets").select("dataset_id", "trained_models")
-    evaluation, _ = concurrently(
-        spark,
-        lambda: evaluate(benchmark, read_table(spark, data_dir, "predictions")),
-        lambda: output.report("unsound_series", series_problems(benchmark.series, check_frequency=False)),
-    )
+    evaluation = evaluate(benchmark, read_table(spark, data_dir, "predictions"))
     was_trained = F.array_contains("trained_models", F.col("model_name")).eqNullSafe(True)
     flagged = evaluation.summaries.join(training_lists, "dataset_id", "left")
     flagged = flagged.withColumn("trained_on_this_dataset", was_trained).drop("trained_models")
-    summaries, _ = concurrently(
+    summaries, *_ = concurrently(
         spark,
         lambda: output.write("evaluation_summaries", flagged),
+        lambda: output.report("unsound_series", evaluation.unsound_series),
         lambda: output.report("rejected_submissions", evaluation.rejections),
     )
     return summaries.select(
@@ -98,7 +95,7 @@ def run_and_score(forecaster: Forecaster, benchmark: Benchmark, output: Output,
     was_trained = F.arrays_overlap(F.array(*names), texts(map(str, forecaster.trained_on))).eqNullSafe(True)
     times = forecasts.groupBy("task_id").agg(*(F.sum(name).alias(name) for name in TIMINGS))
     timed = evaluation.summaries.join(times, "task_id", "left").fillna(0.0, TIMINGS)
-    return Evaluation(timed.withColumn("trained_on_this_dataset", was_trained), evaluation.rejections)
+    return replace(evaluation, summaries=timed.withColumn("trained_on_this_dataset", was_trained))
 
 
 def run_benchmark(

@@ -13,7 +13,7 @@ from castgauge.operators import features, timelines
 from castgauge.operators.detection import detect_layout, long_to_series
 from castgauge.operators.ordered import OrderedGroups
 from castgauge.operators.scoring import pooled_scores
-from castgauge.operators.series import check_layout, series_problems
+from castgauge.operators.series import Inspection, check_layout
 from castgauge.operators.timelines import HAS_KEY, READING_KEY
 from castgauge.session import concurrently
 from castgauge.sources.files import read_any
@@ -59,7 +59,7 @@ def convert_long_dataset(
     def convert() -> DataFrame:
         converted = timelines.to_series(timelines.item_timelines(keyed), dynamic, static_columns)
         written = output.write("series", check_layout(converted))
-        output.report("irregular_series", series_problems(written))
+        output.report("irregular_series", Inspection.of(written).problems())
         return written
 
     unplaced = keyed.where(~F.expr(HAS_KEY))

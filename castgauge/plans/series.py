@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from castgauge.functions import arrays, calendar, frequency
 from castgauge.operators import series as series_ops
-from castgauge.operators.series import SERIES_KEY, read_series
+from castgauge.operators.series import SERIES_KEY, Inspection, read_series
 from castgauge.operators.windows import DEFAULT_TARGETS
 from castgauge.session import concurrently
 from castgauge.sources.commits import CommitFolder
@@ -28,7 +28,7 @@ RESOLUTIONS = {"weekly": Resolution(calendar.week_end, 52), "monthly": Resolutio
 
 def validate_series(spark: SparkSession, data_dir: str, *, required_columns: Sequence[str] = ()) -> DataFrame:
     """List every series that breaks the dataset format, with the rule it breaks and how many rows do."""
-    return series_ops.series_problems(read_series(spark, data_dir, required_columns))
+    return Inspection.of(read_series(spark, data_dir, required_columns)).problems()
 
 
 def infer_series_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def infer_series_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each dataset a content fingerprint, so that results can be tied to the exact data behind them."""
-    return series_ops.fingerprints(read_series(spark, data_dir))
+    return Inspection.of(read_series(spark, data_dir), check_frequency=False).fingerprints()
 
 
 def series_to_long(spark: SparkSession, data_dir: str) -> DataFrame:

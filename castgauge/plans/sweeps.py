@@ -30,6 +30,7 @@ from castgauge.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
+_BYTES_PER_ENTRY = 8
 _SETTINGS = ["horizon", "seasonality"]
 _OUTCOME_RULES = MergeRules(key=["dataset_id"], latest=[*_SETTINGS, "status", *HOLDOUT_FIGURES])
 
@@ -62,7 +63,7 @@ def sweep_remaining_datasets(
 
     outcomes, _ = concurrently(
         spark,
-        lambda: materialize(_sweep_outcomes(picked, target), "outcomes"),
+        lambda: materialize(_sweep_outcomes(waiting, picked, target), "outcomes"),
         lambda: copies.append_unseen(picked.drop(*_SETTINGS), "dataset_id"),
     )
     results = UpsertTable(spark, output.path("sweep_results"), _OUTCOME_RULES)
@@ -71,14 +72,14 @@ def sweep_remaining_datasets(
     return results.read()
 
 
-def _sweep_outcomes(picked: DataFrame, target: str) -> DataFrame:
-    size = F.sum(series_ops.approximate_bytes(picked)).alias("file_size_bytes")
-    flaws = series_ops.series_problems(picked, check_frequency=False).groupBy("dataset_id")
-    flaws = flaws.agg(F.min(F.format_string("series %s is unsound: %s", "series_id", "problem")).alias("flaw"))
+def _sweep_outcomes(waiting: DataFrame, picked: DataFrame, target: str) -> DataFrame:
+    inspection = series_ops.Inspection.of(picked, check_frequency=False).stored()
+    bytes_per_point = _BYTES_PER_ENTRY * (1 + len(series_ops.dynamic_columns(picked)))
+    sizes = inspection.rows.groupBy("dataset_id").agg((F.sum("n_points") * bytes_per_point).alias("file_size_bytes"))
+    first_flaw = F.min(F.format_string("series %s is unsound: %s", "series_id", "problem")).alias("flaw")
     datasets = (
-        picked.groupBy("dataset_id")
-        .agg(size, *(F.first(name).alias(name) for name in _SETTINGS))
-        .join(flaws, "dataset_id", "left")
+        waiting.join(sizes, "dataset_id")
+        .join(inspection.problems().groupBy("dataset_id").agg(first_flaw), "dataset_id", "left")
         .join(holdout_scores(picked, target, "dataset_id"), "dataset_id", "left")
     )
     return with_outcome(datasets, F.col("flaw"))
@@ -104,7 +105,7 @@ def retry_failed_datasets(
     series = read_series(spark, data_dir, targets)
     name = F.col("target_name")
     values = first_match({t: column(t).cast("array<double>") for t in targets}, lambda target: name == target)
-    sound = lookup_join(series_ops.sound_series(series), tasks, ["dataset_id"], ["series_id"], keys_from=series)
+    sound = series_ops.join_sound(series_ops.well_formed(series), series, tasks)
     sound = materialize(sound.select(*tasks.columns, "series_id", values.alias("values")), "retried-series")
     numbered = with_position(sound, ["series_id"], keys=["dataset_id"])
     scores = holdout_scores(numbered.where("max_series IS NULL OR position < max_series"), "values", "dataset_id")

@@ -40,9 +40,15 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_LIBRARY_DEFAULTS[name])))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single JVM on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks heavy work is spread over: every core, or the shuffle partitions if those were set higher."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+    """How many tasks heavy work is spread over: every core, or on a cluster, which may grow, its shuffle partitions."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def has_few_splits(scan: DataFrame) -> bool:

@@ -129,7 +129,8 @@ class UpsertTable:
     """A stored table with one row per key.
 
     A merge stores only its own folded batch, so it costs what the batch costs; readers fold the parts. After
-    `MAX_PARTS` of them, a merge stores a whole folded copy instead.
+    `MAX_PARTS` of them, a merge first stores a whole folded copy. Files are sorted by the first key column, so that a
+    filter on it skips most of them by their Parquet statistics.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: MergeRules):
@@ -147,8 +148,8 @@ class UpsertTable:
     def merge(self, writes: DataFrame) -> DataFrame:
         """Apply a batch of writes, creating the table if needed, and return a scan of the batch's folded records."""
         if len(self.folder.live_paths()) >= MAX_PARTS:
-            self.folder.replace(self.rules.fold(self.folder.read()))
-        return self.folder.append(self.rules.fold(self.rules.as_records(writes)))
+            self.folder.replace(self._folded(self.folder.read()))
+        return self.folder.append(self._folded(self.rules.as_records(writes)))
 
     def read(self, within: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match a row of `within` on its columns, which must be key columns."""
@@ -164,3 +165,6 @@ class UpsertTable:
     def last_sequence(self) -> Any:
         """The sequence of the latest write, None for an absent or empty table."""
         return self.folder.read().agg(F.max(SEQUENCE)).first()[0] if self.exists() else None
+
+    def _folded(self, records: DataFrame) -> DataFrame:
+        return self.rules.fold(records).sortWithinPartitions(self.rules.key[0])

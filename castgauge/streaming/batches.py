@@ -25,17 +25,18 @@ def revise(table: UpsertTable, rows: DataFrame, batch_id: int) -> DataFrame:
     return table.merge(rows.withColumn(SEQUENCE, F.lit(batch_id).cast("bigint")))
 
 
-def touched(table: UpsertTable, changed: DataFrame, group: list[str], span_of: str | None = None) -> DataFrame:
-    """The table's current rows in the groups that `changed`, the result of its latest merge, falls in.
+def rows_in_groups_of(table: UpsertTable, batch: DataFrame, group: list[str]) -> DataFrame:
+    """The table's current rows in the groups that a batch's rows fall in. `group` includes its first key column.
 
-    `span_of` names a time column of the group. Stored files that lie outside the batch's span of it are skipped by
-    their Parquet statistics, so a batch of fresh rows doesn't read the whole history.
+    Only the batch's span of that column is scanned, so a batch of fresh rows doesn't read the whole history.
     """
-    if not table.has_earlier_merges():
-        return table.read()
-    rows = table.read(within=broadcast_if_small(changed.select(*group).distinct()))
-    if span_of is None:
-        return rows
+    leading = table.rules.key[0]
     # The bounds travel as text, because Python datetimes would be read in the session's time zone.
-    bounds = changed.agg(F.min(span_of).cast("string"), F.max(span_of).cast("string")).first()
-    return rows.where(F.col(span_of).between(*(F.lit(bound).cast("timestamp_ntz") for bound in bounds)))
+    bounds = batch.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
+    in_span = F.col(leading).between(*(F.lit(bound).cast(batch.schema[leading].dataType) for bound in bounds))
+    return table.read(within=broadcast_if_small(batch.select(*group).distinct())).where(in_span)
+
+
+def touched(table: UpsertTable, merged: DataFrame, group: list[str]) -> DataFrame:
+    """The table's current rows in the groups that its latest merge, which returned `merged`, has changed."""
+    return rows_in_groups_of(table, merged, group) if table.has_earlier_merges() else table.read()

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from castgauge.functions import arrays, baselines, calendar
 from castgauge.functions.numbers import defined
-from castgauge.operators.joins import broadcast_if_small
 from castgauge.operators.logs import standing
 from castgauge.operators.timelines import HAS_KEY, ITEM_KEY, READING_KEY
 from castgauge.sources.commits import SEQUENCE, MergeRules, UpsertTable
 from castgauge.sources.storage import Output
 from castgauge.sources.tables import stream_table
-from castgauge.streaming.batches import revise, run_stream, touched
+from castgauge.streaming.batches import revise, rows_in_groups_of, run_stream, touched
 
-_WEEK_KEY = [*ITEM_KEY, "week_end"]
+_WEEK_KEY = ["week_end", *ITEM_KEY]
 
 
 def _values(spark: SparkSession, data_dir: str, target: str, files_per_batch: int | None) -> DataFrame:
@@ -38,12 +37,12 @@ def stream_weekly_means(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         writes = batch.withColumns({"week_end": calendar.week_end(F.col("ts")), SEQUENCE: F.col("obs_id")})
-        current = touched(readings, readings.merge(writes), _WEEK_KEY, span_of="week_end").groupBy(*_WEEK_KEY)
+        current = touched(readings, readings.merge(writes), _WEEK_KEY).groupBy(*_WEEK_KEY)
         revise(weeks, current.agg(F.count("value").alias("n_values"), defined(F.avg("value")).alias(mean)), batch_id)
 
     run_stream(_values(spark, data_dir, target, files_per_batch), handle, output, every)
     # A week whose values were all withdrawn stays in the table with a count of 0, to replace its earlier mean.
-    return weeks.read().where("n_values > 0")
+    return weeks.read().where("n_values > 0").select(*ITEM_KEY, "week_end", "n_values", mean)
 
 
 def stream_series_context(
@@ -69,8 +68,7 @@ def stream_series_context(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if contexts.exists():
             stored = F.inline(F.arrays_zip("times", "obs_ids", "context")).alias("ts", "obs_id", "value")
-            items = broadcast_if_small(batch.select(*ITEM_KEY).distinct())
-            batch = batch.unionByName(contexts.read(within=items).select(*ITEM_KEY, stored))
+            batch = batch.unionByName(rows_in_groups_of(contexts, batch, ITEM_KEY).select(*ITEM_KEY, stored))
         # Spark applies this limit to each input partition before the shuffle, so a busy item causes no skew.
         age = F.row_number().over(Window.partitionBy(*ITEM_KEY).orderBy(F.desc("ts")))
         latest = standing(batch, READING_KEY, "obs_id").withColumn("age", age).where(F.col("age") <= max_context)

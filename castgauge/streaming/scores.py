@@ -23,7 +23,7 @@ from castgauge.sources.tables import stream_table
 from castgauge.streaming.batches import revise, run_stream, touched
 
 # Live scores are kept as sums per cell, so that a correction recomputes one cell and not its whole dataset.
-_CELL_KEY = ["dataset_id", "week_end", "item_bucket"]
+_CELL_KEY = ["week_end", "dataset_id", "item_bucket"]
 _ITEM_BUCKETS = 64
 _LIVE_KEY = ["dataset_id", "model_name", "target_name"]
 _LIVE_SUMS = ["n_pairs", "abs_errors", "squared_errors", "abs_actuals"]
@@ -55,7 +55,7 @@ def stream_live_scores(
     scores = UpsertTable(spark, output.path("live_scores"), MergeRules(_LIVE_KEY, ["n_pairs", "mae", "mse", "wape"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = touched(values, values.merge(batch), _CELL_KEY, span_of="week_end")
+        current = touched(values, values.merge(batch), _CELL_KEY)
         changed = revise(cells, _sums_per_cell(current), batch_id)
         totals = touched(cells, changed, _LIVE_KEY).groupBy(*_LIVE_KEY).agg(*(F.sum(n).alias(n) for n in _LIVE_SUMS))
         means = {

@@ -147,8 +147,8 @@ def test_fingerprints_follow_content_alone(spark, tmp_path):
     assert found[0][1:] == found[1][1:]
     assert len({row[3] for row in found}) == len(variants) - 1
     assert found[-1][1:3] == (4, 6)
-    renamed = series_ops.fingerprints(read_table(spark, data_dir, "series").withColumnRenamed("price", "cost"))
-    assert tuples_of(renamed)[0] != found[0]
+    renamed = read_table(spark, data_dir, "series").withColumnRenamed("price", "cost")
+    assert tuples_of(series_ops.Inspection.of(renamed).fingerprints())[0] != found[0]
 
 
 def test_resampling_skips_finished_resolutions(spark, tmp_path, out):
