@@ -7,7 +7,7 @@ from castgauge.loaders.summaries import load_summaries
 from castgauge.operators.comparisons import Results, error_table
 from castgauge.operators.error_matrix import Bootstrap
 from castgauge.operators.evaluation import evaluate
-from castgauge.operators.model_inputs import LongInput, slot_inputs
+from castgauge.operators.model_inputs import LongInput, slot_inputs, window_inputs
 from castgauge.operators.predictions import as_predictions
 from castgauge.operators.summaries import as_published
 from castgauge.operators.windows import Benchmark
@@ -35,6 +35,7 @@ __all__ = [
     "open_task",
     "open_tasks",
     "slot_inputs",
+    "window_inputs",
 ]
 
 ship_with_tasks(__name__)

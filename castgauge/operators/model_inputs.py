@@ -3,6 +3,7 @@
 None of these frames holds a future value of a target or of a past-only covariate.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from castgauge.functions import arrays
 from castgauge.functions.names import column
 from castgauge.operators.joins import lookup_join
 from castgauge.operators.ordered import with_position
+from castgauge.operators.predictions import as_predictions
 from castgauge.operators.series import numeric_columns
 from castgauge.operators.windows import KEPT_KEY, SLOT_KEY, WINDOW_KEY, Benchmark, is_covariate, is_known, is_target
 from castgauge.sources.storage import materialize
@@ -86,9 +88,9 @@ class LongInput:
     max_context: int | None = None
 
     def __post_init__(self) -> None:
-        taken = {*self.benchmark.covariate_columns, *self.benchmark.static_columns}
+        taken = {*SLOT_KEY, *self.benchmark.covariate_columns, *self.benchmark.static_columns}
         if clashes := taken & {self.id_column, self.time_column, self.target_column}:
-            raise SchemaError(f"Covariates already have the names {sorted(clashes)}")
+            raise SchemaError(f"Other columns already have the names {sorted(clashes)}")
 
     def points(self) -> DataFrame:
         """Past and future rows together, told apart by `is_future`, with the static values on every row."""
@@ -134,6 +136,26 @@ class LongInput:
         values = [self.benchmark.static(name).alias(name) for name in self.benchmark.static_columns]
         return self.benchmark.slots.select(*self._key(), *values)
 
+    def to_predictions(self, flat: DataFrame, model_name: str, point_column: str = "prediction") -> DataFrame:
+        """A model's answer to `future()` as its submissions, ready for `evaluate`.
+
+        `flat` has the window, id and time columns, the point forecast, and for each quantile level a column named
+        after it, such as "0.1". Rows are matched by key and time, so their order doesn't matter, and rows for other
+        times are ignored. A step that is absent or repeated makes its forecast the wrong length.
+        """
+        levels = [name for name in flat.columns if re.fullmatch(r"0\.\d+", name)]
+        time = F.explode(self.benchmark.future("timestamps")).alias(self.time_column)
+        asked = self.benchmark.slots.select(*self._key(), "series_id", "target_name", time)
+        values = (column(name).cast("double").alias(name) for name in (point_column, *levels))
+        steps = F.sort_array(F.collect_list(F.struct(column(self.time_column), *values)))
+        answered = asked.join(flat.drop("series_id", "target_name"), [*WINDOW_KEY, self.id_column, self.time_column])
+        forecasts = answered.groupBy(*SLOT_KEY).agg(
+            steps[point_column].alias("forecast"),
+            arrays.doubles(map(float, levels)).alias("quantile_levels"),
+            F.array(*(steps[name] for name in levels)).cast("array<array<double>>").alias("quantiles"),
+        )
+        return as_predictions(forecasts, model_name)
+
     def _key(self) -> list[Column | str]:
         suffixed = F.concat_ws("_", "series_id", "target_name")
         return [*WINDOW_KEY, F.when(F.size("target") > 1, suffixed).otherwise(F.col("series_id")).alias(self.id_column)]

@@ -121,6 +121,7 @@ def standings(tallies: DataFrame) -> DataFrame:
     The win rate is the share of comparisons with another model in the same setup that are won, a tie counting half.
     The skill score is 1 minus the geometric mean relative error. The baseline must have a row in every setup.
     """
+    # This window has one row per model, whatever the number of setups.
     everyone = Window.partitionBy()
     n_models = F.count("*").over(everyone)
     n_setups = F.max("n_counted").over(everyone)

@@ -17,6 +17,7 @@ from castgauge.sources.schemas import METRIC_TYPE, OLD_NAMES
 
 IGNORED_FIELDS = ("lead_time",)
 
+_WRITTEN = "_written_"
 _NUMBER = r"(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))"
 
 Reader = Callable[[Column], Column]
@@ -93,13 +94,17 @@ FIELDS = {
 }
 
 
-def _written(name: str) -> Column:
+def _looked_up(name: str) -> Column:
     """The field as a variant: under its old name if that is used, else its own, else its default."""
     spellings = [*(old for old, new in OLD_NAMES.items() if new == name), name]
     default = F.parse_json(F.lit(json.dumps(FIELDS[name].default)))
     return F.coalesce(*(F.try_element_at("_fields", F.lit(spelling)) for spelling in spellings), default)
 
 
+def _written(name: str) -> Column:
+    return F.col(_WRITTEN + name)
+
+
 def _latest_cutoff() -> Column:
     """The cutoff, counted from the end, at which the last window just reaches the end of a series."""
     return -F.col("horizon").cast("bigint") - (F.col("num_windows").cast("bigint") - 1) * _step_in_points()
@@ -158,6 +163,7 @@ def check_definitions(entries: DataFrame) -> DataFrame:
     fields = F.try_parse_json("entry").try_cast("map<string, variant>")
     typed = (
         entries.withColumn("_fields", arrays.computed_once(fields))
+        .withColumns({_WRITTEN + name: _looked_up(name) for name in FIELDS})
         .withColumns({name: field.read(_written(name)) for name, field in FIELDS.items()})
         .withColumn("_cutoff_time", to_time(F.col("initial_cutoff")))
     )

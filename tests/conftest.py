@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -41,6 +42,30 @@ def rough_dir(sample_data, tmp_path_factory) -> str:
     return roughen(sample_data / "sf0.01", tmp_path_factory.mktemp("rough"))
 
 
+@pytest.fixture(scope="session")
+def running_cases(spark):
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, running_cases):
+    """Calls a check with the test's parameters. The first call also starts it for the test's other selected cases.
+
+    A job on small tables keeps about one core busy, so this makes a long list of cases several times faster.
+    """
+    pool, futures = running_cases
+
+    def run(check):
+        if request.node.nodeid not in futures:
+            cases = [item for item in request.session.items if item.function is request.function]
+            futures.update({case.nodeid: pool.submit(check, **case.callspec.params) for case in cases})
+        futures[request.node.nodeid].result()
+
+    return run
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """An output folder that doesn't exist yet."""

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from castgauge.plans import sql
 from castgauge.session import MAX_BROADCAST_ROWS, MIN_SEGMENT_ROWS
+from castgauge.specification import statements
 from tests.builders import add_file
 
+STATEMENTS = statements("castgauge.plans", "castgauge.streaming", "castgauge_examples")
+
 # Settings under which small tables take the paths meant for huge ones, in a session that is set up unlike the default.
 AS_IF_HUGE = {
     MAX_BROADCAST_ROWS: "3",
@@ -80,7 +82,7 @@ def expected_rows(job: str, data_dir: str) -> list[dict]:
         for path in Path(data_dir).glob("*.parquet"):
             # Read through Arrow: DuckDB would conclude from Parquet statistics that a column holds no NaN.
             connection.register(path.stem, pq.read_table(path))
-        return connection.sql(sql.statement(job)).to_arrow_table().to_pylist()
+        return connection.sql(STATEMENTS[job]).to_arrow_table().to_pylist()
 
 
 def same(left: Any, right: Any) -> bool:

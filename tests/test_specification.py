@@ -1,10 +1,11 @@
 """Every job whose result SQL can state is compared with that statement, on tables full of awkward rows."""
 
+from functools import partial
+
 import pytest
 
 from castgauge.cli import find_jobs
-from castgauge.plans import sql
-from tests.support import AS_IF_HUGE, assert_same_rows, expected_rows, rows_of, session_settings
+from tests.support import AS_IF_HUGE, STATEMENTS, assert_same_rows, expected_rows, rows_of, session_settings
 
 JOBS = find_jobs(["castgauge_examples.metrics"])
 
@@ -31,17 +32,27 @@ WITH_LARGE_DATA_PATHS = [
 ]
 
 
-@pytest.mark.parametrize("job", [name for name in sql.names() if name in JOBS])
-def test_job_matches_its_statement(spark, rough_dir, job):
-    expected = expected_rows(job, rough_dir)
+def compare(spark, data_dir, job):
+    expected = expected_rows(job, data_dir)
     assert expected
-    assert_same_rows(rows_of(JOBS[job](spark, rough_dir)), expected)
+    assert_same_rows(rows_of(JOBS[job](spark, data_dir)), expected)
+
+
+@pytest.fixture(scope="module")
+def as_if_huge(spark):
+    session = spark.newSession()
+    with session_settings(session, AS_IF_HUGE):
+        yield session
+
+
+@pytest.mark.parametrize("job", [name for name in STATEMENTS if name in JOBS])
+def test_job_matches_its_statement(spark, rough_dir, side_by_side, job):
+    side_by_side(partial(compare, spark, rough_dir))
 
 
 @pytest.mark.parametrize("job", WITH_LARGE_DATA_PATHS)
-def test_salting_and_segmenting_change_nothing(spark, rough_dir, job):
-    with session_settings(spark, AS_IF_HUGE):
-        assert_same_rows(rows_of(JOBS[job](spark, rough_dir)), expected_rows(job, rough_dir))
+def test_salting_and_segmenting_change_nothing(as_if_huge, rough_dir, side_by_side, job):
+    side_by_side(partial(compare, as_if_huge, rough_dir))
 
 
 def test_benchmark_run_matches_its_statement(spark, rough_dir):

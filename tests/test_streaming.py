@@ -20,13 +20,18 @@ from tests.support import assert_same_rows, deliveries, expected_rows, rows_of,
         (scores.stream_leaderboard, ["summaries"]),
     ],
 )
-def test_shuffled_deliveries_with_a_restart(spark, rough_dir, tmp_path, out, job, logs):
-    for static in ("eval_tasks.parquet", "series.parquet"):
-        shutil.copytree(f"{rough_dir}/{static}", tmp_path / static)
-    arrivals = deliveries(rough_dir, logs, [tmp_path] * 3)
-    job(spark, next(arrivals), out)
-    *_, data_dir = arrivals
-    assert_same_rows(rows_of(job(spark, data_dir, out, files_per_batch=1)), expected_rows(job.__name__, rough_dir))
+def test_shuffled_deliveries_with_a_restart(spark, rough_dir, tmp_path, side_by_side, job, logs):
+    def check(job, logs):
+        folder = tmp_path / job.__name__
+        for static in ("eval_tasks.parquet", "series.parquet"):
+            shutil.copytree(f"{rough_dir}/{static}", folder / static)
+        arrivals = deliveries(rough_dir, logs, [folder] * 3)
+        job(spark, next(arrivals), f"{folder}/out")
+        *_, data_dir = arrivals
+        final = job(spark, data_dir, f"{folder}/out", files_per_batch=1)
+        assert_same_rows(rows_of(final), expected_rows(job.__name__, rough_dir))
+
+    side_by_side(check)
 
 
 def reading(obs_id, demand):

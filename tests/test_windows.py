@@ -5,7 +5,7 @@ from datetime import datetime
 import pandas as pd
 import pytest
 
-from castgauge import Benchmark, LongInput
+from castgauge import Benchmark, LongInput, evaluate
 from castgauge.operators import series as series_ops
 from castgauge.operators.model_inputs import MAX_LISTED_TEXTS
 from castgauge.plans import metrics, readings, windows
@@ -71,6 +71,18 @@ def test_long_input_parts_hide_the_future(spark, tmp_path):
         LongInput(frames.benchmark, target_column="price")
 
 
+def test_flat_univariate_output_finds_its_way_back_to_the_targets(spark, tmp_path):
+    data = [series("a", [1, 2, 3], visits=[4, 5, 6]), series("a_demand", [1, 2, 3], visits=[4, 5, 6])]
+    scored_by = {"eval_metric": {"name": "MAE"}, "extra_metrics": [{"name": "MQL"}], "quantile_levels": [0.25]}
+    tasks = [task(1, 2, target=["demand", "visits"], **scored_by)]
+    frames = LongInput(Benchmark.load(spark, write_tables(tmp_path, eval_tasks=tasks, series=data)))
+    truth = "day(ds) + if(endswith(unique_id, 'visits'), 3, 0)"
+    flat = frames.future().selectExpr("*", f"{truth} AS prediction", f"{truth} - 2 AS `0.25`")
+    gappy = frames.to_predictions(flat.where("day(ds) = 2"), "gappy")
+    summaries = evaluate(frames.benchmark, frames.to_predictions(flat, "whole").union(gappy)).summaries
+    assert tuples_of(summaries, "status", "test_error", "extra_scores") == [("ok", 0, [1]), ("rejected", None, None)]
+
+
 def test_text_covariates_can_be_left_out(spark, tiny_dir):
     features = windows.encoded_feature_arrays(spark, tiny_dir, include_text=False).select("feature").distinct()
     assert tuples_of(features) == [("price",), ("temperature",)]
