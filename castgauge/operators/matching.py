@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from castgauge.functions.text import first_match
 from castgauge.operators.joins import lookup_join
+from castgauge.session import task_count
 
 # A pattern is indexed under its opening, cut to the longest of these widths that it fills.
 _OPENING_WIDTHS = (16, 4, 1, 0)
@@ -24,8 +25,10 @@ def candidate_occurrences(texts: DataFrame, patterns: DataFrame) -> DataFrame:
 
     text = F.col("text")
     start = F.col("_start")
+    # Each text becomes many rows, so the texts are spread first rather than merged by their size.
     stretches = (
-        texts.withColumn("_width", F.explode(F.lit(widths).cast("array<int>")))
+        texts.repartition(task_count(texts.sparkSession), *texts.columns)
+        .withColumn("_width", F.explode(F.lit(widths).cast("array<int>")))
         .where(F.length(text) >= F.col("_width"))
         .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(text) - F.col("_width") + 1)))
         .withColumn("_opening", F.substring(text, start, F.col("_width")))

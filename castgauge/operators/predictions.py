@@ -11,7 +11,9 @@ from castgauge.functions.arrays import all_finite, computed_once, let
 from castgauge.functions.text import first_name_where
 from castgauge.operators.joins import lookup_join
 from castgauge.operators.logs import standing
-from castgauge.operators.windows import SLOT_KEY
+from castgauge.operators.ordered import with_position
+from castgauge.operators.windows import SLOT_KEY, WINDOW_KEY
+from castgauge.sources.storage import materialize
 
 ENTRY_KEY = ["task_id", "model_name"]
 PREDICTION_KEY = [*ENTRY_KEY, "window_idx", "series_id", "target_name"]
@@ -34,6 +36,17 @@ def as_predictions(forecasts: DataFrame, model_name: str) -> DataFrame:
     return forecasts.withColumns(submitted).select("prediction_id", *PREDICTION_KEY, "forecast", "quantiles")
 
 
+def with_slot_keys(forecasts: DataFrame, slots: DataFrame) -> DataFrame:
+    """Add `series_id`, `target_name` and `quantile_levels` to forecasts that only know their `position` in a window.
+
+    Positions count a window's slots from 0, by series id and then target name. A surplus position gets null keys, and
+    so is later found to have no slot.
+    """
+    keys = materialize(slots.select(*SLOT_KEY, "quantile_levels"), "slot-keys")
+    numbered = with_position(keys, ["series_id", "target_name"], keys=WINDOW_KEY)
+    return forecasts.join(numbered, [*WINDOW_KEY, "position"], "left")
+
+
 def malformed_forecasts(forecasts: DataFrame) -> DataFrame:
     """The rows of a forecaster's output that could not be scored, with their `problem`."""
     wrong_count = ~F.array_size("quantiles").eqNullSafe(F.size("quantile_levels"))

@@ -66,7 +66,9 @@ class Comparison:
         if self.baseline is None:
             return latest.withColumns({"error": error, "baseline_error": F.lit(None).cast("double")})
         results = latest.withColumns({"error": error, "baseline_error": value_of_model(self.baseline, own)})
-        return results.where(is_ranked(F.col("baseline_error")))
+        ranked = is_ranked(F.col("baseline_error"))
+        self._refuse_if_strict(results.where(~ranked), f"The baseline {self.baseline!r} lacks usable results")
+        return results.where(ranked)
 
     def with_counted(self, results: DataFrame) -> DataFrame:
         """Apply the missing strategy: add `counted`, true in the setups that the figures rest on."""
@@ -74,8 +76,7 @@ class Comparison:
             return results.withColumn("counted", F.lit(True))
         n_models = results.select("model_name").distinct().count()
         flagged = results.withColumn("counted", F.count("error").over(per_setup()) == n_models)
-        if self.missing == "error" and (incomplete := flagged.where("NOT counted").select("setup_id").first()):
-            raise ValueError(f"Some models lack results, for example in the setup of summary {incomplete[0]}")
+        self._refuse_if_strict(flagged.where("NOT counted"), "Some models lack results")
         return flagged
 
     def relative(self, results: DataFrame) -> DataFrame:
@@ -85,6 +86,10 @@ class Comparison:
         ratio = F.try_divide("error", "baseline_error")
         return self.with_counted(results).withColumn("relative_error", self.clipped(ratio))
 
+    def _refuse_if_strict(self, offending: DataFrame, complaint: str) -> None:
+        if self.missing == "error" and (example := offending.select("setup_id").first()):
+            raise ValueError(f"{complaint}, for example in the setup of summary {example.setup_id}")
+
 
 def tally(relative: DataFrame, by: Sequence[str] = (), **extra: Column) -> DataFrame:
     """Per model (and `by`), the sums named in `TALLIES`, from rows with `setup_key`, `relative_error` and `counted`.

@@ -17,6 +17,8 @@ from castgauge.sources.schemas import METRIC_TYPE, OLD_NAMES
 
 IGNORED_FIELDS = ("lead_time",)
 
+# Lists whose order means nothing. They are sorted, so that equal tasks give equal setups.
+_UNORDERED = ("quantile_levels", "target", "known_dynamic_columns", "past_dynamic_columns", "static_columns")
 _WRITTEN = "_written_"
 _NUMBER = r"(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))"
 
@@ -174,7 +176,7 @@ def check_definitions(entries: DataFrame) -> DataFrame:
     settings = {name: F.col(name) for name in FIELDS} | {
         "initial_cutoff": cutoff,
         "window_step_size": F.coalesce("window_step_size", F.col("horizon").cast("string")),
-        "quantile_levels": F.sort_array("quantile_levels"),
+        **{name: F.sort_array(name) for name in _UNORDERED},
         "task_name": F.coalesce("task_name", "dataset_config", parent_folders),
     }
     return typed.withColumn("reason", first_name_where(checks)).select(

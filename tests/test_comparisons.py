@@ -57,9 +57,10 @@ def test_missing_results_are_imputed_or_dropped(summaries, rules, win_rate, skil
     assert (worst["win_rate"], worst["skill_score"]) == pytest.approx((win_rate, skill_score))
 
 
-def test_missing_results_can_be_refused(summaries):
-    with pytest.raises(ValueError, match="lack results"):
-        Results(summaries, baseline="b", missing="error").leaderboard()
+@pytest.mark.parametrize(("baseline", "message"), [("b", "models lack results"), ("nobody", "lacks usable results")])
+def test_missing_results_can_be_refused(summaries, baseline, message):
+    with pytest.raises(ValueError, match=message):
+        Results(summaries, baseline=baseline, missing="error").leaderboard()
 
 
 @pytest.mark.parametrize(

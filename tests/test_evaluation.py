@@ -5,12 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 import castgauge
-from castgauge import METRICS, Benchmark, Metric, evaluate
+from castgauge import METRICS, Benchmark, Metric, as_predictions, evaluate
 from castgauge.functions.metrics import STANDARD_METRICS
+from castgauge.operators.predictions import with_slot_keys
 from castgauge.plans import evaluation, metrics
 from castgauge.sources.tables import read_table
 from tests.builders import INF, NAN, dataset, numbered, prediction, series, task, write_tables
-from tests.support import rows_of, tuples_of
+from tests.support import frame_of, rows_of, tuples_of
 
 LEVELS = np.array([0.1, 0.5, 0.8])
 HORIZON, SEASON = 3, 2
@@ -103,6 +104,16 @@ def test_one_undefined_target_leaves_the_task_unscored(spark, tmp_path):
     assert tuples_of(summaries, "status", "test_error", "num_forecasts") == [("ok", None, 2)]
 
 
+def test_forecasts_can_be_handed_in_by_position(spark, tmp_path):
+    tasks = [task(number, 1, target=["visits", "demand"], eval_metric={"name": "MAE"}) for number in (1, 2)]
+    data = [series("b", [0, 3], visits=[0, 4]), series("a", [0, 1], visits=[0, 2]), series("a short one", [0])]
+    benchmark = Benchmark.load(spark, write_tables(tmp_path, eval_tasks=tasks, series=data))
+    rows = [(number, 0, at, [at + 1.0]) for number, count in ((1, 4), (2, 5)) for at in range(count)]
+    ordered = frame_of(spark, "task_id bigint, window_idx int, position bigint, forecast array<double>", rows)
+    summaries = evaluate(benchmark, as_predictions(with_slot_keys(ordered, benchmark.slots), "model")).summaries
+    assert tuples_of(summaries, "task_id", "status", "test_error") == [(1, "ok", 0), (2, "rejected", None)]
+
+
 def test_faulty_input_is_set_aside_with_reasons(spark, tmp_path, out):
     median = [{"level": 0.5, "forecast": [2.0]}]
     submissions = {
