@@ -13,7 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 BatchFunction = Callable[[np.ndarray, int, int], Mapping[str, Sequence]]
 
-_SERIES_PER_CALL = 256
+_POINTS_PER_CALL = 100_000
+_MAX_SERIES_PER_CALL = 512
 
 
 def in_batches(function: BatchFunction, fields: str, context: Column, season: Column, horizon: Column) -> Column:
@@ -31,9 +32,10 @@ def in_batches(function: BatchFunction, fields: str, context: Column, season: Co
         for row, shape in enumerate(zip(map(len, series), seasons.to_pylist(), horizons.to_pylist())):
             alike[shape].append(row)
         results = np.empty(len(series), dtype=object)
-        for (_, *settings), rows in alike.items():
-            for start in range(0, len(rows), _SERIES_PER_CALL):
-                part = rows[start : start + _SERIES_PER_CALL]
+        for (length, *settings), rows in alike.items():
+            per_call = min(_POINTS_PER_CALL // length + 1, _MAX_SERIES_PER_CALL)
+            for start in range(0, len(rows), per_call):
+                part = rows[start : start + per_call]
                 results[part] = _attempt(function, np.stack(series[part]), *settings)
         return pa.array(results.tolist(), arrow_type)
 

@@ -55,8 +55,9 @@ def _shifted(values: np.ndarray, lag: int) -> np.ndarray:
 
 def _recur(values: np.ndarray, weight: np.ndarray | float, lag: int) -> np.ndarray:
     """Solve x[t] = values[t] + weight * x[t - lag] along the last axis, doubling the reach at each step."""
+    values = values * np.ones_like(weight)
     while lag < values.shape[-1]:
-        values = values + weight * _shifted(values, lag)
+        values[..., lag:] += weight * values[..., :-lag]
         weight = weight * weight
         lag = 2 * lag
     return values
@@ -82,14 +83,20 @@ def _regressor_choices(n_lags: int, with_constant: bool) -> np.ndarray:
 def _best_arma(series: np.ndarray, season: int, ar_lags: list[int], with_constant: bool) -> _Arma:
     """Arrays in here are indexed by series, then MA candidate, then choice of regressors."""
     count, length = series.shape
-    ma = np.array(list(product(_MA_WEIGHTS, _SEASONAL_MA_WEIGHTS if season > 1 else [0.0])))
+    seasonal_weights = np.array(_SEASONAL_MA_WEIGHTS if season > 1 else [0.0])
+    ma = np.array(list(product(_MA_WEIGHTS, seasonal_weights)))
     choices = _regressor_choices(len(ar_lags), with_constant)
 
-    # Undoing the moving average on the regressors and the series alike leaves an ordinary regression.
-    before_start = series.mean(axis=1, keepdims=True) * with_constant
-    lagged = [_shifted(series - before_start, lag) + before_start for lag in ar_lags]
-    columns = np.stack([*lagged, np.ones_like(series), series], axis=1)
-    filtered = _recur(_recur(columns[:, None], -ma[:, 0, None, None], 1), -ma[:, 1, None, None], season)
+    def without_ma(rows: np.ndarray) -> np.ndarray:
+        ordinary = _recur(rows[:, None], -np.array(_MA_WEIGHTS)[:, None], 1)
+        return _recur(ordinary[:, :, None], -seasonal_weights[:, None], season).reshape(len(rows), len(ma), length)
+
+    # Undoing the moving average on the regressors and the series alike leaves an ordinary regression. Lags that
+    # reach back before the start read the series' mean if the model has a constant, and otherwise 0.
+    target = without_ma(series)
+    constant = np.broadcast_to(without_ma(np.ones((1, length))), target.shape)
+    level = constant * series.mean(axis=1)[:, None, None] * with_constant
+    filtered = np.stack([*(_shifted(target - level, lag) + level for lag in ar_lags), constant, target], axis=2)
     gram = (filtered @ filtered.swapaxes(-1, -2))[:, :, None]
 
     # The normal equations. A regressor that is left out keeps only a 1 on the diagonal, which gives it weight 0.

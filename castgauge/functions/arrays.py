@@ -50,8 +50,8 @@ def last(values: Column) -> Column:
 
 
 def nan_to_null(values: Column | str) -> Column:
-    """The list with null in the place of every NaN."""
-    return F.transform(values, defined)
+    """The list with null in the place of every NaN. Looking for one is much cheaper than the rewrite it may save."""
+    return F.coalesce(F.when(F.array_contains(values, math.nan), F.transform(values, defined)), values)
 
 
 def all_finite(values: Column | str) -> Column:
