@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 from castgauge.forecasters.batching import in_batches
 from castgauge.functions import arrays
 from castgauge.functions.normal import normal_quantile
-from castgauge.functions.numbers import finite
 from castgauge.operators.model_inputs import slot_inputs
 from castgauge.operators.windows import SLOT_KEY, Benchmark
 from castgauge.registry import Registry
@@ -48,9 +47,7 @@ FORECASTERS: Registry[Forecaster] = Registry("forecaster")
 
 def finite_context(max_context: int | None = None) -> Column:
     """The end of `past`, with each missing or infinite value replaced by the last earlier finite one, else 0."""
-    past = F.col("past")
-    filled = F.when(arrays.all_finite(past), past).otherwise(arrays.forward_fill(F.transform(past, finite)))
-    return arrays.let(filled, lambda values: arrays.tail(values, max_context))
+    return arrays.filled_tail(F.col("past"), max_context, keep_infinities=False)
 
 
 def point_as_quantiles(forecast: Column) -> Column:

@@ -8,11 +8,6 @@ from castgauge.functions import arrays, baselines
 from castgauge.functions.numbers import or_zero
 
 
-def filled_context(max_context: int | None = None) -> Column:
-    """The end of `past`, with each missing value replaced by the last earlier one, else 0. Infinities stay."""
-    return arrays.let(arrays.forward_fill(F.col("past")), lambda filled: arrays.tail(filled, max_context))
-
-
 class Baseline(LocalForecaster):
     """A forecaster whose `model` is its point forecast.
 
@@ -28,7 +23,7 @@ class Baseline(LocalForecaster):
         return F.lit(1)
 
     def prepare(self, inputs: DataFrame) -> DataFrame:
-        return inputs.withColumn("context", filled_context(self.max_context))
+        return inputs.withColumn("context", arrays.filled_tail(F.col("past"), self.max_context, keep_infinities=True))
 
     def outputs(self, model: Column) -> dict[str, Column]:
         if not self.intervals:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from castgauge.functions.numbers import defined
+from castgauge.functions.numbers import defined, finite
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -136,14 +136,27 @@ def forward_fill(values: Column) -> Column:
             F.transform(held, lambda run: F.array_repeat(F.coalesce(bound[run["start"]], F.lit(0.0)), run["length"]))
         )
 
-    return let(values, lambda bound: F.when(F.exists(bound, F.isnull), fill(bound)).otherwise(bound))
+    return let(values, fill)
 
 
-def rises_strictly(values: Column) -> Column:
-    """Whether the list has no null and each element is above the one before it."""
-    rest = F.slice(values, 2, F.size(values))
-    highest = F.aggregate(rest, F.get(values, 0), lambda before, value: F.when(value > before, value))
-    return (F.size(values) == 0) | highest.isNotNull()
+def filled_tail(values: Column, count: int | None, keep_infinities: bool) -> Column:
+    """The last `count` values, or all for None, after each gap has been filled by `forward_fill`.
+
+    A gap is a null and, unless they are kept, an infinity. A tail without gaps is returned as it is.
+    """
+
+    def end_of(whole: Column) -> Column:
+        return whole if count is None else tail(whole, count)
+
+    filled = forward_fill(values if keep_infinities else F.transform(values, finite))
+    return F.when(all_finite(end_of(values)), end_of(values)).otherwise(let(filled, end_of))
+
+
+def rises_strictly(times: Column) -> Column:
+    """Whether a list of times has no null and each is later than the one before it."""
+    before_first = F.get(times, 0) - F.expr("INTERVAL 1 MICROSECOND")
+    latest = F.aggregate(times, before_first, lambda before, time: F.when(time > before, time))
+    return (F.size(times) == 0) | latest.isNotNull()
 
 
 def lagged_differences(

@@ -1,4 +1,7 @@
-"""Closed-form forecasts from a list of past values, evaluated inside the JVM."""
+"""Closed-form forecasts from a list of past values, evaluated inside the JVM.
+
+They refer to `past` several times, so give them a column rather than a costly expression.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,14 +15,10 @@ def seasonal_naive(past: Column, seasonality: Column | int, horizon: Column | in
 
     A past shorter than one season repeats its last value, or all of itself with `tile_short`.
     """
-
-    def repeat(values: Column) -> Column:
-        size = F.size(values)
-        length = F.when(size >= seasonality, seasonality).otherwise(size if tile_short else 1)
-        cycles = F.array_repeat(F.slice(values, -length, length), F.ceil(horizon / length).cast("int"))
-        return F.when(size == 0, F.array_repeat(F.lit(0.0), horizon)).otherwise(F.slice(F.flatten(cycles), 1, horizon))
-
-    return arrays.let(past, repeat)
+    size = F.size(past)
+    length = F.when(size >= seasonality, seasonality).otherwise(size if tile_short else 1)
+    cycles = F.array_repeat(F.slice(past, -length, length), F.ceil(horizon / length).cast("int"))
+    return F.when(size == 0, F.array_repeat(F.lit(0.0), horizon)).otherwise(F.slice(F.flatten(cycles), 1, horizon))
 
 
 def naive(past: Column, horizon: Column | int) -> Column:

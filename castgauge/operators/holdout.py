@@ -29,8 +29,9 @@ def holdout_scores(series: DataFrame, target: str, key: str) -> DataFrame:
         F.slice(values, 1, F.size(values) - horizon).alias("past"),
         arrays.nan_to_null(arrays.tail(values, horizon)).alias("actual"),
     )
-    forecast = baselines.seasonal_naive(arrays.finite_only("past"), F.col("seasonality"), horizon)
-    return pooled_scores(with_scales(split).withColumn("forecast", forecast), [key], HOLDOUT_METRICS)
+    cleaned = with_scales(split).withColumn("finite_past", arrays.finite_only("past"))
+    forecast = baselines.seasonal_naive(F.col("finite_past"), F.col("seasonality"), horizon)
+    return pooled_scores(cleaned.withColumn("forecast", forecast), [key], HOLDOUT_METRICS)
 
 
 def with_outcome(scores: DataFrame, problem: Column, figures: Sequence[str] = HOLDOUT_FIGURES) -> DataFrame:

@@ -76,11 +76,12 @@ def stream_series_context(
         fields = {
             "last_ts": F.array_max("points.ts"),
             "context": F.col("points.value"),
-            "forecast": baselines.seasonal_naive(arrays.finite_only("points.value"), seasonality, horizon),
+            "forecast": baselines.seasonal_naive(F.col("finite"), seasonality, horizon),
             "times": F.col("points.ts"),
             "obs_ids": F.col("points.obs_id"),
         }
-        revise(contexts, latest.groupBy(*ITEM_KEY).agg(points).withColumns(fields), batch_id)
+        items = latest.groupBy(*ITEM_KEY).agg(points).withColumn("finite", arrays.finite_only("points.value"))
+        revise(contexts, items.withColumns(fields), batch_id)
 
     run_stream(_values(spark, data_dir, target, files_per_batch), handle, output, every)
     return contexts.read().select(*ITEM_KEY, *shown)

@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 from castgauge.sources.schemas import TABLES, ddl
 
 START = datetime(2020, 1, 1)
-NAN, INF = math.nan, math.inf
+NAN = math.nan
+INF = math.inf
 
 _STATICS = {"region": "string", "capacity": "bigint"}
 _FURTHER_COLUMNS = {
@@ -60,7 +61,8 @@ def roughen(source: Path, folder: Path) -> str:
     for name in TABLES:
         table = pq.read_table(source / f"{name}.parquet")
         if name in _ROUGH_VALUES:
-            rows, id_column = table.to_pylist(), table.column_names[0]
+            rows = table.to_pylist()
+            id_column = table.column_names[0]
             next_id = max(row[id_column] for row in rows) + 1
             for number, row in enumerate(chance.sample(rows, 60)):
                 column, values = chance.choice(list(_ROUGH_VALUES[name].items()))

@@ -77,7 +77,8 @@ def ingest_long_files(file, table):
 
 
 def evaluate_wide_files(file, table):
-    columns, time_column = [], None if table is None else "timestamp" if "timestamp" in table else table.columns[0]
+    columns = []
+    time_column = None if table is None else "timestamp" if "timestamp" in table else table.columns[0]
     if time_column and all(map(time, table[time_column])):
         ordered = table.sort_values(time_column, key=lambda cells: cells.map(time), kind="stable")
         columns = [np.array(listed(ordered[name].dropna())) for name in numeric_columns(table)]
@@ -113,7 +114,8 @@ def variables(table, variable_type=None):
     found = {}
     for row in [] if table is None else table.to_dict("records"):
         if variable_type in (None, row["variable_type"]):
-            times, values = [time(cell) for cell in as_list(row["timestamps"])], as_list(row["values"])
+            times = [time(cell) for cell in as_list(row["timestamps"])]
+            values = as_list(row["values"])
             named_once = (table["variable_name"] == row["variable_name"]).sum() == 1
             if not (named_once and all(times) and len(times) == len(values)) or str in map(type, values):
                 return {}
@@ -170,8 +172,12 @@ def _settings(entry):
     task = {name: value for name, value in entry.items() if name not in (*OLD_NAMES, "lead_time")}
     task |= {new: entry[old] for old, new in OLD_NAMES.items() if old in entry}
     assert "dataset_path" in task and set(task) <= {*SETUP_COLUMNS, "num_windows", "window_step_size", "task_name"}
-    horizon, windows, levels = task.get("horizon", 1), task.get("num_windows", 1), task.get("quantile_levels", [])
-    step, cutoff, target = task.get("window_step_size", horizon), task.get("initial_cutoff"), task.get("target", "y")
+    horizon = task.get("horizon", 1)
+    windows = task.get("num_windows", 1)
+    levels = task.get("quantile_levels", [])
+    step = task.get("window_step_size", horizon)
+    cutoff = task.get("initial_cutoff")
+    target = task.get("target", "y")
     assert isinstance(horizon, int) and all(0 < level < 1 for level in levels)
     assert 0 not in (windows, step, task.get("min_context_length"), task.get("max_context_length"))
     assert target and not (isinstance(target, list) and task.get("generate_univariate_targets_from"))
@@ -201,7 +207,8 @@ def load_benchmark_files(file, table):
 
 
 def import_result_files(files, datasets):
-    titles, values = datasets.set_index("dataset_id")["title"].dropna().str.lower().sort_index(), {}
+    titles = datasets.set_index("dataset_id")["title"].dropna().str.lower().sort_index()
+    values = {}
     for file in files.sort_values("file_id").itertuples():
         table = read(file)
         for row in [] if table is None else table.rename(columns=str.lower).to_dict("records"):

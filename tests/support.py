@@ -95,7 +95,8 @@ def same(left: Any, right: Any) -> bool:
 
 def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
     """Rows are paired by their fields other than numbers and lists, which must identify them."""
-    actual, expected = list(actual), list(expected)
+    actual = list(actual)
+    expected = list(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows, but expected {len(expected)}"
     if not actual:
         return

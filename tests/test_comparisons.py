@@ -125,7 +125,8 @@ def test_intervals_over_many_blocks_match_plain_resampling_in_any_row_order(spar
     def estimate(frame):
         return rows_of(ErrorMatrix(frame, list("abc")).estimate(statistics, Bootstrap(), block_setups=64))
 
-    found, resampled = estimate(rows), errors[generator.integers(300, size=(10_000, 300))]
+    found = estimate(rows)
+    resampled = errors[generator.integers(300, size=(10_000, 300))]
     outcomes = {
         "win_rate": (2 - resampled.argsort(axis=2).argsort(axis=2)).mean(axis=1) / 2,
         "skill_score": 1 - np.exp(np.log(resampled).mean(axis=1)),

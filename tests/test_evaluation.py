@@ -14,14 +14,18 @@ from tests.builders import INF, NAN, dataset, numbered, prediction, series, task
 from tests.support import frame_of, rows_of, tuples_of
 
 LEVELS = np.array([0.1, 0.5, 0.8])
-HORIZON, SEASON = 3, 2
+HORIZON = 3
+SEASON = 2
 
 
 @METRICS.register
 class MedianSpreadOverPeak(Metric):
     """A metric that uses the past, the quantiles and a median, to prove that all of them reach it."""
 
-    name, pooling, needs_past, needs_quantiles = "spread_over_peak", "median", True, True
+    name = "spread_over_peak"
+    pooling = "median"
+    needs_past = True
+    needs_quantiles = True
 
     def term(self, step):
         return (F.array_max(step.quantiles) - F.array_min(step.quantiles)) / F.array_max(step.past) * step.seasonality
@@ -36,7 +40,8 @@ def plain_scores(values, forecasts, quantiles, epsilon):
     y = np.array([row[-HORIZON:] for row in values])
     changes = [row[SEASON:-HORIZON] - row[: -HORIZON - SEASON] for row in values]
     a, s = (np.maximum([[mean(np.abs(change) ** power)] for change in changes], epsilon) for power in (1, 2))
-    error, size = np.abs(y - forecasts), np.maximum(mean(np.abs(y)), epsilon)
+    error = np.abs(y - forecasts)
+    size = np.maximum(mean(np.abs(y)), epsilon)
     loss = (2 * np.abs((y[:, None] - quantiles) * ((y[:, None] <= quantiles) - LEVELS[:, None]))).mean(axis=1)
     return {
         "MAE": mean(error),
@@ -64,7 +69,11 @@ DATASETS = [
 
 
 def test_all_metrics_match_their_definitions(spark, tmp_path):
-    generator, tasks, data, submitted, expected = np.random.default_rng(3), [], [], [], {}
+    generator = np.random.default_rng(3)
+    tasks = []
+    data = []
+    submitted = []
+    expected = {}
     for number, values in enumerate(DATASETS):
         data += [series(str(at), row, dataset_id=number) for at, row in enumerate(values)]
         for task_id, epsilon in ((2 * number, 0.0), (2 * number + 1, 1.5)):

@@ -91,18 +91,23 @@ def files_of(data_dir, kind):
         (imports.load_benchmark_files, "benchmark"),
     ],
 )
-def test_file_job_matches_plain_pandas(spark, files_dir, job, kind):
-    found, plain = job(spark, files_dir).drop("reason"), getattr(plain_files, job.__name__)
-    expected = [
-        dict(zip(found.columns, (file.file_id, *row), strict=True))
-        for file in files_of(files_dir, kind).itertuples()
-        for row in plain(file, plain_files.read(file))
-    ]
-    assert_same_rows(rows_of(found), expected)
+def test_file_job_matches_plain_pandas(spark, files_dir, side_by_side, job, kind):
+    def check(job, kind):
+        found = job(spark, files_dir).drop("reason")
+        plain = getattr(plain_files, job.__name__)
+        expected = [
+            dict(zip(found.columns, (file.file_id, *row), strict=True))
+            for file in files_of(files_dir, kind).itertuples()
+            for row in plain(file, plain_files.read(file))
+        ]
+        assert_same_rows(rows_of(found), expected)
+
+    side_by_side(check)
 
 
 def test_imported_results_match_plain_pandas(spark, files_dir):
-    found, datasets = imports.import_result_files(spark, files_dir), pd.read_parquet(f"{files_dir}/datasets.parquet")
+    found = imports.import_result_files(spark, files_dir)
+    datasets = pd.read_parquet(f"{files_dir}/datasets.parquet")
     expected = plain_files.import_result_files(files_of(files_dir, "results"), datasets)
     assert_same_rows(rows_of(found), [dict(zip(found.columns, row)) for row in expected])
 

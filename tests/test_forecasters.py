@@ -30,7 +30,8 @@ ODD_PASTS = {
 class Picky(SeriesForecaster):
     """Repeats the mean, but fails on series that start below zero."""
 
-    name, trained_on = "picky", [1]
+    name = "picky"
+    trained_on = [1]
 
     def fit(self, values, seasonality):
         if values[0] < 0:
@@ -75,22 +76,29 @@ def with_truth(spark, data_dir, frame):
         forecasts.automl_forecast,
     ],
 )
-def test_model_beats_the_seasonal_naive_on_held_out_data(spark, rough_dir, out, job):
-    gains = []
-    for row in with_truth(spark, rough_dir, job(spark, rough_dir, out)):
-        past, actual, season = filled(row["past"]), np.array(row["actual"], float), row["seasonality"]
-        baseline = np.resize(past[-season:] if len(past) >= season else past[-1:], len(actual))
-        known = np.isfinite(actual)
-        gains.append(np.abs(actual - baseline)[known].sum() - np.abs(actual - row["forecast"])[known].sum())
-        if row.get("quantiles"):
-            assert (np.diff(row["quantiles"], axis=0) >= 0).all()
-        if row.get("fell_back"):
-            assert row["forecast"] == list(baseline)
-        if "ces" in row:
-            assert row["forecast"] == pytest.approx(np.median([row[n] for n in ("ets", "arima", "theta", "ces")], 0))
-    assert np.mean(np.array(gains) > 0) > 0.5
-    assert spark.read.parquet(f"{out}/malformed_forecasts.parquet").isEmpty()
-    assert spark.read.parquet(f"{out}/forecasts.parquet").where("NOT inference_time_s > 0").isEmpty()
+def test_model_beats_the_seasonal_naive_on_held_out_data(spark, rough_dir, tmp_path, side_by_side, job):
+    def check(job):
+        out = str(tmp_path / job.__name__)
+        gains = []
+        for row in with_truth(spark, rough_dir, job(spark, rough_dir, out)):
+            past = filled(row["past"])
+            actual = np.array(row["actual"], float)
+            season = row["seasonality"]
+            baseline = np.resize(past[-season:] if len(past) >= season else past[-1:], len(actual))
+            known = np.isfinite(actual)
+            gains.append(np.abs(actual - baseline)[known].sum() - np.abs(actual - row["forecast"])[known].sum())
+            if row.get("quantiles"):
+                assert (np.diff(row["quantiles"], axis=0) >= 0).all()
+            if row.get("fell_back"):
+                assert row["forecast"] == list(baseline)
+            if "ces" in row:
+                members = [row[name] for name in ("ets", "arima", "theta", "ces")]
+                assert row["forecast"] == pytest.approx(np.median(members, axis=0))
+        assert np.mean(np.array(gains) > 0) > 0.5
+        assert spark.read.parquet(f"{out}/malformed_forecasts.parquet").isEmpty()
+        assert spark.read.parquet(f"{out}/forecasts.parquet").where("NOT inference_time_s > 0").isEmpty()
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", ["statistical_ensemble", "boosted_trees", "auto_mix"])
@@ -115,7 +123,8 @@ def test_fits_find_trend_and_season_and_give_honest_intervals(fit):
     signal = 50 + 0.05 * time + 6 * np.sin(2 * np.pi * time / 12)
     values = signal + np.random.default_rng(0).normal(size=(60, len(time)))
     with np.errstate(all="ignore"):
-        together, alone = fit(values[:, :-12], 12, 12), fit(values[:1, :-12], 12, 12)
+        together = fit(values[:, :-12], 12, 12)
+        alone = fit(values[:1, :-12], 12, 12)
     assert np.abs(together["forecast"] - signal[-12:]).mean() < 0.6
     assert 0.7 < (np.abs(values[:, -12:] - together["forecast"]) < 1.2816 * together["deviations"]).mean() < 0.92
     np.testing.assert_allclose(alone["forecast"][0], together["forecast"][0], rtol=1e-12)
@@ -131,9 +140,11 @@ def test_arima_recovers_an_autoregression():
 
 
 def test_sharded_trees_learn_a_known_covariate_and_missing_text(spark, tmp_path):
-    generator, data = np.random.default_rng(2), []
+    generator = np.random.default_rng(2)
+    data = []
     for number in range(24):
-        price, feast = generator.choice([1.0, 2.0], 60), generator.random(60) < 0.3
+        price = generator.choice([1.0, 2.0], 60)
+        feast = generator.random(60) < 0.3
         holiday = [None if day else "none" for day in feast]
         data.append(series(str(number), 50 - 10 * price + 20 * feast, price=price, holiday=holiday))
     tasks = [task(seasonality=100, known_dynamic_columns=["price", "holiday"])]
@@ -219,7 +230,8 @@ def test_naive_intervals_match_the_formula(spark, rough_dir):
     rows = with_truth(spark, rough_dir, forecasts.interval_quantile_forecasts(spark, rough_dir))
     assert all((row["level"] is None) == (row["quantile_levels"] == []) for row in rows)
     for row in (row for row in rows if row["level"] is not None):
-        past, steps = filled(row["past"], keep=pd.notna), np.arange(1, len(row["actual"]) + 1)
+        past = filled(row["past"], keep=pd.notna)
+        steps = np.arange(1, len(row["actual"]) + 1)
         with np.errstate(invalid="ignore"):
             sigma = np.sqrt(np.mean(np.diff(past) ** 2)) if len(past) > 1 else 0
             expected = past[-1] + NormalDist().inv_cdf(row["level"]) * sigma * np.sqrt(steps)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from castgauge.functions import arrays, baselines, calendar, frequency, numbers, text, urls
 from castgauge.functions.normal import normal_quantile
-from tests.builders import INF, NAN
+from tests.builders import INF, NAN, days
 from tests.support import AS_IF_HUGE, frame_of, session_settings
 
 
@@ -41,7 +41,9 @@ def test_forward_fill(apply):
 def test_list_checks(apply):
     cases = [([],), ([1.0, 2.0],), ([1.0, 1.0],), ([None],), ([1.0, None, 3.0],), ([-INF, 0.0],), ([2.0, NAN],)]
     assert apply(arrays.all_finite, ["array<double>"], cases) == [True, True, True, False, False, False, False]
-    assert apply(arrays.rises_strictly, ["array<double>"], cases[:6]) == [True, True, False, False, False, True]
+    early, late = days(2)
+    cases = [([],), ([early, late],), ([early, early],), ([late, early],), ([None],), ([early, None, late],)]
+    assert apply(arrays.rises_strictly, ["array<timestamp_ntz>"], cases) == [True] * 2 + [False] * 4
 
 
 def test_commonest_takes_the_smallest_on_ties(apply):
@@ -85,7 +87,8 @@ FREQUENCIES = {
 
 def test_frequencies_are_inferred_and_lead_to_the_next_point(apply):
     grids = [list(pd.date_range("2021-03-04 06:00", periods=9, freq=name).to_pydatetime()) for name in FREQUENCIES]
-    cases, types = [(grid[:-1],) for grid in grids], ["array<timestamp_ntz>"]
+    cases = [(grid[:-1],) for grid in grids]
+    types = ["array<timestamp_ntz>"]
     found = apply(frequency.infer_frequency, types, cases)
     assert [tuple(entry.values()) for entry in found] == list(FREQUENCIES.values())
 

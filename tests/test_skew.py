@@ -55,7 +55,8 @@ def test_a_large_lookup_is_salted_instead_of_broadcast(spark):
 def test_features_of_a_long_item_match_a_plain_loop(spark, tmp_path):
     values = np.random.default_rng(0).normal(size=3000)
     values[:3] = values[700:1600] = np.nan
-    values[100], values[2900] = 1e200, np.inf
+    values[100] = 1e200
+    values[2900] = np.inf
     rows = [
         {"dataset_id": 1, "item_id": "long", "ts": START + timedelta(minutes=at), "demand": value}
         for at, value in enumerate(values)

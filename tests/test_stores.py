@@ -107,7 +107,8 @@ def test_a_stopped_sweep_carries_on_and_a_retry_mends_its_failures(spark, tmp_pa
         sweeps.sweep_remaining_datasets(spark, data_dir, out)
     outcomes = sweeps.sweep_remaining_datasets(spark, data_dir, out)
 
-    store, failures = CatalogStore(spark, out), CommitFolder(spark, f"{out}/remaining_failures")
+    store = CatalogStore(spark, out)
+    failures = CommitFolder(spark, f"{out}/remaining_failures")
     assert tuples_of(outcomes, "dataset_id", "status", "mae") == [(1, "success", 6.5), (2, "failed", None)]
     copies = CommitFolder(spark, f"{out}/series_copies").read()
     assert_same_rows(rows_of(copies), rows_of(read_table(spark, data_dir, "series")))

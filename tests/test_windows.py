@@ -35,7 +35,9 @@ SPLITS = [
 
 
 def test_cutoffs_split_and_filter_series(spark, tmp_path):
-    tasks, data, expected = [], [], {}
+    tasks = []
+    data = []
+    expected = {}
     for number, ((length, cutoff, horizon, least, most), parts) in enumerate(SPLITS):
         limits = {"min_context_length": least, "max_context_length": most}
         tasks.append(task(number, horizon, dataset_id=number, initial_cutoff=cutoff, **limits))
@@ -142,7 +144,8 @@ def test_univariate_expansion_of_all_numeric_columns(spark, tmp_path):
 
 
 def test_fingerprints_follow_content_alone(spark, tmp_path):
-    first, second = series("a", [1, None, 2]), series("b", [3])
+    first = series("a", [1, None, 2])
+    second = series("b", [3])
     variants = [
         [first, second],
         [second, first],
@@ -195,5 +198,7 @@ def test_profile_is_close_to_the_exact_figures(spark, rough_dir):
         assert profile["n_items"] == pytest.approx(rows["item_id"].nunique(), rel=0.06)
         assert profile["n_times"] == pytest.approx(rows["ts"].nunique(), rel=0.06)
         for percent in (10, 50, 90):
-            value, rank, slack = profile[f"demand_p{percent}"], percent / 100 * len(known), 0.002 * len(known) + 1
+            value = profile[f"demand_p{percent}"]
+            rank = percent / 100 * len(known)
+            slack = 0.002 * len(known) + 1
             assert (known < value).sum() - slack <= rank <= (known <= value).sum() + slack
