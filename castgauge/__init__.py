@@ -8,7 +8,7 @@ from castgauge.operators.comparisons import Results, error_table
 from castgauge.operators.error_matrix import Bootstrap
 from castgauge.operators.evaluation import evaluate
 from castgauge.operators.model_inputs import LongInput, slot_inputs, window_inputs
-from castgauge.operators.predictions import as_predictions
+from castgauge.operators.predictions import as_predictions, with_slot_keys
 from castgauge.operators.summaries import as_published
 from castgauge.operators.windows import Benchmark
 from castgauge.session import build_session, ship_with_tasks
@@ -36,6 +36,7 @@ __all__ = [
     "open_tasks",
     "slot_inputs",
     "window_inputs",
+    "with_slot_keys",
 ]
 
 ship_with_tasks(__name__)

@@ -25,7 +25,7 @@ def _variable(row: Column) -> Column:
     """A cell that holds no list counts as an empty one; a list with anything but numbers leaves `values` null."""
     times = F.transform(F.coalesce(_read_list(row["timestamps"], "string"), F.array()), to_time)
     no_list = F.when(_read_list(row["values"], "string").isNull(), F.array())
-    values = F.coalesce(arrays.nan_to_null(_read_list(row["values"], "double")), no_list)
+    values = F.coalesce(F.transform(_read_list(row["values"], "double"), defined), no_list)
     named = row["variable_name"].alias("name"), row["variable_type"].alias("type")
     return F.struct(*named, times.alias("times"), values.alias("values"))
 

@@ -162,15 +162,15 @@ class Benchmark:
 
         times = column(_DATA + "timestamps")
         horizon = F.col("horizon")
-        least = F.col("min_context_length")
+        min_context = F.col("min_context_length")
         length = F.size(times)
         index = F.col("cutoff_index")
         time = F.col("cutoff_time")
         index_cut = F.greatest(F.lit(0), F.least(length, F.when(index < 0, length + index).otherwise(index)))
         time_cut = F.size(F.filter(times, lambda point: point <= time))
         # Timestamps rise, so two lookups tell whether a time cutoff leaves enough points; only then is it searched for.
-        long_enough = F.when(index.isNotNull(), (index_cut >= least) & (length - index_cut >= horizon)).otherwise(
-            (F.get(times, least - 1) <= time) & (F.get(times, length - horizon) > time)
+        long_enough = F.when(index.isNotNull(), (index_cut >= min_context) & (length - index_cut >= horizon)).otherwise(
+            (F.get(times, min_context - 1) <= time) & (F.get(times, length - horizon) > time)
         )
         return (
             pairs.where(long_enough)

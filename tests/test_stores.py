@@ -1,6 +1,7 @@
 """Upsert tables and the jobs that keep them: batches, replays, stops and restarts."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -56,6 +57,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert scratch_root(spark).removeprefix("file:") in materialize(spark.range(1), "test").inputFiles()[0]
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
 @pytest.mark.parametrize(
     ("job", "log"),
     [

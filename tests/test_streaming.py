@@ -1,6 +1,9 @@
 """Streaming jobs end at the batch result, however their input is cut, ordered, stopped and replayed."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -51,6 +54,27 @@ def test_a_batch_that_stops_halfway_is_completed_on_restart(spark, tmp_path, out
     assert tuples_of(readings.stream_weekly_means(spark, data_dir, out), "n_values", "mean_demand") == [(1, 5.0)]
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, out):
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while not Path(out, "stream_checkpoint", "commits", str(number)).exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    data_dir = write_tables(tmp_path, observations=[reading(1, 1.0)])
+    (late,) = Path(write_tables(tmp_path / "late", observations=[reading(2, 5.0)])).glob("*/*.parquet")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(readings.stream_series_context, spark, data_dir, out, every="1 second")
+        try:
+            wait_for_batch(0)
+            (tmp_path / "observations.parquet" / late.name).hardlink_to(late)
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert tuples_of(running.result(), "context", "forecast") == [([5], [5] * 7)]
+
+
 def test_a_correction_can_withdraw_a_score(spark, tmp_path, out):
     key = {"dataset_id": 1, "model_name": "m", "unique_id": "a_demand", "cutoff": START, "ds": START}
     forecast = key | {"row_id": 1, "prediction": 3}
