@@ -133,6 +133,10 @@ class Benchmark:
         """The benchmark of the tasks that meet a condition."""
         return replace(self, tasks=self.tasks.where(condition))
 
+    def persist(self) -> Self:
+        """The benchmark with its series cached, for running many models on it. `series.unpersist()` frees them."""
+        return replace(self, series=self.series.persist())
+
     @property
     def covariate_columns(self) -> list[str]:
         """The dynamic columns that tasks may use as covariates."""

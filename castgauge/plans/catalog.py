@@ -55,6 +55,20 @@ def download_budget_admission(
     return decided.select("dataset_id", "tier", "size_bytes", "decision", "used_bytes")
 
 
+def download_queue_report(
+    spark: SparkSession, data_dir: str, *, budget_bytes: int = DEFAULT_BUDGET_BYTES, used_bytes: int = 0
+) -> DataFrame:
+    """Show per tier how many datasets and bytes are waiting, and how much of that a storage budget would take."""
+    admitted = F.col("decision") == "admitted"
+    decided = download_budget_admission(spark, data_dir, budget_bytes=budget_bytes, used_bytes=used_bytes)
+    return decided.groupBy("tier").agg(
+        F.count("*").alias("n_waiting"),
+        F.sum(F.col("size_bytes").cast("double")).alias("waiting_bytes"),
+        F.count_if(admitted).alias("n_admitted"),
+        F.sum(F.when(admitted, F.col("size_bytes")).otherwise(0)).alias("admitted_bytes"),
+    )
+
+
 def hub_task_parameters(
     spark: SparkSession,
     data_dir: str,

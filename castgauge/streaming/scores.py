@@ -10,6 +10,7 @@ from castgauge.functions.metrics import finite_ratio
 from castgauge.functions.numbers import finite
 from castgauge.functions.text import first_match
 from castgauge.operators import ranking
+from castgauge.operators.joins import broadcast_if_small
 from castgauge.operators.postprocessing import split_unique_id
 from castgauge.operators.predictions import NO_SLOT, PREDICTION_KEY, match_predictions, standing_predictions
 from castgauge.operators.scoring import SCORE_KEY, with_scales
@@ -120,7 +121,9 @@ def stream_prediction_scores(
     scores = UpsertTable(spark, output.path("window_scores"), _WINDOW_SCORE_RULES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = checked.merge(_error_sums(match_predictions(standing_predictions(batch), truth.read())))
+        forecast_series = broadcast_if_small(batch.select("task_id", "series_id").distinct())
+        own_truth = truth.read().join(forecast_series, forecast_series.columns, "left_semi")
+        changed = checked.merge(_error_sums(match_predictions(standing_predictions(batch), own_truth)))
         groups = touched(checked, changed, SCORE_KEY).where(~F.col("problem").eqNullSafe(NO_SLOT)).groupBy(*SCORE_KEY)
         totals = groups.agg(
             F.count_if(F.isnull("problem")).alias("n_scored"),

@@ -106,6 +106,14 @@ def test_slicing_shuffles_no_series_lists(spark, tiny_dir):
     assert "ReadSchema: struct<dataset_id:bigint,series_id:string>" in plan
 
 
+def test_a_persisted_benchmark_reads_its_series_from_the_cache(spark, tmp_path):
+    data_dir = write_tables(tmp_path, eval_tasks=[task()], series=[series("a", range(4))])
+    benchmark = Benchmark.load(spark, data_dir).persist()
+    assert "InMemoryTableScan" in plan_of(benchmark.slots)
+    assert tuples_of(benchmark.slots, "past", "actual") == [([0], [1, 2, 3])]
+    benchmark.series.unpersist()
+
+
 def test_scoring_needs_no_python_and_no_pairwise_join(spark, tiny_dir):
     plan = plan_of(metrics.task_metric_table(spark, tiny_dir))
     assert not [word for word in ("Python", "Arrow", "Cartesian", "NestedLoop") if word in plan]
