@@ -69,7 +69,8 @@ def _checked(benchmark: Benchmark, predictions: DataFrame, entries: DataFrame, m
     if any(METRICS.create(name).needs_past for name in metric_names):
         needed.append("past")
     slots = scoring.with_scales(benchmark.slots).withColumn("metrics", scoring.task_metrics())
-    checked = reconcile(standing_predictions(predictions), slots, entries).withColumn("faulty_column", faulty_column())
+    checked = reconcile(standing_predictions(predictions), slots, entries, benchmark.task_series)
+    checked = checked.withColumn("faulty_column", faulty_column())
     return materialize(checked.select(*PREDICTION_KEY, "problem", "faulty_column", *needed), "checked")
 
 

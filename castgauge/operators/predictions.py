@@ -97,12 +97,13 @@ def usable_predictions(latest: DataFrame, slots: DataFrame) -> DataFrame:
     return _with_problem(_join_slots(latest, slots, "inner"), {}).where("problem IS NULL").drop("problem")
 
 
-def reconcile(latest: DataFrame, slots: DataFrame, entries: DataFrame) -> DataFrame:
+def reconcile(latest: DataFrame, slots: DataFrame, entries: DataFrame, task_series: DataFrame) -> DataFrame:
     """Like `match_predictions`, but also with a row for each slot that lacks a prediction.
 
-    `entries` are the pairs of task and model for which every slot is expected to be forecast.
+    `entries` are the pairs of task and model for which every slot is expected to be forecast. `task_series` is the
+    benchmark's frame of that name; it saves cutting the series twice when the entries are too many to broadcast.
     """
-    expected = lookup_join(slots, entries, ["task_id"], ["series_id"])
+    expected = lookup_join(slots, entries, ["task_id"], ["series_id"], keys_from=task_series)
     matched = expected.join(latest.withColumn("_submitted", F.lit(True)), PREDICTION_KEY, "full")
     return _with_problem(matched, {NO_SLOT: F.isnull("horizon"), "absent": F.isnull("_submitted")}).drop("_submitted")
 

@@ -154,6 +154,11 @@ class Benchmark:
         """One row per task and window, with the task's columns and the cutoff."""
         return expand_windows(self.tasks)
 
+    @property
+    def task_series(self) -> DataFrame:
+        """Every `task_id` with every `series_id` of its dataset, kept or not, from the key columns alone."""
+        return self.tasks.select("task_id", "dataset_id").join(self.series.select(*series_ops.SERIES_KEY), "dataset_id")
+
     @cached_property
     def kept(self) -> DataFrame:
         """One row per window and kept series, with the task's columns, `cut` and `past_length`.

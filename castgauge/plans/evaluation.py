@@ -78,9 +78,9 @@ def evaluate_predictions(
 def validate_predictions(spark: SparkSession, data_dir: str, *, targets: Sequence[str] = DEFAULT_TARGETS) -> DataFrame:
     """List every submitted forecast that is absent, has no slot or is malformed, with its first problem."""
     predictions = read_table(spark, data_dir, "predictions")
-    slots = Benchmark.load(spark, data_dir, targets).slots
+    benchmark = Benchmark.load(spark, data_dir, targets)
     entries = predictions.select(*ENTRY_KEY).distinct()
-    checked = reconcile(standing_predictions(predictions), slots, entries)
+    checked = reconcile(standing_predictions(predictions), benchmark.slots, entries, benchmark.task_series)
     return checked.where("problem IS NOT NULL").select(*PREDICTION_KEY, "problem")
 
 

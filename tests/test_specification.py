@@ -29,6 +29,7 @@ WITH_LARGE_DATA_PATHS = [
     "retry_failed_datasets",
     "smoothing_features",
     "sweep_remaining_datasets",
+    "validate_predictions",
 ]
 
 
