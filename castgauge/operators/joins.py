@@ -4,16 +4,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from castgauge.session import MAX_BROADCAST_ROWS, setting, task_count
+from castgauge.functions.names import column
+from castgauge.session import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, setting, task_count
 
 _SALT = "_salt"
 _SALTS_PER_TASK = 4
+_UNSIZED = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether the frame has few enough rows to broadcast. Reading stops at the first row past the bound."""
-    return frame.offset(setting(frame.sparkSession, MAX_BROADCAST_ROWS)).isEmpty()
+    """Whether the frame has few enough rows and bytes to broadcast. Reading stops at the first row past the bound.
+
+    Texts, lists and structs are measured as JSON, once the rows are known to be few. Other values take eight bytes.
+    """
+    max_bytes = setting(frame.sparkSession, MAX_BROADCAST_BYTES)
+    fixed_bytes = 8 * len(frame.columns)
+    if not frame.offset(min(setting(frame.sparkSession, MAX_BROADCAST_ROWS), max_bytes // fixed_bytes)).isEmpty():
+        return False
+    unsized = [column(field.name) for field in frame.schema if isinstance(field.dataType, _UNSIZED)]
+    if not unsized:
+        return True
+    return (frame.agg(F.sum(F.octet_length(F.to_json(F.struct(*unsized))) + fixed_bytes)).first()[0] or 0) <= max_bytes
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:

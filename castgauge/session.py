@@ -9,9 +9,10 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_BROADCAST_ROWS = "spark.castgauge.maxBroadcastRows"
+MAX_BROADCAST_BYTES = "spark.castgauge.maxBroadcastBytes"
 MIN_SEGMENT_ROWS = "spark.castgauge.minSegmentRows"
 
-_LIBRARY_DEFAULTS = {MAX_BROADCAST_ROWS: 200_000, MIN_SEGMENT_ROWS: 50_000}
+_LIBRARY_DEFAULTS = {MAX_BROADCAST_ROWS: 200_000, MAX_BROADCAST_BYTES: 64 << 20, MIN_SEGMENT_ROWS: 50_000}
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

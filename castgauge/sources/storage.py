@@ -49,6 +49,12 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_parquet(frame: DataFrame, path: str, folder_per: str | None = None) -> DataFrame:
     """Write a frame to a new folder, which ends up with a `_SUCCESS` marker, and return a scan of it.
 
