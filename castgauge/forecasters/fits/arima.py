@@ -1,8 +1,9 @@
 """Seasonal ARIMA with automatic orders.
 
 Differences are chosen as in Hyndman and Khandakar (2008): a seasonal one by the strength of the season, an ordinary one
-by the KPSS test. Models are fitted by conditional least squares. Given the moving-average weights, which come from a
-grid, that is a linear regression, so all candidates of all series are solved at once and compared by AICc.
+by the KPSS test. Models are fitted by conditional least squares. Given the moving-average weights, that is a linear
+regression, so all candidates of all series are solved at once and compared by AICc. The search starts on a grid of low
+orders. Each series then moves its weights in ever finer steps, and takes higher orders where they lower its AICc.
 """
 
 from itertools import product
@@ -16,7 +17,10 @@ _STRONG_SEASON = 0.64
 _KPSS_5_PERCENT = 0.463
 _MA_WEIGHTS = (0.0, -0.9, -0.6, -0.3, 0.4)
 _SEASONAL_MA_WEIGHTS = (0.0, -0.8, -0.45)
-_MAX_AR_ORDER = 2
+_REFINEMENTS = (0.2, 0.1, 0.04)
+_MAX_MA_WEIGHT = 0.98
+_GRID_AR_ORDER = 2
+_MAX_AR_ORDER = 5
 _MAX_AR_MASS = 0.99
 _RIDGE = 1e-9
 
@@ -64,7 +68,10 @@ def _recur(values: np.ndarray, weight: np.ndarray | float, lag: int) -> np.ndarr
 
 
 class _Arma(NamedTuple):
-    """Per series: the weight of each AR lag, the constant, the ordinary and seasonal MA weight, and the residuals."""
+    """Per series: the weight of each AR lag, the constant, the MA weights and the residuals.
+
+    The moving average is a product of three factors, two at lag 1 and one at the season, with a weight for each.
+    """
 
     ar: np.ndarray
     constant: np.ndarray
@@ -72,24 +79,41 @@ class _Arma(NamedTuple):
     residuals: np.ndarray
 
 
-def _regressor_choices(n_lags: int, with_constant: bool) -> np.ndarray:
+def _regressor_choices(n_lags: int, max_order: int, with_constant: bool) -> np.ndarray:
     """One row of 0 and 1 per candidate, over the ordinary AR lags, the seasonal lag if there is one, and a constant."""
-    ordinary = [[1] * order + [0] * (_MAX_AR_ORDER - order) for order in range(_MAX_AR_ORDER + 1)]
-    seasonal = [[0], [1]] if n_lags > _MAX_AR_ORDER else [[]]
+    ordinary = [[1] * order + [0] * (max_order - order) for order in range(max_order + 1)]
+    seasonal = [[0], [1]] if n_lags > max_order else [[]]
     constant = [[0], [1]] if with_constant else [[0]]
     return np.array([np.concatenate(parts) for parts in product(ordinary, seasonal, constant)], dtype=float)
 
 
-def _best_arma(series: np.ndarray, season: int, ar_lags: list[int], with_constant: bool) -> _Arma:
+def _ar_lags(max_order: int, season: int, length: int) -> list[int]:
+    return [*range(1, max_order + 1), *([season] if 1 < season < length else [])]
+
+
+def _search(series: np.ndarray, season: int, max_order: int, with_constant: bool) -> _Arma:
+    grid = np.array(list(product(_MA_WEIGHTS, [0.0], _SEASONAL_MA_WEIGHTS if season > 1 else [0.0])))
+    model = _best_arma(series, season, grid[None], min(max_order, _GRID_AR_ORDER), with_constant)
+    axes = np.eye(3)[: 3 if season > 1 else 2]
+    moves = np.vstack([np.zeros(3), axes, -axes])
+    for step in _REFINEMENTS:
+        nearby = (model.ma[:, None] + step * moves).clip(-_MAX_MA_WEIGHT, _MAX_MA_WEIGHT).round(6)
+        model = _best_arma(series, season, nearby, max_order, with_constant)
+    return model
+
+
+def _best_arma(series: np.ndarray, season: int, ma: np.ndarray, max_order: int, with_constant: bool) -> _Arma:
     """Arrays in here are indexed by series, then MA candidate, then choice of regressors."""
     count, length = series.shape
-    seasonal_weights = np.array(_SEASONAL_MA_WEIGHTS if season > 1 else [0.0])
-    ma = np.array(list(product(_MA_WEIGHTS, seasonal_weights)))
-    choices = _regressor_choices(len(ar_lags), with_constant)
+    ma = np.broadcast_to(ma, (count, *ma.shape[1:]))
+    ar_lags = _ar_lags(max_order, season, length)
+    choices = _regressor_choices(len(ar_lags), max_order, with_constant)
 
     def without_ma(rows: np.ndarray) -> np.ndarray:
-        ordinary = _recur(rows[:, None], -np.array(_MA_WEIGHTS)[:, None], 1)
-        return _recur(ordinary[:, :, None], -seasonal_weights[:, None], season).reshape(len(rows), len(ma), length)
+        rows = rows[:, None] + np.zeros((*ma.shape[:2], 1))
+        for factor, lag in enumerate((1, 1, season)):
+            rows = _recur(rows, -ma[:, :, factor, None], lag) if ma[:, :, factor].any() else rows
+        return rows
 
     # Undoing the moving average on the regressors and the series alike leaves an ordinary regression. Lags that
     # reach back before the start read the series' mean if the model has a constant, and otherwise 0.
@@ -107,14 +131,14 @@ def _best_arma(series: np.ndarray, season: int, ar_lags: list[int], with_constan
 
     sse = np.maximum(gram[..., -1, -1] - (weights * moments).sum(axis=-1), 0)
     may_explode = np.abs(weights[..., :-1]).sum(axis=-1) > _MAX_AR_MASS
-    n_parameters = 1 + (ma != 0).sum(axis=1)[:, None] + choices.sum(axis=1)
+    n_parameters = 1 + (ma != 0).sum(axis=2, keepdims=True) + choices.sum(axis=1)
     criterion = aicc(np.where(may_explode, np.inf, sse), length, n_parameters)
     best_ma, best_choice = np.unravel_index(criterion.reshape(count, -1).argmin(axis=1), criterion.shape[1:])
 
     weights = weights[np.arange(count), best_ma, best_choice]
     filtered = filtered[np.arange(count), best_ma]
     residuals = filtered[:, -1] - (weights[:, :, None] * filtered[:, :-1]).sum(axis=1)
-    return _Arma(weights[:, :-1], weights[:, -1:], ma[best_ma], residuals)
+    return _Arma(weights[:, :-1], weights[:, -1:], ma[np.arange(count), best_ma], residuals)
 
 
 def _continue(model: _Arma, series: np.ndarray, season: int, ar_lags: list[int], horizon: int) -> np.ndarray:
@@ -124,8 +148,8 @@ def _continue(model: _Arma, series: np.ndarray, season: int, ar_lags: list[int],
     paths[0, :, :length] = series
     shocks[0, :, :length] = model.residuals
     shocks[1, :, length] = 1.0
-    shocks += model.ma[:, :1] * _shifted(shocks, 1)
-    shocks += model.ma[:, 1:] * _shifted(shocks, season)
+    for factor, lag in enumerate((1, 1, season)):
+        shocks += model.ma[:, factor, None] * _shifted(shocks, lag)
     shocks[0] += model.constant
     for time in range(length, length + horizon):
         paths[..., time] = shocks[..., time] + (model.ar * paths[..., time - np.array(ar_lags)]).sum(axis=-1)
@@ -141,8 +165,9 @@ def _fit_differenced(
     for lag in difference_lags:
         stages.append(stages[-1][:, lag:] - stages[-1][:, :-lag])
     series = stages.pop()
-    ar_lags = [*range(1, _MAX_AR_ORDER + 1), *([season] if _MAX_AR_ORDER < season < series.shape[1] else [])]
-    model = _best_arma(series, season, ar_lags, with_constant=len(difference_lags) < 2)
+    max_order = min(_MAX_AR_ORDER, max(_GRID_AR_ORDER, series.shape[1] // 8))
+    ar_lags = _ar_lags(max_order, season, series.shape[1])
+    model = _search(series, season, max_order, with_constant=len(difference_lags) < 2)
 
     forecast, response = _continue(model, series, season, ar_lags, horizon)
     for lag, stage in zip(reversed(difference_lags), reversed(stages)):
@@ -151,7 +176,7 @@ def _fit_differenced(
     deviations = np.sqrt((model.residuals**2).mean(axis=1, keepdims=True) * np.cumsum(response**2, axis=1))
 
     def form(ar: list[bool], ma: list[bool]) -> str:
-        ordinary = f"ARIMA({sum(ar[:_MAX_AR_ORDER])},{d:d},{ma[0]:d})"
-        return ordinary if season == 1 else f"{ordinary}({sum(ar[_MAX_AR_ORDER:])},{seasonal_d:d},{ma[1]:d})[{season}]"
+        ordinary = f"ARIMA({sum(ar[:max_order])},{d:d},{sum(ma[:2])})"
+        return ordinary if season == 1 else f"{ordinary}({sum(ar[max_order:])},{seasonal_d:d},{ma[2]:d})[{season}]"
 
     return list(map(form, (model.ar != 0).tolist(), (model.ma != 0).tolist())), forecast, deviations

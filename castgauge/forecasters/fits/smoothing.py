@@ -1,8 +1,10 @@
-"""The exponential smoothing family. Each fit runs a grid of candidates over all series in one pass through time.
+"""The exponential smoothing family. Each fit runs a grid of candidates over all series in one pass through time, and
+then closes in on each series' best weights with finer grids of its own.
 
 Every function returns, per series, the chosen `form`, the `forecast` and its standard `deviations`.
 """
 
+from collections.abc import Callable
 from itertools import product
 
 import numpy as np
@@ -22,6 +24,21 @@ _CES_IMAGINARY = (0.98, 0.995, 0.999, 1.0, 1.001, 1.005, 1.02)
 
 _START_POINTS = 10
 
+# By how much each finer grid moves the log-odds of a weight.
+_REFINEMENTS = (0.6, 0.2)
+
+
+def _refined(weights: np.ndarray, squared_errors: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Better weights in [0, 1) near the given ones (weights x series), with a last axis of length 1. A 0 stays 0."""
+    moves = np.array(list(product((0, -1, 1), repeat=len(weights)))).T[:, None]
+    weights = weights[:, :, None]
+    for step in _REFINEMENTS:
+        odds = weights / (1 - weights) * np.exp(step * moves)
+        candidates = odds / (1 + odds)
+        best = np.nan_to_num(squared_errors(candidates), nan=np.inf).argmin(axis=1)
+        weights = np.take_along_axis(candidates, best[None, :, None], axis=2)
+    return weights
+
 
 def _start_level(values: np.ndarray, trend: np.ndarray | float) -> np.ndarray:
     """The level just before the first point, from the mean of the first few (series x candidates)."""
@@ -32,7 +49,7 @@ def _start_level(values: np.ndarray, trend: np.ndarray | float) -> np.ndarray:
 def _deviations(sse: np.ndarray, length: int, echoes: np.ndarray) -> np.ndarray:
     """Forecast deviations, given how strongly an error carries over to each of the following `horizon` steps."""
     carried = np.cumsum(echoes**2, axis=1) - echoes**2
-    return np.sqrt(sse[:, None] / (length - 1) * (1 + carried))
+    return np.sqrt(sse / (length - 1) * (1 + carried))
 
 
 def fit_ets(values: np.ndarray, season: int, horizon: int) -> dict:
@@ -41,36 +58,43 @@ def fit_ets(values: np.ndarray, season: int, horizon: int) -> dict:
     count, length = values.shape
     season = season if length >= season else 1
     grid = list(product(_LEVEL_WEIGHTS, _TRENDS, _SEASONS if season > 1 else _SEASONS[:1]))
-    alpha, beta, damping, gamma, seasonal = np.array(
-        [(a, a * t[1], t[2], (1 - a) * s[1], s[0] != "N") for a, t, s in grid]
-    ).T
-
+    *weights, damping, seasonal = np.array([(a, t[1], s[1], t[2], s[0] != "N") for a, t, s in grid]).T
     profile, season_size, _ = fit_season(values, season)
     adjusted = values - profile[:, np.arange(length) % season]
-    seasons = profile.T[:, :, None] * seasonal
-    trend = slope(adjusted)[:, None] * (damping > 0)
-    level = _start_level(adjusted, trend)
-    sse = np.zeros((count, len(grid)))
-    for time in range(length):
-        trend *= damping
-        level += trend
-        error = values[:, time, None] - level - seasons[time % season]
-        sse += error * error
-        level += alpha * error
-        trend += beta * error
-        seasons[time % season] += gamma * error
-
-    n_parameters = 2 + (damping > 0) + (beta > 0) + (damping % 1 > 0) + (gamma > 0) + seasonal * season_size[:, None]
-    rows = np.arange(count)
-    best = aicc(sse, length, n_parameters).argmin(axis=1)
+
+    def gains(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return weights[0], weights[0] * weights[1], (1 - weights[0]) * weights[2]
+
+    def smooth(weights: np.ndarray, damping: np.ndarray, seasonal: np.ndarray) -> tuple[np.ndarray, ...]:
+        alpha, beta, gamma = gains(weights)
+        sse = np.zeros((count, alpha.shape[-1]))
+        seasons = profile.T[:, :, None] * (seasonal + sse)
+        trend = slope(adjusted)[:, None] * (damping > 0) + sse
+        level = _start_level(adjusted, trend)
+        for time in range(length):
+            trend *= damping
+            level += trend
+            error = values[:, time, None] - level - seasons[time % season]
+            sse += error * error
+            level += alpha * error
+            trend += beta * error
+            seasons[time % season] += gamma * error
+        return sse, level, trend, seasons
+
+    n_weights = np.count_nonzero(weights, axis=0)
+    n_parameters = 1 + n_weights + (damping > 0) + (damping % 1 > 0) + seasonal * season_size[:, None]
+    best = aicc(smooth(weights, damping, seasonal)[0], length, n_parameters).argmin(axis=1)
+    damping, seasonal = damping[best, None], seasonal[best, None]
+    weights = _refined(np.array(weights)[:, best], lambda candidates: smooth(candidates, damping, seasonal)[0])
+    sse, level, trend, seasons = smooth(weights, damping, seasonal)
+
+    alpha, beta, gamma = gains(weights)
     steps = np.arange(1, horizon + 1)
-    reach = np.cumsum(damping[best, None] ** steps, axis=1)
-    coming_seasons = seasons[:, rows, best].T[:, (length + steps - 1) % season]
-    echoes = alpha[best, None] + beta[best, None] * reach + gamma[best, None] * (steps % season == 0)
+    reach = np.cumsum(damping**steps, axis=1)
     return {
         "form": [f"ETS(A,{grid[index][1][0]},{grid[index][2][0]})" for index in best],
-        "forecast": level[rows, best, None] + trend[rows, best, None] * reach + coming_seasons,
-        "deviations": _deviations(sse[rows, best], length, echoes),
+        "forecast": level + trend * reach + seasons[(length + steps - 1) % season, :, 0].T,
+        "deviations": _deviations(sse, length, alpha + beta * reach + gamma * (steps % season == 0)),
     }
 
 
@@ -81,62 +105,70 @@ def _season_names(factor: np.ndarray, shift: np.ndarray) -> np.ndarray:
 def fit_theta(values: np.ndarray, season: int, horizon: int) -> dict:
     """The Theta method as simple exponential smoothing with drift (Hyndman and Billah, 2003), with theta optimised."""
     require_length(values)
-    count, length = values.shape
+    length = values.shape[1]
     factor, shift = seasonal_adjustment(values, season, horizon)
     adjusted = (values - shift[:, :length]) / factor[:, :length]
     alpha, share = np.array(list(product(_LEVEL_WEIGHTS, _TREND_SHARES))).T
 
-    drift = slope(adjusted)[:, None] * share
-    level = _start_level(adjusted, drift)
-    sse = np.zeros((count, len(alpha)))
-    for time in range(length):
-        level += drift
-        error = adjusted[:, time, None] - level
-        sse += error * error
-        level += alpha * error
-
-    rows = np.arange(count)
-    best = aicc(sse, length, 2 + share).argmin(axis=1)
-    line = level[rows, best, None] + drift[rows, best, None] * np.arange(1, horizon + 1)
-    echoes = np.repeat(alpha[best, None], horizon, axis=1)
+    def smooth(alpha: np.ndarray, drift: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        level = _start_level(adjusted, drift) + np.zeros_like(alpha)
+        sse = np.zeros_like(level)
+        for time in range(length):
+            level += drift
+            error = adjusted[:, time, None] - level
+            sse += error * error
+            level += alpha * error
+        return sse, level
+
+    rise = slope(adjusted)[:, None]
+    best = aicc(smooth(alpha, rise * share)[0], length, 2 + share).argmin(axis=1)
+    drift = rise * share[best, None]
+    (alpha,) = _refined(alpha[None, best], lambda candidates: smooth(candidates[0], drift)[0])
+    sse, level = smooth(alpha, drift)
+    line = level + drift * np.arange(1, horizon + 1)
+    echoes = np.repeat(alpha, horizon, axis=1)
     thetas = 1 / (1 - share[best])
     return {
         "form": [f"Theta({theta:g}, season={name})" for theta, name in zip(thetas, _season_names(factor, shift))],
         "forecast": line * factor[:, length:] + shift[:, length:],
-        "deviations": _deviations(sse[rows, best], length, echoes) * factor[:, length:],
+        "deviations": _deviations(sse, length, echoes) * factor[:, length:],
     }
 
 
 def fit_ces(values: np.ndarray, season: int, horizon: int) -> dict:
     """Complex exponential smoothing (Svetunkov, Kourentzes and Ord, 2022)."""
     require_length(values)
-    count, length = values.shape
+    length = values.shape[1]
     factor, shift = seasonal_adjustment(values, season, horizon)
     adjusted = (values - shift[:, :length]) / factor[:, :length]
     real, imaginary = np.array(list(product(_CES_REAL, _CES_IMAGINARY))).T
 
-    level = _start_level(adjusted, np.zeros(len(real)))
-    potential = level / real
-    sse = np.zeros_like(level)
-    path = []
-    for time in range(length + horizon):
-        if time < length:
-            error = adjusted[:, time, None] - level
-        else:
-            error = 0.0
-            path.append(level)
-        sse += error * error
-        level, potential = (
-            level - (1 - imaginary) * potential + (real - imaginary) * error,
-            level + (1 - real) * potential + (real + imaginary) * error,
-        )
-
-    rows = np.arange(count)
-    best = aicc(sse, length, 2 + (imaginary != 1)).argmin(axis=1)
-    echoes = np.repeat((real - imaginary)[best, None], horizon, axis=1)
-    names = _season_names(factor, shift)
+    def smooth(real: np.ndarray, imaginary: np.ndarray, further_steps: int = 0) -> tuple[np.ndarray, list]:
+        level = _start_level(adjusted, np.zeros_like(real))
+        potential = level / real
+        sse = np.zeros_like(level)
+        path = []
+        for time in range(length + further_steps):
+            if time < length:
+                error = adjusted[:, time, None] - level
+            else:
+                error = 0.0
+                path.append(level)
+            sse += error * error
+            level, potential = (
+                level - (1 - imaginary) * potential + (real - imaginary) * error,
+                level + (1 - real) * potential + (real + imaginary) * error,
+            )
+        return sse, path
+
+    best = aicc(smooth(real, imaginary)[0], length, 2 + (imaginary != 1)).argmin(axis=1)
+    imaginary = imaginary[best, None]
+    (real,) = 1 + _refined(real[None, best] - 1, lambda candidates: smooth(1 + candidates[0], imaginary)[0])
+    sse, path = smooth(real, imaginary, horizon)
+    echoes = np.repeat(real - imaginary, horizon, axis=1)
+    forms = zip(real[:, 0], imaginary[:, 0], _season_names(factor, shift))
     return {
-        "form": [f"CES({real[index]:g}+{imaginary[index]:g}i, season={name})" for index, name in zip(best, names)],
-        "forecast": np.array(path)[:, rows, best].T * factor[:, length:] + shift[:, length:],
-        "deviations": _deviations(sse[rows, best], length, echoes) * factor[:, length:],
+        "form": [f"CES({a:.3g}+{b:g}i, season={name})" for a, b, name in forms],
+        "forecast": np.hstack(path) * factor[:, length:] + shift[:, length:],
+        "deviations": _deviations(sse, length, echoes) * factor[:, length:],
     }

@@ -16,26 +16,17 @@ from castgauge.forecasters.fits.smoothing import fit_ces, fit_ets, fit_theta
 from castgauge.functions import arrays, baselines
 from castgauge.operators.postprocessing import median_quantiles
 
-DEFAULT_MAX_SEASON = 200
 FALLBACK_FORM = "seasonal naive"
 
 
 class Fitted(LocalForecaster):
-    """A fitted model with normal quantiles. It adds its `form`, and `fell_back` where the seasonal naive stood in.
-
-    Seasons longer than `max_season` are not modelled, since each place in a season is a parameter.
-    """
+    """A fitted model with normal quantiles. It adds its `form`, and `fell_back` where the seasonal naive stood in."""
 
     fit: ClassVar[BatchFunction]
 
-    def __init__(self, max_context: int | None = DEFAULT_MAX_CONTEXT, max_season: int = DEFAULT_MAX_SEASON):
-        super().__init__(max_context)
-        self.max_season = max_season
-
     def model(self) -> Column:
-        season = F.when(F.col("seasonality") <= self.max_season, F.col("seasonality")).otherwise(1)
         fields = "form string, forecast array<double>, deviations array<double>"
-        return in_batches(type(self).fit, fields, F.col("context"), season, F.col("horizon"))
+        return in_batches(type(self).fit, fields, F.col("context"), F.col("seasonality"), F.col("horizon"))
 
     def outputs(self, model: Column) -> dict[str, Column]:
         fell_back = ~arrays.all_finite(F.concat(model["forecast"], model["deviations"]))
@@ -88,9 +79,9 @@ class StatisticalEnsemble(Committee):
 
     name = "statistical_ensemble"
 
-    def __init__(self, max_context: int | None = DEFAULT_MAX_CONTEXT, max_season: int = DEFAULT_MAX_SEASON):
-        kinds = {"ets": AutoEts, "arima": AutoArima, "theta": AutoTheta, "ces": AutoCes}
-        super().__init__({name: kind(max_season=max_season) for name, kind in kinds.items()}, max_context)
+    def __init__(self, max_context: int | None = DEFAULT_MAX_CONTEXT):
+        members = {"ets": AutoEts(), "arima": AutoArima(), "theta": AutoTheta(), "ces": AutoCes()}
+        super().__init__(members, max_context)
 
     def combine(self, forecasts: Column, quantiles: Column) -> dict[str, Column]:
         each = {name: forecasts[place] for place, name in enumerate(self.members)}
