@@ -7,18 +7,20 @@ from typing import Any
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from castgauge.functions import arrays
 from castgauge.functions.numbers import comparable, defined, divide, whole_times
-from castgauge.functions.text import texts
 from castgauge.operators import ranking
 from castgauge.operators import summaries as summary_ops
 from castgauge.operators.error_matrix import (
     Bootstrap,
     ErrorMatrix,
+    Rule,
     Statistic,
-    model_names,
     model_statistics,
+    numbered_models,
     pair_statistics,
 )
+from castgauge.operators.joins import lookup_join
 from castgauge.sources.schemas import SETUP_COLUMNS
 from castgauge.sources.storage import materialize
 
@@ -73,20 +75,19 @@ class Results:
         """Each model's win rate and skill score, or other `statistics` of its relative errors, with intervals."""
         matrix = ErrorMatrix.of(self.relative, "relative_error", F.lit(1.0))
         cells = matrix.estimate(statistics or model_statistics(), bootstrap)
-        return cells.select(matrix.model_at(F.col("cell")).alias("model_name"), *cells.columns[1:])
+        return matrix.named(cells, F.col("cell"), "model_name").drop("cell")
+
+    def rule_intervals(self, rule: Rule, bootstrap: Bootstrap) -> DataFrame:
+        """The figures that any rule gives each model from the relative errors of all, with intervals."""
+        return ErrorMatrix.of(self.relative, "relative_error", F.lit(1.0)).apply_rule(rule, bootstrap)
 
     def head_to_head(self, bootstrap: Bootstrap | None = None) -> DataFrame:
         """Win rate and skill score of every ordered pair of models, with the models in order of mean rank."""
         rules = self.comparison
         matrix = ErrorMatrix.of(rules.with_counted(rules.results(self.latest)), "error", F.col("baseline_error"))
         cells = matrix.estimate(pair_statistics(rules.min_relative_error, rules.max_relative_error), bootstrap)
-        cell = F.col("cell")
-        n_models = len(matrix.models)
-        pairs = cells.select(
-            matrix.model_at(whole_times(cell, n_models)).alias("model_1"),
-            matrix.model_at(cell % n_models).alias("model_2"),
-            *cells.columns[1:],
-        )
+        pairs = matrix.named(cells, F.col("cell") % matrix.n_models, "model_2")
+        pairs = matrix.named(pairs, whole_times(F.col("cell"), matrix.n_models), "model_1").drop("cell")
         # A model's mean rank is one half plus the sum of its losing rates against all models, itself included.
         ranks = {
             "_rank_1": comparable(F.sum(1 - F.col("win_rate")).over(Window.partitionBy("model_1"))),
@@ -104,16 +105,21 @@ def error_table(
 ) -> DataFrame:
     """One row per setup with the `row_columns` that describe it, and a column of errors for each model.
 
-    With a `baseline`, errors are divided by that model's.
+    With a `baseline`, errors are divided by that model's. Without `models`, all get a column, as far as Spark's own
+    bound on the width of a pivot table allows.
     """
     if unknown := [name for name in row_columns if name not in SETUP_COLUMNS]:
         raise ValueError(f"{unknown} are not setup columns")
-    models = model_names(summaries) if models is None else list(models)
+    if models is None:
+        most = int(summaries.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+        models = sorted(row[0] for row in summaries.select("model_name").distinct().take(most + 1))
+        if len(models) > most:
+            raise ValueError("There are more models than spark.sql.pivotMaxValues; choose some of them, or raise that")
     model = F.col("model_name")
     error = defined(F.col(metric).cast("double"))
     if baseline is not None:
         error = divide(error, summary_ops.value_of_model(baseline, error))
-    chosen = summary_ops.standing_summaries(summaries).withColumn("_error", error).where(model.isin(models))
+    chosen = summary_ops.standing_summaries(summaries).withColumn("_error", error).where(model.isin(list(models)))
     columns = [F.max(F.when(model == name, F.col("_error"))).alias(name) for name in models]
     described = [F.min(name).alias(name) for name in row_columns]
     return chosen.groupBy("setup_key", "setup_id").agg(*described, *columns).drop("setup_key")
@@ -124,11 +130,15 @@ def lacking_results(summaries: DataFrame, metric: str, described_by: Sequence[st
 
     Each setup lists only the models that it lacks, so the full grid of setups and models is never built.
     """
-    setups = summary_ops.standing_summaries(summaries).groupBy("setup_key", "setup_id", *described_by)
-    setups = setups.agg(
-        F.collect_list("model_name").alias("ran"),
-        F.collect_list(F.when(defined(metric).isNotNull(), F.col("model_name"))).alias("succeeded"),
+    latest = summary_ops.standing_summaries(summaries).select("setup_id", "model_name", metric, *described_by)
+    models = numbered_models(summaries)
+    setups = lookup_join(latest, models, ["model_name"], ["setup_id"]).groupBy("setup_id", *described_by)
+    lacking = F.create_map(
+        F.lit("absent"),
+        F.array_except(arrays.positions(F.lit(models.count())), F.collect_list("model")),
+        F.lit("failed"),
+        F.collect_list(F.when(defined(metric).isNull(), F.col("model"))),
     )
-    lacking = setups.withColumn("model_name", F.explode(F.array_except(texts(model_names(summaries)), "succeeded")))
-    reason = F.when(F.array_contains("ran", F.col("model_name")), "failed").otherwise("absent")
-    return lacking.select("setup_id", "model_name", *described_by, reason.alias("reason"))
+    by_reason = setups.agg(lacking.alias("lacking")).select("setup_id", *described_by, F.explode("lacking"))
+    pairs = by_reason.select("setup_id", *described_by, F.col("key").alias("reason"), F.explode("value").alias("model"))
+    return lookup_join(pairs, models, ["model"], ["setup_id"]).select("setup_id", "model_name", *described_by, "reason")

@@ -1,12 +1,14 @@
 """Statistics over the setups-by-models matrix of errors, with bootstrap intervals.
 
-Each statistic is the mean over setups of a term per *cell* (a model, or a pair of models). A task turns its own setups
+Models stay rows of a table, and the matrix knows them only by their numbers there, so there may be any number of them.
+
+A `Statistic` is the mean over setups of a term per *cell* (a model, or a pair of models). A task turns its own setups
 into one partial sum per cell and resample, so neither the pairs within a setup nor the resampled setups ever become
-rows.
+rows. A `Rule` may be anything else; it is handed the resampled rows.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -16,26 +18,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castgauge.functions.numbers import defined, whole_times
-from castgauge.functions.text import texts
+from castgauge.operators.joins import lookup_join
 from castgauge.operators.ordered import with_position
+from castgauge.session import task_count
 from castgauge.sources.storage import materialize
 
-# A matrix row has one entry per model, and head-to-head results have one row per pair of them.
-MAX_MODELS = 5_000
 BLOCK_SETUPS = 8192
 
-_TERMS_PER_CHUNK = 4_000_000
+_TERMS_AT_ONCE = 4_000_000
+_CELLS_PER_TASK = 16_384
+_RESAMPLES_PER_TASK = 125
+
+# From rows of `resample`, `setup_id`, `model_name`, `error` and `weight` (how often the resample drew the setup) to a
+# row per `resample` and `model_name` with a column for each figure.
+Rule = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Statistic:
-    """`terms` maps errors (setups x models) to terms (setups x cells); `finish` turns a mean term into the value."""
+    """`terms` maps errors (setups x models) to terms of that shape; `finish` turns a mean term into the value."""
 
     name: str
-    terms: Callable[[np.ndarray], np.ndarray]
+    terms: Callable[..., np.ndarray]
     finish: Callable[[Column], Column] = lambda mean: mean
 
 
+@dataclass(frozen=True)
+class PairStatistic(Statistic):
+    """A statistic of ordered pairs. `terms` takes the first and the second model's errors, as arrays that broadcast."""
+
+
 @dataclass(frozen=True)
 class Bootstrap:
     """How many times to resample the setups with replacement, and how much of the outcomes an interval covers."""
@@ -48,11 +60,19 @@ class Bootstrap:
         if self.n_resamples < 1 or not 0 < self.level < 1:
             raise ValueError("A bootstrap needs at least one resample and a level strictly between 0 and 1")
 
+    def bounds(self, name: str, outcome: Column) -> list[Column]:
+        """Aggregates over the resamples: the percentile bounds `<name>_lower` and `<name>_upper` of an outcome."""
+        tails = {"lower": (1 - self.level) / 2, "upper": (1 + self.level) / 2}
+        return [F.percentile(outcome, share).alias(f"{name}_{side}") for side, share in tails.items()]
+
 
-def _duels(errors: np.ndarray) -> np.ndarray:
-    own = errors[:, :, None]
-    other = errors[:, None, :]
-    return (own < other) + 0.5 * (own == other)
+def _win_shares(errors: np.ndarray) -> np.ndarray:
+    """The share of a setup's other models that each model beats, a tie counting half; from ranks, not from pairs."""
+    ahead = [
+        np.searchsorted(ordered, row) + np.searchsorted(ordered, row, "right") - 1
+        for ordered, row in zip(np.sort(errors), errors)
+    ]
+    return 1 - np.array(ahead) / np.float64(2 * (errors.shape[1] - 1))
 
 
 def _skill(mean_log_ratio: Column) -> Column:
@@ -61,27 +81,23 @@ def _skill(mean_log_ratio: Column) -> Column:
 
 def model_statistics() -> list[Statistic]:
     """Win rate and skill score of each model, for a matrix of clipped relative errors."""
-    win_rate = Statistic("win_rate", lambda errors: (_duels(errors).sum(axis=2) - 0.5) / (errors.shape[1] - 1))
-    return [win_rate, Statistic("skill_score", np.log, _skill)]
+    return [Statistic("win_rate", _win_shares), Statistic("skill_score", np.log, _skill)]
 
 
 def pair_statistics(min_ratio: float | None, max_ratio: float | None) -> list[Statistic]:
     """Win rate and skill score of each ordered pair of models, for a matrix of plain errors."""
 
-    def log_ratios(errors: np.ndarray) -> np.ndarray:
-        own = errors[:, :, None]
-        other = errors[:, None, :]
+    def log_ratios(own: np.ndarray, other: np.ndarray) -> np.ndarray:
         return np.log(np.clip(np.where(own == other, 1.0, own / (other + 0.0)), min_ratio, max_ratio))
 
-    return [Statistic("win_rate", _duels), Statistic("skill_score", log_ratios, _skill)]
+    win_rate = PairStatistic("win_rate", lambda own, other: (own < other) + 0.5 * (own == other))
+    return [win_rate, PairStatistic("skill_score", log_ratios, _skill)]
 
 
-def model_names(rows: DataFrame) -> list[str]:
-    """The distinct model names, in order. Refuses more than `MAX_MODELS`."""
-    names = sorted(row[0] for row in rows.select("model_name").distinct().take(MAX_MODELS + 1))
-    if len(names) > MAX_MODELS:
-        raise ValueError(f"Cannot lay out more than {MAX_MODELS} models side by side; compare a selection of them")
-    return names
+def numbered_models(rows: DataFrame) -> DataFrame:
+    """The distinct `model_name`s, each with its number `model` from 0 in the order of names."""
+    names = materialize(rows.select("model_name").distinct(), "models")
+    return materialize(with_position(names, ["model_name"]).withColumnRenamed("position", "model"), "numbered-models")
 
 
 def draws_in_block(block: int, n_setups: int, block_setups: int, bootstrap: Bootstrap) -> np.ndarray:
@@ -101,91 +117,149 @@ def draws_in_block(block: int, n_setups: int, block_setups: int, bootstrap: Boot
     return draws
 
 
-def _partial_sums(
-    rows: pa.RecordBatch | pa.Table, weights: np.ndarray, terms: dict[str, Callable[[np.ndarray], np.ndarray]]
-) -> dict[str, np.ndarray]:
-    """The weighted sum of each statistic's terms, per row of `weights` (resamples x setups) and cell."""
-    errors = np.stack(rows["errors"].to_numpy(zero_copy_only=False))
-    chunk = max(1, _TERMS_PER_CHUNK // errors.shape[1] ** 2)
-    parts = [slice(start, start + chunk) for start in range(0, len(errors), chunk)]
-    with np.errstate(all="ignore"):
-        sums = {
-            name: sum(weights[:, part] @ term(errors[part]).reshape(len(errors[part]), -1) for part in parts)
-            for name, term in terms.items()
-        }
-    resample, cell = np.indices(next(iter(sums.values())).shape, dtype=np.int32).reshape(2, -1)
-    drawn = weights.sum(axis=1)[resample]
-    return {"resample": resample, "cell": cell, "drawn": drawn, **{name: found.ravel() for name, found in sums.items()}}
+@dataclass(frozen=True)
+class _Resampling:
+    """Resamples of numbered setups, which tasks draw by block of setups and by share of the resamples."""
+
+    bootstrap: Bootstrap
+    n_setups: int
+    block_setups: int
+
+    def apply(self, rows: DataFrame, keys: Sequence[str], function: Callable[..., dict], schema: str) -> DataFrame:
+        """Call `function(setups, resample numbers, weights by resample and setup)` for each block, share and key."""
 
+        def of_block(key: tuple[pa.Scalar, ...], setups: pa.Table) -> pa.Table:
+            block, first, size = key[0].as_py(), key[1].as_py(), setups.num_rows
+            draws = draws_in_block(block, self.n_setups, self.block_setups, self.bootstrap)
+            draws = draws[first : first + _RESAMPLES_PER_TASK]
+            generator = np.random.default_rng([self.bootstrap.seed, block, block + 1, first + 1])
+            weights = np.array([np.bincount(generator.integers(size, size=n), minlength=size) for n in draws])
+            return pa.table(function(setups.sort_by("setup_id"), first + np.arange(len(draws)), weights))
 
-def _partial_schema(statistics: Sequence[Statistic]) -> str:
-    return "resample int, cell int, drawn double, " + ", ".join(f"{s.name} double" for s in statistics)
+        firsts = F.sequence(F.lit(0), F.lit(self.bootstrap.n_resamples - 1), F.lit(_RESAMPLES_PER_TASK))
+        work = rows.select("*", whole_times(F.col("position"), self.block_setups).alias("block"), F.explode(firsts).alias("first"))
+        keys = ["block", "first", *keys]
+        return work.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys).applyInArrow(of_block, schema)
 
 
-def _finished(partials: DataFrame, statistics: Sequence[Statistic]) -> DataFrame:
-    values = [defined(s.finish(F.sum(s.name) / F.sum("drawn"))).alias(s.name) for s in statistics]
-    return partials.groupBy("cell", "resample").agg(*values).drop("resample")
+@dataclass(frozen=True)
+class _Sums:
+    """The weighted sums of some statistics' terms. Pairs are split into parts of `models_per_part` first models."""
+
+    terms: dict[str, Callable[..., np.ndarray]]
+    models_per_part: int | None
+
+    def __call__(self, rows: pa.RecordBatch | pa.Table, resamples: np.ndarray, weights: np.ndarray) -> dict:
+        errors = np.stack(rows["errors"].to_numpy(zero_copy_only=False))
+        first_model = rows["first_model"][0].as_py()
+        step = max(1, _TERMS_AT_ONCE // (errors.shape[1] * (self.models_per_part or 1)))
+
+        def terms_of(term: Callable[..., np.ndarray], chunk: np.ndarray) -> np.ndarray:
+            if self.models_per_part is None:
+                return term(chunk)
+            own = chunk[:, first_model : first_model + self.models_per_part, None]
+            return term(own, chunk[:, None, :]).reshape(len(chunk), -1)
+
+        with np.errstate(all="ignore"):
+            starts = range(0, len(errors), step)
+            sums = {
+                name: sum(weights[:, at : at + step].astype(float) @ terms_of(term, errors[at : at + step]) for at in starts)
+                for name, term in self.terms.items()
+            }
+        resample, cell = np.indices(next(iter(sums.values())).shape).reshape(2, -1)
+        keys = {"resample": resamples[resample], "cell": cell + first_model * errors.shape[1]}
+        return keys | {"drawn": weights.sum(axis=1)[resample]} | {name: found.ravel() for name, found in sums.items()}
 
 
 @dataclass(frozen=True)
 class ErrorMatrix:
-    """One row per setup with `errors`, a list that has one entry for each of `models`."""
+    """One row per `setup_id` with `errors`, a list that has one entry for each of the `numbered_models`."""
 
     rows: DataFrame
-    models: list[str]
+    models: DataFrame
+    n_models: int
 
     @classmethod
     def of(cls, results: DataFrame, error: str, otherwise: Column) -> Self:
         """Lay out a column of the `counted` results; a model without one gets the setup's `otherwise`."""
-        models = model_names(results)
-        setups = results.where("counted").groupBy("setup_key", "setup_id")
-        known = setups.agg(
-            F.map_from_entries(F.collect_list(F.struct("model_name", error))).alias("known"),
-            F.first(otherwise).alias("otherwise"),
-        )
-        errors = F.transform(texts(models), lambda model: F.coalesce(F.try_element_at("known", model), "otherwise"))
-        return cls(known.select("setup_id", errors.alias("errors")), models)
-
-    def model_at(self, index: Column) -> Column:
-        """The name of the model with that position in `errors`."""
-        return texts(self.models)[index.cast("int")]
+        models = numbered_models(results)
+        n_models = models.count()
+        entry = F.when(F.isnotnull(error), F.struct(F.col("model").cast("int").alias("at"), F.col(error).alias("error")))
+        setups = lookup_join(results.where("counted"), models, ["model_name"], ["setup_id"]).groupBy("setup_id")
+        known = setups.agg(F.sort_array(F.collect_list(entry)).alias("known"), F.first(otherwise).alias("otherwise"))
+
+        def gap(after: Column, before: Column | int) -> Column:
+            return F.array_repeat("otherwise", before - F.coalesce(F.get("known", after)["at"], F.lit(-1)) - 1)
+
+        filled = F.transform("known", lambda found, place: F.array_append(gap(place - 1, found["at"]), found["error"]))
+        errors = F.concat(F.flatten(filled), gap(F.size("known") - 1, n_models))
+        return cls(known.select("setup_id", errors.alias("errors")), models, n_models)
+
+    def named(self, rows: DataFrame, number: Column, name: str) -> DataFrame:
+        """The rows, led by the name of the model with a number."""
+        models = self.models.withColumnRenamed("model_name", name)
+        return models.join(rows.withColumn("model", number), "model").drop("model")
 
     def estimate(
         self, statistics: Sequence[Statistic], bootstrap: Bootstrap | None = None, block_setups: int = BLOCK_SETUPS
     ) -> DataFrame:
         """One row per `cell` with each statistic, and its `_lower` and `_upper` percentile bounds under a bootstrap.
 
-        All statistics and cells share the same resamples, which depend on the seed but not on row order or
-        partitioning.
+        A cell is a model's number, or for pairs the first one's times the number of models plus the second one's. All
+        statistics and cells share the same resamples, which depend on the seed but not on row order or partitioning.
         """
-        terms = {statistic.name: statistic.terms for statistic in statistics}
+        n_models = max(self.n_models, 1)
+        of_pairs = isinstance(statistics[0], PairStatistic)
+        per_part = min(n_models, max(1, _CELLS_PER_TASK // n_models)) if of_pairs else None
+        sums = _Sums({statistic.name: statistic.terms for statistic in statistics}, per_part)
+        first_models = F.explode(F.sequence(F.lit(0), F.lit(n_models - 1), F.lit(per_part or n_models)))
+        schema = "resample long, cell long, drawn long, " + ", ".join(f"{name} double" for name in sums.terms)
+
+        def finished(partials: DataFrame) -> DataFrame:
+            values = [defined(s.finish(F.sum(s.name) / F.sum("drawn"))).alias(s.name) for s in statistics]
+            return partials.groupBy("cell", "resample").agg(*values).drop("resample")
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield pa.record_batch(_partial_sums(batch, np.ones((1, batch.num_rows)), terms))
+                for first in range(0, n_models, per_part or n_models):
+                    part = batch.append_column("first_model", pa.repeat(first, len(batch)))
+                    yield pa.record_batch(sums(part, np.zeros(1, int), np.ones((1, len(batch)), int)))
 
-        rows = self.rows if bootstrap is None else materialize(self.rows, "error-matrix")
-        exact = _finished(rows.mapInArrow(add_up, _partial_schema(statistics)), statistics)
         if bootstrap is None:
-            return exact
-        both = exact.join(_intervals(rows, statistics, bootstrap, block_setups), "cell")
-        return both.select("cell", *(name + part for name in terms for part in ("", "_lower", "_upper")))
-
-
-def _intervals(rows: DataFrame, statistics: Sequence[Statistic], bootstrap: Bootstrap, block_setups: int) -> DataFrame:
-    terms = {statistic.name: statistic.terms for statistic in statistics}
-    n_setups = rows.count()
-
-    def resample(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-        number = key[0].as_py()
-        size = block.num_rows
-        generator = np.random.default_rng([bootstrap.seed, number, number + 1])
-        draws = draws_in_block(number, n_setups, block_setups, bootstrap)
-        weights = np.array([np.bincount(generator.integers(size, size=n), minlength=size) for n in draws], dtype=float)
-        return pa.table(_partial_sums(block.sort_by("setup_id"), weights, terms))
-
-    blocks = with_position(rows, ["setup_id"]).withColumn("block", whole_times(F.col("position"), block_setups))
-    outcomes = _finished(blocks.groupBy("block").applyInArrow(resample, _partial_schema(statistics)), statistics)
-    tails = {"_lower": (1 - bootstrap.level) / 2, "_upper": (1 + bootstrap.level) / 2}
-    bounds = [F.percentile(name, share).alias(name + part) for name in terms for part, share in tails.items()]
-    return outcomes.groupBy("cell").agg(*bounds)
+            return finished(self.rows.mapInArrow(add_up, schema))
+        rows, resampling = self._numbered(bootstrap, block_setups)
+        outcomes = finished(resampling.apply(rows.withColumn("first_model", first_models), ["first_model"], sums, schema))
+        bounds = outcomes.groupBy("cell").agg(*(b for name in sums.terms for b in bootstrap.bounds(name, F.col(name))))
+        return finished(rows.mapInArrow(add_up, schema)).join(bounds, "cell").select("cell", *_with_bounds(sums.terms))
+
+    def apply_rule(self, rule: Rule, bootstrap: Bootstrap, block_setups: int = BLOCK_SETUPS) -> DataFrame:
+        """One row per `model_name` with each figure of the rule, and its bounds over the resamples that `estimate` uses.
+
+        The rule gets about two thirds of the matrix once for each resample, and all of it as resample -1.
+        """
+
+        def drawn(setups: pa.Table, resamples: np.ndarray, weights: np.ndarray) -> dict:
+            resample, setup = np.nonzero(weights)
+            taken = {name: setups[name].take(setup) for name in ("setup_id", "errors")}
+            return {"resample": resamples[resample], "weight": weights[resample, setup]} | taken
+
+        rows, resampling = self._numbered(bootstrap, block_setups)
+        draws = resampling.apply(rows, [], drawn, "resample long, weight long, setup_id long, errors array<double>")
+        draws = draws.unionByName(rows.selectExpr("-1L AS resample", "1L AS weight", "setup_id", "errors"))
+        draws = materialize(draws, "draws").select("*", F.posexplode("errors").alias("model", "error")).drop("errors")
+        outcomes = rule(lookup_join(draws, self.models, ["model"], ["setup_id"]).drop("model"))
+
+        names = [name for name in outcomes.columns if name not in ("resample", "model_name")]
+        is_whole = F.col("resample") < 0
+        exact = [F.max(F.when(is_whole, F.col(name))).alias(name) for name in names]
+        bounds = [bound for name in names for bound in bootstrap.bounds(name, F.when(~is_whole, F.col(name)))]
+        return outcomes.groupBy("model_name").agg(*exact, *bounds).select("model_name", *_with_bounds(names))
+
+    def _numbered(self, bootstrap: Bootstrap, block_setups: int) -> tuple[DataFrame, _Resampling]:
+        rows = materialize(self.rows, "error-matrix")
+        block_setups = max(1, min(block_setups, _TERMS_AT_ONCE // max(self.n_models, 1)))
+        return with_position(rows, ["setup_id"]), _Resampling(bootstrap, rows.count(), block_setups)
+
+
+def _with_bounds(names: Iterable[str]) -> list[str]:
+    return [name + part for name in names for part in ("", "_lower", "_upper")]

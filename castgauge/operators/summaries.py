@@ -12,7 +12,6 @@ from castgauge.functions import arrays
 from castgauge.functions.metrics import STANDARD_METRICS
 from castgauge.functions.numbers import is_finite
 from castgauge.functions.text import names_where, to_levels
-from castgauge.operators.joins import lookup_join
 from castgauge.operators.scoring import task_metrics
 from castgauge.sources.schemas import SETUP_COLUMNS
 
@@ -35,17 +34,12 @@ def with_setup_key(summaries: DataFrame) -> DataFrame:
 
     Quantile levels count by their numbers, however they are spelled; text that is no list counts as it is.
     """
-    # There are few spellings, so each is parsed once and looked up.
-    spelled = summaries.withColumn("_spelling", F.coalesce("quantile_levels", F.lit("[]")))
-    canonical = F.coalesce(to_levels(F.col("_spelling")).cast("string"), "_spelling")
-    spellings = spelled.select("_spelling").distinct().withColumn("_levels", canonical)
-
+    levels = F.coalesce(to_levels(F.col("quantile_levels")).cast("string"), "quantile_levels")
     fields = [F.col("_levels" if name == "quantile_levels" else name) for name in SETUP_COLUMNS]
     # Spark's hash passes over nulls, so which fields are null is hashed too.
     parts = [*map(F.isnull, fields), *fields]
     key = F.concat_ws("-", F.hex(F.xxhash64(*parts)), F.hex(F.xxhash64(*reversed(parts))))
-    with_levels = lookup_join(spelled, spellings, ["_spelling"], ["summary_id"])
-    return with_levels.withColumn("setup_key", key).drop("_spelling", "_levels")
+    return summaries.withColumn("_levels", levels).withColumn("setup_key", key).drop("_levels")
 
 
 def standing_summaries(summaries: DataFrame) -> DataFrame:

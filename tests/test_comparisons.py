@@ -123,7 +123,8 @@ def test_intervals_over_many_blocks_match_plain_resampling_in_any_row_order(spar
     statistics = [*model_statistics(), Statistic("mean_error", lambda errors: errors)]
 
     def estimate(frame):
-        return rows_of(ErrorMatrix(frame, list("abc")).estimate(statistics, Bootstrap(), block_setups=64))
+        models = frame_of(spark, "model bigint, model_name string", list(enumerate("abc")))
+        return rows_of(ErrorMatrix(frame, models, 3).estimate(statistics, Bootstrap(), block_setups=64))
 
     found = estimate(rows)
     resampled = errors[generator.integers(300, size=(10_000, 300))]
