@@ -1,8 +1,9 @@
 """Jobs that turn downloaded files into series datasets.
 
 Each reads the `raw_files` of its kind, or else the files under `folder`, and never changes them. Under `output_dir`
-it keeps `<kind>/series`, sorted by dataset or with a folder for each, and a ledger `<kind>/files` with every file's
-status and the reason for any failure. The ledger is written last, and a later run skips the files that are in it.
+it keeps `<kind>/series`, with a Parquet folder for each dataset (for wide files: each file) that a task can name as its
+dataset, and a ledger `<kind>/files` with every file's status and the reason for any failure. The ledger is written
+last, and a later run skips the files that are in it.
 """
 
 import logging
@@ -28,13 +29,13 @@ _SERIES_COLUMNS = ["file_id", "series_id", "timestamps", "target"]
 class _Ingest:
     """The steps that the ingest jobs share."""
 
-    def __init__(self, spark: SparkSession, output_dir: str | None, kind: str, folder_per_dataset: bool):
+    def __init__(self, spark: SparkSession, output_dir: str | None, kind: str, folder_per: str = "dataset_id"):
         output = Output(spark, output_dir, f"ingest_{kind}")
         self.spark = spark
         self.kind = kind
         self.store = CatalogStore(spark, output.folder)
         self.ledger = CommitFolder(spark, output.path(f"{kind}/files"))
-        self.series = CommitFolder(spark, output.path(f"{kind}/series"), "dataset_id" if folder_per_dataset else None)
+        self.series = CommitFolder(spark, output.path(f"{kind}/series"), folder_per)
 
     def pending(self, data_dir: str, folder: str | None) -> DataFrame:
         """The files that no earlier run has finished."""
@@ -43,8 +44,7 @@ class _Ingest:
     def convert(self, files: DataFrame, to_series: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Store the series of the files, and return the files as computed once."""
         files = materialize(files, f"{self.kind}-files")
-        new_series = self.series.unseen(to_series(files), "file_id")
-        self.series.append(new_series.sortWithinPartitions("dataset_id", "file_id"))
+        self.series.append_unseen(to_series(files), "file_id")
         return files
 
     def score(self, files: DataFrame) -> DataFrame:
@@ -87,15 +87,10 @@ def detect_file_columns(spark: SparkSession, data_dir: str, *, folder: str | Non
 
 
 def ingest_long_files(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    folder: str | None = None,
-    folder_per_dataset: bool = False,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
     """Load CSV, TSV, JSON and JSON-lines files with a row per id and time, as one series per id and numeric column."""
-    ingest = _Ingest(spark, output_dir, "long", folder_per_dataset)
+    ingest = _Ingest(spark, output_dir, "long")
     files = file_series.long_files(file_source.parse_tables(ingest.pending(data_dir, folder)))
     files = ingest.convert(files, file_series.long_series)
     status = F.when(F.isnull("problem"), "success").otherwise("failed")
@@ -104,15 +99,10 @@ def ingest_long_files(
 
 
 def ingest_array_files(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    folder: str | None = None,
-    folder_per_dataset: bool = False,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
     """Load files whose cells hold lists, resample their targets to each file's own frequency, and score a baseline."""
-    ingest = _Ingest(spark, output_dir, "arrays", folder_per_dataset)
+    ingest = _Ingest(spark, output_dir, "arrays")
     files = array_files.target_files(file_source.parse_tables(ingest.pending(data_dir, folder)))
     ingest.finish(ingest.score(ingest.convert(files, array_files.regular_series)))
     return ingest.series.read().select(*_SERIES_COLUMNS)
@@ -124,12 +114,11 @@ def ingest_sequence_files(
     output_dir: str | None = None,
     *,
     folder: str | None = None,
-    folder_per_dataset: bool = False,
     horizon: int = 12,
     seasonality: int = 1,
 ) -> DataFrame:
     """Load JSON-lines files of bare number sequences as series with made-up ids and days, and score a baseline."""
-    ingest = _Ingest(spark, output_dir, "sequences", folder_per_dataset)
+    ingest = _Ingest(spark, output_dir, "sequences")
     files = _with_settings(file_source.parse_sequences(ingest.pending(data_dir, folder)), horizon, seasonality)
     ingest.finish(ingest.score(ingest.convert(files, file_series.sequence_series)))
     return ingest.series.read().select(*_SERIES_COLUMNS)
@@ -141,12 +130,11 @@ def evaluate_wide_files(
     output_dir: str | None = None,
     *,
     folder: str | None = None,
-    folder_per_dataset: bool = False,
     horizon: int = 12,
     seasonality: int = 1,
 ) -> DataFrame:
     """Load files with one column per series, score a baseline on each file, and return one row of results per file."""
-    ingest = _Ingest(spark, output_dir, "wide", folder_per_dataset)
+    ingest = _Ingest(spark, output_dir, "wide", folder_per="file_id")
     files = file_series.wide_files(file_source.parse_tables(ingest.pending(data_dir, folder)))
     ingest.finish(ingest.score(ingest.convert(_with_settings(files, horizon, seasonality), file_series.wide_series)))
     return ingest.ledger.read().selectExpr(

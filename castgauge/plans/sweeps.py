@@ -7,7 +7,7 @@ early is simply repeated: finished datasets are skipped, and everything else is
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castgauge.functions import frequency
@@ -30,7 +30,6 @@ from castgauge.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
-_BYTES_PER_ENTRY = 8
 _SETTINGS = ["horizon", "seasonality"]
 _OUTCOME_RULES = MergeRules(key=["dataset_id"], latest=[*_SETTINGS, "status", *HOLDOUT_FIGURES])
 
@@ -46,12 +45,13 @@ def sweep_remaining_datasets(
     """Score the baseline on every active dataset with series that isn't done yet, failed ones included.
 
     Horizon and seasonality come from words in the dataset's homepage or title. A dataset fails, without stopping the
-    others, if any of its series is unsound or none is long enough. An unaltered copy of its series is kept in
-    `series_copies`. Returns the outcomes of this and all earlier sweeps into the same folder.
+    others, if any of its series is unsound or none is long enough. An unaltered copy of its series is kept in a folder
+    of its own under `series_copies`, whose path and size are recorded. Returns the outcomes of this and all earlier
+    sweeps into the same folder.
     """
     output = Output(spark, output_dir, "sweep_remaining_datasets")
     store = CatalogStore(spark, output.folder)
-    copies = CommitFolder(spark, output.path("series_copies"))
+    copies = CommitFolder(spark, output.path("series_copies"), folder_per="dataset_id")
     store.apply_download_log(read_table(spark, data_dir, "download_log"))
     store.reset_failed()
 
@@ -68,17 +68,22 @@ def sweep_remaining_datasets(
     )
     results = UpsertTable(spark, output.path("sweep_results"), _OUTCOME_RULES)
     results.merge(outcomes.withColumn(SEQUENCE, next_sequence(results)))
-    _record(store, output, outcomes.withColumn("local_path", F.lit(copies.path)), copies.path)
+    _record(store, output, outcomes.join(_stored_copies(copies), "dataset_id", "left"), F.col("local_path"))
     return results.read()
 
 
+def _stored_copies(copies: CommitFolder) -> DataFrame:
+    """Each copied dataset's folder and the bytes that its files take."""
+    files = copies.read().select("dataset_id", "_metadata.file_path", "_metadata.file_size").distinct()
+    folder = F.url_decode(F.replace(F.regexp_replace(F.max("file_path"), "/[^/]*$", ""), F.lit("+"), F.lit("%2B")))
+    return files.groupBy("dataset_id").agg(folder.alias("local_path"), F.sum("file_size").alias("file_size_bytes"))
+
+
 def _sweep_outcomes(waiting: DataFrame, picked: DataFrame, target: str) -> DataFrame:
     inspection = series_ops.Inspection.of(picked, check_frequency=False).stored()
-    bytes_per_point = _BYTES_PER_ENTRY * (1 + len(series_ops.dynamic_columns(picked)))
-    sizes = inspection.rows.groupBy("dataset_id").agg((F.sum("n_points") * bytes_per_point).alias("file_size_bytes"))
     first_flaw = F.min(F.format_string("series %s is unsound: %s", "series_id", "problem")).alias("flaw")
     datasets = (
-        waiting.join(sizes, "dataset_id")
+        waiting.join(inspection.rows.select("dataset_id").distinct(), "dataset_id")
         .join(inspection.problems().groupBy("dataset_id").agg(first_flaw), "dataset_id", "left")
         .join(holdout_scores(picked, target, "dataset_id"), "dataset_id", "left")
     )
@@ -113,15 +118,15 @@ def retry_failed_datasets(
     datasets = tasks.join(series.select("dataset_id").distinct(), "dataset_id").join(scores, "dataset_id", "left")
     unknown_target = F.when(~name.isin(list(targets)), F.concat(F.lit("unknown target "), name))
     outcomes = materialize(with_outcome(datasets, unknown_target), "outcomes")
-    _record(store, output, outcomes, table_path(data_dir, "series"))
+    _record(store, output, outcomes, F.lit(table_path(data_dir, "series")))
     return outcomes.select("dataset_id", "target_name", *_SETTINGS, "status", *HOLDOUT_FIGURES)
 
 
-def _record(store: CatalogStore, output: Output, outcomes: DataFrame, dataset_path: str) -> None:
+def _record(store: CatalogStore, output: Output, outcomes: DataFrame, dataset_path: Column) -> None:
     """Store the metrics and runs, then the statuses, and report where the catalog stands."""
     spark = output.spark
     succeeded = F.col("status") == "success"
-    store.record_scores(outcomes.where(succeeded).withColumn("dataset_path", F.lit(dataset_path)), BASELINE)
+    store.record_scores(outcomes.where(succeeded).withColumn("dataset_path", dataset_path), BASELINE)
     store.record_statuses(outcomes.withColumn("has_loader", F.when(succeeded, True)))
 
     failures = store.downloads.read().where("status = 'failed'").select("dataset_id", "error_message")

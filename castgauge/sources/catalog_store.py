@@ -129,11 +129,15 @@ class CatalogStore:
     def record_scores(self, scores: DataFrame, model_name: str) -> None:
         """Merge the finite metrics and the run of a model that a job has just scored.
 
-        `scores` has `dataset_id`, `dataset_path`, `horizon`, `n_series` and metric columns. If a dataset has several
-        rows, the one with the last path counts.
+        `scores` has `dataset_id`, `dataset_path`, `horizon`, `n_series` and metric columns. Where several rows
+        write to one key, the one with the last path counts.
         """
-        last = scores.groupBy("dataset_id").agg(F.max(F.struct("dataset_path", F.struct("*").alias("row"))).alias("of"))
-        summaries = last.select("of.row.*").withColumns(
+
+        def last_by_path(rows: DataFrame, *key: str) -> DataFrame:
+            last = F.max(F.struct("dataset_path", F.struct("*").alias("row"))).alias("last")
+            return rows.groupBy(*key).agg(last).select("last.row.*")
+
+        summaries = scores.withColumns(
             {
                 "model_name": F.lit(model_name),
                 "num_forecasts": F.col("n_series"),
@@ -141,10 +145,12 @@ class CatalogStore:
                 "ran_at": _now(),
             }
         )
+        metrics = last_by_path(_metric_writes(summaries), "dataset_id", "metric_name", "prediction_length")
+        runs = last_by_path(summaries, "dataset_id")
         concurrently(
             self.spark,
-            lambda: self.write_metrics(_metric_writes(summaries)),
-            lambda: self.model_runs.merge(_run_writes(summaries, next_sequence(self.model_runs))),
+            lambda: self.write_metrics(metrics),
+            lambda: self.model_runs.merge(_run_writes(runs, next_sequence(self.model_runs))),
         )
 
     def apply_download_log(self, batch: DataFrame) -> None:

@@ -65,7 +65,8 @@ class CommitFolder:
 
     def unseen(self, frame: DataFrame, key: str) -> DataFrame:
         """The rows of `frame` whose key is not in the table yet."""
-        return frame.join(self.read().select(key).distinct(), key, "left_anti") if self.exists() else frame
+        stored = self.spark.read.schema(frame.select(key).schema).parquet(*self.live_paths(), recursiveFileLookup=True)
+        return frame.join(stored.distinct(), key, "left_anti") if self.exists() else frame
 
     def append_unseen(self, frame: DataFrame, key: str) -> DataFrame:
         """Add the rows whose key is new, so that repeating an interrupted run writes nothing twice."""
@@ -141,26 +142,20 @@ class UpsertTable:
         """Whether any merge has finished."""
         return self.folder.exists()
 
-    def has_earlier_merges(self) -> bool:
-        """Whether the table holds more than its latest merge."""
-        return len(self.folder.live_paths()) > 1
-
     def merge(self, writes: DataFrame) -> DataFrame:
         """Apply a batch of writes, creating the table if needed, and return a scan of the batch's folded records."""
         if len(self.folder.live_paths()) >= MAX_PARTS:
             self.folder.replace(self._folded(self.folder.read()))
         return self.folder.append(self._folded(self.rules.as_records(writes)))
 
-    def read(self, within: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match a row of `within` on its columns, which must be key columns."""
-        return self.records(within).select(*self.rules.columns)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.records().select(*self.rules.columns)
 
-    def records(self, within: DataFrame | None = None) -> DataFrame:
+    def records(self) -> DataFrame:
         """Like `read`, but with the `sequence` of each row's latest write."""
         records = self.folder.read()
-        if within is not None:
-            records = records.join(within, within.columns, "left_semi")
-        return self.rules.fold(records) if self.has_earlier_merges() else records
+        return self.rules.fold(records) if len(self.folder.live_paths()) > 1 else records
 
     def last_sequence(self) -> Any:
         """The sequence of the latest write, None for an absent or empty table."""

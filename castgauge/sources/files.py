@@ -39,13 +39,17 @@ def ending_of(path: str) -> str:
     return posixpath.splitext(path)[1].lower()
 
 
-def read_any(spark: SparkSession, path: str) -> DataFrame:
-    """Read one table of any size with Spark's own reader for its ending: CSV, TSV, JSON, JSON lines or Parquet."""
+def read_any(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read one table of any size with Spark's own reader for its ending: CSV, TSV, JSON, JSON lines or Parquet.
+
+    The types of a text format are inferred unless a `schema` is given.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
     ending = ending_of(path.rstrip("/").removesuffix(".gz").removesuffix(".bz2"))
     if ending in _DELIMITERS:
-        return spark.read.csv(path, header=True, inferSchema=True, sep=_DELIMITERS[ending], escape='"', mode="FAILFAST")
+        return reader.csv(path, header=True, inferSchema=True, sep=_DELIMITERS[ending], escape='"', mode="FAILFAST")
     if ending in (".json", ".jsonl"):
-        return spark.read.json(path, multiLine=ending == ".json", mode="FAILFAST")
+        return reader.json(path, multiLine=ending == ".json", mode="FAILFAST")
     if ending == ".parquet":
         return read_parquet(spark, path)
     raise ValueError(f"No reader for the ending of {path}")

@@ -157,6 +157,24 @@ TABLES = {
         "organization": "string",
         "pub_year": "int",
     },
+    "run_reports": {
+        "report_id": "bigint",
+        "task_id": "bigint",
+        "model_name": "string",
+        "window_idx": "int",
+        "training_time_s": "double",
+        "inference_time_s": "double",
+        "extra_info": "array<struct<name:string,value:string>>",
+    },
+    # All further columns, other than a `series_key`, are those of the hosted datasets.
+    "hosted_series": {"dataset_path": "string", "dataset_config": "string"},
+    "networks": {
+        "network_id": "bigint",
+        "model_name": "string",
+        "context_length": "int",
+        "quantile_levels": "array<double>",
+        "onnx_file": "binary",
+    },
     "raw_files": {"file_id": "bigint", "dataset_id": "bigint", "kind": "string", "path": "string", "content": "string"},
 }
 

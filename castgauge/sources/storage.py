@@ -9,8 +9,11 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +46,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, so that it means the same everywhere."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, in order, on whichever file system the pattern names."""
     file_system, glob = _locate(spark, pattern)
@@ -55,15 +64,29 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def parquet_files(spark: SparkSession, path: str) -> tuple[list[str], str]:
+    """The files of a Parquet file, folder or glob, and the first one's schema as text. This starts no Spark job."""
+    try:
+        files = sorted(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).inputFiles())
+        if not files:
+            raise FileNotFoundError(f"{path} holds no files")
+        reader = spark.sparkContext._jvm.org.apache.parquet.hadoop.ParquetFileReader
+        footer = reader.readFooter(spark.sparkContext._jsc.hadoopConfiguration(), _locate(spark, unquote(files[0]))[1])
+    except (PySparkException, Py4JJavaError) as error:
+        raise FileNotFoundError(f"{path} names no Parquet files that can be read") from error
+    return files, footer.getFileMetaData().getSchema().toString().partition("{")[2]
+
+
 def write_parquet(frame: DataFrame, path: str, folder_per: str | None = None) -> DataFrame:
     """Write a frame to a new folder, which ends up with a `_SUCCESS` marker, and return a scan of it.
 
     With `folder_per`, each value of that column gets a subfolder. The files keep the column, so each subfolder is a
-    complete table too.
+    complete table too. Rows are brought together by that column first, a large subfolder by several tasks.
     """
     writer = frame.write
     if folder_per is not None:
-        writer = frame.withColumn(f"by_{folder_per}", F.col(folder_per)).write.partitionBy(f"by_{folder_per}")
+        grouped = frame.hint("rebalance", F.col(folder_per)).withColumn(f"by_{folder_per}", F.col(folder_per))
+        writer = grouped.write.partitionBy(f"by_{folder_per}")
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path, recursiveFileLookup=True)
 

@@ -25,13 +25,13 @@ def _without_zone(kind: T.DataType) -> T.DataType:
     return T.TimestampNTZType() if isinstance(kind, T.TimestampType) else kind
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet file, folder or glob. Times stored with a zone come back as UTC times without one."""
-    frame = spark.read.parquet(path)
+def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read Parquet files, folders or globs. Times stored with a zone come back as UTC times without one."""
+    frame = spark.read.parquet(*paths)
     fields = [T.StructField(field.name, _without_zone(field.dataType)) for field in frame.schema]
     if [field.dataType for field in fields] == [field.dataType for field in frame.schema]:
         return frame
-    return spark.read.schema(T.StructType(fields)).parquet(path)
+    return spark.read.schema(T.StructType(fields)).parquet(*paths)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -5,5 +5,8 @@ upsert tables under `output_dir` rather than in the executors' state store. Each
 only the groups that they touch, and upserts those. Merges are idempotent, so a batch that is replayed after a stop
 changes nothing, and a job started again on the same folder carries on where it left off.
 
+The state is partitioned by week, or by one of `buckets` hashes of a key. A batch reads and rewrites only the partitions
+that its rows fall in, so a late row costs its own week and not the history since. Keep `buckets` the same for a folder.
+
 By default a job works off the files that are there and returns its result. With `every="1 minute"` it keeps running.
 """

@@ -2,13 +2,15 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castgauge.operators.joins import broadcast_if_small
-from castgauge.sources.commits import SEQUENCE, UpsertTable
+from castgauge.sources.commits import SEQUENCE
+from castgauge.sources.partitioned import PartitionedTable
 from castgauge.sources.storage import Output
 
+DEFAULT_BUCKETS = 32
+
 
 def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], output: Output, every: str | None) -> None:
     """Feed a stream's micro-batches to `handle`: those available now, or without end at the interval `every`."""
@@ -20,23 +22,11 @@ def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], outp
         query.stop()
 
 
-def revise(table: UpsertTable, rows: DataFrame, batch_id: int) -> DataFrame:
+def revise(table: PartitionedTable, rows: DataFrame, batch_id: int) -> DataFrame:
     """Upsert the rows that a micro-batch has recomputed, replacing what earlier batches stored under their keys."""
     return table.merge(rows.withColumn(SEQUENCE, F.lit(batch_id).cast("bigint")))
 
 
-def rows_in_groups_of(table: UpsertTable, batch: DataFrame, group: list[str]) -> DataFrame:
-    """The table's current rows in the groups that a batch's rows fall in. `group` includes its first key column.
-
-    Only the batch's span of that column is scanned, so a batch of fresh rows doesn't read the whole history.
-    """
-    leading = table.rules.key[0]
-    # The bounds travel as text, because Python datetimes would be read in the session's time zone.
-    bounds = batch.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
-    in_span = F.col(leading).between(*(F.lit(bound).cast(batch.schema[leading].dataType) for bound in bounds))
-    return table.read(within=broadcast_if_small(batch.select(*group).distinct())).where(in_span)
-
-
-def touched(table: UpsertTable, merged: DataFrame, group: list[str]) -> DataFrame:
-    """The table's current rows in the groups that its latest merge, which returned `merged`, has changed."""
-    return rows_in_groups_of(table, merged, group) if table.has_earlier_merges() else table.read()
+def week_number() -> Column:
+    """The partition of rows with a `week_end`."""
+    return F.floor(F.unix_date(F.col("week_end").cast("date")) / 7)

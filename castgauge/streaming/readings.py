@@ -7,10 +7,11 @@ from castgauge.functions import arrays, baselines, calendar
 from castgauge.functions.numbers import defined
 from castgauge.operators.logs import standing
 from castgauge.operators.timelines import HAS_KEY, ITEM_KEY, READING_KEY
-from castgauge.sources.commits import SEQUENCE, MergeRules, UpsertTable
+from castgauge.sources.commits import SEQUENCE, MergeRules
+from castgauge.sources.partitioned import PartitionedTable, bucket_of
 from castgauge.sources.storage import Output
 from castgauge.sources.tables import stream_table
-from castgauge.streaming.batches import revise, rows_in_groups_of, run_stream, touched
+from castgauge.streaming.batches import DEFAULT_BUCKETS, revise, run_stream, week_number
 
 _WEEK_KEY = ["week_end", *ITEM_KEY]
 
@@ -32,12 +33,14 @@ def stream_weekly_means(
     """Keep the table `weekly_means` current, revising a week whenever a late row or a correction for it arrives."""
     output = Output(spark, output_dir, "stream_weekly_means")
     mean = f"mean_{target}"
-    readings = UpsertTable(spark, output.path("readings"), MergeRules([*_WEEK_KEY, "ts"], latest=["value"]))
-    weeks = UpsertTable(spark, output.path("weekly_means"), MergeRules(_WEEK_KEY, latest=["n_values", mean]))
+    reading_rules = MergeRules([*_WEEK_KEY, "ts"], latest=["value"])
+    week_rules = MergeRules(_WEEK_KEY, latest=["n_values", mean])
+    readings = PartitionedTable(spark, output.path("readings"), reading_rules, week_number())
+    weeks = PartitionedTable(spark, output.path("weekly_means"), week_rules, week_number())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         writes = batch.withColumns({"week_end": calendar.week_end(F.col("ts")), SEQUENCE: F.col("obs_id")})
-        current = touched(readings, readings.merge(writes), _WEEK_KEY).groupBy(*_WEEK_KEY)
+        current = readings.read_groups(readings.merge(writes), _WEEK_KEY).groupBy(*_WEEK_KEY)
         revise(weeks, current.agg(F.count("value").alias("n_values"), defined(F.avg("value")).alias(mean)), batch_id)
 
     run_stream(_values(spark, data_dir, target, files_per_batch), handle, output, every)
@@ -54,6 +57,7 @@ def stream_series_context(
     max_context: int = 1000,
     horizon: int = 7,
     seasonality: int = 7,
+    buckets: int = DEFAULT_BUCKETS,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
@@ -63,12 +67,13 @@ def stream_series_context(
     """
     output = Output(spark, output_dir, "stream_series_context")
     shown = ["last_ts", "context", "forecast"]
-    contexts = UpsertTable(spark, output.path("contexts"), MergeRules(ITEM_KEY, latest=[*shown, "times", "obs_ids"]))
+    rules = MergeRules(ITEM_KEY, latest=[*shown, "times", "obs_ids"])
+    contexts = PartitionedTable(spark, output.path("contexts"), rules, bucket_of(buckets, *ITEM_KEY))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if contexts.exists():
             stored = F.inline(F.arrays_zip("times", "obs_ids", "context")).alias("ts", "obs_id", "value")
-            batch = batch.unionByName(rows_in_groups_of(contexts, batch, ITEM_KEY).select(*ITEM_KEY, stored))
+            batch = batch.unionByName(contexts.read_groups(batch, ITEM_KEY).select(*ITEM_KEY, stored))
         # Spark applies this limit to each input partition before the shuffle, so a busy item causes no skew.
         age = F.row_number().over(Window.partitionBy(*ITEM_KEY).orderBy(F.desc("ts")))
         latest = standing(batch, READING_KEY, "obs_id").withColumn("age", age).where(F.col("age") <= max_context)

@@ -10,7 +10,6 @@ from castgauge.functions.metrics import finite_ratio
 from castgauge.functions.numbers import finite
 from castgauge.functions.text import first_match
 from castgauge.operators import ranking
-from castgauge.operators.joins import broadcast_if_small
 from castgauge.operators.postprocessing import split_unique_id
 from castgauge.operators.predictions import NO_SLOT, PREDICTION_KEY, match_predictions, standing_predictions
 from castgauge.operators.scoring import SCORE_KEY, with_scales
@@ -18,10 +17,11 @@ from castgauge.operators.summaries import BASELINE, with_setup_key
 from castgauge.operators.timelines import HAS_KEY, READING_KEY
 from castgauge.operators.windows import DEFAULT_TARGETS, SLOT_KEY, WINDOW_KEY, Benchmark
 from castgauge.session import concurrently
-from castgauge.sources.commits import SEQUENCE, CommitFolder, MergeRules, UpsertTable
+from castgauge.sources.commits import SEQUENCE, CommitFolder, MergeRules
+from castgauge.sources.partitioned import PartitionedTable, bucket_of
 from castgauge.sources.storage import Output
 from castgauge.sources.tables import stream_table
-from castgauge.streaming.batches import revise, run_stream, touched
+from castgauge.streaming.batches import DEFAULT_BUCKETS, revise, run_stream, week_number
 
 # Live scores are kept as sums per cell, so that a correction recomputes one cell and not its whole dataset.
 _CELL_KEY = ["week_end", "dataset_id", "item_bucket"]
@@ -31,6 +31,7 @@ _LIVE_SUMS = ["n_pairs", "abs_errors", "squared_errors", "abs_actuals"]
 
 _SETUP_CELLS = 65_536
 
+_POOL = [*WINDOW_KEY, "target_name"]
 _CHECKED_RULES = MergeRules(PREDICTION_KEY, latest=["problem", "errors", "n_errors", "scaled", "n_scaled"])
 _FAULTY_RULES = MergeRules(["prediction_id", *PREDICTION_KEY], latest=["problem"])
 _WINDOW_SCORE_RULES = MergeRules(SCORE_KEY, latest=["n_scored", "n_rejected", "n_open", "mae", "mase"])
@@ -41,6 +42,7 @@ def stream_live_scores(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    buckets: int = DEFAULT_BUCKETS,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
@@ -51,14 +53,16 @@ def stream_live_scores(
     output = Output(spark, output_dir, "stream_live_scores")
     forecast_key = ["model_name", "target_name"]
     value_rules = MergeRules([*_CELL_KEY, "item_id", "ts", *forecast_key, "cutoff"], ["prediction", *DEFAULT_TARGETS])
-    values = UpsertTable(spark, output.path("values"), value_rules)
-    cells = UpsertTable(spark, output.path("cell_sums"), MergeRules([*_CELL_KEY, *forecast_key], _LIVE_SUMS))
-    scores = UpsertTable(spark, output.path("live_scores"), MergeRules(_LIVE_KEY, ["n_pairs", "mae", "mse", "wape"]))
+    cell_rules = MergeRules([*_CELL_KEY, *forecast_key], _LIVE_SUMS)
+    score_rules = MergeRules(_LIVE_KEY, ["n_pairs", "mae", "mse", "wape"])
+    by_dataset = bucket_of(buckets, "dataset_id")
+    values = PartitionedTable(spark, output.path("values"), value_rules, week_number())
+    cells = PartitionedTable(spark, output.path("cell_sums"), cell_rules, by_dataset)
+    scores = PartitionedTable(spark, output.path("live_scores"), score_rules, by_dataset)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = touched(values, values.merge(batch), _CELL_KEY)
-        changed = revise(cells, _sums_per_cell(current), batch_id)
-        totals = touched(cells, changed, _LIVE_KEY).groupBy(*_LIVE_KEY).agg(*(F.sum(n).alias(n) for n in _LIVE_SUMS))
+        changed = revise(cells, _sums_per_cell(values.read_groups(values.merge(batch), _CELL_KEY)), batch_id)
+        totals = cells.read_groups(changed, _LIVE_KEY).groupBy(*_LIVE_KEY).agg(*(F.sum(n).alias(n) for n in _LIVE_SUMS))
         means = {
             "mae": F.try_divide("abs_errors", "n_pairs"),
             "mse": F.try_divide("squared_errors", "n_pairs"),
@@ -100,6 +104,7 @@ def stream_prediction_scores(
     output_dir: str | None = None,
     *,
     targets: Sequence[str] = DEFAULT_TARGETS,
+    buckets: int = DEFAULT_BUCKETS,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
@@ -109,29 +114,31 @@ def stream_prediction_scores(
     it arrives, and faulty ones are listed with their problem in `faulty_predictions`.
     """
     output = Output(spark, output_dir, "stream_prediction_scores")
-    pool = [*WINDOW_KEY, "target_name"]
-    truth = CommitFolder(spark, output.path("truth"))
-    sizes = CommitFolder(spark, output.path("slot_counts"))
-    if not sizes.exists():
-        slots = with_scales(Benchmark.load(spark, data_dir, targets).slots)
-        stored = truth.replace(slots.select(*SLOT_KEY, "horizon", "quantile_levels", "actual", "abs_scale"))
-        sizes.replace(stored.groupBy(*pool).agg(F.count("*").alias("n_slots")))
-    checked = UpsertTable(spark, output.path("checked"), _CHECKED_RULES)
-    faulty = UpsertTable(spark, output.path("faulty_predictions"), _FAULTY_RULES)
-    scores = UpsertTable(spark, output.path("window_scores"), _WINDOW_SCORE_RULES)
+
+    def by_task(name: str, rules: MergeRules) -> PartitionedTable:
+        return PartitionedTable(spark, output.path(name), rules, bucket_of(buckets, "task_id"))
+
+    truth = by_task("truth", MergeRules(SLOT_KEY, ["horizon", "quantile_levels", "actual", "abs_scale"]))
+    sizes = by_task("slot_counts", MergeRules(_POOL, ["n_slots"]))
+    checked = by_task("checked", _CHECKED_RULES)
+    faulty = by_task("faulty_predictions", _FAULTY_RULES)
+    scores = by_task("window_scores", _WINDOW_SCORE_RULES)
+    if not sizes.live_paths():
+        stored = revise(truth, with_scales(Benchmark.load(spark, data_dir, targets).slots), 0)
+        revise(sizes, stored.groupBy(*_POOL).agg(F.count("*").alias("n_slots")), 0)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        forecast_series = broadcast_if_small(batch.select("task_id", "series_id").distinct())
-        own_truth = truth.read().join(forecast_series, forecast_series.columns, "left_semi")
+        own_truth = truth.read_groups(batch, ["task_id", "series_id"])
         changed = checked.merge(_error_sums(match_predictions(standing_predictions(batch), own_truth)))
-        groups = touched(checked, changed, SCORE_KEY).where(~F.col("problem").eqNullSafe(NO_SLOT)).groupBy(*SCORE_KEY)
+        groups = checked.read_groups(changed, SCORE_KEY).where(~F.col("problem").eqNullSafe(NO_SLOT)).groupBy(*SCORE_KEY)
         totals = groups.agg(
             F.count_if(F.isnull("problem")).alias("n_scored"),
             F.count("problem").alias("n_rejected"),
             F.try_divide(F.sum("errors"), F.sum("n_errors")).alias("mae"),
             F.try_divide(F.sum("scaled"), F.sum("n_scaled")).alias("mase"),
         )
-        totals = totals.join(sizes.read(), pool).withColumn("n_open", F.expr("n_slots - n_scored - n_rejected"))
+        totals = totals.join(sizes.read_groups(changed, _POOL), _POOL)
+        totals = totals.withColumn("n_open", F.expr("n_slots - n_scored - n_rejected"))
         rejected = changed.where("problem IS NOT NULL").withColumn("prediction_id", F.col(SEQUENCE))
         concurrently(spark, lambda: revise(scores, totals, batch_id), lambda: faulty.merge(rejected))
 
@@ -161,6 +168,7 @@ def stream_leaderboard(
     *,
     metric: str = "test_error",
     baseline: str = BASELINE,
+    buckets: int = DEFAULT_BUCKETS,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
@@ -171,14 +179,16 @@ def stream_leaderboard(
     """
     output = Output(spark, output_dir, "stream_leaderboard")
     comparison = ranking.Comparison(metric, baseline)
-    latest = UpsertTable(spark, output.path("standing"), MergeRules(["cell", "setup_key", "model_name"], [metric]))
-    cells = UpsertTable(spark, output.path("cell_tallies"), MergeRules(["cell"], ["tallies"]))
+    by_cell = bucket_of(buckets, "cell")
+    standing_rules = MergeRules(["cell", "setup_key", "model_name"], [metric])
+    latest = PartitionedTable(spark, output.path("standing"), standing_rules, by_cell)
+    cells = PartitionedTable(spark, output.path("cell_tallies"), MergeRules(["cell"], ["tallies"]), by_cell)
     board = CommitFolder(spark, output.path("leaderboard"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyed = with_setup_key(batch).withColumn("cell", F.pmod(F.hash("setup_key"), F.lit(_SETUP_CELLS)))
         changed = latest.merge(keyed.withColumn(SEQUENCE, F.col("summary_id")))
-        relative = comparison.relative(comparison.results(touched(latest, changed, ["cell"])))
+        relative = comparison.relative(comparison.results(latest.read_groups(changed, ["cell"])))
         listed = F.collect_list(F.struct("model_name", *ranking.TALLIES)).alias("tallies")
         per_cell = ranking.tally(relative, by=["cell"]).groupBy("cell").agg(listed)
         # The outer join empties the cells that no longer have a ranked setup.

@@ -121,7 +121,9 @@ def test_a_stopped_sweep_carries_on_and_a_retry_mends_its_failures(spark, tmp_pa
     assert_same_rows(rows_of(copies), rows_of(read_table(spark, data_dir, "series")))
     assert (store.metrics.read().count(), store.model_runs.read().count()) == (4, 1)
     assert tuples_of(failures.read()) == [(2, "no series is longer than the horizon")]
-    assert tuples_of(store.usage.read()) == [(20 * 6 * 8,)]
+    folders = [Path(path.removeprefix("file:")) for (path,) in tuples_of(store.downloads.read(), "local_path")]
+    assert [tuples_of(spark.read.parquet(str(folder)), "series_id") for folder in folders] == [[("a",)], [("short",)]]
+    assert tuples_of(store.usage.read()) == [(sum(file.stat().st_size for file in folders[0].glob("*.parquet")),)]
 
     assert tuples_of(sweeps.retry_failed_datasets(spark, data_dir, out), "dataset_id", "mae") == [(2, 1.5)]
     assert tuples_of(store.downloads.read(), "status", "has_loader") == [("success", True)] * 2
