@@ -6,15 +6,16 @@ The rules are those of `file_series.detect_long_layout`, which applies them to m
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from castgauge.functions.names import column
+from castgauge.functions.numbers import defined
 from castgauge.functions.text import to_time
-from castgauge.operators import timelines
 from castgauge.operators.file_series import ID_NAMES, ONLY_SERIES, TIME_NAMES, TIME_PROBE_CELLS
-from castgauge.sources.tables import SchemaError
+from castgauge.operators.ordered import OrderedGroups
+from castgauge.sources.tables import SchemaError, require_columns
 
 _TIME_TYPES = (T.TimestampNTZType, T.TimestampType, T.DateType)
 
@@ -42,40 +43,65 @@ def _detect_id(table: DataFrame) -> str | None:
     return next((name for name, often in zip(texts, repeats) if often), None)
 
 
-def _detect_time(table: DataFrame) -> str | None:
+def _detect_time(table: DataFrame, line: Column | None) -> str | None:
     known = [name for name in TIME_NAMES if name in table.columns] + _of_type(table, _TIME_TYPES)
     texts = _of_type(table, T.StringType)
     if known or not texts:
         return next(iter(known), None)
     checks = [F.bool_and(column(name).isNull() | to_time(column(name)).isNotNull()) for name in texts]
-    return next((name for name, fits in zip(texts, table.limit(TIME_PROBE_CELLS).agg(*checks).first()) if fits), None)
+    opening = (table if line is None else table.orderBy(line)).limit(TIME_PROBE_CELLS)
+    return next((name for name, fits in zip(texts, opening.agg(*checks).first()) if fits), None)
 
 
 def detect_layout(
-    table: DataFrame, id_column: str | None = None, time_column: str | None = None, static_columns: Sequence[str] = ()
+    table: DataFrame,
+    id_column: str | None = None,
+    time_column: str | None = None,
+    static_columns: Sequence[str] = (),
+    targets: Sequence[str] | None = None,
+    order_column: str | None = None,
 ) -> Layout:
-    """Find the id and time columns that aren't given, by name or else by content. Other numeric columns are targets."""
-    id_column = id_column or _detect_id(table)
-    time_column = time_column or _detect_time(table)
-    targets = [name for name in _of_type(table, T.NumericType) if name not in (id_column, time_column, *static_columns)]
-    if time_column is None or not targets:
-        raise SchemaError(f"Found no time column or no numeric column among {table.columns}")
-    return Layout(id_column, time_column, targets, static_columns)
+    """Find the id and time columns that aren't given, by name or else by content. Other numeric columns are targets.
 
-
-def long_to_series(table: DataFrame, layout: Layout, dataset_id: int = 0) -> DataFrame:
-    """The table as a series table. Rows without id or time are left out.
-
-    A table's rows have no order, so among rows with the same id and time one is picked by a hash of its values.
+    `order_column` numbers the rows and is no data column.
     """
-    values = [column(name) for name in (*layout.targets, *layout.static_columns)]
+    require_columns(table, filter(None, [id_column, time_column, *static_columns, *(targets or ())]), "The table")
+    data = table.drop(order_column) if order_column else table
+    id_column = id_column or _detect_id(data)
+    time_column = time_column or _detect_time(data, column(order_column) if order_column else None)
+    numeric = [name for name in _of_type(data, T.NumericType) if name not in (id_column, time_column, *static_columns)]
+    if time_column is None or not (targets or numeric):
+        raise SchemaError(f"Found no time column or no numeric column among {data.columns}")
+    return Layout(id_column, time_column, targets or numeric, static_columns)
+
+
+def keyed_rows(table: DataFrame, layout: Layout, order_column: str | None = None) -> DataFrame:
+    """Each `row` of a scan with its `series_id`, its `ts` and its `line`: the order column, else its place in the files."""
     time = column(layout.time_column)
     is_text = layout.time_column in _of_type(table, T.StringType)
-    observations = table.select(
-        F.xxhash64(*values).alias("obs_id"),
-        F.lit(dataset_id).cast("bigint").alias("dataset_id"),
-        (F.lit(ONLY_SERIES) if layout.id_column is None else column(layout.id_column)).cast("string").alias("item_id"),
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    return table.select(
+        (F.lit(ONLY_SERIES) if layout.id_column is None else column(layout.id_column)).cast("string").alias("series_id"),
         (to_time(time) if is_text else time.cast("timestamp_ntz")).alias("ts"),
-        *values,
+        (column(order_column) if order_column else place).alias("line"),
+        F.struct(*map(column, table.columns)).alias("row"),
+    )
+
+
+def long_to_series(keyed: DataFrame, layout: Layout, dataset_id: int = 0) -> DataFrame:
+    """The `keyed_rows` that have an id and a time as a series table. Repeated times stay, in the order of their lines.
+
+    Static values are those of a series' first point.
+    """
+    row = F.col("row")
+    targets = [defined(row[name].cast("double")).alias(name) for name in layout.targets]
+    values = F.struct(*targets, *(row[name].alias(name) for name in layout.static_columns)).alias("values")
+    points = keyed.dropna(subset=["series_id", "ts"]).select("series_id", F.struct("ts", "line").alias("at"), values)
+    series = OrderedGroups.of(points, ["series_id"], "at").to_lists(F.struct("at", "values"), "points")
+    return series.select(
+        F.lit(dataset_id).cast("bigint").alias("dataset_id"),
+        "series_id",
+        F.col("points.at.ts").alias("timestamps"),
+        *(F.col("points.values")[name].alias(name) for name in layout.targets),
+        *(F.col("points")[0]["values"][name].alias(name) for name in layout.static_columns),
     )
-    return timelines.to_series(timelines.item_timelines(observations), layout.targets, layout.static_columns)

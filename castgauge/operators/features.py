@@ -54,14 +54,15 @@ def training_table(
         is_text = isinstance(kind, T.StringType)
         return (F.coalesce(value, F.lit(MISSING_TEXT)) if is_text else without_nan(value, kind)).alias(name)
 
-    # Lengths take few distinct values, so the built-in exact median holds little state even for a huge dataset.
-    lengths = timelines.to_frame().groupBy(*ITEM_KEY).count().groupBy("dataset_id")
-    chosen = lengths.agg(_suitable_lags(lags, F.floor(F.median("count")) - seasonality).alias("lags"))
-
     filled = with_filled(timelines, target, lags[-1])
     lagged = filled.with_windowed(lambda window: {"_lagged": F.array(*(F.lag("y", n).over(window) for n in lags))})
     earliest = F.min_by(F.struct("ts", *map(column, static_columns)), "ts")
-    rows = lagged.with_position("running_index").with_totals(_earliest=earliest).to_frame()
+    totalled = lagged.with_position("running_index").with_totals(_earliest=earliest, _length=F.count("*"))
+    rows = materialize(totalled.to_frame(), "lagged-readings")
+
+    # Lengths take few distinct values, so the built-in exact median holds little state even for a huge dataset.
+    lengths = rows.where("running_index = 0").groupBy("dataset_id")
+    chosen = lengths.agg(_suitable_lags(lags, F.floor(F.median("_length")) - seasonality).alias("lags"))
     rows = lookup_join(rows, materialize(chosen, "lags"), ["dataset_id"], ["item_id", "ts"])
     return rows.select(
         *READING_KEY,

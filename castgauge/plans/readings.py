@@ -4,20 +4,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from castgauge.functions import calendar, frequency
 from castgauge.functions.metrics import MAE, MASE, WAPE
 from castgauge.functions.names import column
 from castgauge.functions.numbers import defined
+from castgauge.functions.text import first_name_where, texts
 from castgauge.operators import features, timelines
-from castgauge.operators.detection import detect_layout, long_to_series
+from castgauge.operators.detection import detect_layout, keyed_rows, long_to_series
 from castgauge.operators.ordered import OrderedGroups
 from castgauge.operators.scoring import pooled_scores
 from castgauge.operators.series import Inspection, check_layout
 from castgauge.operators.timelines import HAS_KEY, READING_KEY
 from castgauge.session import concurrently
 from castgauge.sources.files import read_any
-from castgauge.sources.storage import Output
+from castgauge.sources.storage import Output, materialize
 from castgauge.sources.tables import read_parquet, read_table, require_columns, table_path
 
 DEFAULT_LAGS = (1, 2, 3, 4, 5, 6, 7, 14, 21, 28)
@@ -72,16 +74,49 @@ def convert_long_table(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    file_name: str,
+    file_name: str = "meter_export.parquet",
+    order_column: str | None = "line_id",
     dataset_id: int = 0,
     id_column: str | None = None,
     time_column: str | None = None,
+    targets: Sequence[str] | None = None,
     static_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Convert one CSV, TSV, JSON or Parquet table of any size into `series`, detecting unnamed columns."""
-    table = read_any(spark, f"{data_dir}/{file_name}")
-    series = long_to_series(table, detect_layout(table, id_column, time_column, static_columns), dataset_id)
-    return Output(spark, output_dir, "convert_long_table").write("series", series)
+    """Convert one long CSV, TSV, JSON or Parquet table of any size into series, detecting the columns that aren't named.
+
+    The table lies in the data folder. Its rows are in the order of `order_column` if it has that, else in file order.
+    Returns one row per series and target. Writes `series` with a row per series, the `detected_columns`, the
+    `rows_without_id_or_time`, and the `irregular_series`, among which repeated times show as unordered.
+    """
+    output = Output(spark, output_dir, "convert_long_table")
+    path = f"{data_dir}/{file_name}"
+    table = read_any(spark, path)
+    order_column = order_column if order_column in table.columns else None
+    layout = detect_layout(table, id_column, time_column, static_columns, targets, order_column)
+    # An id is its text, so 007 must not be read as 7.
+    fields = [T.StructField(f.name, T.StringType()) if f.name == layout.id_column else f for f in table.schema]
+    keyed = keyed_rows(read_any(spark, path, T.StructType(fields)), layout, order_column)
+
+    def convert() -> DataFrame:
+        written = output.write("series", long_to_series(keyed if order_column else materialize(keyed, "lines"), layout, dataset_id))
+        output.report("irregular_series", Inspection.of(written).problems())
+        return written
+
+    reason = first_name_where({"no id": F.isnull("series_id"), "no time": F.isnull("ts")})
+    unplaced = keyed.where("series_id IS NULL OR ts IS NULL").select(reason.alias("reason"), "row")
+    detected = spark.range(1, numPartitions=1).select(
+        F.lit(layout.id_column).cast("string").alias("id_column"),
+        F.lit(layout.time_column).alias("time_column"),
+        texts(layout.targets).alias("targets"),
+    )
+    series, *_ = concurrently(
+        spark,
+        convert,
+        lambda: output.report("rows_without_id_or_time", unplaced),
+        lambda: output.write("detected_columns", detected),
+    )
+    by_target = series.unpivot(["series_id", "timestamps"], list(map(column, layout.targets)), "_name", "_values")
+    return by_target.selectExpr("series_id", "_name AS target_name", "timestamps", "_values AS target")
 
 
 def modal_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,7 +141,7 @@ def test_a_restart_on_a_folder_converts_only_the_new_files(spark, tmp_path, out)
         for name, content in contents.items():
             (tmp_path / "in" / name).mkdir(parents=True, exist_ok=True)
             (tmp_path / "in" / name / "data.jsonl").write_text(content)
-        options = {"folder": str(tmp_path / "in"), "folder_per_dataset": True, "horizon": 1}
+        options = {"folder": str(tmp_path / "in"), "horizon": 1}
         return tuples_of(ingest.ingest_sequence_files(spark, str(tmp_path), out, **options), "target")
 
     assert run(first='{"sequence": [1, 2, 4]}', broken="{") == [([1, 2, 4],)]
@@ -165,7 +165,7 @@ def test_collected_summaries_feed_a_leaderboard(spark, tmp_path, out):
 
 
 @pytest.mark.parametrize("ending", ["csv", "tsv", "json", "jsonl", "parquet"])
-def test_one_large_table_converts_alike_from_every_format(spark, tmp_path, ending):
+def test_one_large_table_converts_alike_from_every_format(spark, tmp_path, out, ending):
     times = [day.isoformat() for day in days(3)]
     table = pd.DataFrame({"station": list("aaabb"), "seen": times[::-1] + times[:2], "co2.ppm": [3, 2, 1, None, 5]})
     writers = {
@@ -176,7 +176,8 @@ def test_one_large_table_converts_alike_from_every_format(spark, tmp_path, endin
         "parquet": table.to_parquet,
     }
     writers[ending](tmp_path / f"table.{ending}")
-    series = readings.convert_long_table(spark, str(tmp_path), file_name=f"table.{ending}")
+    readings.convert_long_table(spark, str(tmp_path), out, file_name=f"table.{ending}")
+    series = spark.read.parquet(f"{out}/series.parquet")
     assert tuples_of(series) == [(0, "a", days(3), [1, 2, 3]), (0, "b", days(2), [None, 5])]
 
 
