@@ -4,11 +4,13 @@ from castgauge.forecasters.auto_mix import AutoMix
 from castgauge.forecasters.base import FORECASTERS, Forecaster, LocalForecaster, SeriesForecaster, run_forecaster
 from castgauge.forecasters.baselines import Drift, Naive, SeasonalNaive
 from castgauge.forecasters.boosted import BoostedTrees
+from castgauge.forecasters.multivariate import INPUT_FORMATS, InputFormat, MultivariateForecaster, SeriesWindow
 from castgauge.forecasters.pretrained import OnnxForecaster, PretrainedForecaster
 from castgauge.forecasters.statistical import AutoArima, AutoCes, AutoEts, AutoTheta, StatisticalEnsemble
 
 __all__ = [
     "FORECASTERS",
+    "INPUT_FORMATS",
     "AutoArima",
     "AutoCes",
     "AutoEts",
@@ -17,12 +19,15 @@ __all__ = [
     "BoostedTrees",
     "Drift",
     "Forecaster",
+    "InputFormat",
     "LocalForecaster",
+    "MultivariateForecaster",
     "Naive",
     "OnnxForecaster",
     "PretrainedForecaster",
     "SeasonalNaive",
     "SeriesForecaster",
+    "SeriesWindow",
     "StatisticalEnsemble",
     "run_forecaster",
 ]

@@ -6,9 +6,9 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castgauge.forecasters.base import DEFAULT_MAX_CONTEXT, FORECASTERS, Committee, LocalForecaster
+from castgauge.forecasters.base import FORECASTERS, Committee, Forecaster, LocalForecaster, point_as_quantiles
+from castgauge.forecasters.baselines import Baseline
 from castgauge.functions import arrays
-from castgauge.functions.metrics import STANDARD_METRICS, quantile_metric_names
 from castgauge.functions.numbers import comparable, finite, is_finite
 from castgauge.functions.text import lookup, texts
 from castgauge.operators import scoring
@@ -18,33 +18,30 @@ from castgauge.sources.storage import materialize
 
 DEFAULT_MEMBERS = ("auto_ets", "auto_theta", "seasonal_naive", "naive", "drift")
 
-# Mixes are compared on their point forecasts, so each quantile metric is stood in for by its counterpart at the median.
-_POINT_COUNTERPARTS = {"MQL": "MAE", "WQL": "WAPE", "SQL": "MASE"}
-_VALIDATION_COLUMNS = [*SLOT_KEY, "abs_scale", "squared_scale", "forecasts", "inference_time_s"]
+_SCORED_BY = ["quantile_levels", "seasonality", "abs_scale", "squared_scale"]
 
 
 class _SideBySide(Committee):
-    """Gives the members' point `forecasts` as they are."""
+    """Gives the members' `forecasts` and `member_quantiles` as they are."""
 
     def combine(self, forecasts: Column, quantiles: Column) -> dict[str, Column]:
-        return {"forecasts": forecasts}
+        return {"forecasts": forecasts, "member_quantiles": quantiles}
 
 
 @FORECASTERS.register
 class AutoMix(Committee):
     """Learns member weights on a task's first window and reuses them for the later ones.
 
-    The last horizon of each past in the first window is held out. Every mix whose weights are multiples of
-    1/`parts` is scored on it in one aggregation, under the task's own metric or, where that is undefined, by MAE. A
-    task whose pasts are too short for that gets the first member alone. Adds `weights` and the `validation_error`.
+    Members see whole pasts and all give quantiles with a spread. The last horizon of each past in the first window is
+    held out. Every mix whose weights are multiples of 1/`parts` is scored on it in one aggregation, under the task's
+    own point or quantile metric or, where that is undefined, by MAE. A task whose pasts are too short for that gets
+    the first member alone. Adds `weights` and the `validation_error`.
     """
 
     name = "auto_mix"
 
-    def __init__(
-        self, members: Sequence[str] = DEFAULT_MEMBERS, parts: int = 3, max_context: int | None = DEFAULT_MAX_CONTEXT
-    ):
-        super().__init__({name: FORECASTERS.create(name) for name in members}, max_context)
+    def __init__(self, members: Sequence[str] = DEFAULT_MEMBERS, parts: int = 3, max_context: int | None = None):
+        super().__init__({name: _with_spread(name) for name in members}, max_context)
         if unfit := [name for name, member in self.members.items() if not isinstance(member, LocalForecaster)]:
             raise ValueError(f"Only models that forecast each series on its own can be mixed, not {unfit}")
         picks = combinations_with_replacement(self.members, parts)
@@ -56,14 +53,15 @@ class AutoMix(Committee):
 
     def combine(self, forecasts: Column, quantiles: Column) -> dict[str, Column]:
         weights = self._mix_table()[F.zeroifnull("mix")]
+        forecast = _weighted(forecasts, weights)
 
-        def mixed_levels(members: Column) -> Column:
-            return F.transform(members[0], lambda _, at: _weighted(F.transform(members, lambda own: own[at]), weights))
+        def or_point(mixed: Column) -> Column:
+            return F.when(arrays.all_finite(F.flatten(mixed)), mixed).otherwise(point_as_quantiles(forecast))
 
         return {
             "weights": F.map_from_arrays(texts(self.members), weights),
-            "forecast": _weighted(forecasts, weights),
-            "quantiles": arrays.let(quantiles, mixed_levels),
+            "forecast": forecast,
+            "quantiles": arrays.let(_weighted_levels(quantiles, weights), or_point),
             "training_time_s": F.when(_is_validated(), F.col("training_time_s")).otherwise(0.0),
         }
 
@@ -75,21 +73,24 @@ class AutoMix(Committee):
         )
         forecasts = _SideBySide(self.members, self.max_context).predict(scoring.with_scales(rewound))
 
-        point_metrics = [name for name in STANDARD_METRICS if name not in quantile_metric_names()]
-        usable = lookup({name: name for name in point_metrics} | _POINT_COUNTERPARTS, F.upper("eval_metric.name"))
-        metrics = [F.col("eval_metric").withField("name", name) for name in (usable, F.lit("MAE"))]
-        validation = forecasts.select(
-            *_VALIDATION_COLUMNS,
-            F.transform("actual", finite).alias("actual"),
-            F.array(*metrics).alias("metrics"),
-        )
-        validation = materialize(validation, "validation")
-
+        metrics = F.array("eval_metric", F.col("eval_metric").withField("name", F.lit("MAE"))).alias("metrics")
+        actual = F.transform("actual", finite).alias("actual")
+        members = ["forecasts", "member_quantiles", "inference_time_s"]
+        validation = materialize(forecasts.select(*SLOT_KEY, *_SCORED_BY, *members, "past", actual, metrics), "validation")
+        asked = validation.selectExpr("task_id", "quantile_levels", "metrics[0] eval_metric", "metrics extra_metrics")
+        names = scoring.metrics_in_use(asked)
+
+        weights = F.col("weights")
+        mixed = {
+            "forecast": _weighted(F.col("forecasts"), weights),
+            "quantiles": _weighted_levels(F.col("member_quantiles"), weights),
+        }
         candidates = validation.select("*", F.posexplode(self._mix_table()).alias("mix", "weights"))
-        candidates = candidates.withColumn("forecast", _weighted(F.col("forecasts"), F.col("weights")))
+        candidates = candidates.select("*", F.inline(F.array(F.struct(*(v.alias(name) for name, v in mixed.items())))))
+        candidates = candidates.withColumn("contributions", scoring.contributions(names))
         error = F.get(arrays.finite_only("scores"), 0)
         ranking = F.when(error.isNotNull(), F.struct(~is_finite(F.col("scores")[0]), comparable(error), "mix"))
-        best = scoring.task_scores(candidates, ["task_id", "mix"], point_metrics).groupBy("task_id")
+        best = scoring.task_scores(candidates, ["task_id", "mix"], names).groupBy("task_id")
         best = best.agg(F.min_by("mix", ranking).alias("mix"), F.min_by(error, ranking).alias("validation_error"))
         times = validation.groupBy("task_id").agg(F.avg("inference_time_s").alias("training_time_s"))
         return best.join(times, "task_id")
@@ -98,12 +99,29 @@ class AutoMix(Committee):
         return F.array(*map(arrays.doubles, self.mixes))
 
 
+def _with_spread(name: str) -> Forecaster:
+    member = FORECASTERS.create(name)
+    return FORECASTERS.create(name, intervals=True) if isinstance(member, Baseline) else member
+
+
 def _is_validated() -> Column:
     return (F.col("window_idx") == 0) & (F.col("past_length") > F.col("horizon"))
 
 
 def _weighted(lists: Column, weights: Column) -> Column:
+    def share(values: Column, weight: Column, at: Column) -> Column:
+        return F.when(weight > 0, values[at] * weight).otherwise(0.0)
+
     def at_each_step(bound: Column) -> Column:
-        return F.transform(bound[0], lambda _, at: arrays.total(F.zip_with(bound, weights, lambda v, w: v[at] * w)))
+        return F.transform(
+            bound[0], lambda _, at: arrays.total(F.zip_with(bound, weights, lambda v, w: share(v, w, at)))
+        )
 
     return arrays.let(lists, at_each_step)
+
+
+def _weighted_levels(quantiles: Column, weights: Column) -> Column:
+    def at_each_level(bound: Column) -> Column:
+        return F.transform(bound[0], lambda _, at: _weighted(F.transform(bound, lambda own: own[at]), weights))
+
+    return arrays.let(quantiles, at_each_level)

@@ -27,15 +27,20 @@ class Forecaster(ABC):
     """A model that forecasts all slots of a benchmark in one Spark plan.
 
     `trained_on` lists the datasets, by id or config name, that a pretrained model has seen, so that its results on
-    them can be flagged.
+    them can be flagged. Covariates are cut only for a model that `reads_covariates`.
     """
 
     name: ClassVar[str]
+    reads_covariates: ClassVar[bool] = True
     trained_on: Collection[int | str] = ()
 
+    def inputs(self, benchmark: Benchmark) -> DataFrame:
+        """What the model may see of a benchmark, in the shape that `predict` takes; by default `slot_inputs`."""
+        return slot_inputs(benchmark)
+
     @abstractmethod
     def predict(self, inputs: DataFrame) -> DataFrame:
-        """Forecast the rows of `slot_inputs`.
+        """Forecast every slot of the `inputs`.
 
         The result has the slot key, `horizon` and `quantile_levels` as given, `forecast`, and `quantiles` with one
         list per level. It may add columns of its own, and each slot's share of the `TIMINGS`.
@@ -58,6 +63,8 @@ def point_as_quantiles(forecast: Column) -> Column:
 class LocalForecaster(Forecaster):
     """A model that forecasts each slot from that slot's own `context` alone, at most `max_context` values."""
 
+    reads_covariates = False
+
     def __init__(self, max_context: int | None = DEFAULT_MAX_CONTEXT):
         self.max_context = max_context
 
@@ -146,17 +153,23 @@ class SeriesForecaster(LocalForecaster):
         return {field: [result[field] for result in results] for field in results[0]}
 
 
-def run_forecaster(forecaster: Forecaster, benchmark: Benchmark, output: Output) -> DataFrame:
-    """Forecast every slot from what a model may see, write the `forecasts` table and return it with its `TIMINGS`.
+def run_forecaster(forecaster: Forecaster, benchmark: Benchmark, output: Output, table: str = "forecasts") -> DataFrame:
+    """Forecast every slot from what a model may see, write the table of forecasts and return it with its `TIMINGS`.
 
-    A model that doesn't time itself is charged the wall time of the whole run as inference, split evenly over slots.
+    A model that doesn't time itself is charged wall time, shared out evenly over the slots: as training what `predict`
+    takes to return its plan, and as inference what that plan takes to run. After `Benchmark.cut_once`, the latter no
+    longer includes reading and cutting the series.
     """
-    inputs = slot_inputs(benchmark)
+    inputs = forecaster.inputs(benchmark)
     started = time.perf_counter()
     predicted = forecaster.predict(inputs)
-    produced = [name for name in predicted.columns if name not in inputs.columns]
-    observed, counter = counted(predicted.select(*SLOT_KEY, "horizon", "quantile_levels", *produced))
-    forecasts = output.write("forecasts", observed)
-    share = (time.perf_counter() - started) / max(counter.get["rows"], 1)
-    defaults = {"training_time_s": F.lit(0.0), "inference_time_s": F.lit(share)}
-    return forecasts.withColumns({name: value for name, value in defaults.items() if name not in produced})
+    planned = time.perf_counter()
+    given = [*SLOT_KEY, "horizon", "quantile_levels"]
+    produced = [name for name in predicted.columns if name not in (*inputs.columns, *given)]
+    observed, counter = counted(predicted.select(*given, *produced))
+    forecasts = output.write(table, observed)
+    seconds = dict(zip(TIMINGS, [planned - started, time.perf_counter() - planned]))
+    if isinstance(forecaster, LocalForecaster):
+        seconds["training_time_s"] = 0.0
+    slots = max(counter.get["rows"], 1)
+    return forecasts.withColumns({name: F.lit(seconds[name] / slots) for name in TIMINGS if name not in produced})

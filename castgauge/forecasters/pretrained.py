@@ -14,18 +14,27 @@ from castgauge.functions import arrays
 from castgauge.functions.metrics import point_forecast
 from castgauge.functions.numbers import finite
 from castgauge.operators import postprocessing
+from castgauge.operators.windows import SLOT_KEY
+from castgauge.session import task_count
+from castgauge.sources.storage import stored_bytes
 
-# Maps standardised contexts (series x context length, float32) to quantile forecasts (series x steps x levels).
-Network = Callable[[np.ndarray], np.ndarray]
+# Maps contexts (series x context length, float32) to the mean (series x steps), if the network has one, and the
+# quantiles (series x steps x levels).
+Network = Callable[[np.ndarray], tuple[np.ndarray | None, np.ndarray]]
+
+MAX_MODEL_BYTES = 512 << 20
 
 
 class PretrainedForecaster(LocalForecaster):
     """Everything around a network; a subclass says only how to load it.
 
-    Gaps are filled, and contexts are cut or padded to `context_length` and standardised. A horizon beyond the network's
-    own is reached by feeding its median back. Each level of a task is served by the closest of the network's `levels`.
-    The point forecast is their mean for squared-error metrics, else the median. A context without negative values
-    gets no negative forecast.
+    The context is the last `context_length` values. A gap takes the context's last earlier value, else its first, else
+    0, and a short context repeats its first value in front. A horizon beyond the network's own is reached by feeding
+    its median back. Each level of a task is served by the closest of the network's `levels`. The point forecast is the
+    mean for squared-error metrics, else the median.
+
+    With `safeguards`, infinities are gaps too, contexts are standardised, crossing quantiles are sorted, and a context
+    without negative values gets no negative forecast. Without, the network is judged as it is.
     """
 
     def __init__(
@@ -34,32 +43,38 @@ class PretrainedForecaster(LocalForecaster):
         levels: Sequence[float] = postprocessing.DECILES,
         batch_size: int = 512,
         trained_on: Collection[int | str] = (),
+        safeguards: bool = False,
     ):
         super().__init__(context_length)
         self.levels = sorted(levels)
         self.batch_size = batch_size
         self.trained_on = trained_on
+        self.safeguards = safeguards
 
     @abstractmethod
     def loader(self, spark: SparkSession) -> Callable[[], Network]:
         """A function that loads the network. It is sent to the executors and called once per task."""
 
     def prepare(self, inputs: DataFrame) -> DataFrame:
-        # Leading gaps take the first known value, since a network would read zeros there as a jump in level.
-        first_known = F.get(F.array_compact(F.transform("past", finite)), 0)
-        backfilled = F.array_prepend(F.slice("past", 2, F.size("past")), first_known)
-        return super().prepare(inputs.withColumn("past", backfilled))
+        def filled(recent: Column) -> Column:
+            # Leading gaps take the first known value, since a network would read zeros there as a jump in level.
+            first_known = F.get(F.array_compact(recent), 0)
+            return arrays.forward_fill(F.array_prepend(F.slice(recent, 2, F.size(recent)), first_known))
+
+        recent = arrays.tail(F.col("past"), self.max_context)
+        with_gaps = F.transform(recent, finite) if self.safeguards else recent
+        context = F.when(arrays.all_finite(recent), recent).otherwise(arrays.let(with_gaps, filled))
+        dealt = inputs.withColumn("context", context).repartition(task_count(inputs.sparkSession), *SLOT_KEY)
+        return dealt.sortWithinPartitions("horizon")
 
     def outputs(self, model: Column) -> dict[str, Column]:
-        heads = model["heads"]
-        nonnegative = postprocessing.never_negative(F.col("context"))
-        entries = F.arrays_zip(arrays.doubles(self.levels).alias("level"), heads.alias("forecast"))
+        nonnegative = postprocessing.never_negative(F.col("context")) & F.lit(self.safeguards)
+        entries = F.arrays_zip(arrays.doubles(self.levels).alias("level"), model["heads"].alias("forecast"))
 
         def closest(level: Column) -> Column:
             return postprocessing.clamped(postprocessing.nearest_entry(entries, level)["forecast"], nonnegative)
 
-        mean = F.transform(heads[0], lambda _, at: arrays.total(heads, lambda head: head[at]) / len(self.levels))
-        mean = postprocessing.clamped(mean, nonnegative)
+        mean = postprocessing.clamped(model["mean"], nonnegative)
         return {
             "forecast": point_forecast(F.col("eval_metric.name"), mean, closest(F.lit(0.5))),
             "quantiles": F.transform("quantile_levels", closest),
@@ -71,22 +86,25 @@ class PretrainedForecaster(LocalForecaster):
         length = self.max_context
         batch_size = self.batch_size
         median = int(np.abs(np.array(self.levels) - 0.5).argmin())
+        roll_out = _roll_out_standardised if self.safeguards else _roll_out
 
         def infer(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             network = load()
             for contexts, horizons in batches:
-                started = time.perf_counter()
-                heads = []
+                means, heads, seconds = [], [], []
                 for start in range(0, len(contexts), batch_size):
+                    started = time.perf_counter()
                     steps = horizons.slice(start, batch_size).to_numpy()
                     padded = _left_padded(contexts.slice(start, batch_size), length)
-                    paths = _roll_out(network, padded, steps.max(), median)
-                    heads += [list(path[:count].T) for path, count in zip(paths, steps)]
-                seconds = pa.repeat((time.perf_counter() - started) / len(heads), len(heads))
-                yield pa.StructArray.from_arrays([pa.array(heads), seconds], ["heads", "seconds"])
+                    with np.errstate(all="ignore"):
+                        paths = roll_out(network, padded, steps.max(), median).astype(float)
+                    means += [path[:count, 0] for path, count in zip(paths, steps)]
+                    heads += [list(path[:count, 1:].T) for path, count in zip(paths, steps)]
+                    seconds += [(time.perf_counter() - started) / len(steps)] * len(steps)
+                yield pa.StructArray.from_arrays(list(map(pa.array, [means, heads, seconds])), ["mean", "heads", "seconds"])
 
-        inference = F.arrow_udf(infer, "heads array<array<double>>, seconds double").asNondeterministic()
-        return inference("context", "horizon")
+        inference = F.arrow_udf(infer, "mean array<double>, heads array<array<double>>, seconds double")
+        return inference.asNondeterministic()("context", "horizon")
 
 
 def _left_padded(contexts: pa.ListArray, length: int) -> np.ndarray:
@@ -97,31 +115,43 @@ def _left_padded(contexts: pa.ListArray, length: int) -> np.ndarray:
 
 
 def _roll_out(network: Network, contexts: np.ndarray, horizon: int, median: int) -> np.ndarray:
-    """At least `horizon` steps of non-crossing quantiles on the original scale (series x steps x levels)."""
-    centre = contexts.mean(axis=1, keepdims=True)
-    spread = contexts.std(axis=1, keepdims=True)
-    window = (contexts - centre) / np.where(spread > 0, spread, 1)
+    """At least `horizon` steps (series x steps x outputs). The first output is the mean, the others the quantiles."""
+    window = contexts.astype(np.float32)
     pieces = []
     while sum(piece.shape[1] for piece in pieces) < horizon:
-        pieces.append(np.sort(network(window.astype(np.float32)), axis=2))
-        window = np.hstack([window, pieces[-1][:, :, median]])[:, -contexts.shape[1] :]
-    return np.concatenate(pieces, axis=1) * spread[:, :, None] + centre[:, :, None]
+        mean, quantiles = network(window)
+        pieces.append(np.dstack([quantiles.mean(axis=2) if mean is None else mean, quantiles]))
+        window = np.hstack([window, quantiles[:, :, median]], dtype=np.float32)[:, -contexts.shape[1] :].copy()
+    return np.concatenate(pieces, axis=1)
+
+
+def _roll_out_standardised(network: Network, contexts: np.ndarray, horizon: int, median: int) -> np.ndarray:
+    def uncrossed(window: np.ndarray) -> tuple[np.ndarray | None, np.ndarray]:
+        mean, quantiles = network(window)
+        return mean, np.sort(quantiles, axis=2)
+
+    centre = contexts.mean(axis=1, keepdims=True)
+    spread = contexts.std(axis=1, keepdims=True)
+    paths = _roll_out(uncrossed, (contexts - centre) / np.where(spread > 0, spread, 1), horizon, median)
+    return paths * spread[:, :, None] + centre[:, :, None]
 
 
 @FORECASTERS.register
 class OnnxForecaster(PretrainedForecaster):
-    """A network exported to ONNX, with one input and one output. Needs onnxruntime on the executors."""
+    """A network in ONNX, given as the file's path or its bytes. Needs onnxruntime on the executors.
+
+    Its first input is the context. Its outputs are `quantiles`, or else its last one, and optionally `mean`. The file
+    is broadcast, and refused if it is larger than `MAX_MODEL_BYTES`.
+    """
 
     name = "onnx"
 
-    def __init__(self, model_path: str, context_length: int, **settings):
+    def __init__(self, model: str | bytes, context_length: int, **settings):
         super().__init__(context_length, **settings)
-        self.model_path = model_path
+        self.source = model
 
     def loader(self, spark: SparkSession) -> Callable[[], Network]:
-        # The ONNX format and Spark's reader both bound the file at 2 GB.
-        stored = spark.read.format("binaryFile").load(self.model_path).first()
-        model = spark.sparkContext.broadcast(bytes(stored.content))
+        model = spark.sparkContext.broadcast(self._content(spark))
 
         def load() -> Network:
             import onnxruntime
@@ -129,6 +159,34 @@ class OnnxForecaster(PretrainedForecaster):
             options = onnxruntime.SessionOptions()
             options.intra_op_num_threads = 1
             session = onnxruntime.InferenceSession(model.value, options, providers=["CPUExecutionProvider"])
-            return lambda contexts: session.run(None, {session.get_inputs()[0].name: contexts})[0]
+            names = [output.name for output in session.get_outputs()]
+
+            def run(contexts: np.ndarray) -> tuple[np.ndarray | None, np.ndarray]:
+                outputs = dict(zip(names, session.run(None, {session.get_inputs()[0].name: contexts})))
+                return outputs.get("mean"), outputs.get("quantiles", outputs[names[-1]])
+
+            return run
 
         return load
+
+    def _content(self, spark: SparkSession) -> bytes:
+        if not isinstance(self.source, str):
+            _require_shippable(len(self.source))
+            return bytes(self.source)
+        _require_shippable(stored_bytes(spark, self.source))
+        return bytes(spark.read.format("binaryFile").load(self.source).first().content)
+
+
+def _require_shippable(n_bytes: int) -> None:
+    if n_bytes > MAX_MODEL_BYTES:
+        raise ValueError(f"A model of {n_bytes} bytes is too large to broadcast; load it in a `loader` of your own")
+
+
+def stored_networks(networks: DataFrame, **settings) -> Iterator[tuple[int, str, OnnxForecaster]]:
+    """The id, name and forecaster of each row of a `networks` table, by id. Files are fetched one at a time."""
+    listed = networks.select("network_id", F.length("onnx_file").alias("n_bytes")).orderBy("network_id")
+    for network_id, n_bytes in listed.toLocalIterator():
+        _require_shippable(n_bytes)
+        row = networks.where(F.col("network_id") == network_id).first()
+        forecaster = OnnxForecaster(row.onnx_file, row.context_length, levels=row.quantile_levels, **settings)
+        yield network_id, row.model_name, forecaster

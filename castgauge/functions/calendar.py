@@ -13,11 +13,21 @@ WEEK = 7 * 86400
 
 # Units of a calendar step such as "15min" or "3ME", spelled as in pandas.
 FIXED_UNIT_SECONDS = {"s": 1, "min": MINUTE, "h": HOUR, "D": DAY}
+FINE_UNIT_MICROSECONDS = {"us": 1, "ms": 1000}
 PERIOD_END_MONTHS = {"ME": 1, "QE": 3, "YE": 12}
 PERIOD_START_MONTHS = {"MS": 1, "QS": 3, "YS": 12}
+MONTH_ANCHORS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
 WEEK_ANCHORS = {"W-MON": 0, "W-TUE": 1, "W-WED": 2, "W-THU": 3, "W-FRI": 4, "W-SAT": 5, "W-SUN": 6, "W": 6}
 BUSINESS_DAY = "B"
-STEP_UNITS = (*FIXED_UNIT_SECONDS, *PERIOD_END_MONTHS, *PERIOD_START_MONTHS, *WEEK_ANCHORS, BUSINESS_DAY)
+STEP_UNITS = (
+    *FINE_UNIT_MICROSECONDS,
+    *FIXED_UNIT_SECONDS,
+    *PERIOD_END_MONTHS,
+    *PERIOD_START_MONTHS,
+    *(f"{period}-{month}" for period in ("QE", "YE", "QS", "YS") for month in MONTH_ANCHORS.split(",")),
+    *WEEK_ANCHORS,
+    BUSINESS_DAY,
+)
 
 
 def duration(seconds: Column | int) -> Column:
@@ -86,28 +96,44 @@ def step_unit(step: Column) -> Column:
     return F.regexp_replace(step, r"^\d+", "")
 
 
-def advance(time: Column, unit: Column, moves: Column) -> Column:
-    """The time after a positive number of moves by one of `STEP_UNITS`; null for any other unit.
+def later_month_start(time: Column, span: Column, phase: Column, moves: Column) -> Column:
+    """The date of the `moves`-th later first day among the months `span` apart that include the month `phase`."""
+    return month_start((F.floor((month_number(time) - phase) / span) + moves) * span + phase)
+
+
+def later_month_end(time: Column, span: Column, phase: Column, moves: Column) -> Column:
+    """Like `later_month_start`, for last days."""
+    return F.date_sub(later_month_start(F.date_add(time.cast("date"), 1), span, phase + 1, moves), 1)
 
-    Anchored units (weeks, business days, starts and ends of periods) move to the next *later* such day and keep the
-    time of day: one move by "ME" takes 1 June to 30 June, and 30 June to 31 July.
-    """
-    day = time.cast("date")
-    weekday = F.weekday(time)
-    month = month_number(time)
 
-    to_anchor = F.pmod(lookup(WEEK_ANCHORS, unit) - weekday - 1, F.lit(7)) + 1
-    by_weeks = F.date_add(day, (to_anchor + 7 * (moves - 1)).cast("int"))
+def later_day(time: Column, span: Column | int, days_to_one: Column, moves: Column) -> Column:
+    """The date of the `moves`-th later day among those `span` apart, one of which is `days_to_one` days away."""
+    return F.date_add(time.cast("date"), (F.pmod(days_to_one - 1, F.lit(span)) + 1 + span * (moves - 1)).cast("int"))
 
-    workdays = F.least(weekday, F.lit(4)) + moves
-    by_workdays = F.date_add(day, (F.floor(workdays / 5) * 7 + workdays % 5 - weekday).cast("int"))
 
-    span = lookup(PERIOD_START_MONTHS, unit)
-    by_starts = month_start((F.floor(month / span) + moves) * span)
+def later_workday(time: Column, moves: Column) -> Column:
+    """The date of the `moves`-th later day from Monday to Friday."""
+    workdays = F.least(F.weekday(time), F.lit(4)) + moves
+    return F.date_add(time.cast("date"), (F.floor(workdays / 5) * 7 + workdays % 5 - F.weekday(time)).cast("int"))
 
-    span = lookup(PERIOD_END_MONTHS, unit)
-    by_ends = F.date_sub(month_start((F.floor(month_number(F.date_add(day, 1)) / span) + moves) * span), 1)
 
-    anchored_day = F.coalesce(by_ends, by_starts, by_weeks, F.when(unit == BUSINESS_DAY, by_workdays))
-    fixed = time + duration(moves * lookup(FIXED_UNIT_SECONDS, unit))
-    return F.coalesce(fixed, midnight(anchored_day) + time_of_day(time))
+def advance(time: Column, unit: Column, moves: Column) -> Column:
+    """The time after a positive number of moves by one of `STEP_UNITS`; null for any other unit.
+
+    Anchored units (weeks, business days, starts and ends of periods) move to the next *later* such day and keep the
+    time of day: one move by "ME" takes 1 June to 30 June, and 30 June to 31 July. Periods start in January and end in
+    December unless the unit names another month, as "QE-NOV" does.
+    """
+    period = F.substring_index(unit, "-", 1)
+    anchor = F.find_in_set(F.substring_index(unit, "-", -1), F.lit(MONTH_ANCHORS)) - 1
+    anchored_day = F.coalesce(
+        later_month_end(time, lookup(PERIOD_END_MONTHS, period), anchor, moves),
+        later_month_start(time, lookup(PERIOD_START_MONTHS, period), F.greatest(anchor, F.lit(0)), moves),
+        later_day(time, 7, lookup(WEEK_ANCHORS, unit) - F.weekday(time), moves),
+        F.when(unit == BUSINESS_DAY, later_workday(time, moves)),
+    )
+    return F.coalesce(
+        time + duration(moves * lookup(FIXED_UNIT_SECONDS, unit)),
+        time + F.expr("INTERVAL 1 MICROSECOND") * moves * lookup(FINE_UNIT_MICROSECONDS, unit),
+        midnight(anchored_day) + time_of_day(time),
+    )

@@ -81,6 +81,11 @@ def task_settings(table: Mapping[str, tuple[int, int]], matches: Callable[[str],
     return first_match({word: _settings(*pair) for word, pair in table.items()}, matches, default_settings())
 
 
+def settings_for_resolution(resolution: Column) -> Column:
+    """struct(horizon, seasonality) from a catalog entry's description of its resolution, such as "15-Minutes"."""
+    return task_settings(SETTINGS_BY_RESOLUTION, F.translate(F.lower(resolution), "- ", "__").contains)
+
+
 def _frequency(unit: str, multiple: Column) -> Column:
     return F.struct(F.lit(unit).alias("unit"), multiple.cast("bigint").alias("multiple"))
 
@@ -156,15 +161,21 @@ def model_defaults(unit: Column, multiple: Column) -> dict[str, Column]:
     }
 
 
-def calendar_step(unit: Column, moves: Column, first_time: Column) -> Column:
-    """The calendar step, such as "6ME", that covers `moves` units of a series starting at `first_time`."""
-    edge = F.when(F.dayofmonth(first_time) == 1, "MS").otherwise("ME")
-    return F.coalesce(
-        F.concat((moves * lookup(MONTHLY_UNITS, unit)).cast("string"), edge),
-        F.when(unit == "week", F.concat(moves.cast("string"), F.lit("W-"), F.upper(F.dayname(first_time)))),
-        F.when(unit == "weekday", F.concat(moves.cast("string"), F.lit(calendar.BUSINESS_DAY))),
-        F.concat((moves * lookup(FIXED_UNITS, unit)).cast("string"), F.lit("s")),
+def along_pattern(time: Column, moves: Column, unit: Column, multiple: Column, first_time: Column) -> Column:
+    """The time after a positive number of moves at the frequency of a series that starts at `first_time`.
+
+    For days and finer units a move adds the series' gap. Otherwise it goes to the next later day of the series' own
+    pattern, such as every other Tuesday or the ends of its quarters, and keeps the time of day.
+    """
+    months = lookup(MONTHLY_UNITS, unit) * multiple, calendar.month_number(first_time), moves
+    day = F.coalesce(
+        F.when(unit == "week", calendar.later_day(time, 7 * multiple, F.date_diff(first_time, time), moves)),
+        F.when(unit == "weekday", calendar.later_workday(time, moves)),
+        F.when(F.dayofmonth(first_time) == 1, calendar.later_month_start(time, *months)),
+        calendar.later_month_end(time, *months),
     )
+    by_gaps = time + calendar.duration(moves * multiple * lookup(FIXED_UNITS, unit))
+    return F.coalesce(calendar.midnight(day) + calendar.time_of_day(time), by_gaps)
 
 
 def resampling_unit(step_seconds: Column) -> Column:

@@ -2,24 +2,28 @@
 
 A metric is a *term* for each forecast step, pooled over all series and steps of one window and target, and then
 *finished* into a score. Because terms are column expressions, any number of metrics share one aggregation. To add a
-metric, subclass `Metric` and register it with `METRICS`.
+metric, subclass `Metric`, or `SeriesMetric` for one that scores each series first, and register it with `METRICS`.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Literal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castgauge.functions import arrays
-from castgauge.functions.numbers import at_least, divide, finite, ln1p
+from castgauge.functions.numbers import at_least, defined, divide, finite, ln1p
 from castgauge.registry import Registry
 
 
 @dataclass(frozen=True)
 class Step:
-    """What a metric can use of one forecast step. Spark computes only the columns that are used."""
+    """What a metric can use of one forecast step. Spark computes only the columns that are used.
+
+    `quantile_loss` is twice the pinball loss, averaged over the levels.
+    """
 
     actual: Column
     forecast: Column
@@ -37,18 +41,54 @@ class Step:
         return self.actual - self.forecast
 
 
+@dataclass(frozen=True)
+class Series:
+    """What a metric can use of one series' whole forecast: lists over the steps, and `quantiles` as a list per level."""
+
+    actual: Column
+    forecast: Column
+    quantile_levels: Column
+    quantiles: Column
+    past: Column
+    seasonality: Column
+    abs_scale: Column
+    squared_scale: Column
+
+    def step(self, actual: Column, at: Column) -> Step:
+        """The step at a position, whose actual value is at hand."""
+
+        def pinball(level: Column, forecast: Column) -> Column:
+            return 2 * F.abs((actual - forecast[at]) * ((actual <= forecast[at]).cast("double") - level))
+
+        losses = F.zip_with(self.quantile_levels, self.quantiles, pinball)
+        return Step(
+            actual=actual,
+            forecast=self.forecast[at],
+            quantile_levels=self.quantile_levels,
+            quantiles=F.transform(self.quantiles, lambda forecast: forecast[at]),
+            quantile_loss=F.try_divide(arrays.total(losses), F.size(self.quantile_levels)),
+            past=self.past,
+            seasonality=self.seasonality,
+            abs_scale=self.abs_scale,
+            squared_scale=self.squared_scale,
+        )
+
+    def terms(self, term: Callable[[Step], Column]) -> Column:
+        """A list of the term at each step, without the null and NaN ones."""
+        return F.array_compact(F.transform(self.actual, lambda actual, at: defined(term(self.step(actual, at)))))
+
+
 class Metric(ABC):
     """Base class of metrics. `epsilon` is the floor of the denominator, for metrics that have one.
 
-    A metric with `needs_quantiles` is refused for tasks without levels. One that reads `Step.past` must set
-    `needs_past`, because whole pasts are otherwise not carried along with the forecasts. `prefers_mean` says that the
-    mean of a forecast distribution scores best under it, rather than the median.
+    A metric with `needs_quantiles` is refused for tasks without levels. `prefers_mean` says that the mean of a forecast
+    distribution scores best under it, rather than the median. Whole pasts travel with the forecasts only if a metric
+    in use reads them.
     """
 
     name: ClassVar[str]
-    pooling: ClassVar[Literal["mean", "median"]] = "mean"
+    pooling: ClassVar[Literal["mean", "median", "series"]] = "mean"
     needs_quantiles: ClassVar[bool] = False
-    needs_past: ClassVar[bool] = False
     prefers_mean: ClassVar[bool] = False
 
     def __init__(self, epsilon: float | Column = 0.0):
@@ -67,24 +107,30 @@ class Metric(ABC):
         return at_least(denominator, F.lit(self.epsilon))
 
 
-METRICS: Registry[Metric] = Registry("metric")
+class SeriesMetric(Metric):
+    """A metric that gives each series a figure of its own, and then combines the series by any rule."""
 
+    pooling = "series"
 
-def finite_ratio(numerator: Column, denominator: Column) -> Column:
-    """The ratio if it is finite, so that one zero denominator doesn't swamp a whole score."""
-    return finite(F.try_divide(numerator, denominator))
+    def figure(self, series: Series) -> Column:
+        """The series' number; by default the mean of its terms. A series is left out unless it is finite."""
+        return arrays.mean(series.terms(self.term))
 
+    def weight(self, series: Series) -> Column:
+        """A second number per series for `combine` to use."""
+        return F.lit(1.0)
 
-def quantile_losses(actual: Column, levels: Column, quantiles: Column) -> Column:
-    """For each step, twice the pinball loss averaged over the levels; `quantiles` holds one list per level."""
+    @abstractmethod
+    def combine(self, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """From a row per series with the keys, `figure` and `weight`: a row per key with the `score`."""
 
-    def at_step(value: Column, step: Column) -> Column:
-        def pinball(level: Column, forecast: Column) -> Column:
-            return 2 * F.abs((value - forecast[step]) * ((value <= forecast[step]).cast("double") - level))
 
-        return F.try_divide(arrays.total(F.zip_with(levels, quantiles, pinball)), F.size(levels))
+METRICS: Registry[Metric] = Registry("metric")
+
 
-    return F.transform(actual, at_step)
+def finite_ratio(numerator: Column, denominator: Column) -> Column:
+    """The ratio if it is finite, so that one zero denominator doesn't swamp a whole score."""
+    return finite(F.try_divide(numerator, denominator))
 
 
 class _Root(Metric):

@@ -1,28 +1,42 @@
-"""Opening tasks that name their own dataset file, as benchmark YAML files define them."""
+"""Opening tasks that name their own dataset, as benchmark YAML files define them.
 
-import logging
-from collections.abc import Mapping, Sequence
-from typing import Any
+All datasets that share a schema are read by one scan and become one benchmark, whatever columns their tasks choose. So
+the number of Spark jobs grows with the number of schemas, not of datasets.
+"""
 
+import logging
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from typing import Any, NamedTuple
+from urllib.parse import unquote
+
+import pyarrow as pa
 import yaml
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castgauge.functions.calendar import from_nanos
-from castgauge.functions.names import column
-from castgauge.operators import series as series_ops
+from castgauge.operators.joins import lookup_join
+from castgauge.operators.named_datasets import OpenedTasks, dataset_id, open_named_datasets
 from castgauge.operators.ordered import with_position
 from castgauge.operators.task_definitions import FIELDS, check_definitions
-from castgauge.operators.windows import Benchmark, column_problems, with_calendar_steps
+from castgauge.operators.windows import Benchmark
 from castgauge.sources.files import parse_task_lists, read_folder
-from castgauge.sources.schemas import TABLES
-from castgauge.sources.storage import materialize
+from castgauge.sources.storage import materialize, parquet_files
 from castgauge.sources.tables import SchemaError, read_parquet
 
 log = logging.getLogger(__name__)
 
-# Tasks that agree in these settings read the same series table.
-_SOURCE = ["dataset_path", "dataset_config", "id_column", "timestamp_column", "generate_univariate_targets_from"]
+_NAME = ["dataset_path", "dataset_config"]
+_LISTING_THREADS = 16
+
+
+class OpenedBenchmark(NamedTuple):
+    """The tasks by the schema of their datasets, and `refused`: `task_id`, `status` and `reason` of all others."""
+
+    parts: list[OpenedTasks]
+    refused: DataFrame
 
 
 def open_task(spark: SparkSession, **definition: Any) -> Benchmark:
@@ -33,59 +47,99 @@ def open_task(spark: SparkSession, **definition: Any) -> Benchmark:
 def open_tasks(spark: SparkSession, definitions: Sequence[Mapping[str, Any]]) -> list[Benchmark]:
     """Like `open_benchmark`, for definitions given in Python."""
     content = yaml.safe_dump({"tasks": [dict(definition) for definition in definitions]})
-    one_row = spark.range(1, numPartitions=1)
-    return _open(one_row.select(F.lit("definitions.yaml").alias("path"), F.lit(content).alias("content")))
+    file = spark.range(1, numPartitions=1).toDF("file_id")
+    return _open_or_refuse(file.withColumns({"path": F.lit("definitions.yaml"), "content": F.lit(content)}))
 
 
 def open_benchmark(spark: SparkSession, path: str) -> list[Benchmark]:
-    """The tasks of a YAML file or a folder of them, as one benchmark per dataset, since each has columns of its own.
+    """The tasks of a YAML file or a folder of them, as one benchmark for each schema that their datasets have.
 
     A task's dataset is the Parquet file, folder or glob `dataset_path`, or its subfolder `dataset_config`. Tasks are
-    numbered in the order written. Any invalid definition, or column that doesn't fit the dataset, is refused.
+    numbered in the order written. Any invalid definition, absent dataset or column that doesn't fit is refused.
     """
-    return _open(read_folder(spark, path))
+    return _open_or_refuse(read_folder(spark, path))
 
 
-def _open(files: DataFrame) -> list[Benchmark]:
-    entries = parse_task_lists(files).select("path", "problem", F.posexplode_outer("entries").alias("number", "entry"))
-    checked = materialize(check_definitions(entries), "definitions")
-    if bad := checked.where("problem IS NOT NULL OR reason IS NOT NULL").first():
-        raise ValueError(f"{bad.path}: {bad.problem or f'task {bad.number}: {bad.reason}'}")
-    if outdated := checked.where("size(old_names) > 0").first():
-        log.warning("%s uses the outdated field names %s", outdated.path, outdated.old_names)
+def read_definitions(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The benchmark files with the `problem` of any unreadable one, and their checked entries by `position`."""
+    files = materialize(parse_task_lists(files), "benchmark-files")
+    entries = files.select("file_id", "path", F.posexplode("entries").alias("position", "entry"))
+    return files, materialize(check_definitions(entries), "definitions")
+
 
-    expanded_as = F.when(F.isnotnull("generate_univariate_targets_from"), F.col("target")[0]).alias("expanded_as")
-    source = F.struct(*_SOURCE, expanded_as)
-    tasks = with_position(checked, ["path", "number"]).select(
-        F.col("position").alias("task_id"), F.xxhash64(F.to_json(source)).alias("dataset_id"), *FIELDS
-    )
-    sources = tasks.groupBy("dataset_id", source.alias("source")).agg(F.min("task_id").alias("first_task"))
-    return [
-        _open_dataset(tasks.where(F.col("dataset_id") == found.dataset_id), found.dataset_id, found.source)
-        for found in sources.orderBy("first_task").collect()
-    ]
-
-
-def _open_dataset(tasks: DataFrame, dataset_id: int, source: Row) -> Benchmark:
-    path = "/".join(filter(None, [source.dataset_path, source.dataset_config]))
-    names = {"id_column": source.id_column, "timestamp_column": source.timestamp_column}
-    stored = read_parquet(tasks.sparkSession, path)
-    if (source.timestamp_column, "array<bigint>") in stored.dtypes:
-        stored = stored.withColumn(source.timestamp_column, F.transform(column(source.timestamp_column), from_nanos))
-    series = series_ops.check_layout(stored, **names).select(
-        F.lit(dataset_id).cast("bigint").alias("dataset_id"),
-        column(source.id_column).cast("string").alias("series_id"),
-        column(source.timestamp_column).cast("array<timestamp_ntz>").alias("timestamps"),
-        *(column(name) for name in stored.columns if name not in (*names.values(), *TABLES["series"])),
-    )
-    if chosen := source.generate_univariate_targets_from:
-        columns = series_ops.ALL_NUMERIC if chosen == [series_ops.ALL_NUMERIC] else chosen
-        series = series_ops.expand_univariate(series, columns, source.expanded_as)
-    if unfit := column_problems(tasks, series).first():
-        raise SchemaError(f"Task {unfit.task_id}, {unfit.role} column {unfit.column_name}: {unfit.problem} in {path}")
-
-    def named_in(*lists: str) -> Column:
-        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.concat(*lists)))))
-
-    named = tasks.agg(named_in("target"), named_in("known_dynamic_columns", "past_dynamic_columns")).first()
-    return Benchmark(with_calendar_steps(tasks, series), series, *named)
+def numbered_tasks(definitions: DataFrame) -> DataFrame:
+    """The valid definitions with a `task_id`, in the order of their paths and positions, and a `dataset_id`."""
+    valid = definitions.where("reason IS NULL").withColumnRenamed("position", "place")
+    numbered = with_position(valid, ["path", "file_id", "place"])
+    keys = [F.col("position").alias("task_id"), dataset_id().alias("dataset_id"), "file_id"]
+    return materialize(numbered.select(*keys, F.col("place").alias("position"), *FIELDS), "tasks")
+
+
+def open_datasets(tasks: DataFrame, store: DataFrame | None = None, require_clean: bool = False) -> OpenedBenchmark:
+    """Find each task's dataset among the rows of a store, by its path and config, or else in Parquet files.
+
+    A task is refused as no_dataset if neither has rows for it, and as bad_dataset if a column doesn't fit or, with
+    `require_clean`, if any series of the dataset is unsound or irregular.
+    """
+    sources = []
+    unplaced = tasks
+    if store is not None:
+        hosted = store.withColumn("_source", F.struct(*_NAME)).drop(*_NAME, "series_key")
+        named = tasks.withColumn("_source", F.struct(*_NAME))
+        present = materialize(hosted.select("_source").distinct(), "hosted-datasets")
+        sources.append((named.join(present, "_source", "left_semi"), hosted))
+        unplaced = named.join(present, "_source", "left_anti")
+    sources += _in_files(unplaced.withColumn("_source", F.concat_ws("/", *_NAME)))
+
+    parts = []
+    absent = F.concat_ws(" ", F.lit("found no rows of"), *_NAME).alias("reason")
+    refused = tasks.select("task_id", F.lit("no_dataset").alias("status"), absent)
+    for own_tasks, rows in sources:
+        own_tasks = materialize(own_tasks, "placed-tasks")
+        part, unfit = open_named_datasets(own_tasks, rows, require_clean)
+        parts += [part] if part else []
+        refused = refused.join(own_tasks, "task_id", "left_anti").unionByName(unfit)
+    return OpenedBenchmark(parts, refused)
+
+
+def _in_files(tasks: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For each schema among the Parquet files that tasks name: those tasks, and all rows with their `_source`.
+
+    As for any scan of files, their paths pass through the driver.
+    """
+    spark = tasks.sparkSession
+
+    def look_up(source: str) -> tuple[list[str], str | None]:
+        with suppress(FileNotFoundError):
+            return parquet_files(spark, source)
+        return [], None
+
+    def comparable(file: str) -> Column:
+        return F.regexp_replace(file, ":/+", ":/").alias("_file")
+
+    names = tasks.select("_source").distinct().toArrow()["_source"].sort().to_pylist()
+    by_schema = defaultdict(list)
+    with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+        for source, (files, schema) in zip(names, pool.map(look_up, names)):
+            for file in files:
+                by_schema[schema].append({"_source": source, "_file": file})
+    for listed in by_schema.values():
+        listing = spark.createDataFrame(pa.Table.from_pylist(listed)).select("_source", comparable("_file"))
+        scan = read_parquet(spark, *sorted({unquote(entry["_file"]) for entry in listed}))
+        scan = scan.select("*", comparable("_metadata.file_path"), F.col("_metadata.row_index").alias("_row"))
+        rows = lookup_join(scan, listing, ["_file"], ["_row"]).drop("_file", "_row")
+        yield tasks.join(rows.select("_source").distinct(), "_source", "left_semi"), rows
+
+
+def _open_or_refuse(files: DataFrame) -> list[Benchmark]:
+    files, definitions = read_definitions(files)
+    if bad := files.where("problem IS NOT NULL").first():
+        raise ValueError(f"{bad.path}: {bad.problem}")
+    if bad := definitions.where("reason IS NOT NULL").first():
+        raise ValueError(f"{bad.path}: task {bad.position}: {bad.reason}")
+    if outdated := definitions.where("size(old_names) > 0").first():
+        log.warning("%s uses the outdated field names %s", outdated.path, outdated.old_names)
+    opened = open_datasets(numbered_tasks(definitions).drop("file_id", "position"))
+    if bad := opened.refused.first():
+        raise SchemaError(f"Task {bad.task_id}: {bad.reason}")
+    return [part.benchmark for part in opened.parts]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castgauge.operators.result_files import SUMMARY_READERS, summary_files, summary_rows
+from castgauge.operators.summaries import as_published
 from castgauge.sources.files import NO_ROWS, parse_tables, read_folder
 from castgauge.sources.schemas import OLD_NAMES
 from castgauge.sources.storage import materialize
@@ -26,14 +27,22 @@ def load_summaries(spark: SparkSession, *sources: Source) -> DataFrame:
     return materialize(rows.select(F.monotonically_increasing_id().alias("summary_id"), "*"), "summaries")
 
 
-def _typed_rows(spark: SparkSession, source: Source) -> DataFrame:
+def as_summary_table(summaries: DataFrame, dataset_path: str = "series") -> DataFrame:
+    """This library's own summaries as the table `summaries` that leaderboard jobs read, with their further columns."""
+    published = as_published(summaries, dataset_path)
+    further = [name for name in published.columns if name not in SUMMARY_READERS]
+    return _typed_rows(summaries.sparkSession, published, further).withColumn("summary_id", F.monotonically_increasing_id())
+
+
+def _typed_rows(spark: SparkSession, source: Source, keep: Sequence[str] = ()) -> DataFrame:
     if isinstance(source, str):
         return _from_files(spark, source)
     frame = source if isinstance(source, DataFrame) else _from_dicts(spark, source)
     frame = frame.withColumnsRenamed(OLD_NAMES)
     absent = SUMMARY_READERS.keys() - {name.lower() for name in frame.columns}
     complete = frame.withColumns({name: F.lit(None) for name in absent})
-    return complete.select(*(read(F.col(name).cast("string")).alias(name) for name, read in SUMMARY_READERS.items()))
+    typed = [read(F.col(name).cast("string")).alias(name) for name, read in SUMMARY_READERS.items()]
+    return complete.select(*typed, *keep)
 
 
 def _from_files(spark: SparkSession, path: str) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castgauge.functions.metrics import MASE, METRICS
+from castgauge.functions.metrics import MASE
 from castgauge.operators import scoring
 from castgauge.operators.predictions import (
     ENTRY_KEY,
@@ -16,7 +16,7 @@ from castgauge.operators.predictions import (
     standing_predictions,
 )
 from castgauge.operators.series import Inspection
-from castgauge.operators.windows import Benchmark
+from castgauge.operators.windows import STEP_PATTERN, Benchmark
 from castgauge.session import concurrently
 from castgauge.sources.storage import materialize
 from castgauge.version import VERSION
@@ -28,7 +28,7 @@ class Evaluation:
 
     `summaries` has one row per task and model: the task's definition, `status`, `test_error`, `extra_scores`,
     `num_forecasts`, `dataset_fingerprint` and `lib_version`. The status is no_data if some window has no slot,
-    rejected if any prediction is absent, unexpected or malformed, and else ok; only then are there scores.
+    rejected if any prediction is absent, unexpected, repeated or malformed, and else ok; only then are there scores.
 
     `rejections` has one row per task and model with a fault: how many there are, and where the first one is.
     `unsound_series` lists the series that were left out, and why.
@@ -39,17 +39,20 @@ class Evaluation:
     unsound_series: DataFrame
 
 
-def evaluate(benchmark: Benchmark, predictions: DataFrame, entries: DataFrame | None = None) -> Evaluation:
+def evaluate(
+    benchmark: Benchmark, predictions: DataFrame, entries: DataFrame | None = None, inspection: Inspection | None = None
+) -> Evaluation:
     """Validate a log of predictions and score them under each task's own metrics.
 
-    `entries` are the pairs of task and model to report on; by default those with any prediction.
+    `entries` are the pairs of task and model to report on; by default those with any prediction. A caller that has
+    already inspected the series can hand that `inspection` in, which saves a pass over them.
     """
     names = scoring.metrics_in_use(benchmark.tasks)
     entries = predictions.select(*ENTRY_KEY).distinct() if entries is None else entries
     checked, inspection = concurrently(
         predictions.sparkSession,
         lambda: _checked(benchmark, predictions, entries, names),
-        Inspection.of(benchmark.series, check_frequency=False).stored,
+        lambda: inspection or Inspection.of(benchmark.series, check_frequency=False).stored(),
     )
     scores = scoring.task_scores(checked.where("problem IS NULL"), ENTRY_KEY, names)
     identities = inspection.fingerprints().selectExpr("dataset_id", "fingerprint AS dataset_fingerprint")
@@ -59,19 +62,20 @@ def evaluate(benchmark: Benchmark, predictions: DataFrame, entries: DataFrame |
         .join(_completeness(checked), ENTRY_KEY, "left")
         .join(scores, ENTRY_KEY, "left")
     )
-    return Evaluation(_summaries(facts, benchmark.tasks.columns), _first_faults(checked), inspection.problems())
+    definition = benchmark.tasks.drop(STEP_PATTERN).columns
+    return Evaluation(_summaries(facts, definition), _first_faults(checked), inspection.problems())
 
 
 def _checked(benchmark: Benchmark, predictions: DataFrame, entries: DataFrame, metric_names: list[str]) -> DataFrame:
-    """Every expected or submitted forecast with its problem and what the metrics need of its slot, computed once."""
-    needed = ["metrics", "actual", "forecast", "quantiles", "quantile_levels"]
-    needed += ["seasonality", "abs_scale", "squared_scale"]
-    if any(METRICS.create(name).needs_past for name in metric_names):
-        needed.append("past")
+    """Every expected or submitted forecast with its problem, or else with what it adds to its metrics."""
     slots = scoring.with_scales(benchmark.slots).withColumn("metrics", scoring.task_metrics())
-    checked = reconcile(standing_predictions(predictions), slots, entries, benchmark.task_series)
-    checked = checked.withColumn("faulty_column", faulty_column())
-    return materialize(checked.select(*PREDICTION_KEY, "problem", "faulty_column", *needed), "checked")
+    checked = reconcile(standing_predictions(predictions), slots, entries, benchmark.task_series).select(
+        *PREDICTION_KEY,
+        "problem",
+        faulty_column().alias("faulty_column"),
+        F.when(F.isnull("problem"), scoring.contributions(metric_names)).alias("contributions"),
+    )
+    return materialize(checked, "checked")
 
 
 def _completeness(checked: DataFrame) -> DataFrame:

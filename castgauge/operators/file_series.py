@@ -64,8 +64,8 @@ def detect_long_layout(parsed: DataFrame) -> DataFrame:
     )
 
 
-def long_files(parsed: DataFrame) -> DataFrame:
-    """Per long file: the `ids` and `times` of its rows, and its `targets` as columns of cells."""
+def long_files(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Per long file: the `ids` and `times` of its rows, its `targets` as columns of cells, and the columns to keep."""
     layout = detect_long_layout(parsed).withColumn("times", F.transform(cells_of(F.col("timestamp_column")), to_time))
     checks = {
         "no time column": F.isnull("timestamp_column"),
@@ -74,6 +74,7 @@ def long_files(parsed: DataFrame) -> DataFrame:
     }
     return with_problem(layout, checks).select(
         *FILE_KEY,
+        *keep,
         "path",
         "problem",
         F.coalesce(cells_of(F.col("id_column")), F.array_repeat(F.lit(ONLY_SERIES), row_count())).alias("ids"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from castgauge.functions import arrays
 from castgauge.functions.names import column
+from castgauge.functions.text import texts
 from castgauge.operators.joins import lookup_join
 from castgauge.operators.ordered import with_position
 from castgauge.operators.predictions import as_predictions
@@ -74,6 +75,41 @@ def slot_inputs(benchmark: Benchmark) -> DataFrame:
     )
 
 
+def series_inputs(benchmark: Benchmark) -> DataFrame:
+    """The multivariate form: one row per window and kept series that has a slot.
+
+    The structs `past`, `future` and `static` have a field for each column, which is null unless the task lets models
+    see it. `targets` lists the columns to forecast.
+    """
+    covariates = benchmark.covariate_columns
+    past = (_visible_past(benchmark, name).alias(name) for name in dict.fromkeys([*benchmark.targets, *covariates]))
+    future = (F.when(is_known(name), benchmark.future(name)).alias(name) for name in covariates)
+    static = (benchmark.static(name).alias(name) for name in benchmark.static_columns)
+    return benchmark.kept.select(
+        *KEPT_KEY,
+        "horizon",
+        "seasonality",
+        "quantile_levels",
+        "static_columns",
+        F.sort_array(F.array_intersect("target", texts(benchmark.targets))).alias("targets"),
+        F.struct(benchmark.past("timestamps").alias("timestamps"), *past).alias("past"),
+        F.struct(benchmark.future("timestamps").alias("timestamps"), *future).alias("future"),
+        F.struct("series_id", *static).alias("static"),
+    ).where("size(targets) > 0")
+
+
+def multivariate_frames(benchmark: Benchmark) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """`series_inputs` as past, future and static long frames, with a column for each target and covariate."""
+    inputs = series_inputs(benchmark)
+
+    def points(part: str) -> DataFrame:
+        names = inputs.schema[part].dataType.names[1:]
+        rows = inputs.select("*", F.posexplode(f"{part}.timestamps").alias("_at", "timestamp"))
+        return rows.select(*KEPT_KEY, "timestamp", *(F.col(part)[name][F.col("_at")].alias(name) for name in names))
+
+    return points("past"), points("future"), inputs.select(*WINDOW_KEY, "static.*")
+
+
 @dataclass(frozen=True)
 class LongInput:
     """Each window's input in univariate long form: one row per slot and time point.

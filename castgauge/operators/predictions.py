@@ -4,7 +4,7 @@ Predictions are matched to slots by key. A prediction is *usable* if it is the l
 a point forecast and exactly one entry for each level of the task, all of them `horizon` finite numbers.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castgauge.functions.arrays import all_finite, computed_once, let
@@ -19,21 +19,27 @@ ENTRY_KEY = ["task_id", "model_name"]
 PREDICTION_KEY = [*ENTRY_KEY, "window_idx", "series_id", "target_name"]
 
 NO_SLOT = "no_slot"
+REPEATED = "repeated"
 
 
 def standing_predictions(predictions: DataFrame) -> DataFrame:
-    """The latest submission for each task, model and slot, by `prediction_id`."""
-    submitted = predictions.select("prediction_id", *PREDICTION_KEY, "forecast", "quantiles")
-    return standing(submitted, PREDICTION_KEY, "prediction_id")
+    """The latest submission for each task, model and slot, by `prediction_id`.
+
+    Forecasts without that column are no log, so none of them replaces another. Those that share a slot are marked.
+    """
+    submitted = [*PREDICTION_KEY, "forecast", "quantiles"]
+    if "prediction_id" in predictions.columns:
+        return standing(predictions.select("prediction_id", *submitted), PREDICTION_KEY, "prediction_id")
+    return predictions.select(*submitted, (F.count("*").over(Window.partitionBy(*PREDICTION_KEY)) > 1).alias(REPEATED))
 
 
-def as_predictions(forecasts: DataFrame, model_name: str) -> DataFrame:
+def as_predictions(forecasts: DataFrame, model_name: str | Column) -> DataFrame:
     """A forecaster's output, with one list per level in `quantiles` if it has any, as that model's submissions."""
     if "quantiles" not in forecasts.columns:
         forecasts = forecasts.withColumn("quantiles", F.lit(None).cast("array<array<double>>"))
     entries = F.arrays_zip(F.col("quantile_levels").alias("level"), F.col("quantiles").alias("forecast"))
-    submitted = {"prediction_id": F.lit(0), "model_name": F.lit(model_name), "quantiles": entries}
-    return forecasts.withColumns(submitted).select("prediction_id", *PREDICTION_KEY, "forecast", "quantiles")
+    submitted = {"model_name": F.lit(model_name), "quantiles": entries}
+    return forecasts.withColumns(submitted).select(*PREDICTION_KEY, "forecast", "quantiles")
 
 
 def with_slot_keys(forecasts: DataFrame, slots: DataFrame) -> DataFrame:
@@ -78,7 +84,8 @@ def _by_level() -> Column:
 
 def _with_problem(matched: DataFrame, earlier_checks: dict[str, Column]) -> DataFrame:
     """Turn `quantiles` into one list per level of the task, and name the first `problem` with the prediction."""
-    checks = {**earlier_checks, "bad_levels": F.isnull("quantiles"), **_list_checks()}
+    repeated = {REPEATED: F.col(REPEATED)} if REPEATED in matched.columns else {}
+    checks = {**earlier_checks, **repeated, "bad_levels": F.isnull("quantiles"), **_list_checks()}
     return matched.withColumn("quantiles", computed_once(_by_level())).withColumn("problem", first_name_where(checks))
 
 

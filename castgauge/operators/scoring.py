@@ -1,19 +1,20 @@
 """Scoring forecasts against held-out values.
 
 The input of this module is a *scored frame*: one row per forecast, with the lists `actual` and `forecast` and whatever
-else the metrics use (`with_scales` adds the scales). Rows are exploded into steps and pooled by a partial aggregation,
-so only a few sums per group are shuffled, however many series a task has.
+else the metrics use (`with_scales` adds the scales). Terms are pooled by a partial aggregation, so only a few sums per
+group are shuffled, however many series a task has.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castgauge.functions import arrays
-from castgauge.functions.metrics import METRICS, Metric, Step, quantile_losses
-from castgauge.functions.numbers import defined, or_zero
+from castgauge.functions.metrics import METRICS, Metric, Series, SeriesMetric, Step
+from castgauge.functions.numbers import defined, finite, or_zero
 from castgauge.functions.text import texts
 from castgauge.operators.ordered import exact_median
 from castgauge.sources.storage import materialize
@@ -39,37 +40,45 @@ def with_scales(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_differences", known).withColumns(scales).drop("_differences")
 
 
+def _series() -> Series:
+    return Series(*(F.col(field.name) for field in fields(Series)))
+
+
 def _to_steps(scored: DataFrame) -> tuple[DataFrame, Step]:
+    step = _series().step(F.col("_actual"), F.col("_step"))
     if "quantiles" in scored.columns:
-        losses = quantile_losses(F.col("actual"), F.col("quantile_levels"), F.col("quantiles"))
+        # Found before the rows are exploded, which leaves the steps free of lambdas and so in generated code.
+        losses = F.transform("actual", lambda actual, at: _series().step(actual, at).quantile_loss)
         scored = scored.withColumn("_losses", losses)
-    at = F.col("_step")
-    step = Step(
-        actual=F.col("_actual"),
-        forecast=F.col("forecast")[at],
-        quantile_levels=F.col("quantile_levels"),
-        quantiles=F.transform("quantiles", lambda forecast: forecast[at]),
-        quantile_loss=F.col("_losses")[at],
-        past=F.col("past"),
-        seasonality=F.col("seasonality"),
-        abs_scale=F.col("abs_scale"),
-        squared_scale=F.col("squared_scale"),
-    )
+        step = replace(step, quantile_loss=F.col("_losses")[F.col("_step")])
     return scored.select("*", F.posexplode_outer("actual").alias("_step", "_actual")), step
 
 
+def _weighted_figure(metric: SeriesMetric) -> Column:
+    figure = finite(metric.figure(_series())).alias("figure")
+    return F.struct(figure, metric.weight(_series()).cast("double").alias("weight"))
+
+
+def _combined(metric: SeriesMetric, rows: DataFrame, keys: Sequence[str], figures: str, name: str) -> DataFrame:
+    usable = rows.select(*keys, f"{figures}.*").where("figure IS NOT NULL")
+    return metric.combine(usable, keys).select(*keys, F.col("score").cast("double").alias(name))
+
+
 def pooled_scores(scored: DataFrame, keys: Sequence[str], metrics: Mapping[str, Metric]) -> DataFrame:
     """One row per group with `n_series` and one column per metric, pooled over all its series and steps."""
-    steps, step = _to_steps(scored)
-    terms = [defined(metric.term(step)).alias(name) for name, metric in metrics.items()]
-    steps = steps.select(*keys, "_step", F.abs(step.actual).alias("_size"), *terms)
+    by_series = {name: metric for name, metric in metrics.items() if metric.pooling == "series"}
     medians = [name for name, metric in metrics.items() if metric.pooling == "median"]
-    if medians:
+    steps, step = _to_steps(scored.withColumns({name: _weighted_figure(metric) for name, metric in by_series.items()}))
+    terms = [defined(metric.term(step)).alias(name) for name, metric in metrics.items() if name not in by_series]
+    steps = steps.select(*keys, "_step", F.abs(step.actual).alias("_size"), *terms, *by_series)
+    if medians or by_series:
         steps = materialize(steps, "terms")
-    means = [F.avg(name).alias(name) for name in ("_size", *metrics) if name not in medians]
+    means = [F.avg(name).alias(name) for name in ("_size", *metrics) if name not in (*medians, *by_series)]
     pooled = steps.groupBy(*keys).agg(F.count_if(F.col("_step") == 0).alias("n_series"), *means)
     for name in medians:
         pooled = pooled.join(exact_median(steps, keys, F.col(name), name), list(keys), "left")
+    for name, metric in by_series.items():
+        pooled = pooled.join(_combined(metric, steps.where("_step = 0"), keys, name, name), list(keys), "left")
     scores = [defined(metric.finish(F.col(name), F.col("_size"))).alias(name) for name, metric in metrics.items()]
     return pooled.select(*keys, "n_series", *scores)
 
@@ -99,36 +108,70 @@ def metrics_in_use(tasks: DataFrame) -> list[str]:
     return sorted(name for name, _ in found)
 
 
-def task_scores(scored: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """One row per group with `scores`: one for each entry of the frame's `metrics` list, with that entry's epsilon.
+def _by_metric(names: Sequence[str], code: Column, epsilon: Column, value: Callable[[Metric], Column]) -> Column:
+    """A value of the metric at the place `code` among the names, counted from 1."""
+    options = [value(METRICS.create(name, epsilon=epsilon)) for name in names or METRICS.names()[:1]]
+    return F.coalesce(*(F.when(code == place, option) for place, option in enumerate(options, start=1)))
 
-    Each is pooled per window and target, then averaged. `names` are the metrics that may occur, as `metrics_in_use`
-    gives them. A step computes only the terms that its own task asks for.
-    """
-    metrics = [METRICS.create(name, epsilon=F.col("_epsilon")) for name in names]
 
-    def by_metric(options: list[Column | None]) -> Column:
-        chosen = (F.when(F.col("_metric") == code, option) for code, option in enumerate(options, start=1))
-        return F.coalesce(*chosen, F.lit(None).cast("double"))
+def contributions(names: Sequence[str]) -> Column:
+    """In a scored frame with a list of `metrics`: all that the forecast adds to each of them, to replace its lists.
+
+    That is a sum and a count for most metrics, a figure and a weight for a series metric, and the single terms only for
+    a median. `names` are the metrics that may occur, as `metrics_in_use` gives them.
+    """
 
-    def request(metric: Column, place: Column) -> Column:
-        code = F.array_position(texts(names), F.upper(metric["name"]))
-        return F.struct(place.alias("_place"), code.alias("_metric"), or_zero(metric["epsilon"]).alias("_epsilon"))
+    def reduced(metric: Metric) -> Column:
+        def part(total: Column | None = None, count: Column | None = None, **more: Column) -> Column:
+            kind = "struct<total: double, count: int, terms: array<double>, own: struct<figure: double, weight: double>>"
+            return F.struct(*map(F.lit, [total, count, more.get("terms"), more.get("own")])).cast(kind)
+
+        if metric.pooling == "series":
+            return part(own=_weighted_figure(metric))
+        terms = _series().terms(metric.term)
+        if metric.pooling == "median":
+            return part(terms=terms)
+        return arrays.let(terms, lambda bound: part(arrays.total(bound), F.size(bound)))
+
+    def of_request(request: Column, place: Column) -> Column:
+        def entry(code: Column) -> Column:
+            epsilon = or_zero(request["epsilon"])
+            part = _by_metric(names, code, epsilon, reduced)
+            return F.struct(place.alias("_place"), code.alias("_metric"), epsilon.alias("_epsilon"), part.alias("_part"))
+
+        return arrays.let(F.array_position(texts(names), F.upper(request["name"])), entry)
+
+    sizes = F.array_compact("actual")
+    return F.struct(
+        F.transform("metrics", of_request).alias("parts"),
+        arrays.total(sizes, F.abs).alias("size_total"),
+        F.size(sizes).alias("size_count"),
+    )
 
-    steps, step = _to_steps(scored.withColumn("_requests", F.transform("metrics", request)))
-    steps = steps.select("*", F.inline_outer("_requests"))
 
-    def term(pooling: str) -> Column:
-        return defined(by_metric([metric.term(step) if metric.pooling == pooling else None for metric in metrics]))
+def task_scores(reduced: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """From forecasts with their `contributions`, one row per group with `scores`, one for each of its task's metrics.
 
+    Each is pooled per window and target, then averaged.
+    """
     pool = [*keys, "window_idx", "target_name", "_place"]
-    pooled = steps.groupBy(*pool, "_metric", "_epsilon").agg(
-        F.avg(term("mean")).alias("_pooled"), F.avg(F.abs(step.actual)).alias("_size")
+    parts = reduced.select(*pool[:-1], "contributions.*").select("*", F.inline_outer("parts"))
+    pooled = parts.groupBy(*pool, "_metric", "_epsilon").agg(
+        F.try_divide(F.sum("_part.total"), F.sum("_part.count")).alias("_pooled"),
+        F.try_divide(F.sum("size_total"), F.sum("size_count")).alias("_size"),
+    )
+    for code, metric in enumerate(map(METRICS.create, names), start=1):
+        own = parts.where(F.col("_metric") == code)
+        if metric.pooling == "median":
+            found = exact_median(own.withColumn("_term", F.explode("_part.terms")), pool, F.col("_term"), "_found")
+        elif metric.pooling == "series":
+            found = _combined(metric, own, pool, "_part.own", "_found")
+        else:
+            continue
+        pooled = pooled.join(found, pool, "left").withColumn("_pooled", F.coalesce("_pooled", "_found")).drop("_found")
+    score = _by_metric(
+        names, F.col("_metric"), F.col("_epsilon"), lambda metric: metric.finish(F.col("_pooled"), F.col("_size"))
     )
-    if any(metric.pooling == "median" for metric in metrics):
-        pooled = pooled.join(exact_median(steps, pool, term("median"), "_median"), pool, "left")
-        pooled = pooled.withColumn("_pooled", F.coalesce("_pooled", "_median"))
-    score = by_metric([metric.finish(F.col("_pooled"), F.col("_size")) for metric in metrics])
     averaged = pooled.repartition(*keys).groupBy(*keys, "_place").agg(strict_mean(score).alias("score"))
     in_order = F.sort_array(F.collect_list(F.struct("_place", "score")))["score"]
     return averaged.groupBy(*keys).agg(in_order.alias("scores"))

@@ -16,6 +16,7 @@ from castgauge.operators.series import ALL_NUMERIC
 from castgauge.sources.schemas import METRIC_TYPE, OLD_NAMES
 
 IGNORED_FIELDS = ("lead_time",)
+TASKS_PER_FILE = 10_000
 
 # Lists whose order means nothing. They are sorted, so that equal tasks give equal setups.
 _UNORDERED = ("quantile_levels", "target", "known_dynamic_columns", "past_dynamic_columns", "static_columns")

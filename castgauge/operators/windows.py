@@ -18,6 +18,7 @@ from castgauge.functions.names import column
 from castgauge.functions.text import first_match, texts
 from castgauge.operators import series as series_ops
 from castgauge.session import has_few_splits, over_all_cores
+from castgauge.sources.storage import materialize
 from castgauge.sources.tables import read_table
 
 WINDOW_KEY = ["task_id", "window_idx"]
@@ -26,6 +27,7 @@ SLOT_KEY = [*KEPT_KEY, "target_name"]
 
 DEFAULT_TARGETS = ("demand", "visits")
 BACKTEST_FOLDS = 3
+STEP_PATTERN = "step_pattern"
 
 # Data columns carry this prefix next to task columns, since a dataset may well have a column named "target".
 _DATA = "data:"
@@ -34,7 +36,7 @@ _DATA = "data:"
 def expand_windows(tasks: DataFrame) -> DataFrame:
     """One row per task and `window_idx`, with either a `cutoff_index` or a `cutoff_time`.
 
-    A time cutoff needs a calendar step; `with_calendar_steps` derives one where a task counts in points instead.
+    A time cutoff moves by a calendar step, or by points along the pattern that `with_step_patterns` has added.
     """
     window = F.col("window_idx")
     step = F.col("window_step_size")
@@ -45,11 +47,14 @@ def expand_windows(tasks: DataFrame) -> DataFrame:
         {"_time": time, "_unit": calendar.step_unit(step), "_moves": calendar.step_count(step) * window}
     )
     moved = calendar.advance(F.col("_time"), F.col("_unit"), F.col("_moves"))
+    if STEP_PATTERN in tasks.columns:
+        pattern = (F.col(STEP_PATTERN)[name] for name in ("unit", "multiple", "first_time"))
+        moved = F.coalesce(moved, frequency.along_pattern(F.col("_time"), F.col("_moves"), *pattern))
     cutoffs = {
         "cutoff_index": (index + F.col("_moves")).try_cast("int"),
         "cutoff_time": F.when(window == 0, F.col("_time")).otherwise(moved),
     }
-    return windows.withColumns(cutoffs).drop("_time", "_unit", "_moves")
+    return windows.withColumns(cutoffs).drop("_time", "_unit", "_moves", STEP_PATTERN)
 
 
 def _counts_points() -> Column:
@@ -63,17 +68,13 @@ def needs_frequency(tasks: DataFrame) -> bool:
     return not tasks.where(_counts_points()).isEmpty()
 
 
-def with_calendar_steps(tasks: DataFrame, series: DataFrame) -> DataFrame:
-    """The tasks, where a time cutoff with an integer step now moves by that many steps of the dataset's frequency."""
+def with_step_patterns(tasks: DataFrame, series: DataFrame) -> DataFrame:
+    """The tasks with the frequency of their dataset's first series, if any of them moves a time cutoff by points."""
     if not needs_frequency(tasks):
         return tasks
     setters = series_ops.series_frequencies(series).where("sets_dataset")
-    frequencies = setters.select("dataset_id", F.struct("unit", "multiple", "first_time").alias("_frequency"))
-    points = F.col("window_step_size").try_cast("bigint")
-    found = F.col("_frequency")
-    step = frequency.calendar_step(found["unit"], found["multiple"] * points, found["first_time"])
-    resolved = F.coalesce(F.when(_counts_points(), step), "window_step_size")
-    return tasks.join(frequencies, "dataset_id", "left").withColumn("window_step_size", resolved).drop("_frequency")
+    patterns = setters.select("dataset_id", F.struct("unit", "multiple", "first_time").alias(STEP_PATTERN))
+    return materialize(tasks.join(patterns, "dataset_id", "left"), "patterned-tasks")
 
 
 def column_problems(tasks: DataFrame, series: DataFrame) -> DataFrame:
@@ -111,6 +112,7 @@ class Benchmark:
 
     `targets` are the columns that tasks may forecast. `covariates` default to all other dynamic columns. `spread`
     deals the series out over all cores before they are cut, which pays only if their table has too few splits.
+    `stored_cut` is set by `cut_once`.
     """
 
     tasks: DataFrame
@@ -118,6 +120,7 @@ class Benchmark:
     targets: Sequence[str] = DEFAULT_TARGETS
     covariates: Sequence[str] | None = None
     spread: bool = False
+    stored_cut: DataFrame | None = None
 
     def __post_init__(self) -> None:
         series_ops.check_layout(self.series, [*self.targets, *(self.covariates or ())])
@@ -127,16 +130,38 @@ class Benchmark:
         """The benchmark made of a data folder's `eval_tasks` and `series`."""
         tasks = read_table(spark, data_dir, "eval_tasks")
         series = read_table(spark, data_dir, "series")
-        return cls(with_calendar_steps(tasks, series), series, targets, spread=has_few_splits(series))
+        return cls(with_step_patterns(tasks, series), series, targets, spread=has_few_splits(series))
 
     def only(self, condition: Column | str) -> Self:
         """The benchmark of the tasks that meet a condition."""
-        return replace(self, tasks=self.tasks.where(condition))
+        return replace(self, tasks=self.tasks.where(condition), stored_cut=None)
 
     def persist(self) -> Self:
         """The benchmark with its series cached, for running many models on it. `series.unpersist()` frees them."""
         return replace(self, series=self.series.persist())
 
+    def cut_once(self, with_covariates: bool = True) -> Self:
+        """The benchmark with its windows cut now and stored, so that forecasting and scoring needn't each cut them.
+
+        Only the past and future of the lists that a task names are stored.
+        """
+        covariates = self.covariate_columns if with_covariates else []
+        start = F.col("cut") - F.col("past_length") + 1
+
+        def visible(name: str) -> Column:
+            return F.slice(column(_DATA + name), start, F.col("past_length") + F.col("horizon"))
+
+        lists = {name: F.when(is_target(name) | is_covariate(name), visible(name)) for name in (*self.targets, *covariates)}
+        data = lists | {"timestamps": visible("timestamps")} | {name: self.static(name) for name in self.static_columns}
+        cut = self.kept.select(
+            *self.windows.columns,
+            "series_id",
+            "past_length",
+            F.col("past_length").alias("cut"),
+            *(value.alias(_DATA + name) for name, value in data.items()),
+        )
+        return replace(self, covariates=covariates, stored_cut=materialize(cut, "windows"))
+
     @property
     def covariate_columns(self) -> list[str]:
         """The dynamic columns that tasks may use as covariates."""
@@ -165,6 +190,8 @@ class Benchmark:
 
         The series' data is reached through `past`, `future` and `static`.
         """
+        if self.stored_cut is not None:
+            return self.stored_cut
         data = [column(name).alias(_DATA + name) for name in self.series.columns if name not in series_ops.SERIES_KEY]
         rows = series_ops.well_formed(self.series).select(*series_ops.SERIES_KEY, *data)
         pairs = series_ops.join_sound(over_all_cores(rows) if self.spread else rows, self.series, self.windows)

@@ -10,7 +10,7 @@ from castgauge.functions.urls import Hosts
 from castgauge.operators import budget, catalog
 from castgauge.operators.catalog import read_catalog
 from castgauge.operators.ordered import with_position
-from castgauge.operators.task_definitions import yaml_documents
+from castgauge.operators.task_definitions import TASKS_PER_FILE, yaml_documents
 from castgauge.session import concurrently
 from castgauge.sources.catalog_store import CatalogStore, download_records, next_sequence
 from castgauge.sources.commits import SEQUENCE, CommitFolder, MergeRules, UpsertTable
@@ -24,7 +24,6 @@ DEFAULT_BUDGET_BYTES = 200 * 1024**3
 # Hub configs that hold training corpora rather than evaluation data.
 BLOCKED_CONFIGS = ("corpus_mix", "corpus_synth")
 
-_TASKS_PER_FILE = 10_000
 _DECISION_RULES = MergeRules(key=["dataset_id"], latest=["dedup_action", "canonical_id", "reason"])
 
 
@@ -135,12 +134,11 @@ def build_catalog_benchmark(
     numbered = with_position(done.where("local_path IS NOT NULL"), PRIORITY)
     if max_tasks is not None:
         numbered = numbered.where(F.col("position") < max_tasks)
-    resolution = F.translate(F.lower("temporal_resolution"), "- ", "__")
-    settings = frequency.task_settings(frequency.SETTINGS_BY_RESOLUTION, resolution.contains)
+    settings = frequency.settings_for_resolution(F.col("temporal_resolution"))
     tasks = numbered.withColumn("settings", settings).selectExpr(
         "dataset_id", "position", "unified_id AS task_name", "tier", "local_path", "settings.*", "'MASE' AS eval_metric"
     )
-    documents = yaml_documents(tasks.withColumnRenamed("local_path", "dataset_path"), _TASKS_PER_FILE)
+    documents = yaml_documents(tasks.withColumnRenamed("local_path", "dataset_path"), TASKS_PER_FILE)
     concurrently(
         spark,
         lambda: write_documents(documents, output.path("benchmark"), ".yaml"),

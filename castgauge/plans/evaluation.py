@@ -1,33 +1,30 @@
-"""Jobs that score whole tasks: submitted forecasts, a forecaster run here, ensembles and backtests."""
+"""Jobs that score whole tasks: submitted forecasts, ensembles and backtests."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
-from functools import reduce
-from typing import Any
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castgauge.forecasters import FORECASTERS, Forecaster, SeasonalNaive, run_forecaster
+from castgauge.forecasters import SeasonalNaive
 from castgauge.forecasters.base import TIMINGS
 from castgauge.functions import arrays, baselines
 from castgauge.functions.numbers import comparable
 from castgauge.functions.text import texts
-from castgauge.loaders.benchmarks import open_benchmark
+from castgauge.loaders.summaries import as_summary_table
 from castgauge.operators import ranking
-from castgauge.operators.evaluation import Evaluation, complete_tasks, evaluate, task_mase
+from castgauge.operators.evaluation import complete_tasks, evaluate, task_mase
 from castgauge.operators.joins import lookup_join
 from castgauge.operators.postprocessing import median_ensemble
 from castgauge.operators.predictions import (
     ENTRY_KEY,
     PREDICTION_KEY,
-    as_predictions,
     reconcile,
     standing_predictions,
     usable_predictions,
 )
+from castgauge.operators.run_reports import matched_reports, with_reports
 from castgauge.operators.scoring import with_scales
-from castgauge.operators.summaries import BASELINE, as_published
+from castgauge.operators.summaries import BASELINE
 from castgauge.operators.windows import (
     BACKTEST_FOLDS,
     DEFAULT_TARGETS,
@@ -84,55 +81,26 @@ def validate_predictions(spark: SparkSession, data_dir: str, *, targets: Sequenc
     return checked.where("problem IS NOT NULL").select(*PREDICTION_KEY, "problem")
 
 
-def run_and_score(forecaster: Forecaster, benchmark: Benchmark, output: Output, model_name: str) -> Evaluation:
-    """Forecast and score every task. The summaries also say how long it took and whether the model knew the data."""
-    forecasts = run_forecaster(forecaster, benchmark, output)
-    tasks = benchmark.tasks
-    entries = tasks.select("task_id", F.lit(model_name).alias("model_name"))
-    evaluation = evaluate(benchmark, as_predictions(forecasts, model_name), entries)
-
-    names = [F.col(name).cast("string") for name in ("dataset_id", "dataset_config") if name in tasks.columns]
-    was_trained = F.arrays_overlap(F.array(*names), texts(map(str, forecaster.trained_on))).eqNullSafe(True)
-    times = forecasts.groupBy("task_id").agg(*(F.sum(name).alias(name) for name in TIMINGS))
-    timed = evaluation.summaries.join(times, "task_id", "left").fillna(0.0, TIMINGS)
-    return replace(evaluation, summaries=timed.withColumn("trained_on_this_dataset", was_trained))
-
-
-def run_benchmark(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    model: str = BASELINE,
-    settings: Mapping[str, Any] | None = None,
-    display_name: str | None = None,
-    benchmark_path: str | None = None,
-    targets: Sequence[str] = DEFAULT_TARGETS,
+def summarise_timed_submissions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, targets: Sequence[str] = DEFAULT_TARGETS
 ) -> DataFrame:
-    """Run a registered forecaster over every task and window of a benchmark, and score it.
+    """Score the submitted forecasts, and add the run times and extra information that their models reported.
 
-    The benchmark is the data folder's `eval_tasks` and `series`, or the YAML at `benchmark_path`. Returns one row per
-    task. Writes the `forecasts`, any `rejected_forecasts`, and the summaries both as `evaluation_summaries` and as
-    the CSV folder `<display name>.csv`.
+    Returns one row per task and model that could be scored. Writes these as `summaries`, so the output folder can
+    serve as a leaderboard's data folder, each model's `median_times`, and the `ignored_reports`.
     """
-    forecaster = FORECASTERS.create(model, **(settings or {}))
-    output = Output(spark, output_dir, "run_benchmark")
-    name = display_name or forecaster.name
-    if benchmark_path is None:
-        runs = [run_and_score(forecaster, Benchmark.load(spark, data_dir, targets), output, name)]
-    else:
-        runs = [
-            run_and_score(forecaster, benchmark, Output(spark, output.path(f"dataset_{number}"), "run_benchmark"), name)
-            for number, benchmark in enumerate(open_benchmark(spark, benchmark_path))
-        ]
-    summaries, _ = concurrently(
+    output = Output(spark, output_dir, "summarise_timed_submissions")
+    evaluation = evaluate(Benchmark.load(spark, data_dir, targets), read_table(spark, data_dir, "predictions"))
+    scored = materialize(evaluation.summaries.where("status = 'ok'"), "scored")
+    reports = materialize(matched_reports(read_table(spark, data_dir, "run_reports"), scored), "reports")
+    timed = materialize(with_reports(scored, reports.where("reason IS NULL")), "timed")
+    concurrently(
         spark,
-        lambda: output.write("evaluation_summaries", reduce(DataFrame.unionByName, (run.summaries for run in runs))),
-        lambda: output.report("rejected_forecasts", reduce(DataFrame.unionByName, (run.rejections for run in runs))),
+        lambda: output.write("summaries", as_summary_table(timed, table_path(data_dir, "series"))),
+        lambda: output.write("median_times", ranking.median_times(timed)),
+        lambda: output.report("ignored_reports", reports.where("reason IS NOT NULL")),
     )
-    published = as_published(summaries, table_path(data_dir, "series"))
-    published.write.csv(output.path(f"{name}.csv"), header=True, escape='"')
-    return summaries.select(*ENTRY_KEY, "status", "test_error", "extra_scores", "num_forecasts", "inference_time_s")
+    return timed.select(*ENTRY_KEY, "test_error", "num_forecasts", "n_reports", *TIMINGS, "extra_info")
 
 
 def predictions_to_leaderboard(

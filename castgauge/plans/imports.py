@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castgauge.functions.text import to_levels
+from castgauge.loaders.benchmarks import read_definitions
 from castgauge.operators import result_files
 from castgauge.operators.ordered import with_position
-from castgauge.operators.task_definitions import check_definitions
 from castgauge.session import concurrently
 from castgauge.sources.catalog_store import CatalogStore
 from castgauge.sources.commits import CommitFolder
-from castgauge.sources.files import load_files, parse_tables, parse_task_lists, skipped_files
+from castgauge.sources.files import load_files, parse_tables, skipped_files
 from castgauge.sources.storage import Output, materialize
 from castgauge.sources.tables import read_table
 
@@ -26,9 +26,7 @@ def load_benchmark_files(
     fields as `tasks`, and the `unreadable_files` and `outdated_field_names`.
     """
     output = Output(spark, output_dir, "load_benchmark_files")
-    files = materialize(parse_task_lists(load_files(spark, data_dir, "benchmark", folder)), "benchmark-files")
-    entries = files.select("file_id", F.posexplode("entries").alias("position", "entry"))
-    checked = materialize(check_definitions(entries), "definitions")
+    files, checked = read_definitions(load_files(spark, data_dir, "benchmark", folder))
     valid = F.isnull("reason")
     outdated = checked.select("file_id", "position", F.explode("old_names").alias("old_name"))
     concurrently(

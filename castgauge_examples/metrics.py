@@ -1,12 +1,14 @@
-"""Two metrics of a user's own. Once registered, they work wherever a metric is named, task definitions included."""
+"""Metrics of a user's own. Once registered, they work wherever a metric is named, task definitions included."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castgauge.functions.metrics import METRICS, Metric, Step
+from castgauge.functions import arrays
+from castgauge.functions.metrics import METRICS, Metric, Series, SeriesMetric, Step
 from castgauge.functions.numbers import finite
+from castgauge.operators.ordered import exact_median
 from castgauge.operators.windows import Benchmark
 from castgauge.plans.metrics import score_windows
 from castgauge.sources.tables import read_table
@@ -33,7 +35,49 @@ class MedianAbsoluteError(Metric):
         return F.abs(step.forecast - finite(step.actual))
 
 
+@METRICS.register
+class MedianMase(SeriesMetric):
+    """The exact median over the series of each one's own MASE: how the typical series fares."""
+
+    name = "median_mase"
+
+    def term(self, step: Step) -> Column:
+        return F.abs(finite(step.actual) - step.forecast)
+
+    def figure(self, series: Series) -> Column:
+        return F.try_divide(super().figure(series), self.floored(series.abs_scale))
+
+    def combine(self, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return exact_median(figures, keys, F.col("figure"), "score")
+
+
+@METRICS.register
+class WeightedRmsse(SeriesMetric):
+    """The mean of each series' own RMSSE, weighted by its volume over the last horizon of its past."""
+
+    name = "weighted_rmsse"
+    prefers_mean = True
+
+    def term(self, step: Step) -> Column:
+        return (finite(step.actual) - step.forecast) ** 2
+
+    def figure(self, series: Series) -> Column:
+        return F.sqrt(F.try_divide(super().figure(series), self.floored(series.squared_scale)))
+
+    def weight(self, series: Series) -> Column:
+        return arrays.total(arrays.finite_only(arrays.tail(series.past, F.size(series.actual))), F.abs)
+
+    def combine(self, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+        weighted = F.try_divide(F.sum(F.col("figure") * F.col("weight")), F.sum("weight"))
+        return figures.groupBy(*keys).agg(weighted.alias("score"))
+
+
 def custom_metric(spark: SparkSession, data_dir: str, *, names: Sequence[str] = ("bias", "median_ae")) -> DataFrame:
-    """Score the usable submitted forecasts per window and target by any registered metrics, by default these two."""
+    """Score the usable submitted forecasts per window and target by any registered metrics."""
     metrics = {name: METRICS.create(name) for name in names}
     return score_windows(Benchmark.load(spark, data_dir), read_table(spark, data_dir, "predictions"), metrics)
+
+
+def series_level_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the usable submitted forecasts by two metrics that judge each series first and then combine the series."""
+    return custom_metric(spark, data_dir, names=[MedianMase.name, WeightedRmsse.name])

@@ -24,7 +24,6 @@ class MedianSpreadOverPeak(Metric):
 
     name = "spread_over_peak"
     pooling = "median"
-    needs_past = True
     needs_quantiles = True
 
     def term(self, step):

@@ -12,7 +12,7 @@ from castgauge.forecasters import BoostedTrees, PretrainedForecaster
 from castgauge.forecasters.fits.arima import fit_arima
 from castgauge.forecasters.fits.smoothing import fit_ces, fit_ets, fit_theta
 from castgauge.operators.windows import SLOT_KEY
-from castgauge.plans import evaluation, forecasts
+from castgauge.plans import benchmarks, forecasts
 from castgauge_examples.smoothing import plugin_smoothing_forecast
 from tests.builders import INF, NAN, series, task, write_tables
 from tests.support import assert_same_rows, rows_of, tuples_of
@@ -50,7 +50,7 @@ class TwoStepNetwork(PretrainedForecaster):
     def loader(self, spark):
         def network(contexts):
             line = contexts[:, -1:] + (contexts[:, -1:] - contexts[:, -2:-1]) * np.array([1, 2])
-            return line[:, :, None] + np.array([-1, 0, 4])
+            return None, line[:, :, None] + np.array([-1, 0, 4])
 
         return lambda: network
 
@@ -184,7 +184,7 @@ def test_a_network_is_rolled_out_and_mapped_to_the_tasks_levels(spark, tmp_path)
     tasks = [task(1, 5, quantile_levels=[0.05, 0.6]), task(2, 5, eval_metric={"name": "rmse"})]
     data = [series("falling", [99, 99, 9, 7, *[0] * 5]), series("late", [NAN, 3, *[0] * 5])]
     benchmark = Benchmark.load(spark, write_tables(tmp_path, eval_tasks=tasks, series=data))
-    network = TwoStepNetwork(context_length=2, levels=[0.1, 0.5, 0.9], batch_size=1)
+    network = TwoStepNetwork(context_length=2, levels=[0.1, 0.5, 0.9], batch_size=1, safeguards=True)
     found = tuples_of(network.predict(slot_inputs(benchmark)), *SLOT_KEY, "forecast", "quantiles")
     assert [row[-2:] for row in found] == [
         ([5, 3, 1, 0, 0], [[4, 2, 0, 0, 0], [5, 3, 1, 0, 0]]),
@@ -197,7 +197,7 @@ def test_a_network_is_rolled_out_and_mapped_to_the_tasks_levels(spark, tmp_path)
 def test_a_failing_series_rejects_only_its_own_task(spark, tmp_path, out):
     data = [series("a", [1, 3, 4]), series("a", [-1, 3, 4], dataset_id=2)]
     data_dir = write_tables(tmp_path, eval_tasks=[task(1, 1), task(2, 1, dataset_id=2)], series=data)
-    evaluation.run_benchmark(spark, data_dir, out, model="PICKY", settings={"max_context": 2}, display_name="shown")
+    benchmarks.run_benchmark(spark, data_dir, out, model="PICKY", settings={"max_context": 2}, display_name="shown")
     written = spark.read.csv(f"{out}/shown.csv", header=True, escape='"').where("training_time_s IS NOT NULL")
     assert tuples_of(written, "model_name", "status", "mase", "trained_on_this_dataset") == [
         ("shown", "ok", "1.0", "true"),

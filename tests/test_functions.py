@@ -93,8 +93,7 @@ def test_frequencies_are_inferred_and_lead_to_the_next_point(apply):
     assert [tuple(entry.values()) for entry in found] == list(FREQUENCIES.values())
 
     def next_point(first, last, unit, multiple):
-        step = frequency.calendar_step(unit, multiple, first)
-        return arrays.let(step, lambda s: calendar.advance(last, calendar.step_unit(s), calendar.step_count(s)))
+        return frequency.along_pattern(last, F.lit(1), unit, multiple, first)
 
     cases = [(grid[0], grid[-2], *expected) for grid, expected in zip(grids, FREQUENCIES.values())]
     assert apply(next_point, ["timestamp_ntz"] * 2 + ["string", "bigint"], cases) == [grid[-1] for grid in grids]
