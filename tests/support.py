@@ -78,11 +78,15 @@ def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def expected_rows(job: str, data_dir: str) -> list[dict]:
+    return run_statement(STATEMENTS[job], data_dir)
+
+
+def run_statement(statement: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             # Read through Arrow: DuckDB would conclude from Parquet statistics that a column holds no NaN.
             connection.register(path.stem, pq.read_table(path))
-        return connection.sql(STATEMENTS[job]).to_arrow_table().to_pylist()
+        return connection.sql(statement).to_arrow_table().to_pylist()
 
 
 def same(left: Any, right: Any) -> bool:
