@@ -6,6 +6,7 @@ hashes, so that a long, harmless text doesn't collect evidence through collision
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ STEM_BYTES = (4, 5, 7)
 _SIEVE_BITS = 20
 # The width around 0 within which the lasso penalty is rounded off, so that it has a gradient.
 _ROUNDING = 0.02
+_SMALL_WEIGHT = 0.1
 
 
 def _features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -104,8 +106,8 @@ def fit_toxicity(
     grades, levels = np.unique(table["label"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return ToxicityModel(vocabulary[:0], np.zeros(0), grades if len(grades) else np.zeros(1, int), np.zeros(0))
-    weights, thresholds = _fit_cumulative_link(table["entries"].combine_chunks(), levels, len(vocabulary), lasso)
-    return ToxicityModel(vocabulary, weights, grades, thresholds)
+    weights, thresholds = fit_cumulative_link(table["entries"].combine_chunks(), levels, len(vocabulary), lasso)
+    return ToxicityModel(vocabulary[weights != 0], weights[weights != 0], grades, thresholds)
 
 
 def _screen(sample: DataFrame, max_features: int) -> np.ndarray:
@@ -133,10 +135,15 @@ def _screen(sample: DataFrame, max_features: int) -> np.ndarray:
     return np.sort(strongest.toArrow()["feature"].to_numpy().view(np.uint64))
 
 
-def _fit_cumulative_link(
+def fit_cumulative_link(
     entries: pa.ListArray, levels: np.ndarray, width: int, lasso: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Penalised maximum likelihood. The gaps between thresholds are fitted as logarithms, which keeps them in order."""
+    """Weights and thresholds by penalised maximum likelihood, from each row's (column, value) entries and its level.
+
+    The gaps between thresholds are fitted as logarithms, which keeps the thresholds in order. The lasso is adaptive
+    (Zou, 2006): a second fit penalises small weights more, until they are exactly 0. Otherwise thousands of chance
+    weights would add up in a very long text.
+    """
     rows = entries.value_parent_indices().to_numpy()
     columns, values = (field.to_numpy() for field in entries.flatten().flatten())
     n_levels = levels.max() + 1
@@ -144,7 +151,7 @@ def _fit_cumulative_link(
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return point[:width], np.cumsum([point[width], *np.exp(point[width + 1 :])])
 
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+    def objective(penalties: np.ndarray, point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds = unpack(point)
         evidence = np.bincount(rows, values * weights[columns], len(levels))
         edges = np.array([-np.inf, *thresholds, np.inf])
@@ -156,14 +163,17 @@ def _fit_cumulative_link(
         by_upper = sigmoid(upper) - 1 / between
         by_lower = 1 / between - sigmoid(-lower)
         sizes = np.hypot(weights, _ROUNDING)
-        by_weight = lasso * weights / sizes - np.bincount(columns, values * (by_upper + by_lower)[rows], width)
+        by_weight = penalties * weights / sizes - np.bincount(columns, values * (by_upper + by_lower)[rows], width)
         by_threshold = np.bincount(levels, by_upper, n_levels)[:-1] + np.bincount(levels, by_lower, n_levels)[1:]
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * [1, *np.diff(thresholds)]
-        return loss.sum() + lasso * sizes.sum(), np.concatenate([by_weight, by_gap])
+        return loss.sum() + penalties @ sizes, np.concatenate([by_weight, by_gap])
 
     shares = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     logits = np.log(shares / (1 - shares))
-    return unpack(minimise(objective, np.concatenate([np.zeros(width), logits[:1], np.log(np.diff(logits))])))
+    point = np.concatenate([np.zeros(width), logits[:1], np.log(np.diff(logits))])
+    point = minimise(partial(objective, np.full(width, lasso)), point)
+    weights, thresholds = unpack(minimise(partial(objective, lasso / (np.abs(point[:width]) + _SMALL_WEIGHT)), point))
+    return np.where(np.abs(weights) > _ROUNDING, weights, 0), thresholds
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
