@@ -10,11 +10,12 @@ The block is cut into lanes that each have a 64-bit range coder, but share the m
 array operations, and the model learns between rounds of steps. All arithmetic is on whole numbers, so every machine
 decodes alike.
 
-Layout, in little-endian 32-bit words: the number of ids, of distinct ids and of order-2 contexts; the distinct ids by
-rank; the contexts; the number of words in each lane; the lanes' words.
+Layout, in little-endian 32-bit words: a deflated header, then the lanes' words. The header has the number of ids, of
+distinct ids and of order-2 contexts; the distinct ids by rank; the contexts; and the number of words in each lane.
 """
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,7 +81,7 @@ def _mix(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
 
 
 def _shape(n_ids: int) -> tuple[int, int]:
-    """Lanes and steps. More lanes are faster, but each costs about ten bytes."""
+    """Lanes and steps. More lanes are faster, but each costs about five bytes."""
     lanes = max(1, min(_MAX_LANES, 3 * math.isqrt(n_ids), n_ids // 128))
     return lanes, -(-n_ids // lanes)
 
@@ -100,7 +101,7 @@ class _Encoders:
     def __init__(self, lanes: int, steps: int):
         self._low = np.zeros(lanes, np.uint64)
         self._range = np.full(lanes, ~np.uint64(0))
-        self._words = np.zeros((steps + 2, lanes), np.uint64)
+        self._words = np.zeros((steps + 1, lanes), np.uint64)
         self._next = np.arange(lanes)
 
     def narrow(self, starts: np.ndarray, sizes: np.ndarray, extra_bits: np.ndarray, extras: np.ndarray) -> None:
@@ -119,11 +120,9 @@ class _Encoders:
         self._range[settled] <<= 32
 
     def finish(self) -> tuple[np.ndarray, np.ndarray]:
-        """The number of words of each lane, and all words lane by lane."""
-        lanes = len(self._low)
-        self._words.reshape(-1)[self._next] = self._low >> 32
-        self._words.reshape(-1)[self._next + lanes] = self._low % _WORD
-        counts = self._next // lanes + 2
+        """The number of words of each lane, and all words lane by lane. Zeros may follow the last word of a lane."""
+        self._words.reshape(-1)[self._next] = (self._low >> 32) + (self._low % _WORD > 0)
+        counts = self._next // len(self._low) + 1
         words = self._words[: counts.max()]
         for row in range(len(words) - 1, 0, -1):
             words[row - 1] += words[row] >> 32
@@ -161,8 +160,9 @@ def encode_ids(ids: np.ndarray) -> bytes:
             encoders.narrow(starts.take(cell), sizes.take(cell), extra_bits_of.take(rank), extra_of.take(rank))
         if round_.stop < steps:
             model.learn(cells)
-    parts = [[len(ids), len(alphabet), len(pairs)], alphabet, pairs, *encoders.finish()]
-    return b"".join(np.asarray(part).astype("<u4").tobytes() for part in parts)
+    counts, words = encoders.finish()
+    header = np.concatenate([[len(ids), len(alphabet), len(pairs)], alphabet, pairs, counts])
+    return zlib.compress(header.astype("<u4").tobytes()) + words.astype("<u4").tobytes()
 
 
 def _frequent(contexts: np.ndarray) -> np.ndarray:
@@ -174,14 +174,16 @@ def _frequent(contexts: np.ndarray) -> np.ndarray:
 
 def decode_ids(data: bytes) -> np.ndarray:
     """The ids that `encode_ids` compressed, as little-endian unsigned 32-bit numbers."""
-    stored = np.frombuffer(data, "<u4")
-    n_ids, n_ranks, n_pairs = stored[:3].tolist()
+    inflater = zlib.decompressobj()
+    header = np.frombuffer(inflater.decompress(data), "<u4")
+    n_ids, n_ranks, n_pairs = header[:3].tolist()
     lanes, steps = _shape(n_ids)
-    alphabet, pairs, counts, words = np.split(stored[3:], np.cumsum([n_ranks, n_pairs, lanes]))
+    alphabet, pairs, counts = np.split(header[3:], [n_ranks, n_ranks + n_pairs])
+    words = np.insert(np.frombuffer(inflater.unused_data, "<u4"), offsets_of(counts)[1:], 0)
     model = _Model(n_ranks, pairs.astype(np.int64))
 
     # Each decoder keeps the distance of the code from the start of its interval, so it meets no carries.
-    following = offsets_of(counts)[:-1] + 2
+    following = offsets_of(counts + 1)[:-1] + 2
     code = words[following - 2].astype(np.uint64) << 32 | words[following - 1]
     span = np.full(lanes, ~np.uint64(0))
     last = before_last = np.zeros(lanes, np.int64)
