@@ -27,14 +27,18 @@ _USUAL_WEIGHTS = (-1.0, 0.6, -4.0, 0.7, 1.0, 1.0, 1.5)
 # Log-odds for where a block lies. Its looks count for `_MAX_LOOKS` at most, so they never outvote clear markup.
 _IN_FURNITURE = -12.0
 _IN_BODY = 4.0
-_IN_OTHER_CONTENT = 0.0
 _ELSEWHERE = -3.5
-_LINK_LIST = -8.0
+_BARE_LINK = -3.0
 _MAX_LOOKS = 3.0
 # The cost of separating two neighbouring siblings, and the resolution of capacities.
 _TIE = 1.5
 _UNITS = 100
-_WRAPPERS = frozenset("blockquote dd dl figure li ol ul".split())
+
+# Elements that group the blocks of one text rather than set a text apart.
+_GROUPING_TAGS = frozenset("blockquote dd dl figure li ol section ul".split())
+# How many times the text in marked content counts when the body is sought, and that in an `article` element.
+_CONTENT_BONUS = 3
+_ARTICLE_BONUS = 10
 
 
 def _looks(block: Block) -> tuple[float, ...]:
@@ -44,66 +48,83 @@ def _looks(block: Block) -> tuple[float, ...]:
     return 1.0, length, block.link_chars / len(block.text), ends_sentence, tag == "p", tag in HEADINGS, tag == "h1"
 
 
-def _container(element: Element) -> Element:
-    """The element that holds a block together with its fellows."""
-    container = (element.parent or element).block
-    for _ in range(4):
-        container = container.parent.block if container.tag in _WRAPPERS else container
-    return container
-
-
 class _Page:
-    """A page's blocks and the evidence of where they lie.
+    """A page's blocks, and whether each lies in furniture, in marked content, and in the body.
 
-    The body is the marked content around the container with the most running text. On a page without such marks, it is
-    that container, or an ancestor that adds much text in containers of the same kind.
+    The body is the container with the most running text of its own, widened to the marked content that it lies in.
     """
 
     def __init__(self, html: str):
         self.blocks = text_blocks(html)
-        prose = [len(block.text) - block.link_chars for block in self.blocks]
-        self.in_furniture = [block.element.furniture is not None for block in self.blocks]
-        if self.blocks and all(self.in_furniture):
-            self._lift_page_frame()
+        self._sizes = self._block_counts()
+        frames = self._frames()
+        self.in_furniture = [block.element.furniture not in frames for block in self.blocks]
         self.in_content = [block.element.content is not None for block in self.blocks]
-        mass = Counter()
-        for block, chars, furniture, content in zip(self.blocks, prose, self.in_furniture, self.in_content):
-            in_article = content and block.element.content.tag in ("article", "main")
-            mass[in_article, _container(block.element)] += 0 if furniture else chars * (3 if content else 1)
-        self.in_body = self._within(self._body(+mass)) if +mass else [False] * len(self.blocks)
-
-    def _lift_page_frame(self) -> None:
-        """Some sites put a whole page in a form or a layout named after its sidebar; that is no furniture."""
-        titles = (block.element for block in self.blocks if block.element.tag == "h1" or block.element.content)
-        frame = next((element.furniture for element in titles if element.furniture.tag in ("div", "form")), None)
-        self.in_furniture = [block.element.furniture is not frame for block in self.blocks]
-
-    @staticmethod
-    def _body(mass: Counter) -> Element:
-        key = max(mass, key=lambda key: (key[0], mass[key]))
-        densest = key[1]
-        if densest.content is not None:
-            return densest.content
-        alike = sum(chars for (_, other), chars in mass.items() if (other.parent, other.tag) == (densest.parent, "section"))
-        return densest.parent if densest.tag == "section" and alike > mass[key] else densest
-
-    def _within(self, ancestor: Element) -> list[bool]:
-        known = {ancestor: True, None: False}
+        self.in_body = self._within(self._body())
+
+    def _block_counts(self) -> dict[Element, int]:
+        """The number of blocks in each element that has any, with every parent before its children."""
+        sizes = {}
         for block in self.blocks:
-            path = [block.element]
-            while path[-1] not in known:
-                path.append(path[-1].parent)
-            known |= dict.fromkeys(path, known[path[-1]])
-        return [known[block.element] for block in self.blocks]
+            new = []
+            element = block.element
+            while element is not None and element not in sizes:
+                new.append(element)
+                element = element.parent
+            sizes |= dict.fromkeys(reversed(new), 0)
+            sizes[block.element] += 1
+        for element in reversed(sizes):
+            if element.parent is not None:
+                sizes[element.parent] += sizes[element]
+        return sizes
+
+    def _frames(self) -> set[Element | None]:
+        """What is no furniture: nothing, or a form or a layout named after its sidebar that holds the title and most text."""
+        frames = {None}
+        title = next((block.element for block in reversed(self.blocks) if block.element.tag == "h1"), None)
+        around = title and title.furniture
+        free_content = any(block.element.content and not block.element.furniture for block in self.blocks)
+        if around and around.tag in ("div", "form") and not free_content:
+            prose = Counter()
+            for block in self.blocks:
+                prose[block.element.furniture] += len(block.text) - block.link_chars
+            frames |= {around} if prose[around] > prose[None] else set()
+        return frames
+
+    def _body(self) -> Element | None:
+        containers = {}
+        for element, size in self._sizes.items():
+            passes_on = size == 1 or element.tag in _GROUPING_TAGS or element.block is not element
+            containers[element] = containers[element.parent] if passes_on and element.parent else element
+        mass = Counter()
+        for block, furniture in zip(self.blocks, self.in_furniture):
+            content = block.element.content
+            bonus = 1 if content is None else _ARTICLE_BONUS if content.tag == "article" else _CONTENT_BONUS
+            holder = content if content and self._sizes[content] == 1 else containers[block.element]
+            mass[holder] += 0 if furniture else bonus * (len(block.text) - block.link_chars)
+        densest = max(+mass, key=mass.get, default=None)
+        if densest is None or densest.content is None:
+            return densest
+        # A part of the content that is marked as such doesn't stand alone within its article.
+        outer = densest.content
+        while outer and outer.tag != "article":
+            outer = outer.parent.content
+        return outer or densest.content
+
+    def _within(self, ancestor: Element | None) -> list[bool]:
+        inside = {}
+        for element in self._sizes:
+            inside[element] = element is ancestor or inside.get(element.parent, False)
+        return [inside[block.element] for block in self.blocks]
 
     def places(self) -> np.ndarray:
-        """The log-odds that each block gets from where it lies."""
-        is_link = [block.link_chars > 0.8 * len(block.text) and block.element.tag != "h1" for block in self.blocks]
-        is_title = [block.element.tag == "h1" for block in self.blocks]
-        kinds = [self.in_furniture, self.in_body, self.in_content, is_title]
-        odds = np.select(kinds, [_IN_FURNITURE, _IN_BODY, _IN_OTHER_CONTENT, _IN_OTHER_CONTENT], _ELSEWHERE)
-        is_prose = [block.element.tag == "p" or block.element.tag in HEADINGS for block in self.blocks]
-        return odds + _LINK_LIST * (np.array(is_link) & ~np.array(is_prose))
+        """The log-odds that each block gets from where it lies. A title may lie outside a body that has none."""
+        tags = [block.element.tag for block in self.blocks]
+        is_title = np.array(tags) == "h1"
+        stray_title = is_title & ~(is_title & self.in_body).any()
+        odds = np.select([self.in_furniture, self.in_body, stray_title], [_IN_FURNITURE, _IN_BODY, 0], _ELSEWHERE)
+        is_link = np.array([block.link_chars > 0.8 * len(block.text) for block in self.blocks])
+        return odds + _BARE_LINK * (is_link & [tag != "p" and tag not in HEADINGS for tag in tags])
 
     def ties(self) -> Iterator[tuple[int, int, int]]:
         """Ties from each block to the one before it, and to the last one before it that has the same parent."""
