@@ -24,10 +24,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castgauge.llm.batches import arrow_schema, binaries, offsets_of, regrouped
-from castgauge.llm.files import new_file, open_file, read_index, write_indexed
 from castgauge.llm.range_coder import decode_ids, encode_ids
 from castgauge.llm.tokens import shared_encoder
 from castgauge.session import task_count
+from castgauge.sources.storage import full_path, write_parquet
+from castgauge.sources.tables import table_path
+from castgauge.sources.task_files import new_file, open_file, unused_folder
 
 MAGIC = b"CGT1"
 _SIZES = "<II"
@@ -87,6 +89,7 @@ def write_token_files(
     their texts, and those without an id come first. A null or empty text is the end id alone. No documents give a
     folder with an empty index.
     """
+    folder = unused_folder(documents.sparkSession, folder)
     encoder = shared_encoder(documents.sparkSession, tokenizer_path, special_as_text)
     schema = arrow_schema(_INDEX)
 
@@ -109,7 +112,7 @@ def write_token_files(
         yield pa.record_batch(list(zip(*entries)), schema=schema)
 
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    return write_indexed(ordered.mapInArrow(write, _INDEX), folder)
+    return write_parquet(ordered.mapInArrow(write, _INDEX), table_path(folder, "index"))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +121,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     `ids` holds little-endian unsigned 32-bit numbers. Blocks are dealt out to tasks whatever file they are in, and a
     damaged one fails the read.
     """
-    index = read_index(spark, folder)
+    folder = full_path(spark, folder)
+    index = spark.read.parquet(table_path(folder, "index"))
     # One row per file, and so per task of the writer: few enough for a single running total.
     earlier = F.sum("n_tokens").over(Window.orderBy(F.length("file"), "file")) - F.col("n_tokens")
     files = index.groupBy("file").agg(F.sum("n_tokens").alias("n_tokens")).select("file", earlier.alias("earlier"))

@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castgauge.llm.batches import SLICE_BYTES, arrow_schema, regrouped
-from castgauge.llm.files import new_file, open_file, write_indexed
 from castgauge.llm.warc_records import Archive, Record, record_bytes
 from castgauge.operators.joins import lookup_join
 from castgauge.session import task_count
-from castgauge.sources.storage import materialize
+from castgauge.sources.storage import materialize, write_parquet
+from castgauge.sources.tables import table_path
+from castgauge.sources.task_files import new_file, open_file, unused_folder
 
 DAMAGED = "damaged"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -45,6 +46,7 @@ def write_warc(
     row without an id is always a response. Pages aren't shuffled unless very many payloads repeat. No pages give a
     folder with an empty index.
     """
+    folder = unused_folder(pages.sparkSession, folder)
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("payload")
     payloads = pages.select("page_id", "url", payload).withColumn("digest", F.sha1("payload"))
     repeated = (
@@ -70,7 +72,7 @@ def write_warc(
                 entry["n_records"] += 1
         yield pa.RecordBatch.from_pylist([entry])
 
-    return write_indexed(records.mapInArrow(write, _INDEX), folder)
+    return write_parquet(records.mapInArrow(write, _INDEX), table_path(folder, "index"))
 
 
 def _page_record(page: dict, date: str, run: uuid.UUID) -> bytes:
