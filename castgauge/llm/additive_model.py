@@ -87,7 +87,9 @@ def fit_additive_model(
     return AdditiveModel(intercept, (*singles, *pairs))
 
 
-def _boost(terms: list[Term], values: np.ndarray, labels: np.ndarray, odds: np.ndarray, cycles: int, rate: float) -> None:
+def _boost(
+    terms: list[Term], values: np.ndarray, labels: np.ndarray, odds: np.ndarray, cycles: int, rate: float
+) -> None:
     cells = [term.cells(values) for term in terms]
     for _ in range(cycles):
         for term, cell in zip(terms, cells):

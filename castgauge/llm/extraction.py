@@ -22,7 +22,7 @@ from castgauge.llm.min_cut import cheapest_labels
 from castgauge.llm.training import draw, minimise, sigmoid
 
 # Log-odds per unit of what a block looks like: a constant, its length, its share of link text, ending as a sentence,
-# and being a paragraph, a heading or the page's title. Training starts from these, and keeps them where pages are silent.
+# and being a paragraph, a heading or the page's title. Training starts from these and is pulled back to them.
 _USUAL_WEIGHTS = (-1.0, 0.6, -4.0, 0.7, 1.0, 1.0, 1.5)
 # Log-odds for where a block lies. Its looks count for `_MAX_LOOKS` at most, so they never outvote clear markup.
 _IN_FURNITURE = -12.0
@@ -79,7 +79,7 @@ class _Page:
         return sizes
 
     def _frames(self) -> set[Element | None]:
-        """What is no furniture: nothing, or a form or a layout named after its sidebar that holds the title and most text."""
+        """What counts as no furniture: a form, or a layout named after its sidebar, with the title and most text."""
         frames = {None}
         title = next((block.element for block in reversed(self.blocks) if block.element.tag == "h1"), None)
         around = title and title.furniture
@@ -177,10 +177,12 @@ def fit_extractor(pages: DataFrame, max_training_pages: int = 2000, max_training
 
     def examples(html: str) -> list[list[float]]:
         page = _Page(html)
-        marks = list(zip(page.blocks, page.in_furniture, page.in_content, page.in_body))
-        wanted = [[1.0, *_looks(block)] for block, furniture, content, body in marks if content and body and not furniture]
-        unwanted = [[0.0, *_looks(block)] for block, furniture, _, _ in marks if furniture]
-        return np.array(wanted + unwanted, float).tolist() if wanted and unwanted else []
+        looks = np.array([_looks(block) for block in page.blocks])
+        is_furniture = np.array(page.in_furniture, bool)
+        is_article = np.logical_and(page.in_content, page.in_body) & ~is_furniture
+        if not (is_article.any() and is_furniture.any()):
+            return []
+        return np.column_stack([is_article, looks])[is_article | is_furniture].tolist()
 
     def label(htmls: pa.Array) -> pa.Array:
         return pa.array(map(examples, htmls.to_pylist()), pa.list_(pa.list_(pa.float64())))

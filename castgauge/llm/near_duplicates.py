@@ -34,7 +34,7 @@ _TILE = ["pivot", "tile_row", "tile_column"]
 
 @dataclass(frozen=True)
 class NearDuplicates:
-    """Links texts whose bags of `shingle_words`-word shingles have a weighted Jaccard similarity of `threshold` or more.
+    """Links texts whose bags of word shingles have a weighted Jaccard similarity of `threshold` or more.
 
     Case and ASCII punctuation don't matter, and a text with fewer words is one shingle. A text without words is a copy
     only of the very same text, and null is the same as empty. Rows that share a `doc_id` are one document, linked

@@ -51,12 +51,15 @@ def text_counts(documents: DataFrame, *keep: str) -> DataFrame:
     # Each list gets a projection of its own and is used more than once, so the optimizer won't rebuild it per element.
     words, windows, starts = F.col("words"), F.col("windows"), F.col("starts")
     openers = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    numbered = F.transform(
-        openers, lambda word, i: F.struct(F.concat_ws(" ", word, words[i + 1], words[i + 2]).alias("text"), i.alias("at"))
-    )
-    repeated = F.filter(
-        windows, lambda own, i: (own["text"] == F.get(windows, i - 1)["text"]) | (own["text"] == F.get(windows, i + 1)["text"])
-    )
+
+    def window_at(word: Column, at: Column) -> Column:
+        return F.struct(F.concat_ws(" ", word, words[at + 1], words[at + 2]).alias("text"), at.alias("at"))
+
+    def equals_a_neighbour(own: Column, at: Column) -> Column:
+        return (own["text"] == F.get(windows, at - 1)["text"]) | (own["text"] == F.get(windows, at + 1)["text"])
+
+    numbered = F.transform(openers, window_at)
+    repeated = F.filter(windows, equals_a_neighbour)
     # A repeated window adds the words up to the next repeated one, and three at most.
     added = F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(3)))
     counts = {
@@ -124,7 +127,8 @@ class QualityRules:
         levels = materialize(levels, "quality-quartiles")
         trusted = F.when(F.col("size") >= self.min_group_size, F.col("quartiles"))
         language = F.struct("lang").alias("language")
-        groups = levels.where("level = 0").select(F.struct("lang", "source").alias("group"), language, trusted.alias("own"))
+        group = F.struct("lang", "source").alias("group")
+        groups = levels.where("level = 0").select(group, language, trusted.alias("own"))
         languages = levels.where("level = 1").select(language, trusted.alias("shared"))
         overall = levels.where("level = 3").select("quartiles").scalar()
         chosen = lookup_join(groups, languages, ["language"], ["group"])

@@ -103,7 +103,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for quality, by a model learnt from `labels.quality` without the fifth that is `held_out`."""
+    """Score every document by a model of `labels.quality`. A fifth is `held_out` from learning, to measure accuracy."""
     documents = read_corpus_table(spark, data_dir, "documents")
     held_out = _in_fold(0, 5)
     model = fit_quality(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))

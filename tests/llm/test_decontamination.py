@@ -17,7 +17,8 @@ def test_spans_point_into_the_original_text_of_questions_and_answers(spark):
     benchmark = frame_of(spark, "item_id bigint, question string, answer string", items * 2)
     text = "😀 Ünï... WHICH\tcafé -- is_it? Well: the blue one; no id. The blue ones."
     (found,) = rows_of(BenchmarkMatcher(benchmark, ["question", "answer"]).report(documents(spark, [(1, text)])))
-    assert [text[span["start"] : span["end"]] for span in found["spans"]] == ["WHICH\tcafé -- is_it", "the blue one", "no id"]
+    passages = [text[span["start"] : span["end"]] for span in found["spans"]]
+    assert passages == ["WHICH\tcafé -- is_it", "the blue one", "no id"]
     assert (found["n_words"], found["n_hit"], found["item_ids"]) == (15, 9, ["10", "9"])
 
 

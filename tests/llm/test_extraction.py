@@ -18,6 +18,7 @@ from tests.support import frame_of, tuples_of
 FIRST, SECOND, THIRD, OTHER = (f"{prose(seed, 40)}." for seed in range(4))
 STORY = f"<p>{FIRST}</p><h2>More</h2><p>Yes</p><ul><li>one<li>two</ul><p>{SECOND}</p>"
 STORY_TEXT = ["Title", FIRST, "More", "Yes", "one", "two", SECOND]
+WRAPPED = STORY.replace("<p>", "<div><p>").replace("</p>", "</div>")
 MENU = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(8)) + "</ul>"
 
 LAYOUTS = {
@@ -36,9 +37,10 @@ LAYOUTS = {
     "unmarked comments": f"<div><h1>Title</h1>{STORY}</div><div><h3>3 thoughts</h3>"
     + f"<div><b>Reader</b><p>{OTHER}</p></div>" * 3,
     "sections": "<div><h1>Title</h1><section>" + STORY.replace("<h2>", "</section><section><h2>") + f"</div>{MENU}",
-    "wrapped paragraphs": "<div><h1>Title</h1>" + STORY.replace("<p>", "<div><p>").replace("</p>", "</div>") + f"</div>{MENU}",
-    "content parts": "<article><h1>Title</h1>" + STORY.replace("<p>", '<div class="content-part"><p>').replace("</p>", "</div>"),
-    "teasers": f'<div class="story"><h1>Title</h1>{STORY}</div><div><article><a href="/x">Next</a><p>Short.</article></div>',
+    "wrapped paragraphs": f"<div><h1>Title</h1>{WRAPPED}</div>{MENU}",
+    "content parts": "<article><h1>Title</h1>" + WRAPPED.replace("<div>", '<div class="content-part">'),
+    "teasers": f"""<div class="story"><h1>Title</h1>{STORY}</div>
+        <div><article><a href="/x">Next</a><p>Short.</article></div>""",
 }
 
 
@@ -58,7 +60,8 @@ def test_the_cut_is_the_best_labelling(gains, ties):
         ("<p>a &amp;amp; &lt;b&gt; &#233;&nbsp;\n c", ["a &amp; <b> é c"]),
         ("<P><b>un<i>clo</i>sed<br>line<p>next</b></i></span> one", ["unclosed line", "next one"]),
         ('<script>if (a<b) "</p>"</script ><style>p>a{}</style><!-- <p>no --><title>no</title>x < y', ["x < y"]),
-        ('<div title="a>b">in<p>side</p>after</div><svg><text>no</text></svg><p>cut <a href="', ["in", "side", "after", "cut"]),
+        ('<div title="a>b">in<p>side</p>after</div>', ["in", "side", "after"]),
+        ('<svg><text>no</text></svg><p>cut <a href="', ["cut"]),
     ],
 )
 def test_blocks_of_untidy_markup(page, blocks):
@@ -102,7 +105,8 @@ def test_odd_huge_and_deep_pages(spark):
 def test_the_job_gives_the_articles_of_the_sample_pages(spark, sample_data):
     def article(page):
         blocks = re.split("<p>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        lines = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, lines))
 
     data_dir = str(sample_data / "sf0.1")
     pages = tuples_of(spark.read.parquet(f"{data_dir}/pages.parquet"), "page_id", "html")

@@ -49,7 +49,8 @@ def test_the_whole_text_decides_and_odd_rows_have_a_result(spark, model):
     found = rows_of(identify_languages(frame, model))
     assert len(found) == frame.count() and all(0 <= row["score"] <= 1 for row in found)
     assert {row["doc_id"] for row in found if (row["lang_pred"], row["score"]) == ("und", 0)} == set(range(1000, 1004))
-    assert tuples_of(keep_languages(frame.where("length(text) > 30000"), model, ["bb"])) == tuples_of(frame.where("doc_id = 1"))
+    kept = keep_languages(frame.where("length(text) > 30000"), model, ["bb"])
+    assert tuples_of(kept) == tuples_of(frame.where("doc_id = 1"))
 
 
 def test_ties_go_to_the_first_language_and_no_labels_to_none(spark):

@@ -50,7 +50,9 @@ def edited(text, edits, seed):
     return " ".join(words)
 
 
-@pytest.mark.parametrize(("one", "other"), [([1], [2]), ([3, 1, 7], [5, 1, 6]), ([1000, 1], [700, 300]), ([1] * 300, [1] * 240)])
+@pytest.mark.parametrize(
+    ("one", "other"), [([1], [2]), ([3, 1, 7], [5, 1, 6]), ([1000, 1], [700, 300]), ([1] * 300, [1] * 240)]
+)
 def test_signatures_agree_as_often_as_the_weights_overlap(one, other):
     elements = np.concatenate([np.arange(len(one)), np.arange(len(other))]).astype(np.uint64)
     bags = Bags(elements, np.array(one + other), np.array([0, len(one), len(elements), len(elements)]))
@@ -98,7 +100,8 @@ def test_the_threshold_is_inclusive_and_one_row_of_each_odd_class_stays(spark):
     frame = frame.toDF("copy_of_text", *frame.columns[1:])
     kept = NearDuplicates().keep_one(frame)
     assert kept.columns == frame.columns
-    assert tuples_of(kept, "doc_id") == tuples_of(frame.select("doc_id").distinct().where("(doc_id IN (2, 1001, 5000)) IS NOT TRUE"))
+    expected = frame.select("doc_id").distinct().where("(doc_id IN (2, 1001, 5000)) IS NOT TRUE")
+    assert tuples_of(kept, "doc_id") == tuples_of(expected)
 
 
 def test_no_documents_give_no_classes(spark):
@@ -108,4 +111,5 @@ def test_no_documents_give_no_classes(spark):
 def test_the_job_finds_the_classes_of_the_sample_corpus(spark, sample_data):
     data_dir = str(sample_data / "sf0.01")
     expected = plain_classes(tuples_of(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "text"))
-    assert sorted(tuples_of(near_duplicate_classes(spark, data_dir))) == sorted((n, r, n != r) for n, r in expected.items())
+    found = sorted(tuples_of(near_duplicate_classes(spark, data_dir)))
+    assert found == sorted((number, root, number != root) for number, root in expected.items())

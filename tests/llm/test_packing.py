@@ -88,7 +88,8 @@ def test_sequences_hold_the_ids_of_every_row_where_the_layout_says(spark):
     rows = [(number, prose(number, number)) for number in range(150)] + awkward_rows()
     frame = with_clashes(documents(spark, rows))
     layout = rows_of(packing_layout(frame, tokenizer_file(WORDS), 1, 256))
-    sequences = dict(tuples_of(pack_documents(frame.repartition(3), tokenizer_file(WORDS), 1, 256), "sequence_id", "ids"))
+    packed = pack_documents(frame.repartition(3), tokenizer_file(WORDS), 1, 256)
+    sequences = dict(tuples_of(packed, "sequence_id", "ids"))
     assert assert_gapless(layout, 256) == len(sequences)
     found = [
         (p["doc_id"], p["piece"], p["start"], sequences[p["sequence_id"]][4 * p["offset"] :][: 4 * p["length"]])
@@ -99,7 +100,8 @@ def test_sequences_hold_the_ids_of_every_row_where_the_layout_says(spark):
 
 
 def test_a_common_length_is_ranked_across_buckets_and_a_wrong_one_refused(spark):
-    pieces = spark.range(9000).selectExpr("id AS doc_id", "0 AS piece", "if(id % 3 = 0, 4L, 3L) AS length", "'x' AS offset")
+    columns = ["id AS doc_id", "0 AS piece", "if(id % 3 = 0, 4L, 3L) AS length", "'x' AS offset"]
+    pieces = spark.range(9000).selectExpr(*columns)
     # Best fit alone would need 3500 sequences; the reduction finds that 4 + 3 + 3 dominates.
     assert assert_gapless(rows_of(place_pieces(with_clashes(pieces), 10)), 10) == 3000
     with pytest.raises(ValueError, match="capacity"):

@@ -20,7 +20,7 @@ REMOVED = {
 def write_corpus(spark, folder, rows):
     tables = {
         "documents": with_clashes(documents(spark, rows)),
-        "labels": frame_of(spark, "doc_id bigint, quality int, toxic int", [(n, 1, int(n > 99)) for n in range(10, 115)]),
+        "labels": frame_of(spark, "doc_id bigint, quality int, toxic int", [(n, 1, n // 100) for n in range(10, 115)]),
         "benchmark": frame_of(spark, "item_id bigint, text string", [(1, ITEM), (2, None)]),
     }
     for name, table in tables.items():
@@ -34,7 +34,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, out)
     for stage, removed in REMOVED.items():
         for row in removed:
             rows.remove(row)
-        assert tuples_of(spark.read.parquet(f"{out}/{stage}.parquet")) == tuples_of(with_clashes(documents(spark, rows)))
+        kept = spark.read.parquet(f"{out}/{stage}.parquet")
+        assert tuples_of(kept) == tuples_of(with_clashes(documents(spark, rows)))
     assert tuples_of(layout.where("piece = 0"), "doc_id") == tuples_of(documents(spark, CLEAN), "doc_id")
 
 

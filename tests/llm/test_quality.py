@@ -47,7 +47,8 @@ def test_counts_by_hand_and_without_python(spark):
 @pytest.mark.parametrize("settings", [{}, AS_IF_HUGE])
 def test_thresholds_follow_the_source_and_small_groups_borrow_them(spark, settings):
     usual = {("aa", "forum"): with_symbols, ("aa", None): str, ("aa", "news"): str, (None, "code"): with_symbols}
-    rows = [(0, style(prose(n)), *group) for group, style in usual.items() for n in range(12 if style is not str else 50)]
+    counts = {with_symbols: 12, str: 50}
+    rows = [(0, style(prose(n)), *group) for group, style in usual.items() for n in range(counts[style])]
     groups = [*usual, ("aa", "rare"), (None, None), ("rare", "forum")]
     rows += [(number, with_symbols(prose(-number)), *group) for number, group in enumerate(groups, start=1)]
     with session_settings(spark, settings):
@@ -109,6 +110,7 @@ def test_held_out_labels_are_predicted_but_never_read(spark, sample_data, tmp_pa
     found = quality_scores(spark, str(data_dir))
     truth = spark.read.parquet(f"{data_dir}/labels.parquet").join(found, "doc_id")
     assert truth.where("held_out").agg(F.avg(F.expr("int(quality = predicted)"))).first()[0] > 0.97
-    truth.withColumn("quality", F.expr("if(held_out, 1 - quality, quality)")).write.parquet(f"{tmp_path}/labels.parquet")
+    flipped = truth.withColumn("quality", F.expr("if(held_out, 1 - quality, quality)"))
+    flipped.write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(data_dir / "documents.parquet")
     assert tuples_of(quality_scores(spark, str(tmp_path))) == tuples_of(found)

@@ -57,7 +57,8 @@ def test_the_coder_comes_close_to_the_entropy_of_each_order(order):
 
 
 def test_files_give_back_every_row_in_order_from_independent_blocks(spark, out):
-    rows = [(900 - number, prose(number, 3 * number)) for number in range(120)] + [(-5, "b"), (-5, "a"), *awkward_rows()]
+    rows = [(900 - number, prose(number, 3 * number)) for number in range(120)]
+    rows += [(-5, "b"), (-5, "a"), *awkward_rows()]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         index = rows_of(write_token_files(with_clashes(documents(spark, rows)), out, tokenizer_file(BYTES), 0, 9000))
     rows.sort(key=lambda row: (row[0] is not None, row[0], row[1]))

@@ -65,5 +65,6 @@ def test_without_two_grades_the_model_is_constant(spark, labels, severity):
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_data):
     texts, labels = (read_corpus_table(spark, str(sample_data / "sf0.1"), name) for name in ("documents", "labels"))
     scored = score_toxicity(texts.where("doc_id % 4 = 0"), fit_toxicity(texts, labels.where("doc_id % 4 > 0")))
-    truth, flagged = np.array(tuples_of(labels.selectExpr("doc_id", "toxic AS y").join(scored, "doc_id"), "y", "toxic")).T
+    compared = labels.selectExpr("doc_id", "toxic AS truth").join(scored, "doc_id")
+    truth, flagged = np.array(tuples_of(compared, "truth", "toxic")).T
     assert flagged[truth == 1].mean() > 0.85 and flagged[truth == 0].mean() < 0.005

@@ -23,7 +23,8 @@ def member(block, level=6):
 
 def read_in_ranges(content, size):
     archive = Archive(pa.BufferReader(content))
-    return [record for start in range(0, len(content), size) for record in archive.records(start, min(start + size, len(content)))]
+    starts = range(0, len(content), size)
+    return [record for start in starts for record in archive.records(start, min(start + size, len(content)))]
 
 
 @pytest.mark.parametrize("size", [1, 7, 300, 10**6])
@@ -64,7 +65,7 @@ def test_pages_come_back_and_repeated_payloads_are_stored_once(spark, tmp_path):
         payload = (large if record["page_id"] is None else htmls[record["page_id"]] or "").encode()
         assert by_record_id[record["refers_to_record"] or record["record_id"]]["payload"] == payload
         assert (record["payload_bytes"], record["stated_digest"]) == (len(payload), hashlib.sha1(payload).hexdigest())
-    revisits = sorted((record["page_id"], record["refers_to"]) for record in records if record["record_type"] == "revisit")
+    revisits = sorted((row["page_id"], row["refers_to"]) for row in records if row["record_type"] == "revisit")
     assert revisits == [(0, 6), (0, 6), (2, 6), *((number, number + 1) for number in range(8, 20, 2))]
     plain = b"".join(gzip.decompress(file.read_bytes()) for file in Path(folder).glob("*.warc.gz"))
     assert plain.count(b"WARC/1.1\r\n") == len(records) and b"/1%20%C3%A9%0D%0AX:%20y\r\n" in plain

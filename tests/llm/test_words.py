@@ -48,6 +48,7 @@ def test_batches_are_bounded_and_lose_no_row(sizes):
 def test_the_optimiser_follows_a_curved_valley():
     def valley(point):
         x, y = point
-        return 1 + (1 - x) ** 2 + 100 * (y - x * x) ** 2, np.array([2 * x - 2 - 400 * x * (y - x * x), 200 * (y - x * x)])
+        off = y - x * x
+        return 1 + (1 - x) ** 2 + 100 * off**2, np.array([2 * x - 2 - 400 * x * off, 200 * off])
 
     np.testing.assert_allclose(minimise(valley, np.zeros(2)), [1, 1], atol=1e-3)
