@@ -10,7 +10,7 @@ from castgauge.forecasters.base import FORECASTERS, Committee, Forecaster, Local
 from castgauge.forecasters.baselines import Baseline
 from castgauge.functions import arrays
 from castgauge.functions.numbers import comparable, finite, is_finite
-from castgauge.functions.text import lookup, texts
+from castgauge.functions.text import texts
 from castgauge.operators import scoring
 from castgauge.operators.joins import lookup_join
 from castgauge.operators.windows import SLOT_KEY
@@ -76,7 +76,8 @@ class AutoMix(Committee):
         metrics = F.array("eval_metric", F.col("eval_metric").withField("name", F.lit("MAE"))).alias("metrics")
         actual = F.transform("actual", finite).alias("actual")
         members = ["forecasts", "member_quantiles", "inference_time_s"]
-        validation = materialize(forecasts.select(*SLOT_KEY, *_SCORED_BY, *members, "past", actual, metrics), "validation")
+        validation = forecasts.select(*SLOT_KEY, *_SCORED_BY, *members, "past", actual, metrics)
+        validation = materialize(validation, "validation")
         asked = validation.selectExpr("task_id", "quantile_levels", "metrics[0] eval_metric", "metrics extra_metrics")
         names = scoring.metrics_in_use(asked)
 

@@ -156,20 +156,16 @@ class SeriesForecaster(LocalForecaster):
 def run_forecaster(forecaster: Forecaster, benchmark: Benchmark, output: Output, table: str = "forecasts") -> DataFrame:
     """Forecast every slot from what a model may see, write the table of forecasts and return it with its `TIMINGS`.
 
-    A model that doesn't time itself is charged wall time, shared out evenly over the slots: as training what `predict`
-    takes to return its plan, and as inference what that plan takes to run. After `Benchmark.cut_once`, the latter no
-    longer includes reading and cutting the series.
+    A model that doesn't time itself is charged the wall time that its plan takes to run as inference, shared out evenly
+    over the slots. After `Benchmark.cut_once`, that no longer includes reading and cutting the series.
     """
     inputs = forecaster.inputs(benchmark)
-    started = time.perf_counter()
     predicted = forecaster.predict(inputs)
-    planned = time.perf_counter()
     given = [*SLOT_KEY, "horizon", "quantile_levels"]
     produced = [name for name in predicted.columns if name not in (*inputs.columns, *given)]
     observed, counter = counted(predicted.select(*given, *produced))
+    started = time.perf_counter()
     forecasts = output.write(table, observed)
-    seconds = dict(zip(TIMINGS, [planned - started, time.perf_counter() - planned]))
-    if isinstance(forecaster, LocalForecaster):
-        seconds["training_time_s"] = 0.0
-    slots = max(counter.get["rows"], 1)
-    return forecasts.withColumns({name: F.lit(seconds[name] / slots) for name in TIMINGS if name not in produced})
+    share = (time.perf_counter() - started) / max(counter.get["rows"], 1)
+    defaults = {"training_time_s": F.lit(0.0), "inference_time_s": F.lit(share)}
+    return forecasts.withColumns({name: value for name, value in defaults.items() if name not in produced})

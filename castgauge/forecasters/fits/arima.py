@@ -98,7 +98,9 @@ def _search(series: np.ndarray, season: int, max_order: int, with_constant: bool
     moves = np.vstack([np.zeros(3), axes, -axes])
     for step in _REFINEMENTS:
         nearby = (model.ma[:, None] + step * moves).clip(-_MAX_MA_WEIGHT, _MAX_MA_WEIGHT).round(6)
-        model = _best_arma(series, season, nearby, max_order, with_constant)
+        # Further AR lags may do better what the ordinary moving average stood in for.
+        candidates = np.concatenate([nearby, model.ma[:, None] * [0, 0, 1]], axis=1)
+        model = _best_arma(series, season, candidates, max_order, with_constant)
     return model
 
 

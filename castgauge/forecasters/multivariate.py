@@ -158,10 +158,11 @@ def _answer(points: Mapping[str, ArrayLike], quantiles: Mapping[str, ArrayLike],
 
 
 def _window(settings: dict, past: pa.StructScalar, future: pa.StructScalar) -> SeriesWindow:
-    past, future = (
-        {name: entry.values.to_numpy(zero_copy_only=False, writable=True) for name, entry in part.items() if entry.is_valid}
-        for part in (past, future)
-    )
+    def visible(part: pa.StructScalar) -> dict[str, np.ndarray]:
+        lists = {name: entry.values for name, entry in part.items() if entry.is_valid}
+        return {name: values.to_numpy(zero_copy_only=False, writable=True) for name, values in lists.items()}
+
+    past, future = visible(past), visible(future)
     return SeriesWindow(
         **{name: settings[name] for name in ("series_id", "horizon", "seasonality")},
         quantile_levels=list(settings["quantile_levels"]),

@@ -101,7 +101,7 @@ class PretrainedForecaster(LocalForecaster):
                     means += [path[:count, 0] for path, count in zip(paths, steps)]
                     heads += [list(path[:count, 1:].T) for path, count in zip(paths, steps)]
                     seconds += [(time.perf_counter() - started) / len(steps)] * len(steps)
-                yield pa.StructArray.from_arrays(list(map(pa.array, [means, heads, seconds])), ["mean", "heads", "seconds"])
+                yield pa.record_batch({"mean": means, "heads": heads, "seconds": seconds}).to_struct_array()
 
         inference = F.arrow_udf(infer, "mean array<double>, heads array<array<double>>, seconds double")
         return inference.asNondeterministic()("context", "horizon")

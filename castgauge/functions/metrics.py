@@ -43,7 +43,7 @@ class Step:
 
 @dataclass(frozen=True)
 class Series:
-    """What a metric can use of one series' whole forecast: lists over the steps, and `quantiles` as a list per level."""
+    """What a metric can use of one series' whole forecast: lists over the steps, in `quantiles` one per level."""
 
     actual: Column
     forecast: Column

@@ -31,7 +31,8 @@ def as_summary_table(summaries: DataFrame, dataset_path: str = "series") -> Data
     """This library's own summaries as the table `summaries` that leaderboard jobs read, with their further columns."""
     published = as_published(summaries, dataset_path)
     further = [name for name in published.columns if name not in SUMMARY_READERS]
-    return _typed_rows(summaries.sparkSession, published, further).withColumn("summary_id", F.monotonically_increasing_id())
+    typed = _typed_rows(summaries.sparkSession, published, further)
+    return typed.select(F.monotonically_increasing_id().alias("summary_id"), "*")
 
 
 def _typed_rows(spark: SparkSession, source: Source, keep: Sequence[str] = ()) -> DataFrame:

@@ -76,12 +76,13 @@ def detect_layout(
 
 
 def keyed_rows(table: DataFrame, layout: Layout, order_column: str | None = None) -> DataFrame:
-    """Each `row` of a scan with its `series_id`, its `ts` and its `line`: the order column, else its place in the files."""
+    """Each `row` of a scan with its `series_id`, `ts` and `line`: the order column, or else its place in the files."""
     time = column(layout.time_column)
     is_text = layout.time_column in _of_type(table, T.StringType)
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    series_id = F.lit(ONLY_SERIES) if layout.id_column is None else column(layout.id_column)
     return table.select(
-        (F.lit(ONLY_SERIES) if layout.id_column is None else column(layout.id_column)).cast("string").alias("series_id"),
+        series_id.cast("string").alias("series_id"),
         (to_time(time) if is_text else time.cast("timestamp_ntz")).alias("ts"),
         (column(order_column) if order_column else place).alias("line"),
         F.struct(*map(column, table.columns)).alias("row"),

@@ -137,7 +137,8 @@ class _Resampling:
             return pa.table(function(setups.sort_by("setup_id"), first + np.arange(len(draws)), weights))
 
         firsts = F.sequence(F.lit(0), F.lit(self.bootstrap.n_resamples - 1), F.lit(_RESAMPLES_PER_TASK))
-        work = rows.select("*", whole_times(F.col("position"), self.block_setups).alias("block"), F.explode(firsts).alias("first"))
+        block = whole_times(F.col("position"), self.block_setups)
+        work = rows.select("*", block.alias("block"), F.explode(firsts).alias("first"))
         keys = ["block", "first", *keys]
         return work.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys).applyInArrow(of_block, schema)
 
@@ -161,9 +162,9 @@ class _Sums:
             return term(own, chunk[:, None, :]).reshape(len(chunk), -1)
 
         with np.errstate(all="ignore"):
-            starts = range(0, len(errors), step)
+            chunks = [slice(start, start + step) for start in range(0, len(errors), step)]
             sums = {
-                name: sum(weights[:, at : at + step].astype(float) @ terms_of(term, errors[at : at + step]) for at in starts)
+                name: sum(weights[:, chunk].astype(float) @ terms_of(term, errors[chunk]) for chunk in chunks)
                 for name, term in self.terms.items()
             }
         resample, cell = np.indices(next(iter(sums.values())).shape).reshape(2, -1)
@@ -184,7 +185,8 @@ class ErrorMatrix:
         """Lay out a column of the `counted` results; a model without one gets the setup's `otherwise`."""
         models = numbered_models(results)
         n_models = models.count()
-        entry = F.when(F.isnotnull(error), F.struct(F.col("model").cast("int").alias("at"), F.col(error).alias("error")))
+        at = F.col("model").cast("int").alias("at")
+        entry = F.when(F.isnotnull(error), F.struct(at, F.col(error).alias("error")))
         setups = lookup_join(results.where("counted"), models, ["model_name"], ["setup_id"]).groupBy("setup_id")
         known = setups.agg(F.sort_array(F.collect_list(entry)).alias("known"), F.first(otherwise).alias("otherwise"))
 
@@ -228,12 +230,13 @@ class ErrorMatrix:
         if bootstrap is None:
             return finished(self.rows.mapInArrow(add_up, schema))
         rows, resampling = self._numbered(bootstrap, block_setups)
-        outcomes = finished(resampling.apply(rows.withColumn("first_model", first_models), ["first_model"], sums, schema))
+        parts = rows.withColumn("first_model", first_models)
+        outcomes = finished(resampling.apply(parts, ["first_model"], sums, schema))
         bounds = outcomes.groupBy("cell").agg(*(b for name in sums.terms for b in bootstrap.bounds(name, F.col(name))))
         return finished(rows.mapInArrow(add_up, schema)).join(bounds, "cell").select("cell", *_with_bounds(sums.terms))
 
     def apply_rule(self, rule: Rule, bootstrap: Bootstrap, block_setups: int = BLOCK_SETUPS) -> DataFrame:
-        """One row per `model_name` with each figure of the rule, and its bounds over the resamples that `estimate` uses.
+        """One row per `model_name` with each figure of the rule, and its bounds over the resamples of `estimate`.
 
         The rule gets about two thirds of the matrix once for each resample, and all of it as resample -1.
         """

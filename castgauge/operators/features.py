@@ -13,7 +13,7 @@ from castgauge.functions.numbers import defined, is_finite
 from castgauge.operators.joins import lookup_join
 from castgauge.operators.ordered import OrderedGroups
 from castgauge.operators.series import without_nan
-from castgauge.operators.timelines import ITEM_KEY, READING_KEY, with_filled
+from castgauge.operators.timelines import READING_KEY, with_filled
 from castgauge.sources.storage import materialize
 
 MISSING_TEXT = "_NA_"

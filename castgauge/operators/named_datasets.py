@@ -48,8 +48,10 @@ class _Columns:
         kinds = {field.name: field.dataType for field in rows.schema if field.name != "_source"}
         candidates = [name for name, kind in kinds.items() if kind.simpleString() == _NANOSECOND_LIST]
         chosen = tasks.where(F.col("timestamp_column").isin(candidates)).select("timestamp_column").distinct()
-        self.times = {name: F.transform(column(name), from_nanos) for (name,) in (chosen.collect() if candidates else ())}
-        self.times |= {n: column(n).cast(_TIME_LISTS[0]) for n, kind in kinds.items() if kind.simpleString() in _TIME_LISTS}
+        in_nanoseconds = [name for (name,) in chosen.collect()] if candidates else []
+        as_times = [name for name, kind in kinds.items() if kind.simpleString() in _TIME_LISTS]
+        self.times = {name: F.transform(column(name), from_nanos) for name in in_nanoseconds}
+        self.times |= {name: column(name).cast("array<timestamp_ntz>") for name in as_times}
         self.scalars = [name for name, kind in kinds.items() if isinstance(kind, T.AtomicType)]
         values = rows.select(*(column(n) for n in kinds if n not in (*self.times, *SERIES_KEY, "timestamps")))
         self.dynamic = series_ops.dynamic_columns(values)
@@ -74,7 +76,8 @@ class _Columns:
         complaints = []
         for role, (named, fit) in roles.items():
             name = F.get(F.array_except(named, fit), 0)
-            problem = F.when(name.isin([*self.times, *self.scalars, *self.dynamic]), ": wrong_kind").otherwise(": absent")
+            is_there = name.isin([*self.times, *self.scalars, *self.dynamic])
+            problem = F.when(is_there, ": wrong_kind").otherwise(": absent")
             complaints.append(F.concat(F.lit(f"{role} column "), name, problem))
         return F.coalesce(*complaints)
 
@@ -92,7 +95,8 @@ def open_named_datasets(tasks: DataFrame, rows: DataFrame, require_clean: bool)
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.concat(*lists)))))
 
     # Only fitting tasks are asked, so these are columns of the schema, or the names that tasks expand into.
-    targets, covariates = fitting.agg(named_in("target"), named_in("known_dynamic_columns", "past_dynamic_columns")).first()
+    named = fitting.agg(named_in("target"), named_in("known_dynamic_columns", "past_dynamic_columns"))
+    targets, covariates = named.first()
     opened = None
     if targets:
         whole = _keyed_series(rows, fitting, columns)
@@ -123,7 +127,8 @@ def _keyed_series(rows: DataFrame, tasks: DataFrame, columns: _Columns) -> DataF
     )
     own_id = _chosen({name: column(name).cast("string") for name in columns.scalars}, "_id_column")
     qualifiers = [F.when(F.col("_id_column") != name, F.col(name)) for name in _KEY_PARTS if name in columns.scalars]
-    return lookup_join(rows, materialize(ways.distinct(), "readings"), ["_source"], list(map(column, columns.scalars))).select(
+    ways = materialize(ways.distinct(), "dataset-readings")
+    return lookup_join(rows, ways, ["_source"], list(map(column, columns.scalars))).select(
         F.col("_dataset_id").alias("dataset_id"),
         F.concat_ws("/", *qualifiers, own_id).alias("series_id"),
         _chosen(columns.times, "_time_column").alias("timestamps"),
@@ -140,10 +145,8 @@ def _univariate(series: DataFrame, columns: _Columns, targets: list[str]) -> Dat
     """
     values = _chosen({name: column(name).cast("array<double>") for name in columns.numeric}, "_column")
     blank = F.array_repeat(F.lit(None).cast("double"), F.size("timestamps"))
-    lists = {
-        name: F.when(F.col("_expanded_as") == name, values).otherwise(column(name) if name in columns.numeric else blank)
-        for name in targets
-    }
+    unexpanded = {name: column(name) if name in columns.numeric else blank for name in targets}
+    lists = {name: F.when(F.col("_expanded_as") == name, values).otherwise(own) for name, own in unexpanded.items()}
     rows = series.withColumn("_column", F.explode(F.coalesce("_expanded", F.array(F.lit(None)))))
     rows = rows.withColumns(lists | {"series_id": F.concat_ws("_", "series_id", "_column")})
     return rows.drop("_expanded", "_expanded_as", "_column")

@@ -21,6 +21,13 @@ from castgauge.sources.storage import materialize
 
 SCORE_KEY = ["task_id", "model_name", "window_idx", "target_name"]
 
+_PART_FIELDS = {
+    "total": "double",
+    "count": "int",
+    "terms": "array<double>",
+    "own": "struct<figure: double, weight: double>",
+}
+
 
 def with_scales(rows: DataFrame) -> DataFrame:
     """Add the in-sample seasonal error of `past`: `n_diffs`, `abs_scale` and `squared_scale`.
@@ -122,22 +129,22 @@ def contributions(names: Sequence[str]) -> Column:
     """
 
     def reduced(metric: Metric) -> Column:
-        def part(total: Column | None = None, count: Column | None = None, **more: Column) -> Column:
-            kind = "struct<total: double, count: int, terms: array<double>, own: struct<figure: double, weight: double>>"
-            return F.struct(*map(F.lit, [total, count, more.get("terms"), more.get("own")])).cast(kind)
+        def part(**given: Column) -> Column:
+            return F.struct(*(F.lit(given.get(name)).cast(kind).alias(name) for name, kind in _PART_FIELDS.items()))
 
         if metric.pooling == "series":
             return part(own=_weighted_figure(metric))
         terms = _series().terms(metric.term)
         if metric.pooling == "median":
             return part(terms=terms)
-        return arrays.let(terms, lambda bound: part(arrays.total(bound), F.size(bound)))
+        return arrays.let(terms, lambda bound: part(total=arrays.total(bound), count=F.size(bound)))
 
     def of_request(request: Column, place: Column) -> Column:
         def entry(code: Column) -> Column:
             epsilon = or_zero(request["epsilon"])
             part = _by_metric(names, code, epsilon, reduced)
-            return F.struct(place.alias("_place"), code.alias("_metric"), epsilon.alias("_epsilon"), part.alias("_part"))
+            entries = {"_place": place, "_metric": code, "_epsilon": epsilon, "_part": part}
+            return F.struct(*(value.alias(name) for name, value in entries.items()))
 
         return arrays.let(F.array_position(texts(names), F.upper(request["name"])), entry)
 

@@ -151,7 +151,8 @@ class Benchmark:
         def visible(name: str) -> Column:
             return F.slice(column(_DATA + name), start, F.col("past_length") + F.col("horizon"))
 
-        lists = {name: F.when(is_target(name) | is_covariate(name), visible(name)) for name in (*self.targets, *covariates)}
+        names = (*self.targets, *covariates)
+        lists = {name: F.when(is_target(name) | is_covariate(name), visible(name)) for name in names}
         data = lists | {"timestamps": visible("timestamps")} | {name: self.static(name) for name in self.static_columns}
         cut = self.kept.select(
             *self.windows.columns,

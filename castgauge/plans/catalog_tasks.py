@@ -57,9 +57,9 @@ def evaluate_catalog_files(
     )
     outcomes = materialize(_with_status(facts), "outcomes")
 
-    tasks = with_position(outcomes.where("targets IS NOT NULL"), ["file_id"]).selectExpr(
-        "*", "targets AS target", "'id' AS id_column", "'timestamp' AS timestamp_column", "array('MAE') AS extra_metrics"
-    )
+    resolved = {"target": F.col("targets"), "id_column": F.lit(_ID), "timestamp_column": F.lit(_TIME)}
+    tasks = with_position(outcomes.where("targets IS NOT NULL"), ["file_id"])
+    tasks = tasks.withColumns(resolved | {"eval_metric": F.lit(MASE.name), "extra_metrics": F.lit([MAE.name])})
     unscored = outcomes.where("status != 'ok'").select("file_id", "path", "status", "reason")
     concurrently(
         spark,
@@ -92,8 +92,9 @@ def _cached(series: DataFrame, folder: str) -> DataFrame:
         count = len(rows) // len(targets)
         lists = {name: rows["target"].slice(place * count, count) for place, name in enumerate(targets)}
         name = f"{rows['file_id'][0]}.parquet"
+        keys = {_ID: rows["series_id"][:count], _TIME: rows["timestamps"][:count]}
         with new_file(folder, name) as stream:
-            pq.write_table(pa.table({"id": rows["series_id"][:count], "timestamp": rows["timestamps"][:count]} | lists), stream)
+            pq.write_table(pa.table(keys | lists), stream)
         return pa.table({"file_id": rows["file_id"][:1], "targets": [targets], "dataset_path": [f"{folder}/{name}"]})
 
     by_file = series.repartition(task_count(series.sparkSession), "file_id").groupBy("file_id")
@@ -110,7 +111,8 @@ def _baseline_scores(series: DataFrame) -> DataFrame:
             "quantile_levels": arrays.doubles([]),
         }
     )
-    pooled = scoring.pooled_scores(SeasonalNaive().predict(scoring.with_scales(slots)), ["file_id", "target_name"], _METRICS)
+    forecasts = SeasonalNaive().predict(scoring.with_scales(slots))
+    pooled = scoring.pooled_scores(forecasts, ["file_id", "target_name"], _METRICS)
     means = [scoring.strict_mean(name).alias(name) for name in _METRICS]
     return pooled.groupBy("file_id").agg(F.sum("n_series").alias("num_forecasts"), *means)
 

@@ -82,7 +82,7 @@ def convert_long_table(
     targets: Sequence[str] | None = None,
     static_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Convert one long CSV, TSV, JSON or Parquet table of any size into series, detecting the columns that aren't named.
+    """Convert one long CSV, TSV, JSON or Parquet table of any size into series, detecting unnamed columns.
 
     The table lies in the data folder. Its rows are in the order of `order_column` if it has that, else in file order.
     Returns one row per series and target. Writes `series` with a row per series, the `detected_columns`, the
@@ -98,7 +98,9 @@ def convert_long_table(
     keyed = keyed_rows(read_any(spark, path, T.StructType(fields)), layout, order_column)
 
     def convert() -> DataFrame:
-        written = output.write("series", long_to_series(keyed if order_column else materialize(keyed, "lines"), layout, dataset_id))
+        # Places in the files are numbered anew by each scan, so they are stored once.
+        lines = keyed if order_column else materialize(keyed, "lines")
+        written = output.write("series", long_to_series(lines, layout, dataset_id))
         output.report("irregular_series", Inspection.of(written).problems())
         return written
 

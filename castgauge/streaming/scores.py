@@ -130,7 +130,8 @@ def stream_prediction_scores(
     def handle(batch: DataFrame, batch_id: int) -> None:
         own_truth = truth.read_groups(batch, ["task_id", "series_id"])
         changed = checked.merge(_error_sums(match_predictions(standing_predictions(batch), own_truth)))
-        groups = checked.read_groups(changed, SCORE_KEY).where(~F.col("problem").eqNullSafe(NO_SLOT)).groupBy(*SCORE_KEY)
+        current = checked.read_groups(changed, SCORE_KEY)
+        groups = current.where(~F.col("problem").eqNullSafe(NO_SLOT)).groupBy(*SCORE_KEY)
         totals = groups.agg(
             F.count_if(F.isnull("problem")).alias("n_scored"),
             F.count("problem").alias("n_rejected"),

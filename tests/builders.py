@@ -37,6 +37,7 @@ _ROUGH_VALUES = {
         "dataset_id": [None],
         "lib_version": [None, "0.6", "0.6rc1", "0.6.0.1a2", "1", "0.5.99", "v1"],
     },
+    "run_reports": {"training_time_s": [None, NAN], "extra_info": [None, [], [None]], "window_idx": [-1]},
     "metric_log": {"metric_value": [NAN], "computed_by": [None], "dataset_split": [None]},
     "download_log": {"local_path": [None], "file_size_bytes": [None]},
 }
@@ -58,7 +59,7 @@ def add_file(folder: Path, name: str, rows: pa.Table) -> None:
 def roughen(source: Path, folder: Path) -> str:
     """Copy a data folder, adding to each log some repeated rows and some later writes with awkward values."""
     chance = random.Random(7)
-    for name in TABLES:
+    for name in (*TABLES, "meter_export"):
         table = pq.read_table(source / f"{name}.parquet")
         if name in _ROUGH_VALUES:
             rows = table.to_pylist()

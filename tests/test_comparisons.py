@@ -9,7 +9,7 @@ from castgauge.operators.error_matrix import ErrorMatrix, Statistic, draws_in_bl
 from castgauge.operators.ranking import Comparison
 from castgauge.plans import leaderboards
 from tests.builders import numbered, write_tables
-from tests.support import assert_same_rows, frame_of, rows_of, tuples_of
+from tests.support import assert_same_rows, frame_of, plan_of, rows_of, tuples_of
 
 FIELDS = ["dataset_path", "model_name", "test_error", "training_time_s", "inference_time_s", "num_forecasts"]
 RUNS = [
@@ -141,6 +141,24 @@ def test_intervals_over_many_blocks_match_plain_resampling_in_any_row_order(spar
     assert_same_rows(estimate(rows.repartition(5).sortWithinPartitions(F.desc("setup_id"))), found)
 
 
+def test_thousands_of_models_stay_rows(spark, tmp_path):
+    rows = [{"dataset_path": "full", "model_name": f"m{n:04d}", "test_error": 1 + n / 100} for n in range(6000)]
+    rows.append(rows[0] | {"dataset_path": "sparse"})
+    data_dir = write_tables(tmp_path, summaries=numbered("summary_id", rows))
+    missing = leaderboards.missing_results(spark, data_dir)
+    board = leaderboards.leaderboard_bootstrap(spark, data_dir, n_resamples=20, baseline="m0000")
+    assert "m5999" not in plan_of(missing) + plan_of(board)
+    assert tuples_of(missing, "model_name") == [(row["model_name"],) for row in rows[1:-1]]
+    win_rates = [rate for _, rate in tuples_of(board, "model_name", "win_rate")]
+    np.testing.assert_allclose(win_rates, (np.linspace(1, 0, 6000) + 0.5) / 2)
+
+    # So many models that their pairs are split over several tasks.
+    chosen = {"baseline": "m0000", "included_models": [row["model_name"] for row in rows[:200]]}
+    compared = leaderboards.pairwise_bootstrap(spark, data_dir, n_resamples=2, **chosen)
+    pairs = tuples_of(compared, "model_1", "model_2", "win_rate")
+    assert len(pairs) == 200**2 and all(rate == 0.5 + (a < b) / 4 - (a > b) / 4 for a, b, rate in pairs)
+
+
 def test_bootstrap_jobs_keep_the_exact_figures(spark, tiny_dir):
     board = leaderboards.leaderboard_bootstrap(spark, tiny_dir).select("model_name", "win_rate", "skill_score")
     assert_same_rows(rows_of(board), rows_of(leaderboards.leaderboard(spark, tiny_dir).select(*board.columns)))

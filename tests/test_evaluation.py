@@ -11,6 +11,7 @@ from castgauge.operators.predictions import with_slot_keys
 from castgauge.plans import evaluation, metrics
 from castgauge.sources.tables import read_table
 from tests.builders import INF, NAN, dataset, numbered, prediction, series, task, write_tables
+from tests.plain_scores import plain_scores
 from tests.support import frame_of, rows_of, tuples_of
 
 LEVELS = np.array([0.1, 0.5, 0.8])
@@ -30,34 +31,6 @@ class MedianSpreadOverPeak(Metric):
         return (F.array_max(step.quantiles) - F.array_min(step.quantiles)) / F.array_max(step.past) * step.seasonality
 
 
-def plain_scores(values, forecasts, quantiles, epsilon):
-    """The twelve metrics of one window and target, from their definitions."""
-
-    def mean(terms, keep=lambda terms: ~np.isnan(terms)):
-        return terms[keep(terms)].sum() / np.float64(keep(terms).sum())
-
-    y = np.array([row[-HORIZON:] for row in values])
-    changes = [row[SEASON:-HORIZON] - row[: -HORIZON - SEASON] for row in values]
-    a, s = (np.maximum([[mean(np.abs(change) ** power)] for change in changes], epsilon) for power in (1, 2))
-    error = np.abs(y - forecasts)
-    size = np.maximum(mean(np.abs(y)), epsilon)
-    loss = (2 * np.abs((y[:, None] - quantiles) * ((y[:, None] <= quantiles) - LEVELS[:, None]))).mean(axis=1)
-    return {
-        "MAE": mean(error),
-        "MSE": mean(error**2),
-        "RMSE": np.sqrt(mean(error**2)),
-        "WAPE": mean(error) / size,
-        "MASE": mean(error / a, np.isfinite),
-        "RMSSE": np.sqrt(mean(error**2 / s, np.isfinite)),
-        "MAPE": mean(error / np.abs(y), np.isfinite),
-        "SMAPE": mean(2 * error / (np.abs(y) + np.abs(forecasts)), np.isfinite),
-        "RMSLE": np.sqrt(mean((np.log1p(y) - np.log1p(forecasts)) ** 2)),
-        "MQL": mean(loss),
-        "WQL": mean(loss) / size,
-        "SQL": mean(loss / a, np.isfinite),
-    }
-
-
 DATASETS = [
     [[3, 1, 4, 1, 5, 9, 2, 6], [2, NAN, 1, 8, NAN, 8, NAN, 0], [5, 5, 5, 5, 5, 6, 7], [1, 2, 3, 4]],
     [[0, 0, 0, 0, 0, 0, 0]],
@@ -83,8 +56,8 @@ def test_all_metrics_match_their_definitions(spark, tmp_path):
             for at, (point, *bounds) in enumerate(draws):
                 entries = [{"level": level, "forecast": bound} for level, bound in zip(LEVELS, bounds)]
                 submitted.append(prediction(str(at), point, task_id=task_id, quantiles=entries[::-1]))
-            with np.errstate(all="ignore"):
-                scores = plain_scores([np.array(row, float) for row in values], draws[:, 0], draws[:, 1:], epsilon)
+            pasts, actuals = zip(*((row[:-HORIZON], row[-HORIZON:]) for row in values))
+            scores = plain_scores(pasts, actuals, draws[:, 0], draws[:, 1:], LEVELS, SEASON, epsilon)
             expected[task_id] = [scores[name] for name in STANDARD_METRICS]
     data_dir = write_tables(tmp_path, eval_tasks=tasks, series=data, predictions=numbered("prediction_id", submitted))
 
@@ -122,6 +95,15 @@ def test_forecasts_can_be_handed_in_by_position(spark, tmp_path):
     assert tuples_of(summaries, "task_id", "status", "test_error") == [(1, "ok", 0), (2, "rejected", None)]
 
 
+def test_two_forecasts_for_one_slot_are_rejected(spark, tmp_path):
+    data_dir = write_tables(tmp_path, eval_tasks=[task(1, 1), task(2, 1)], series=[series("a", [1, 2])])
+    benchmark = Benchmark.load(spark, data_dir)
+    forecasts = benchmark.slots.withColumn("forecast", F.col("past"))
+    found = evaluate(benchmark, as_predictions(forecasts.union(forecasts.where("task_id = 2")), "model"))
+    assert tuples_of(found.summaries, "task_id", "status") == [(1, "ok"), (2, "rejected")]
+    assert tuples_of(found.rejections, "task_id", "problem") == [(2, "repeated")]
+
+
 def test_faulty_input_is_set_aside_with_reasons(spark, tmp_path, out):
     median = [{"level": 0.5, "forecast": [2.0]}]
     submissions = {

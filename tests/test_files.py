@@ -181,6 +181,29 @@ def test_one_large_table_converts_alike_from_every_format(spark, tmp_path, out,
     assert tuples_of(series) == [(0, "a", days(3), [1, 2, 3]), (0, "b", days(2), [None, 5])]
 
 
+def test_both_routes_keep_repeated_times_in_file_order(spark, tmp_path, out):
+    lines = [("007", 2, 9), ("007", 1, 1), ("", 1, 0), ("007", 2, 3), ("007", 2, 9)]
+    content = "id,date,v\n" + "".join(f"{name},2024-01-0{day},{value}\n" for name, day, value in lines)
+    data_dir = write_tables(tmp_path, raw_files=raw_files("long", {"table.csv": content}))
+    (tmp_path / "table.csv").write_text(content)
+    large = readings.convert_long_table(spark, data_dir, out, file_name="table.csv")
+    assert tuples_of(large) == tuples_of(ingest.ingest_long_files(spark, data_dir).drop("file_id"))
+    assert tuples_of(large, "series_id", "target") == [("007", [1, 9, 3, 9])]
+    assert tuples_of(spark.read.parquet(f"{out}/rows_without_id_or_time.parquet"), "reason") == [("no id",)]
+    assert tuples_of(spark.read.parquet(f"{out}/irregular_series.parquet"), "problem") == [("unordered",)]
+
+
+def test_files_of_one_dataset_with_different_horizons_both_reach_the_store(spark, tmp_path, out):
+    def file_by(step):
+        times = [time.isoformat() for time in pd.date_range("2024-01-01", periods=40, freq=step)]
+        return array_file(("a", "target", times, list(range(40))))
+
+    files = [file | {"dataset_id": 5} for file in raw_files("arrays", {f"{step}.csv": file_by(step) for step in "hD"})]
+    ingest.ingest_array_files(spark, write_tables(tmp_path, raw_files=files), out)
+    errors = CatalogStore(spark, out).metrics.read().where("metric_name = 'MAE'")
+    assert tuples_of(errors, "prediction_length", "metric_value") == [(14, 7.5), (24, 12.5)]
+
+
 def test_known_names_go_before_content(spark):
     rows = [("x", 1, None, "2024-01-01", 1)] * 3
     table = frame_of(spark, "kind string, ID int, seen date, ds string, v double", rows)

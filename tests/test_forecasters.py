@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from castgauge import FORECASTERS, Benchmark, SeriesForecaster, slot_inputs
-from castgauge.forecasters import BoostedTrees, PretrainedForecaster
+from castgauge.forecasters import PretrainedForecaster
 from castgauge.forecasters.fits.arima import fit_arima
 from castgauge.forecasters.fits.smoothing import fit_ces, fit_ets, fit_theta
 from castgauge.operators.windows import SLOT_KEY
 from castgauge.plans import benchmarks, forecasts
 from castgauge_examples.smoothing import plugin_smoothing_forecast
 from tests.builders import INF, NAN, series, task, write_tables
-from tests.support import assert_same_rows, rows_of, tuples_of
+from tests.support import AS_IF_HUGE, assert_same_rows, rows_of, session_settings, tuples_of
 
 ODD_PASTS = {
     "one": [7],
@@ -139,20 +139,39 @@ def test_arima_recovers_an_autoregression():
     np.testing.assert_allclose(fitted["deviations"].mean(axis=0), [1, np.hypot(1, 0.6)], rtol=0.05)
 
 
-def test_sharded_trees_learn_a_known_covariate_and_missing_text(spark, tmp_path):
+def test_arima_takes_higher_orders_where_they_pay():
+    values = np.random.default_rng(3).normal(size=(20, 500))
+    for time in range(4, 500):
+        values[:, time] -= 0.7 * values[:, time - 4]
+    assert {form[:7] for form in fit_arima(values, 1, 1)["form"]} <= {"ARIMA(4", "ARIMA(5"}
+
+
+def test_every_model_finds_a_season_of_288(spark, tmp_path):
+    values = 50 + 9 * np.sin(2 * np.pi * np.arange(1048) / 288) + np.random.default_rng(5).normal(0, 0.5, (6, 1048))
+    data = [series(str(number), row) for number, row in enumerate(values)]
+    data_dir = write_tables(tmp_path, eval_tasks=[task(1, 48, seasonality=288)], series=data)
+    found = forecasts.statistical_ensemble_forecast(spark, data_dir).toPandas().sort_values("series_id")
+    fallback_error = np.abs(values[:, -48:] - values[:, -336:-288]).mean()
+    for member in ("ets", "arima", "theta", "ces"):
+        assert np.abs(values[:, -48:] - np.stack(found[member])).mean() < fallback_error, member
+
+
+def test_trees_learn_a_rare_category_under_any_spelling_and_partitioning(spark, tmp_path):
     generator = np.random.default_rng(2)
     data = []
     for number in range(24):
-        price = generator.choice([1.0, 2.0], 60)
-        feast = generator.random(60) < 0.3
-        holiday = [None if day else "none" for day in feast]
-        data.append(series(str(number), 50 - 10 * price + 20 * feast, price=price, holiday=holiday))
-    tasks = [task(seasonality=100, known_dynamic_columns=["price", "holiday"])]
-    benchmark = Benchmark.load(spark, write_tables(tmp_path, eval_tasks=tasks, series=data))
-    predicted = BoostedTrees(points_per_shard=500).predict(slot_inputs(benchmark))
-    rows = tuples_of(predicted.join(benchmark.slots, SLOT_KEY), "forecast", "actual")
-    assert len(rows) == 24
-    assert np.abs(np.diff(rows, axis=1)).mean() < 2
+        price = generator.choice([1.0, 2.0], 200)
+        feast = (generator.random(200) < 0.03) | (np.arange(200) == 198)
+        for dataset_id, usual in enumerate(["none", "work"]):
+            lists = {"price": price, "holiday": [None if day else usual for day in feast], "dataset_id": dataset_id}
+            data.append(series(str(number), 50 - 10 * price + 20 * feast, **lists))
+    tasks = [task(n, dataset_id=n, seasonality=300, known_dynamic_columns=["price", "holiday"]) for n in (0, 1)]
+    data_dir = write_tables(tmp_path, eval_tasks=tasks, series=data)
+    predicted = forecasts.boosted_global_forecast(spark, data_dir)
+    errors = [np.subtract(row["forecast"], row["actual"]) for row in with_truth(spark, data_dir, predicted)]
+    assert len(errors) == 48 and np.abs(errors).mean(axis=0).max() < 2
+    with session_settings(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": "3"}):
+        assert tuples_of(forecasts.boosted_global_forecast(spark, data_dir)) == tuples_of(predicted)
 
 
 def test_tuning_covers_the_grid_and_its_choice_is_used(spark, tmp_path, out):
@@ -180,6 +199,26 @@ def test_the_mix_is_learnt_on_the_first_window_and_kept(spark, tmp_path):
     assert tuples_of(mixed, "task_id", "weights") == [(1, [0, 0, 1])] * 2 + [(2, [0, 1, 0])] * 2
 
 
+def test_the_mix_sees_whole_pasts_and_is_chosen_by_the_tasks_quantile_metric(spark, tmp_path):
+    tasks = [task(1, 1, quantile_levels=[0.1, 0.9], eval_metric={"name": "MQL"})]
+    data_dir = write_tables(tmp_path, eval_tasks=tasks, series=[series("a", [-100, *[0] * 2502])])
+    (mixed,) = rows_of(forecasts.automl_forecast(spark, data_dir, members=["naive"]))
+    # The only change lies 2500 steps back, and gives the validated forecast a deviation of 2.
+    assert mixed["validation_error"] == pytest.approx(2 * 0.1 * 2 * NormalDist().inv_cdf(0.9))
+    assert mixed["quantiles"][0] < mixed["forecast"] < mixed["quantiles"][1]
+
+
+def test_the_given_network_covers_every_slot_and_beats_the_last_value(spark, rough_dir):
+    gains = []
+    for row in with_truth(spark, rough_dir, forecasts.pretrained_model_inference(spark, rough_dir)):
+        actual = np.array(row["actual"], float)
+        lists = np.array([row["forecast"], *row["quantiles"]])
+        assert lists.shape == (1 + len(row["quantile_levels"]), len(actual)) and np.isfinite(lists).all()
+        errors = np.abs(actual - [np.resize(filled(row["past"])[-1], len(actual)), lists[0]])[:, np.isfinite(actual)]
+        gains.append(errors[0].sum() - errors[1].sum())
+    assert np.mean(np.array(gains) > 0) > 0.55
+
+
 def test_a_network_is_rolled_out_and_mapped_to_the_tasks_levels(spark, tmp_path):
     tasks = [task(1, 5, quantile_levels=[0.05, 0.6]), task(2, 5, eval_metric={"name": "rmse"})]
     data = [series("falling", [99, 99, 9, 7, *[0] * 5]), series("late", [NAN, 3, *[0] * 5])]

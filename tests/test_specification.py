@@ -12,6 +12,7 @@ JOBS = find_jobs(["castgauge_examples.metrics"])
 # Jobs that take another path when a lookup is too large to broadcast or a group too large for one task.
 WITH_LARGE_DATA_PATHS = [
     "convert_long_dataset",
+    "convert_long_table",
     "difference_standardise",
     "eligible_datasets",
     "encoded_feature_arrays",
@@ -22,6 +23,7 @@ WITH_LARGE_DATA_PATHS = [
     "leaderboard",
     "long_backtest",
     "metric_lookup",
+    "missing_results",
     "modal_frequency",
     "refresh_catalog_metadata",
     "regularise_observations",

@@ -3,11 +3,13 @@
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from castgauge.sources.commits import MAX_PARTS
 from castgauge.streaming import readings, scores
 from tests.builders import NAN, START, write_tables
 from tests.support import assert_same_rows, deliveries, expected_rows, rows_of, tuples_of
@@ -54,6 +56,27 @@ def test_a_batch_that_stops_halfway_is_completed_on_restart(spark, tmp_path, out
     assert tuples_of(readings.stream_weekly_means(spark, data_dir, out), "n_values", "mean_demand") == [(1, 5.0)]
 
 
+def test_a_batch_reads_and_rewrites_only_the_weeks_that_it_touches(spark, tmp_path, out):
+    def in_week(week, obs_id, demand):
+        return reading(obs_id, demand) | {"ts": START + timedelta(weeks=week)}
+
+    def state_files():
+        return sorted(Path(out).glob("readings/*/by_partition=*/*.parquet"), key=lambda file: file.parent.name)
+
+    readings.stream_weekly_means(spark, write_tables(tmp_path, observations=[in_week(n, n, 1.0) for n in (0, 1)]), out)
+    untouched, _ = state_files()
+    # Deliberately corrupted, so that any read of the first week fails.
+    untouched.write_bytes(b"not to be read")
+    for number in range(2, MAX_PARTS + 2):
+        write_tables(tmp_path, observations=[in_week(9, number, float(number))])
+    data_dir = write_tables(tmp_path, observations=[in_week(1, 98, 5.0), in_week(9, 99, 7.0)])
+    means = readings.stream_weekly_means(spark, data_dir, out, files_per_batch=1)
+
+    assert tuples_of(means, "mean_demand") == [(1,), (5,), (7,)]
+    assert [file for file in state_files() if file.parent.name == untouched.parent.name] == [untouched]
+    assert [file.parent.name for file in state_files() if "folded" in str(file)] == [state_files()[-1].parent.name]
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, out):
     def wait_for_batch(number):
         deadline = time.monotonic() + 120

@@ -60,6 +60,17 @@ def test_an_integer_step_moves_a_time_cutoff_by_the_datasets_frequency(spark, tm
     assert [time for *_, time in found] == list(map(datetime.fromisoformat, expected))
 
 
+@pytest.mark.parametrize(
+    ("step", "expected"), [("QE-NOV", ["2023-05-31", "2023-08-31"]), ("2W-TUE", ["2023-04-25", "2023-05-09"])]
+)
+def test_moves_from_between_two_points_keep_to_the_series_pattern(spark, tmp_path, step, expected):
+    data = [series("a", range(12), timestamps=list(pd.date_range("2023-01-01", periods=12, freq=step).to_pydatetime()))]
+    tasks = [task(1, 1, num_windows=3, initial_cutoff="2023-04-12T06:00:00", window_step_size="1")]
+    data_dir = write_tables(tmp_path, eval_tasks=tasks, series=data)
+    found = windows.rolling_cutoffs(spark, data_dir).where("window_idx > 0")
+    assert tuples_of(found, "cutoff_time") == [(datetime.fromisoformat(f"{day}T06"),) for day in expected]
+
+
 def test_long_input_parts_hide_the_future(spark, tmp_path):
     roles = {"known_dynamic_columns": ["price"], "past_dynamic_columns": ["temperature"], "static_columns": ["region"]}
     data = [series("a", [1, NAN, 3], price=[4, 5, 6], temperature=[7, 8, 9], region="north")]
