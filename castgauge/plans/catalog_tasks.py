@@ -23,6 +23,8 @@ from castgauge.sources.task_files import new_file, unused_folder
 
 _METRICS = {"mase": MASE(), "mae": MAE()}
 _SETTINGS = ["horizon", "seasonality"]
+_ID = "id"
+_TIME = "timestamp"
 
 
 def evaluate_catalog_files(
