@@ -7,9 +7,9 @@ decision could.
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -17,29 +17,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castgauge.llm.batches import map_texts
-from castgauge.llm.html_blocks import HEADINGS, Block, Element, text_blocks
+from castgauge.llm.html_blocks import HEADINGS, Block, Element
 from castgauge.llm.min_cut import cheapest_labels
+from castgauge.llm.page_layout import PageLayout, Place
 from castgauge.llm.training import draw, minimise, sigmoid
 
 # Log-odds per unit of what a block looks like: a constant, its length, its share of link text, ending as a sentence,
 # and being a paragraph, a heading or the page's title. Training starts from these and is pulled back to them.
 _USUAL_WEIGHTS = (-1.0, 0.6, -4.0, 0.7, 1.0, 1.0, 1.5)
 # Log-odds for where a block lies. Its looks count for `_MAX_LOOKS` at most, so they never outvote clear markup.
-_IN_FURNITURE = -12.0
-_IN_BODY = 4.0
-_ELSEWHERE = -3.5
+_PLACE_ODDS = {
+    Place.FURNITURE: -12.0,
+    Place.BODY: 4.0,
+    Place.TITLE_BEFORE_BODY: 2.5,
+    Place.FRINGE: 0.0,
+    Place.ELSEWHERE: -3.5,
+}
 _BARE_LINK = -3.0
 _MAX_LOOKS = 3.0
 # The cost of separating two neighbouring siblings, and the resolution of capacities.
 _TIE = 1.5
 _UNITS = 100
 
-# Elements that group the blocks of one text rather than set a text apart.
-_GROUPING_TAGS = frozenset("blockquote dd dl figure li ol section ul".split())
-# How many times the text in marked content counts when the body is sought, and that in an `article` element.
-_CONTENT_BONUS = 3
-_ARTICLE_BONUS = 10
-
 
 def _looks(block: Block) -> tuple[float, ...]:
     tag = block.element.tag
@@ -48,95 +47,24 @@ def _looks(block: Block) -> tuple[float, ...]:
     return 1.0, length, block.link_chars / len(block.text), ends_sentence, tag == "p", tag in HEADINGS, tag == "h1"
 
 
-class _Page:
-    """A page's blocks, and whether each lies in furniture, in marked content, and in the body.
+def _place_odds(page: PageLayout) -> np.ndarray:
+    is_link = [
+        block.link_chars > 0.8 * len(block.text) and block.element.tag not in ("p", *HEADINGS) for block in page.blocks
+    ]
+    return np.array([_PLACE_ODDS[place] for place in page.places]) + _BARE_LINK * np.array(is_link)
 
-    The body is the container with the most running text of its own, widened to the marked content that it lies in.
-    """
 
-    def __init__(self, html: str):
-        self.blocks = text_blocks(html)
-        self._sizes = self._block_counts()
-        frames = self._frames()
-        self.in_furniture = [block.element.furniture not in frames for block in self.blocks]
-        self.in_content = [block.element.content is not None for block in self.blocks]
-        self.in_body = self._within(self._body())
-
-    def _block_counts(self) -> dict[Element, int]:
-        """The number of blocks in each element that has any, with every parent before its children."""
-        sizes = {}
-        for block in self.blocks:
-            new = []
-            element = block.element
-            while element is not None and element not in sizes:
-                new.append(element)
-                element = element.parent
-            sizes |= dict.fromkeys(reversed(new), 0)
-            sizes[block.element] += 1
-        for element in reversed(sizes):
-            if element.parent is not None:
-                sizes[element.parent] += sizes[element]
-        return sizes
-
-    def _frames(self) -> set[Element | None]:
-        """What counts as no furniture: a form, or a layout named after its sidebar, with the title and most text."""
-        frames = {None}
-        title = next((block.element for block in reversed(self.blocks) if block.element.tag == "h1"), None)
-        around = title and title.furniture
-        free_content = any(block.element.content and not block.element.furniture for block in self.blocks)
-        if around and around.tag in ("div", "form") and not free_content:
-            prose = Counter()
-            for block in self.blocks:
-                prose[block.element.furniture] += len(block.text) - block.link_chars
-            frames |= {around} if prose[around] > prose[None] else set()
-        return frames
-
-    def _body(self) -> Element | None:
-        containers = {}
-        for element, size in self._sizes.items():
-            passes_on = size == 1 or element.tag in _GROUPING_TAGS or element.block is not element
-            containers[element] = containers[element.parent] if passes_on and element.parent else element
-        mass = Counter()
-        for block, furniture in zip(self.blocks, self.in_furniture):
-            content = block.element.content
-            bonus = 1 if content is None else _ARTICLE_BONUS if content.tag == "article" else _CONTENT_BONUS
-            holder = content if content and self._sizes[content] == 1 else containers[block.element]
-            mass[holder] += 0 if furniture else bonus * (len(block.text) - block.link_chars)
-        densest = max(+mass, key=mass.get, default=None)
-        if densest is None or densest.content is None:
-            return densest
-        # A part of the content that is marked as such doesn't stand alone within its article.
-        outer = densest.content
-        while outer and outer.tag != "article":
-            outer = outer.parent.content
-        return outer or densest.content
-
-    def _within(self, ancestor: Element | None) -> list[bool]:
-        inside = {}
-        for element in self._sizes:
-            inside[element] = element is ancestor or inside.get(element.parent, False)
-        return [inside[block.element] for block in self.blocks]
-
-    def places(self) -> np.ndarray:
-        """The log-odds that each block gets from where it lies. A title may lie outside a body that has none."""
-        tags = [block.element.tag for block in self.blocks]
-        is_title = np.array(tags) == "h1"
-        stray_title = is_title & ~(is_title & self.in_body).any()
-        odds = np.select([self.in_furniture, self.in_body, stray_title], [_IN_FURNITURE, _IN_BODY, 0], _ELSEWHERE)
-        is_link = np.array([block.link_chars > 0.8 * len(block.text) for block in self.blocks])
-        return odds + _BARE_LINK * (is_link & [tag != "p" and tag not in HEADINGS for tag in tags])
-
-    def ties(self) -> Iterator[tuple[int, int, int]]:
-        """Ties from each block to the one before it, and to the last one before it that has the same parent."""
-        last_child = {}
-        for index, block in enumerate(self.blocks):
-            if index:
-                steps = _steps_between(self.blocks[index - 1].element, block.element)
-                yield index - 1, index, round(_UNITS * _TIE / max(steps - 1, 1))
-            sibling = last_child.get(block.element.parent, index - 1)
-            if sibling < index - 1:
-                yield sibling, index, round(_UNITS * _TIE / 2)
-            last_child[block.element.parent] = index
+def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
+    """Ties from each block to the one before it, and to the last one before it that has the same parent."""
+    last_child = {}
+    for index, block in enumerate(blocks):
+        if index:
+            steps = _steps_between(blocks[index - 1].element, block.element)
+            yield index - 1, index, round(_UNITS * _TIE / max(steps - 1, 1))
+        sibling = last_child.get(block.element.parent, index - 1)
+        if sibling < index - 1:
+            yield sibling, index, round(_UNITS * _TIE / 2)
+        last_child[block.element.parent] = index
 
 
 def _steps_between(a: Element, b: Element, far: int = 12) -> int:
@@ -156,12 +84,12 @@ class Extractor:
 
     def main_text(self, html: str) -> str:
         """The content blocks of a whole page in order, joined by line breaks; empty if there are none."""
-        page = _Page(html)
+        page = PageLayout(html)
         if not page.blocks:
             return ""
         looks = (np.array([_looks(block) for block in page.blocks]) @ self.weights).clip(-_MAX_LOOKS, _MAX_LOOKS)
-        gains = np.rint(_UNITS * (looks + page.places())).astype(int).tolist()
-        return "\n".join(block.text for block, kept in zip(page.blocks, cheapest_labels(gains, page.ties())) if kept)
+        gains = np.rint(_UNITS * (looks + _place_odds(page))).astype(int).tolist()
+        return "\n".join(block.text for block in compress(page.blocks, cheapest_labels(gains, _ties(page.blocks))))
 
     def extract(self, html: Column | str) -> Column:
         """`main_text` as a column. A null page is an empty one."""
@@ -176,10 +104,10 @@ def fit_extractor(pages: DataFrame, max_training_pages: int = 2000, max_training
     """
 
     def examples(html: str) -> list[list[float]]:
-        page = _Page(html)
+        page = PageLayout(html)
         looks = np.array([_looks(block) for block in page.blocks])
-        is_furniture = np.array(page.in_furniture, bool)
-        is_article = np.logical_and(page.in_content, page.in_body) & ~is_furniture
+        is_furniture = np.array([place is Place.FURNITURE for place in page.places])
+        is_article = np.array([place is Place.BODY and page.is_marked for place in page.places])
         if not (is_article.any() and is_furniture.any()):
             return []
         return np.column_stack([is_article, looks])[is_article | is_furniture].tolist()

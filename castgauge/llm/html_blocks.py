@@ -15,6 +15,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# No character has such a number, and Python refuses to read one with thousands of digits.
+_OVERLONG_NUMBER = re.compile(r"&#\d{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Kinds of element, as the HTML standard has them.
@@ -37,12 +39,12 @@ _ENDED_BY |= dict.fromkeys(["td", "th"], {"td", "th", "tr"}) | dict.fromkeys(HEA
 _CONTENT_TAGS = frozenset(["article", "main"])
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer "
-    "gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond search share sharing side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+_ADVERT_WORDS = frozenset("ad ads adsense advert advertisement advertising adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
+    "copyright dialog disclaimer discussion foot footer gdpr header legal login masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup recommended related replies reply respond search share "
+    "sharing side sidebar signup social subscribe toolbar topbar widget".split()
 )
 # Class names that start with one of these say what an element comes with or is about, not what it is.
 _QUALIFIERS = ("category-", "has-", "no-", "tag-", "with-", "without-")
@@ -60,6 +62,7 @@ class Element:
     furniture: "Element | None" = None
     in_link: bool = False
     hidden: bool = False
+    classes: str = ""
 
 
 @dataclass(slots=True)
@@ -74,20 +77,30 @@ class Block:
 def _child(parent: Element, tag: str, attributes: str) -> Element:
     element = Element(tag, parent, parent.depth + 1, parent.block, parent.content, parent.furniture, parent.in_link)
     given = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attributes)} if attributes else {}
-    hides = given and ("hidden" in given or _HIDING_STYLE.search(given.get("style", "")))
-    element.hidden = parent.hidden or tag in _UNREAD or bool(hides) and tag not in ("html", "body")
+    element.classes = given.get("class", "")
     element.in_link |= tag == "a" and "href" in given
+    # The attributes of the whole page describe its layout, and the id of a heading repeats its text.
+    given = {} if tag in ("html", "body") else given | {"id": ""} if tag in HEADINGS else given
+    words = _name_words(given) if given else set()
+    hides = "hidden" in given or bool(given and _HIDING_STYLE.search(given.get("style", "")))
+    element.hidden = parent.hidden or tag in _UNREAD or hides
     if tag in _BLOCKS:
         element.block = element
-    words = _name_words(given) if given and tag in _BLOCKS and tag not in ("html", "body") else set()
-    marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
-    # The header of an article holds its title, unlike that of a page.
-    is_title = marks == {"header"} and (words & _CONTENT_WORDS - {"main"} or _in_article(parent))
-    if marks and not is_title:
+        _mark(element, words)
+    elif words & _ADVERT_WORDS:
+        element.hidden = True
+    return element
+
+
+def _mark(element: Element, words: set[str]) -> None:
+    marks = words & _FURNITURE_WORDS | {element.tag} & _FURNITURE_TAGS
+    # The header of an article holds its title, unlike that of a page, and an article within one comments on it.
+    is_title = marks == {"header"} and (words & _CONTENT_WORDS - {"main"} or _in_article(element))
+    is_comment = element.tag == "article" and element.content is not None and element.content.tag == "article"
+    if marks and not is_title or is_comment:
         element.furniture = element
-    elif tag in _CONTENT_TAGS or words & _CONTENT_WORDS:
+    elif element.tag in _CONTENT_TAGS or words & _CONTENT_WORDS:
         element.content = element
-    return element
 
 
 def _in_article(element: Element) -> bool:
@@ -112,7 +125,7 @@ class _Reader:
 
     def text(self, raw: str) -> None:
         if not self.top.hidden:
-            self._parts.append(unescape(raw))
+            self._parts.append(unescape(_OVERLONG_NUMBER.sub("\ufffd", raw)) if "&" in raw else raw)
             self._link_chars += len(self._parts[-1].strip()) if self.top.in_link else 0
 
     def start(self, tag: str, attributes: str) -> None:

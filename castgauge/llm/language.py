@@ -30,17 +30,17 @@ def normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return marked, offsets + 2 * np.arange(len(offsets))
 
 
-def _automata(*references: bytes) -> list[SuffixAutomaton]:
-    return [SuffixAutomaton(reference) for reference in references]
+def _automata(*samples: bytes) -> list[SuffixAutomaton]:
+    return [SuffixAutomaton(sample) for sample in samples]
 
 
 class LanguageModel:
     """Normalised labelled text by language. Each worker builds the automata from it."""
 
-    def __init__(self, spark: SparkSession, references: Mapping[str, bytes]):
-        self.languages = sorted(references)
-        self._phrase_bits = np.log2([len(references[language]) for language in self.languages])
-        self._automata = Shared(spark, _automata, *(references[language] for language in self.languages))
+    def __init__(self, spark: SparkSession, samples: Mapping[str, bytes]):
+        self.languages = sorted(samples)
+        self._phrase_bits = np.log2([len(samples[language]) for language in self.languages])
+        self._automata = Shared(spark, _automata, *(samples[language] for language in self.languages))
 
     def identify(self, text: Column | str) -> Column:
         """A struct of `lang_pred`, `score` and `bits_per_byte` for a whole text.
@@ -94,8 +94,8 @@ def fit_languages(
         .groupBy("lang")
         .agg(F.concat_ws(" ", F.sort_array(F.collect_list("passage"))))
     )
-    references = {lang: normalised(pa.array([text]))[0][1:].tobytes() for lang, text in chosen.collect()}
-    return LanguageModel(labelled.sparkSession, {lang: text for lang, text in references.items() if text.strip()})
+    samples = {lang: normalised(pa.array([text]))[0][1:].tobytes() for lang, text in chosen.collect()}
+    return LanguageModel(labelled.sparkSession, {lang: text for lang, text in samples.items() if text.strip()})
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

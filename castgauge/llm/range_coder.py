@@ -7,8 +7,8 @@ has gathered (Witten and Bell, 1991). Counts start at zero in every block and ar
 from what it has decoded, just as the encoder did.
 
 The block is cut into lanes that each have a 64-bit range coder, but share the model. All lanes advance together by
-array operations, and the model learns between rounds of steps. All arithmetic is on whole numbers, so every machine
-decodes alike.
+array operations, and the model learns between phases of several steps. All arithmetic is on whole numbers, so every
+machine decodes alike.
 
 Layout, in little-endian 32-bit words: a deflated header, then the lanes' words. The header has the number of ids, of
 distinct ids and of order-2 contexts; the distinct ids by rank; the contexts; and the number of words in each lane.
@@ -86,8 +86,8 @@ def _shape(n_ids: int) -> tuple[int, int]:
     return lanes, -(-n_ids // lanes)
 
 
-def _rounds(steps: int) -> Iterator[range]:
-    """The steps between two updates of the model. Rounds grow, since a model that has seen much changes little."""
+def _phases(steps: int) -> Iterator[range]:
+    """The steps between two updates of the model. Phases grow, since a model that has seen much changes little."""
     start = 0
     while start < steps:
         stop = min(2 * start + 2, steps)
@@ -151,14 +151,14 @@ def encode_ids(ids: np.ndarray) -> bytes:
 
     model = _Model(len(alphabet), pairs)
     encoders = _Encoders(lanes, steps)
-    for round_ in _rounds(steps):
+    for phase in _phases(steps):
         starts, sizes = model.intervals()
-        cells = np.empty((len(round_), lanes), np.int64)
-        for step, cell in zip(round_, cells):
+        cells = np.empty((len(phase), lanes), np.int64)
+        for step, cell in zip(phase, cells):
             rank = ranks[step + 2].astype(np.int64)
             np.add(model.first_cells(contexts[step]), symbol_of.take(rank), out=cell)
             encoders.narrow(starts.take(cell), sizes.take(cell), extra_bits_of.take(rank), extra_of.take(rank))
-        if round_.stop < steps:
+        if phase.stop < steps:
             model.learn(cells)
     counts, words = encoders.finish()
     header = np.concatenate([[len(ids), len(alphabet), len(pairs)], alphabet, pairs, counts])
@@ -188,10 +188,10 @@ def decode_ids(data: bytes) -> np.ndarray:
     span = np.full(lanes, ~np.uint64(0))
     last = before_last = np.zeros(lanes, np.int64)
     ids = np.empty((steps, lanes), "<u4")
-    for round_ in _rounds(steps):
+    for phase in _phases(steps):
         starts, sizes = model.intervals()
-        cells = np.empty((len(round_), lanes), np.int64)
-        for row, step in enumerate(round_):
+        cells = np.empty((len(phase), lanes), np.int64)
+        for row, step in enumerate(phase):
             unit = span >> _PRECISION
             first_cells = model.first_cells(before_last * model.width + last)
             cell = cells[row] = _find_cells(starts, first_cells, (code // unit).astype(np.uint16))
@@ -208,7 +208,7 @@ def decode_ids(data: bytes) -> np.ndarray:
             code[drained] = code[drained] << 32 | words.take(following[drained])
             span[drained] <<= 32
             following[drained] += 1
-        if round_.stop < steps:
+        if phase.stop < steps:
             model.learn(cells)
     return ids.T.ravel()[:n_ids]
 

@@ -6,13 +6,13 @@ import numpy as np
 _LANE_BYTES = 128
 
 
-def _transitions(reference: bytes) -> list[dict[int, int]]:
-    """The smallest automaton that accepts just the substrings of the reference, built online. State 0 is the start."""
+def _transitions(sample: bytes) -> list[dict[int, int]]:
+    """The smallest automaton that accepts just the substrings of the sample, built online. State 0 is the start."""
     moves = [{}]
     link = [-1]
     depth = [0]
     last = 0
-    for byte in reference:
+    for byte in sample:
         state, last = last, len(moves)
         moves.append({})
         link.append(0)
@@ -41,12 +41,12 @@ class SuffixAutomaton:
     """The automaton as a dense table by symbol and state, in which a byte that ends a match begins the next phrase.
 
     For that, each symbol has one further state, "a phrase has just begun with this symbol". Symbol 0 stands for all
-    bytes that the reference lacks; each of them is a phrase of its own.
+    bytes that the sample lacks; each of them is a phrase of its own.
     """
 
-    def __init__(self, reference: bytes):
-        moves = _transitions(reference)
-        present = sorted(set(reference))
+    def __init__(self, sample: bytes):
+        moves = _transitions(sample)
+        present = sorted(set(sample))
         symbol_of = np.zeros(256, np.int64)
         symbol_of[present] = np.arange(1, len(present) + 1)
         self._first_opening = len(moves)

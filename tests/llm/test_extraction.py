@@ -36,6 +36,13 @@ LAYOUTS = {
     "framed with a footer": f'<div class="layout sidebar-right"><main><h1>Title</h1>{STORY}</main></div><p>© Us</p>',
     "unmarked comments": f"<div><h1>Title</h1>{STORY}</div><div><h3>3 thoughts</h3>"
     + f"<div><b>Reader</b><p>{OTHER}</p></div>" * 3,
+    "long comments": f"<div><h1>Title</h1>{STORY}</div><div>" + f"<div><p>{OTHER}</p></div>" * 12,
+    "headed comments": f"<article><h1>Title</h1>{STORY}<section><h3>2 Comments</h3><p>{OTHER}<p>{OTHER}</section>",
+    "nested comments": f"<article><h1>Title</h1>{STORY}<article><p>{OTHER}</article>",
+    "flat": f"<div>Welcome to our site</div>{MENU}<h1>Title</h1>{STORY}<div>© Us</div><div>Imprint</div>",
+    "two parts": '<h1>Title</h1><div class="story-text">'
+    + STORY.replace("<h2>", f'</div><div>{OTHER}</div><div class="story-text"><h2 id="related-search">'),
+    "inline advert": "<main><h1>Title</h1>" + STORY.replace("Yes", 'Yes <span class="ad">Buy now</span>'),
     "sections": "<div><h1>Title</h1><section>" + STORY.replace("<h2>", "</section><section><h2>") + f"</div>{MENU}",
     "wrapped paragraphs": f"<div><h1>Title</h1>{WRAPPED}</div>{MENU}",
     "content parts": "<article><h1>Title</h1>" + WRAPPED.replace("<div>", '<div class="content-part">'),
@@ -58,6 +65,7 @@ def test_the_cut_is_the_best_labelling(gains, ties):
     ("page", "blocks"),
     [
         ("<p>a &amp;amp; &lt;b&gt; &#233;&nbsp;\n c", ["a &amp; <b> é c"]),
+        ("&#" + "9" * 5000 + ";&#xD800;", ["\ufffd\ufffd"]),
         ("<P><b>un<i>clo</i>sed<br>line<p>next</b></i></span> one", ["unclosed line", "next one"]),
         ('<script>if (a<b) "</p>"</script ><style>p>a{}</style><!-- <p>no --><title>no</title>x < y', ["x < y"]),
         ('<div title="a>b">in<p>side</p>after</div>', ["in", "side", "after"]),

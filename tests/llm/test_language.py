@@ -13,10 +13,10 @@ from tests.llm.corpus import SYLLABLES, awkward_rows, documents, prose, with_cla
 from tests.support import rows_of, tuples_of
 
 
-def plain_phrase_starts(reference, text):
+def plain_phrase_starts(sample, text):
     starts = []
     for place in range(len(text)):
-        if not starts or text[starts[-1] : place + 1] not in reference:
+        if not starts or text[starts[-1] : place + 1] not in sample:
             starts.append(place)
     return starts
 
@@ -24,9 +24,9 @@ def plain_phrase_starts(reference, text):
 @given(st.text("ab", max_size=300), st.text("abc", min_size=1, max_size=40), st.integers(1, 30))
 @example("ab" * 70 + "a", "ab", 400)
 @settings(deadline=None, database=None)
-def test_phrases_are_the_longest_matches_across_lanes(reference, text, repeats):
-    found = SuffixAutomaton(reference.encode()).phrase_starts(np.frombuffer(text.encode() * repeats, np.uint8))
-    assert np.flatnonzero(found).tolist() == plain_phrase_starts(reference, text * repeats)
+def test_phrases_are_the_longest_matches_across_lanes(sample, text, repeats):
+    found = SuffixAutomaton(sample.encode()).phrase_starts(np.frombuffer(text.encode() * repeats, np.uint8))
+    assert np.flatnonzero(found).tolist() == plain_phrase_starts(sample, text * repeats)
 
 
 @pytest.fixture(scope="module")
