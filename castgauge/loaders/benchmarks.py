@@ -105,7 +105,7 @@ def open_datasets(tasks: DataFrame, store: DataFrame | None = None, require_clea
 def _in_files(tasks: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """For each schema among the Parquet files that tasks name: those tasks, and all rows with their `_source`.
 
-    As for any scan of files, their paths pass through the driver.
+    The distinct paths are fetched, since Spark needs a list of them for any scan of files.
     """
     spark = tasks.sparkSession
 

@@ -29,7 +29,7 @@ class PartitionedTable:
     As in a `CommitFolder`, each write is a numbered folder that counts once it is complete, and there is one writer at
     a time. A write has a subfolder for each partition that it touches. A partition that has gathered `MAX_PARTS` of
     them is folded into one, and no other is read or rewritten for that. There should be some thousands of partitions at
-    most, as their numbers pass through the driver. A reader of the whole table needn't know the `partition`.
+    most, as their folders are listed in memory. A reader of the whole table needn't know the `partition`.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: MergeRules, partition: Column | None = None):

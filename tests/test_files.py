@@ -201,7 +201,8 @@ def test_files_of_one_dataset_with_different_horizons_both_reach_the_store(spark
     files = [file | {"dataset_id": 5} for file in raw_files("arrays", {f"{step}.csv": file_by(step) for step in "hD"})]
     ingest.ingest_array_files(spark, write_tables(tmp_path, raw_files=files), out)
     errors = CatalogStore(spark, out).metrics.read().where("metric_name = 'MAE'")
-    assert tuples_of(errors, "prediction_length", "metric_value") == [(14, 7.5), (24, 12.5)]
+    # The daily ramp is missed by one week and then by two; the hourly one is shorter than its season.
+    assert tuples_of(errors, "prediction_length", "metric_value") == [(14, 10.5), (24, 12.5)]
 
 
 def test_known_names_go_before_content(spark):
