@@ -5,6 +5,7 @@ thresholds share. Features are the damped counts of a text's lower-cased words a
 hashes, so that a long, harmless text doesn't collect evidence through collisions.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castgauge.llm.batches import map_texts, slices, struct_of
+from castgauge.llm.batches import SLICE_BYTES, map_texts, regrouped, struct_of
 from castgauge.llm.training import labelled_texts, minimise, sigmoid
 from castgauge.llm.words import Words, tally_runs
 from castgauge.session import task_count
@@ -88,7 +89,7 @@ def fit_toxicity(
     """Learn from the whole texts of at most `max_training_rows` labelled documents.
 
     `labels` has `doc_id` and a column of whole-numbered grades, two or more of them. Spark screens all features of the
-    sample, and only the `max_features` that are most related to the grade enter the penalised fit. A repeated
+    sample, and only the `max_features` that point most clearly to a raised grade enter the penalised fit. A repeated
     document counts once. With a single grade the model always predicts that one, and without labels grade 0.
     """
     labelled = labelled_texts(documents, labels, grade, max_training_rows)
@@ -111,26 +112,27 @@ def fit_toxicity(
 
 
 def _screen(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The features whose texts' mean grade is the most standard errors above the sample's, as sorted hashes."""
-
-    def partial_sums(batches):
-        for batch in batches:
-            for run in slices(batch["text"], 4 << 20):
-                grades = batch["label"][run].to_numpy()
-                for hashes, offsets in _features(batch["text"][run]):
-                    present, _, offsets = tally_runs(hashes, offsets)
-                    found = pa.table({"feature": present.view(np.int64), "grade": np.repeat(grades, np.diff(offsets))})
-                    sums = found.group_by("feature", use_threads=False).aggregate([([], "count_all"), ("grade", "sum")])
-                    yield from sums.select(["feature", "count_all", "grade_sum"]).to_batches()
-
-    mean_grade = sample.agg(F.avg("label")).first()[0] or 0
+    """The sorted hashes of the features that lean most significantly towards the texts above the lowest grade."""
+
+    def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in regrouped(batches, "text", 4 * SLICE_BYTES):
+            for hashes, offsets in _features(batch["text"]):
+                present, _, offsets = tally_runs(hashes, offsets)
+                raised = np.repeat(batch["raised"].to_numpy(), np.diff(offsets))
+                found = pa.table({"feature": present.view(np.int64), "raised": raised})
+                sums = found.group_by("feature", use_threads=False).aggregate([([], "count_all"), ("raised", "sum")])
+                yield from sums.select(["feature", "count_all", "raised_sum"]).to_batches()
+
+    lowest = sample.agg(F.min("label")).first()[0]
+    marked = sample.select("text", (F.col("label") > F.lit(lowest)).cast("int").alias("raised"))
+    share = marked.agg(F.avg("raised")).first()[0] or 0
     totals = (
-        sample.mapInArrow(partial_sums, "feature long, count_all long, grade_sum long")
+        marked.mapInArrow(partial_counts, "feature long, count_all long, raised_sum long")
         .groupBy("feature")
-        .agg(F.sum("count_all").alias("texts"), F.sum("grade_sum").alias("grades"))
+        .agg(F.sum("count_all").alias("texts"), F.sum("raised_sum").alias("raised"))
         .where(F.col("texts") > 1)
     )
-    excess = (F.col("grades") - mean_grade * F.col("texts")) / F.sqrt("texts")
+    excess = (F.col("raised") - share * F.col("texts")) / F.sqrt("texts")
     strongest = totals.where(excess > 0).orderBy(excess.desc(), "feature").limit(max_features)
     return np.sort(strongest.toArrow()["feature"].to_numpy().view(np.uint64))
 
