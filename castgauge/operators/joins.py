@@ -17,16 +17,16 @@ _UNSIZED = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 def is_small(frame: DataFrame) -> bool:
     """Whether the frame has few enough rows and bytes to broadcast. Reading stops at the first row past the bound.
 
-    Texts, lists and structs are measured as JSON, once the rows are known to be few. Other values take eight bytes.
+    Texts, lists and structs are measured as JSON, and other values take eight bytes. Only the sizes are fetched.
     """
     max_bytes = setting(frame.sparkSession, MAX_BROADCAST_BYTES)
     fixed_bytes = 8 * len(frame.columns)
-    if not frame.offset(min(setting(frame.sparkSession, MAX_BROADCAST_ROWS), max_bytes // fixed_bytes)).isEmpty():
-        return False
+    max_rows = min(setting(frame.sparkSession, MAX_BROADCAST_ROWS), max_bytes // fixed_bytes)
     unsized = [column(field.name) for field in frame.schema if isinstance(field.dataType, _UNSIZED)]
     if not unsized:
-        return True
-    return (frame.agg(F.sum(F.octet_length(F.to_json(F.struct(*unsized))) + fixed_bytes)).first()[0] or 0) <= max_bytes
+        return frame.offset(max_rows).isEmpty()
+    sizes = frame.select(F.octet_length(F.to_json(F.struct(*unsized)))).take(max_rows + 1)
+    return len(sizes) <= max_rows and sum(fixed_bytes + size for (size,) in sizes) <= max_bytes
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:

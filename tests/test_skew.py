@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from castgauge.operators import budget, ordered
-from castgauge.operators.joins import lookup_join
+from castgauge.operators.joins import is_small, lookup_join
 from castgauge.operators.matching import match_titles
 from castgauge.plans import readings
-from castgauge.session import MAX_BROADCAST_ROWS, MIN_SEGMENT_ROWS
+from castgauge.session import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, MIN_SEGMENT_ROWS
 from tests.builders import INF, START, numbered, write_tables
 from tests.support import AS_IF_HUGE, frame_of, plan_of, session_settings, tuples_of
 
@@ -41,6 +41,13 @@ def test_positions_and_medians_over_segments(spark):
     assert medians == {key: statistics.median(row[2] for row in rows if row[0] == key) for key in keys}
 
 
+def test_a_few_rows_of_long_lists_are_too_large_to_broadcast(spark):
+    lists = spark.range(10).select("id", F.array_repeat(F.lit("text"), F.col("id").cast("int") * 100).alias("a.b"))
+    with session_settings(spark, {MAX_BROADCAST_BYTES: "10000"}):
+        assert is_small(lists.limit(3)) and is_small(spark.range(1000))
+        assert not is_small(lists) and not is_small(spark.range(2000))
+
+
 def test_a_large_lookup_is_salted_instead_of_broadcast(spark):
     rows = spark.range(4000).select("id", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 20).alias("key"))
     lookup = spark.range(10).selectExpr("id AS key", "id * 10 AS value")
