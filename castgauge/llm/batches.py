@@ -71,17 +71,22 @@ def regrouped(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) ->
         yield pa.concat_batches(held)
 
 
+def readable(text: Column | str) -> Column:
+    """A text as tasks take it: empty if null, and with U+FFFD for any bytes that aren't UTF-8."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit("")).alias("text")
+
+
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
-    """A column that `compute` makes from slices of whole texts, one value for each. Null texts reach it as empty."""
+    """A column that `compute` makes from slices of whole, `readable` texts, one value for each."""
     kind = DataType.fromDDL(returns)
     arrow_kind = to_arrow_type(kind)
 
     @F.arrow_udf(kind)
     def over_texts(texts: pa.Array) -> pa.Array:
-        parts = [compute(texts[run].fill_null("")).cast(arrow_kind) for run in slices(texts)]
+        parts = [compute(texts[run]).cast(arrow_kind) for run in slices(texts)]
         return pa.concat_arrays(parts or [pa.array([], arrow_kind)])
 
-    return over_texts(text)
+    return over_texts(readable(text))
 
 
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castgauge.llm.batches import Shared, map_texts, struct_of
+from castgauge.llm.batches import Shared, map_texts, readable, struct_of
 from castgauge.llm.words import CHARACTER_STARTS, Words, in_class
 from castgauge.sources.storage import materialize
 
@@ -125,7 +125,7 @@ class BenchmarkMatcher:
         max_automaton_chars: int = 1_000_000,
     ):
         item_id = F.col("item_id").cast("string").alias("item_id")
-        self._items = benchmark.select(item_id, F.explode(F.array(*text_columns)).alias("text")).dropna(subset="text")
+        self._items = benchmark.select(item_id, F.explode(F.array(*map(readable, text_columns))).alias("text"))
         self._window = window
         self._min_hit_percent = min_hit_percent
         self._parts = max(1, -(-(self._items.agg(F.sum(F.length("text"))).first()[0] or 0) // max_automaton_chars))

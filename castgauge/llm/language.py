@@ -13,12 +13,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from castgauge.llm.batches import Shared, map_texts, run_sums, struct_of
+from castgauge.llm.batches import Shared, map_texts, readable, run_sums, struct_of
 from castgauge.llm.suffix_automaton import SuffixAutomaton
 from castgauge.llm.training import draw
 from castgauge.llm.words import LETTERS, SPACE, Words
 
 UNDETERMINED = "und"
+_LETTER = r"\p{L}"
 
 
 def normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +58,7 @@ class LanguageModel:
             # The zero byte keeps matches from running across texts. It is a phrase itself, which doesn't count.
             bits[:, column] = (run_sums(automaton.phrase_starts(data), offsets) - 1) * self._phrase_bits[column]
         least = bits.min(axis=1)
-        known = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False) & bool(self.languages)
+        known = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False) & bool(self.languages)
         return struct_of(
             lang_pred=pa.array([UNDETERMINED, *self.languages]).take(known * (1 + bits.argmin(axis=1))),
             score=known / np.exp2(least[:, None] - bits).sum(axis=1),
@@ -74,7 +75,7 @@ def fit_languages(
     copies count once. Rows with a null language or without a letter are ignored. A language takes about 20 MB in each
     worker with the default bounds; more than `max_languages` labels are refused.
     """
-    usable = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     sizes = usable.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"))).limit(max_languages + 1).collect()
     if len(sizes) > max_languages:
         raise ValueError(f"The labels name more than max_languages={max_languages} languages")
@@ -87,7 +88,7 @@ def fit_languages(
     place = F.row_number().over(Window.partitionBy("lang").orderBy(draw("passage"), "passage"))
     chosen = (
         usable.where(draw("text") < shares[F.col("lang")])
-        .select("lang", passage.alias("passage"))
+        .select("lang", readable(passage).alias("passage"))
         .distinct()
         .withColumn("place", place)
         .where(F.col("place") <= max_rows_per_language)
@@ -106,7 +107,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_languages(
     documents: DataFrame, model: LanguageModel, languages: Sequence[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows whose text is in one of the languages (by default any learnt one) with `min_score` or more."""
+    """The rows whose text is in one of the languages (by default any learnt one) with `min_score` or more.
+
+    A model that has learnt no language can speak against none, so it keeps every text with a letter.
+    """
+    if not model.languages:
+        return documents.where(F.col("text").rlike(_LETTER))
     found = model.identify("text")
     wanted = model.languages if languages is None else list(languages)
     return documents.where(found["lang_pred"].isin(wanted) & (found["score"] >= min_score))

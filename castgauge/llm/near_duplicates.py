@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from castgauge.functions.names import column
 from castgauge.llm.bag_minhash import Bags, band_keys, shingle_bags, signatures, weighted_jaccard
-from castgauge.llm.batches import SLICE_BYTES, map_texts, regrouped, struct_of
+from castgauge.llm.batches import SLICE_BYTES, map_texts, readable, regrouped, struct_of
 from castgauge.llm.components import connected_components
 from castgauge.operators.joins import broadcast_if_small, lookup_join
 from castgauge.session import task_count
@@ -102,7 +102,7 @@ class NearDuplicates:
         members = self._neighbourhoods(originals)
         involved = members.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct()
         involved = broadcast_if_small(materialize(involved, "candidate-ids"))
-        texts = documents.select("doc_id", "text").join(involved, "doc_id", "left_semi").distinct()
+        texts = documents.select("doc_id", readable("text")).join(involved, "doc_id", "left_semi").distinct()
         texts = materialize(texts, "candidate-texts")
 
         crowded = members.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("n_blocks")).where(F.col("n_blocks") > 1)
@@ -120,7 +120,7 @@ class NearDuplicates:
         buckets = entries.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("highest"))
         pivots = materialize(buckets.where(F.col("highest") > F.col("pivot")).drop("highest"), "pivots")
         # Both sides are plain scans, so adaptive execution splits the partition of a hot bucket.
-        joined = entries.join(pivots.hint("shuffle_hash"), "key").where(F.col("doc_id") != F.col("pivot"))
+        joined = entries.join(pivots.hint("merge"), "key").where(F.col("doc_id") != F.col("pivot"))
         return materialize(joined.groupBy("pivot", "doc_id").agg(F.max("load").alias("load")), "neighbourhoods")
 
     def _verified_links(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ class NearDuplicates:
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, bounds in _whole_tiles(batches):
-                bags = shingle_bags(batch["text"].fill_null(""), self.shingle_words)
+                bags = shingle_bags(batch["text"], self.shingle_words)
                 ids = batch["doc_id"].to_numpy()
                 roots = np.empty_like(ids)
                 for first, end in pairwise(bounds):

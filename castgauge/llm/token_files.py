@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from castgauge.llm.batches import arrow_schema, binaries, offsets_of, regrouped
+from castgauge.llm.batches import arrow_schema, binaries, offsets_of, readable, regrouped
 from castgauge.llm.range_coder import decode_ids, encode_ids
 from castgauge.llm.tokens import shared_encoder
 from castgauge.session import task_count
@@ -111,7 +111,8 @@ def write_token_files(
                 start += len(ids)
         yield pa.record_batch(list(zip(*entries)), schema=schema)
 
-    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    texts = documents.select("doc_id", readable("text"))
+    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return write_parquet(ordered.mapInArrow(write, _INDEX), table_path(folder, "index"))
 
 

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from castgauge.llm.batches import readable
 from castgauge.sources.storage import materialize
 
 _DRAWS = 1 << 52
@@ -27,7 +28,7 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, max_rows
     # Thinning first keeps the final top-k small, however many partitions there are.
     thinned = known.where(draw("doc_id") < 2 * max_rows / max(known.select("doc_id").distinct().count(), 1))
     chosen = thinned.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(draw("doc_id")).limit(max_rows)
-    return documents.select("doc_id", "text").join(F.broadcast(materialize(chosen, "training-ids")), "doc_id")
+    return documents.select("doc_id", readable("text")).join(F.broadcast(materialize(chosen, "training-ids")), "doc_id")
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

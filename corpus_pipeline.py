@@ -24,7 +24,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or in which no learnt language is likelier than all others together.
 
-    A document's own `lang`, null or not, plays no part and isn't changed.
+    A document's own `lang`, null or not, plays no part and isn't changed. Without labels, all texts with a letter stay.
     """
     return keep_languages(docs, fit_languages(read_corpus_table(spark, sf_dir, "documents")))
 

@@ -57,6 +57,7 @@ def test_ties_go_to_the_first_language_and_no_labels_to_none(spark):
     frame = documents(spark, [(1, "same words", "zz"), (2, "same words", "yy")])
     assert tuples_of(identify_languages(frame, fit_languages(frame)), "lang_pred", "score") == [("yy", 0.5)] * 2
     assert tuples_of(identify_languages(frame, fit_languages(frame.limit(0))), "lang_pred", "score") == [("und", 0)] * 2
+    assert keep_languages(frame, fit_languages(frame.limit(0))).count() == 2
     with pytest.raises(ValueError, match="max_languages"):
         fit_languages(frame, max_languages=1)
 
