@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from castgauge.llm.batches import arrow_schema, binaries, ranges, regrouped
 from castgauge.llm.bin_packing import Bins, pack_histogram
-from castgauge.llm.tokens import shared_encoder
+from castgauge.llm.tokens import BYTES_AT_ONCE, shared_encoder
 from castgauge.sources.storage import materialize
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PLACES = "length long, first_rank long, end_rank long, copies long, first_sequence long, first_offset long"
-_ENCODED_AT_ONCE = 8 << 20
 
 
 def token_pieces(
@@ -35,7 +34,7 @@ def token_pieces(
     schema = arrow_schema(_PIECES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in regrouped(batches, "text", _ENCODED_AT_ONCE):
+        for batch in regrouped(batches, "text", BYTES_AT_ONCE):
             ids, offsets = encoder.get().encode(batch["text"], end_id)
             n_pieces = -(-np.diff(offsets) // capacity)
             row = np.repeat(np.arange(len(batch)), n_pieces)

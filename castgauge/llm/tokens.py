@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from castgauge.llm.batches import Shared, binaries, offsets_of, ranges
+from castgauge.llm.batches import Shared, binaries, offsets_of, ranges, slices
 from castgauge.llm.words import byte_class, in_class, utf8_of
 
 _ASCII_LETTERS = byte_class(rb"[A-Za-z]")
@@ -30,6 +30,7 @@ _SOLID = byte_class(rb"[\x21-\x7e\xc3-\xe0\xe4-\xff]")
 # A text with every kind of cut between words, to find out whether a tokenizer ever looks across one.
 _PROBE = " ".join(f"It{mark}s {mark}{mark}Éa  b{mark}\n c" for mark in string.printable) + " don't  \n\n the end "
 _WORDS_AT_ONCE = 500
+BYTES_AT_ONCE = 4 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -60,7 +61,7 @@ class Encoder:
     usual BPE pre-tokenizers end a token there anyway. A tokenizer that doesn't is given whole texts instead.
     """
 
-    def __init__(self, definition: str, special_as_text: bool = False, max_cached_words: int = 1_000_000):
+    def __init__(self, definition: str, special_as_text: bool = False, max_cached_words: int = 400_000):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -82,18 +83,25 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text (null: empty) followed by `end_id`, in one array, and each text's offsets there."""
-        data, offsets = utf8_of(texts.fill_null(""))
+        parts = [self._encode_slice(texts[run].fill_null(""), end_id) for run in slices(texts, BYTES_AT_ONCE)]
+        ids, counts = map(np.concatenate, zip((self._ids[:0], self._offsets[:0]), *parts))
+        return ids, offsets_of(counts)
+
+    def _encode_slice(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = utf8_of(texts)
         cuts = self._cuts(data, offsets)
         entries = self._look_up(binaries(data, cuts).view(pa.string()))
+        # Arrow's allocator would otherwise hold on to the hash table of the lookup for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         firsts = self._offsets[entries]
         counts = self._offsets[1:][entries] - firsts
         bounds = offsets_of(counts)[np.searchsorted(cuts, offsets)]
         steps = [slice(start, start + (1 << 16)) for start in range(0, max(len(entries), 1), 1 << 16)]
         ids = np.concatenate([self._ids[ranges(firsts[step], counts[step])] for step in steps])
-        # Frequent words are met early, so a full cache gives up its later half.
+        # Frequent words are met early, so a full cache gives up its latest entries.
         while max(len(self._words), len(self._ids) // 8) > self._max_cached_words:
-            self._keep_first(len(self._words) // 2)
-        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+            self._keep_first(len(self._words) * 3 // 4)
+        return np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
