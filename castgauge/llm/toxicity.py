@@ -23,6 +23,8 @@ from castgauge.sources.storage import materialize
 
 STEM_BYTES = (4, 5, 7)
 _SIEVE_BITS = 20
+# A very common word is significant at the slightest lean. Screening asks that it multiplies the odds by this much.
+_MIN_ODDS_RATIO = 2
 # The width around 0 within which the lasso penalty is rounded off, so that it has a gradient.
 _ROUNDING = 0.02
 _SMALL_WEIGHT = 0.1
@@ -133,7 +135,8 @@ def _screen(sample: DataFrame, max_features: int) -> np.ndarray:
         .where(F.col("texts") > 1)
     )
     excess = (F.col("raised") - share * F.col("texts")) / F.sqrt("texts")
-    strongest = totals.where(excess > 0).orderBy(excess.desc(), "feature").limit(max_features)
+    has_effect = F.col("raised") * (1 - share) > _MIN_ODDS_RATIO * share * (F.col("texts") - F.col("raised"))
+    strongest = totals.where(has_effect).orderBy(excess.desc(), "feature").limit(max_features)
     return np.sort(strongest.toArrow()["feature"].to_numpy().view(np.uint64))
 
 
