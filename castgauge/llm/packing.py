@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from castgauge.llm.batches import arrow_schema, binaries, ranges, regrouped
+from castgauge.llm.batches import arrow_schema, binaries, ranges, readable, regrouped
 from castgauge.llm.bin_packing import Bins, pack_histogram
 from castgauge.llm.tokens import BYTES_AT_ONCE, shared_encoder
 from castgauge.sources.storage import materialize
@@ -43,7 +43,7 @@ def token_pieces(
             columns = [batch["doc_id"].take(row), piece, piece * capacity, np.diff(bounds), binaries(ids, bounds)]
             yield pa.record_batch(columns, schema=schema)
 
-    return documents.select("doc_id", "text").mapInArrow(cut, _PIECES)
+    return documents.select("doc_id", readable("text")).mapInArrow(cut, _PIECES)
 
 
 def place_pieces(pieces: DataFrame, capacity: int, rank_buckets: int = 256) -> DataFrame:

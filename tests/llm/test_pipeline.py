@@ -1,6 +1,7 @@
 """The corpus pipeline on planted cases. The rude word and the benchmark item are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import documents, prose, with_clashes
@@ -42,3 +43,11 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, out)
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None)]])
 def test_nothing_usable_gives_no_sequences(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows)).isEmpty()
+
+
+def test_every_stage_takes_bytes_that_are_not_utf8(spark, tmp_path):
+    data_dir = write_corpus(spark, tmp_path, CLEAN[:20])
+    # Deliberately corrupted: the text ends in half a character.
+    broken = documents(spark, CLEAN[:1]).withColumn("text", F.expr("concat(text, cast(X'E282' AS string))"))
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, broken, data_dir).count() == 1
