@@ -14,7 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     other links over to the parents (Liu and Tarjan, 2019). The passes needed grow with the logarithm of a component's
     size. A hub costs nothing special: minima combine before the shuffle, and lookups are spread over a hot key.
     """
-    links = materialize(links.select("node", "root").distinct(), "links")
+    links = materialize(links.select("node", "root"), "links")
     while True:
         parents = materialize(links.groupBy("node").agg(F.min("root").alias("parent")), "parents")
         above = parents.select(F.col("node").alias("root"), F.col("parent").alias("above"))

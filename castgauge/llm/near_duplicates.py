@@ -5,9 +5,9 @@
    are its neighbourhood, so every candidate pair lies in some neighbourhood, and pairs never become rows.
 3. A neighbourhood is cut into blocks of bounded size. A task verifies one block and the pivot exactly, and returns a
    spanning forest. For nearly all neighbourhoods there is one block, and that is the end of it.
-4. In the larger ones, texts that are now connected with the pivot need no comparing with each other. Blocks of the
-   remaining texts are verified against all blocks, so no candidate is skipped and a large group of similar texts costs
-   in proportion to its size.
+4. In the larger ones, the texts of the largest class so far need no comparing with each other. Blocks of the remaining
+   texts are verified against all blocks, so no candidate is skipped and a large group of similar texts costs in
+   proportion to its size.
 5. The classes are the connected components of all verified links.
 """
 
@@ -30,6 +30,8 @@ from castgauge.session import task_count
 from castgauge.sources.storage import materialize
 
 _TILE = ["pivot", "tile_row", "tile_column"]
+# Loads are whole numbers, so that their sums, and with them the blocks, are the same when a task is run again.
+_FULL_BLOCK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -105,8 +107,8 @@ class NearDuplicates:
         texts = documents.select("doc_id", readable("text")).join(involved, "doc_id", "left_semi").distinct()
         texts = materialize(texts, "candidate-texts")
 
-        crowded = members.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("n_blocks")).where(F.col("n_blocks") > 1)
-        crowded = materialize(crowded, "crowded-pivots")
+        crowded = members.groupBy("pivot").agg(_blocks_for(F.sum("load")).alias("n_blocks"))
+        crowded = materialize(crowded.where(F.col("n_blocks") > 1), "crowded-pivots")
         roots = connected_components(copies.union(self._verified_links(_pivot_tiles(members, crowded), texts)))
         if crowded.isEmpty():
             return roots
@@ -115,8 +117,9 @@ class NearDuplicates:
 
     def _neighbourhoods(self, originals: DataFrame) -> DataFrame:
         """`pivot`, each other `doc_id` that shares a bucket with it, and its `load`: the share of a block it takes."""
-        load = F.greatest(F.col("n_shingles") / self.block_shingles, F.lit(1 / self.block_texts))
-        entries = originals.select("doc_id", F.least(load, F.lit(1.0)).alias("load"), F.explode("keys").alias("key"))
+        share = F.greatest(F.col("n_shingles") / self.block_shingles, F.lit(1 / self.block_texts))
+        load = F.ceil(F.least(share, F.lit(1.0)) * _FULL_BLOCK)
+        entries = originals.select("doc_id", load.alias("load"), F.explode("keys").alias("key"))
         buckets = entries.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("highest"))
         pivots = materialize(buckets.where(F.col("highest") > F.col("pivot")).drop("highest"), "pivots")
         # Both sides are plain scans, so adaptive execution splits the partition of a hot bucket.
@@ -151,8 +154,12 @@ def _fingerprints(texts: pa.Array, bags: Bags) -> list[bytes]:
     return [hashlib.blake2b(content, digest_size=16).digest() for content in contents]
 
 
+def _blocks_for(load: Column) -> Column:
+    return F.ceil(load / _FULL_BLOCK)
+
+
 def _block(n_blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), n_blocks)
+    return F.pmod(F.xxhash64("pivot", "doc_id"), n_blocks)
 
 
 def _pivot_tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
@@ -164,27 +171,24 @@ def _pivot_tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
 
 
 def _remaining_tiles(members: DataFrame, crowded: DataFrame, roots: DataFrame) -> DataFrame:
-    """In the neighbourhoods of several blocks, tiles that bring each text outside the pivot's class to all others.
+    """In the neighbourhoods of several blocks, tiles that bring each text outside the largest class to all others.
 
     The outsiders fill the first `n_outside` blocks. Tile (r, c) holds the blocks r and c, for r <= c and r < n_outside.
     """
-    pivot_roots = crowded.join(roots.selectExpr("node AS pivot", "root AS pivot_root"), "pivot", "left")
-    placed = lookup_join(members, materialize(pivot_roots, "pivot-classes"), ["pivot"], ["doc_id"])
-    outside = (F.coalesce("root", "doc_id") != F.coalesce("pivot_root", "pivot")).alias("outside")
+    placed = members.join(broadcast_if_small(crowded), "pivot", "left_semi")
     placed = placed.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = materialize(placed.select("pivot", "doc_id", "load", outside), "crowded-neighbourhoods")
-
-    def blocks_for(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.col("load")).otherwise(0)))
-
-    sizes = placed.groupBy("pivot").agg(
-        blocks_for(F.col("outside")).alias("n_outside"), blocks_for(~F.col("outside")).alias("n_inside")
+    placed = materialize(placed.withColumn("root", F.coalesce("root", "doc_id")), "crowded-neighbourhoods")
+    classes = placed.groupBy("pivot", "root").agg(F.sum("load").alias("load"))
+    sizes = classes.groupBy("pivot").agg(
+        F.max_by("root", F.struct("load", "root")).alias("largest"),
+        _blocks_for(F.max("load")).alias("n_inside"),
+        _blocks_for(F.sum("load") - F.max("load")).alias("n_outside"),
     )
-    n_outside, n_inside = F.col("n_outside"), F.col("n_inside")
-    own = F.when(F.col("outside"), _block(n_outside)).otherwise(n_outside + _block(n_inside))
-    last_partner = F.when(F.col("outside"), n_outside + n_inside).otherwise(n_outside) - 1
+    outside, n_outside, n_inside = F.col("root") != F.col("largest"), F.col("n_outside"), F.col("n_inside")
+    own = F.when(outside, _block(n_outside)).otherwise(n_outside + _block(n_inside))
+    last_partner = F.when(outside, n_outside + n_inside).otherwise(n_outside) - 1
     return (
-        lookup_join(placed, sizes.where(n_outside > 0), ["pivot"], ["doc_id"])
+        lookup_join(placed, materialize(sizes.where(n_outside > 0), "block-counts"), ["pivot"], ["doc_id"])
         .select("pivot", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), last_partner)).alias("partner"))
         .selectExpr("pivot", "least(own, partner) AS tile_row", "greatest(own, partner) AS tile_column", "doc_id")
     )

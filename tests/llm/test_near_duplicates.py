@@ -93,6 +93,22 @@ def test_classes_equal_those_of_all_pairs_however_neighbourhoods_are_cut(spark,
     assert dict(found) == plain_classes(rows)
 
 
+def test_a_large_group_is_not_compared_with_itself_even_around_a_dissimilar_pivot(spark, monkeypatch):
+    base = prose(1, 200)
+    rows = list(enumerate([edited(base, 9, 0), *(edited(base, 1, seed) for seed in range(1, 400))]))
+    verified = []
+    verify = NearDuplicates._verified_links
+
+    def counting(self, tiles, texts):
+        verified.append(tiles.groupBy("pivot").count().groupBy().max("count").first()[0] or 0)
+        return verify(self, tiles, texts)
+
+    monkeypatch.setattr(NearDuplicates, "_verified_links", counting)
+    found = NearDuplicates(block_texts=10).classes(documents(spark, rows))
+    assert tuples_of(found.select("class_id").distinct()) == [(0,), (1,)]
+    assert max(verified) < 2 * len(rows)
+
+
 def test_the_threshold_is_inclusive_and_one_row_of_each_odd_class_stays(spark):
     words = [f"w{number}" for number in range(104)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:84])), (3, " ".join(words[21:])), (4, "?"), (4, "other text")]
