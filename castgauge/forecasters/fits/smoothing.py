@@ -1,10 +1,11 @@
 """The exponential smoothing family. Each fit runs a grid of candidates over all series in one pass through time, and
-then closes in on each series' best weights with finer grids of its own.
+then a finer grid around each series' best weights in a second pass.
 
 Every function returns, per series, the chosen `form`, the `forecast` and its standard `deviations`.
 """
 
 from collections.abc import Callable
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -24,20 +25,22 @@ _CES_IMAGINARY = (0.98, 0.995, 0.999, 1.0, 1.001, 1.005, 1.02)
 
 _START_POINTS = 10
 
-# By how much each finer grid moves the log-odds of a weight.
-_REFINEMENTS = (0.6, 0.2)
+# By how much the finer grid moves the log-odds of the level's weight, and of the others.
+_LEVEL_MOVES = (0.0, -0.3, 0.3, -0.7, 0.7)
+_OTHER_MOVES = (0.0, -0.8, 0.8)
 
 
-def _refined(weights: np.ndarray, squared_errors: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Better weights in [0, 1) near the given ones (weights x series), with a last axis of length 1. A 0 stays 0."""
-    moves = np.array(list(product((0, -1, 1), repeat=len(weights)))).T[:, None]
-    weights = weights[:, :, None]
-    for step in _REFINEMENTS:
-        odds = weights / (1 - weights) * np.exp(step * moves)
-        candidates = odds / (1 + odds)
-        best = np.nan_to_num(squared_errors(candidates), nan=np.inf).argmin(axis=1)
-        weights = np.take_along_axis(candidates, best[None, :, None], axis=2)
-    return weights
+def _refined(weights: np.ndarray, smooth: Callable[[np.ndarray], tuple[np.ndarray, ...]]) -> list[np.ndarray]:
+    """The best weights in [0, 1) near the given ones (weights x series), and all that `smooth` returns for them.
+
+    `smooth` returns the squared error first. Its arrays end in series x candidates, as do these, with one candidate.
+    """
+    moves = np.array(list(product(_LEVEL_MOVES, *[_OTHER_MOVES] * (len(weights) - 1))))
+    odds = (weights / (1 - weights))[:, :, None] * np.exp(moves.T[:, None])
+    candidates = odds / (1 + odds)
+    results = smooth(candidates)
+    best = np.nan_to_num(results[0], nan=np.inf).argmin(axis=1)
+    return [found[..., np.arange(len(best)), best, None] for found in (candidates, *results)]
 
 
 def _start_level(values: np.ndarray, trend: np.ndarray | float) -> np.ndarray:
@@ -85,8 +88,8 @@ def fit_ets(values: np.ndarray, season: int, horizon: int) -> dict:
     n_parameters = 1 + n_weights + (damping > 0) + (damping % 1 > 0) + seasonal * season_size[:, None]
     best = aicc(smooth(weights, damping, seasonal)[0], length, n_parameters).argmin(axis=1)
     damping, seasonal = damping[best, None], seasonal[best, None]
-    weights = _refined(np.array(weights)[:, best], lambda candidates: smooth(candidates, damping, seasonal)[0])
-    sse, level, trend, seasons = smooth(weights, damping, seasonal)
+    chosen_form = partial(smooth, damping=damping, seasonal=seasonal)
+    weights, sse, level, trend, seasons = _refined(np.array(weights)[:, best], chosen_form)
 
     alpha, beta, gamma = gains(weights)
     steps = np.arange(1, horizon + 1)
@@ -123,8 +126,7 @@ def fit_theta(values: np.ndarray, season: int, horizon: int) -> dict:
     rise = slope(adjusted)[:, None]
     best = aicc(smooth(alpha, rise * share)[0], length, 2 + share).argmin(axis=1)
     drift = rise * share[best, None]
-    (alpha,) = _refined(alpha[None, best], lambda candidates: smooth(candidates[0], drift)[0])
-    sse, level = smooth(alpha, drift)
+    (alpha,), sse, level = _refined(alpha[None, best], lambda candidates: smooth(candidates[0], drift))
     line = level + drift * np.arange(1, horizon + 1)
     echoes = np.repeat(alpha, horizon, axis=1)
     thetas = 1 / (1 - share[best])
@@ -143,7 +145,7 @@ def fit_ces(values: np.ndarray, season: int, horizon: int) -> dict:
     adjusted = (values - shift[:, :length]) / factor[:, :length]
     real, imaginary = np.array(list(product(_CES_REAL, _CES_IMAGINARY))).T
 
-    def smooth(real: np.ndarray, imaginary: np.ndarray, further_steps: int = 0) -> tuple[np.ndarray, list]:
+    def smooth(real: np.ndarray, imaginary: np.ndarray, further_steps: int = 0) -> tuple[np.ndarray, np.ndarray]:
         level = _start_level(adjusted, np.zeros_like(real))
         potential = level / real
         sse = np.zeros_like(level)
@@ -159,12 +161,12 @@ def fit_ces(values: np.ndarray, season: int, horizon: int) -> dict:
                 level - (1 - imaginary) * potential + (real - imaginary) * error,
                 level + (1 - real) * potential + (real + imaginary) * error,
             )
-        return sse, path
+        return sse, np.array(path)
 
     best = aicc(smooth(real, imaginary)[0], length, 2 + (imaginary != 1)).argmin(axis=1)
     imaginary = imaginary[best, None]
-    (real,) = 1 + _refined(real[None, best] - 1, lambda candidates: smooth(1 + candidates[0], imaginary)[0])
-    sse, path = smooth(real, imaginary, horizon)
+    (excess,), sse, path = _refined(real[None, best] - 1, lambda near: smooth(1 + near[0], imaginary, horizon))
+    real = 1 + excess
     echoes = np.repeat(real - imaginary, horizon, axis=1)
     forms = zip(real[:, 0], imaginary[:, 0], _season_names(factor, shift))
     return {

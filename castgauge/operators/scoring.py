@@ -21,12 +21,7 @@ from castgauge.sources.storage import materialize
 
 SCORE_KEY = ["task_id", "model_name", "window_idx", "target_name"]
 
-_PART_FIELDS = {
-    "total": "double",
-    "count": "int",
-    "terms": "array<double>",
-    "own": "struct<figure: double, weight: double>",
-}
+_FIGURE = "struct<figure: double, weight: double>"
 
 
 def with_scales(rows: DataFrame) -> DataFrame:
@@ -128,25 +123,31 @@ def contributions(names: Sequence[str]) -> Column:
     a median. `names` are the metrics that may occur, as `metrics_in_use` gives them.
     """
 
-    def reduced(metric: Metric) -> Column:
-        def part(**given: Column) -> Column:
-            return F.struct(*(F.lit(given.get(name)).cast(kind).alias(name) for name, kind in _PART_FIELDS.items()))
+    def entry(code: Column, epsilon: Column, place: Column) -> Column:
+        def term(step: Step) -> Column:
+            return _by_metric(names, code, epsilon, lambda metric: metric.term(step))
 
-        if metric.pooling == "series":
-            return part(own=_weighted_figure(metric))
-        terms = _series().terms(metric.term)
-        if metric.pooling == "median":
-            return part(terms=terms)
-        return arrays.let(terms, lambda bound: part(total=arrays.total(bound), count=F.size(bound)))
+        def figure(metric: Metric) -> Column:
+            return _weighted_figure(metric) if metric.pooling == "series" else F.lit(None).cast(_FIGURE)
 
-    def of_request(request: Column, place: Column) -> Column:
-        def entry(code: Column) -> Column:
-            epsilon = or_zero(request["epsilon"])
-            part = _by_metric(names, code, epsilon, reduced)
-            entries = {"_place": place, "_metric": code, "_epsilon": epsilon, "_part": part}
-            return F.struct(*(value.alias(name) for name, value in entries.items()))
+        def fields_from(terms: Column) -> Column:
+            pooling = F.get(texts(METRICS.create(name).pooling for name in names), code.cast("int") - 1)
+            found = {
+                "_place": place,
+                "_metric": code,
+                "_epsilon": epsilon,
+                "_total": F.when(pooling == "mean", arrays.total(terms)),
+                "_count": F.size(terms),
+                "_terms": F.when(pooling == "median", terms),
+                "_figure": _by_metric(names, code, epsilon, figure),
+            }
+            return F.struct(*(value.alias(name) for name, value in found.items()))
 
-        return arrays.let(F.array_position(texts(names), F.upper(request["name"])), entry)
+        return arrays.let(_series().terms(term), fields_from)
+
+    def of_request(request: Column, place: Column) -> Column:
+        code = F.array_position(texts(names), F.upper(request["name"]))
+        return arrays.let(code, lambda bound: entry(bound, or_zero(request["epsilon"]), place))
 
     sizes = F.array_compact("actual")
     return F.struct(
@@ -164,15 +165,15 @@ def task_scores(reduced: DataFrame, keys: Sequence[str], names: Sequence[str]) -
     pool = [*keys, "window_idx", "target_name", "_place"]
     parts = reduced.select(*pool[:-1], "contributions.*").select("*", F.inline_outer("parts"))
     pooled = parts.groupBy(*pool, "_metric", "_epsilon").agg(
-        F.try_divide(F.sum("_part.total"), F.sum("_part.count")).alias("_pooled"),
+        F.try_divide(F.sum("_total"), F.sum("_count")).alias("_pooled"),
         F.try_divide(F.sum("size_total"), F.sum("size_count")).alias("_size"),
     )
     for code, metric in enumerate(map(METRICS.create, names), start=1):
         own = parts.where(F.col("_metric") == code)
         if metric.pooling == "median":
-            found = exact_median(own.withColumn("_term", F.explode("_part.terms")), pool, F.col("_term"), "_found")
+            found = exact_median(own.withColumn("_term", F.explode("_terms")), pool, F.col("_term"), "_found")
         elif metric.pooling == "series":
-            found = _combined(metric, own, pool, "_part.own", "_found")
+            found = _combined(metric, own, pool, "_figure", "_found")
         else:
             continue
         pooled = pooled.join(found, pool, "left").withColumn("_pooled", F.coalesce("_pooled", "_found")).drop("_found")

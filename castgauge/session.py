@@ -23,6 +23,9 @@ _SESSION_DEFAULTS = {
     # applications shared by several users need, each of them is also compiled once per JVM.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Tables with a folder per dataset or week are listed by this many tasks at most, rather than by one per folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Datasets written by pandas hold nanosecond times, which Spark otherwise refuses to read.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     # Recording a Python call site for every column expression makes building a plan several times slower.

@@ -17,7 +17,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from castgauge.session import is_local
+from castgauge.session import is_local, task_count
 from castgauge.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -77,15 +77,22 @@ def parquet_files(spark: SparkSession, path: str) -> tuple[list[str], str]:
     return files, footer.getFileMetaData().getSchema().toString().partition("{")[2]
 
 
+def _grouped_by(frame: DataFrame, name: str) -> DataFrame:
+    # Rebalancing merges small partitions. On one machine it is the number of files that costs, so all cores write.
+    if is_local(frame.sparkSession):
+        return frame.repartition(task_count(frame.sparkSession), name)
+    return frame.hint("rebalance", F.col(name))
+
+
 def write_parquet(frame: DataFrame, path: str, folder_per: str | None = None) -> DataFrame:
     """Write a frame to a new folder, which ends up with a `_SUCCESS` marker, and return a scan of it.
 
     With `folder_per`, each value of that column gets a subfolder. The files keep the column, so each subfolder is a
-    complete table too. Rows are brought together by that column first, a large subfolder by several tasks.
+    complete table too. Rows are brought together by that column first; on a cluster, many tasks share a large value.
     """
     writer = frame.write
     if folder_per is not None:
-        grouped = frame.hint("rebalance", F.col(folder_per)).withColumn(f"by_{folder_per}", F.col(folder_per))
+        grouped = _grouped_by(frame, folder_per).withColumn(f"by_{folder_per}", F.col(folder_per))
         writer = grouped.write.partitionBy(f"by_{folder_per}")
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path, recursiveFileLookup=True)
