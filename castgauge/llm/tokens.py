@@ -8,7 +8,7 @@ import os
 import re
 import string
 from collections.abc import Iterable
-from itertools import chain, pairwise
+from itertools import chain, count, pairwise, repeat
 from pathlib import Path
 from unicodedata import category
 
@@ -23,12 +23,14 @@ from castgauge.llm.words import byte_class, in_class, utf8_of
 
 _ASCII_LETTERS = byte_class(rb"[A-Za-z]")
 _ASCII_OTHERS = byte_class(rb"[^A-Za-z\x80-\xff]")
-_SPACES = byte_class(rb" ")
-# Bytes that can't begin a white space character; those beyond ASCII begin with C2, E1, E2 or E3.
+# The letters from À to ÿ are the byte C3 and one of these.
+_LATIN_LEAD = 0xC3
+_LATIN_ENDS = byte_class(rb"[\x80-\x96\x98-\xb6\xb8-\xbf]")
+# Bytes that neither begin nor end a white space character; those beyond ASCII begin with C2, E1, E2 or E3.
 _SOLID = byte_class(rb"[\x21-\x7e\xc3-\xe0\xe4-\xff]")
 
 # A text with every kind of cut between words, to find out whether a tokenizer ever looks across one.
-_PROBE = " ".join(f"It{mark}s {mark}{mark}Éa  b{mark}\n c" for mark in string.printable) + " don't  \n\n the end "
+_PROBE = " ".join(f"It{mark}s {mark}{mark}Éa  b{mark}\n é{mark}\nC" for mark in string.printable) + " don't  \n\n a "
 _WORDS_AT_ONCE = 500
 BYTES_AT_ONCE = 4 << 20
 
@@ -57,11 +59,12 @@ def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
 class Encoder:
     """A tokenizer behind a bounded cache of words.
 
-    Texts are cut before a space that a word follows, and where ASCII letters give way to other ASCII characters. The
-    usual BPE pre-tokenizers end a token there anyway. A tokenizer that doesn't is given whole texts instead.
+    Texts are cut before a space that a word follows, behind a lone line break, and where Latin letters give way to
+    other ASCII characters. The usual BPE pre-tokenizers end a token there anyway. A tokenizer that doesn't is given
+    whole texts instead.
     """
 
-    def __init__(self, definition: str, special_as_text: bool = False, max_cached_words: int = 400_000):
+    def __init__(self, definition: str, special_as_text: bool = False, max_cached_words: int = 300_000):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -73,7 +76,7 @@ class Encoder:
         self._in_added_token = np.zeros((256, 256), bool)
         for pair in chain.from_iterable(pairwise(token.encode()) for token in added):
             self._in_added_token[pair] = True
-        self._words = pa.array([], pa.string())
+        self._entries: dict[str, int] = {}
         self._ids = np.zeros(0, "<u4")
         self._offsets = np.zeros(1, np.int64)
         self._by_word = not any(map(self._is_plain, added))
@@ -99,15 +102,19 @@ class Encoder:
         steps = [slice(start, start + (1 << 16)) for start in range(0, max(len(entries), 1), 1 << 16)]
         ids = np.concatenate([self._ids[ranges(firsts[step], counts[step])] for step in steps])
         # Frequent words are met early, so a full cache gives up its latest entries.
-        while max(len(self._words), len(self._ids) // 8) > self._max_cached_words:
-            self._keep_first(len(self._words) * 3 // 4)
+        while max(len(self._entries), len(self._ids) // 8) > self._max_cached_words:
+            self._keep_first(len(self._entries) * 3 // 4)
         return np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
         if self._by_word and len(data) > 1:
-            is_cut[1:-1] = in_class(data[:-1], _ASCII_LETTERS) & in_class(data[1:], _ASCII_OTHERS)
-            is_cut[:-2] |= in_class(data[:-1], _SPACES) & in_class(data[1:], _SOLID)
+            ends_letter = in_class(data, _ASCII_LETTERS).copy()
+            ends_letter[1:] |= (data[:-1] == _LATIN_LEAD) & in_class(data[1:], _LATIN_ENDS)
+            solid = in_class(data, _SOLID)
+            is_cut[1:-1] = ends_letter[:-1] & in_class(data[1:], _ASCII_OTHERS)
+            is_cut[:-2] |= (data[:-1] == ord(" ")) & solid[1:]
+            is_cut[2:-1] |= solid[:-2] & (data[1:-1] == ord("\n")) & solid[2:]
             doubtful = np.flatnonzero(is_cut[:-1] & in_class(data, self._in_added_token.any(axis=0).tobytes()))
             is_cut[doubtful] = ~self._in_added_token[data[doubtful - 1], data[doubtful]]
         is_cut[offsets] = True
@@ -115,18 +122,21 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """The cache entry of each word, after encoding those that have none."""
-        known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        self._words = coded.dictionary
+        coded = pc.dictionary_encode(words)
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        entries = np.fromiter(map(self._entries.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = distinct[entries < 0]
+        entries[entries < 0] = len(self._entries) + np.arange(len(new))
+        self._entries.update(zip(new, count(len(self._entries))))
         ids = [self._ids]
         counts = []
-        for start in range(known, len(self._words), _WORDS_AT_ONCE):
-            encoded = self._encode_words(self._words[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False))
+        for start in range(0, len(new), _WORDS_AT_ONCE):
+            encoded = self._encode_words(new[start : start + _WORDS_AT_ONCE])
             ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
             counts.extend(map(len, encoded))
         self._ids = np.concatenate(ids)
         self._offsets = np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(counts, dtype=np.int64)])
-        return coded.indices.to_numpy()[known:]
+        return entries[coded.indices.to_numpy()]
 
     def _encode_words(self, words: Iterable[str]) -> list[list[int]]:
         """A word of letters alone is a single pre-token, so it goes straight to the model: several times faster."""
@@ -138,9 +148,10 @@ class Encoder:
             for word in words
         ]
 
-    def _keep_first(self, count: int) -> None:
-        self._words = self._words[:count]
-        self._offsets = self._offsets[: count + 1]
+    def _keep_first(self, n_words: int) -> None:
+        for _ in range(len(self._entries) - n_words):
+            self._entries.popitem()
+        self._offsets = self._offsets[: n_words + 1]
         self._ids = self._ids[: self._offsets[-1]]
 
 

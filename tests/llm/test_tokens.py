@@ -18,7 +18,7 @@ from tests.llm.corpus import as_bytes, awkward_rows, crc32_of, documents, plain_
 from tests.support import rows_of, session_settings, tuples_of
 
 BYTES = "byte_bpe_50k.json"
-AWKWARD = [*" \n\t\r  \u0085\x1c'.,!|<1aZéΣİẞ́ǅ字😀", "'s", "'ll", "  ", "the", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r  \u0085\x1c'.,!|<1aZé×Σİẞ́ǅ字😀", "'s", "'ll", "  ", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(AWKWARD) | st.characters(codec="utf-8", max_codepoint=0x600)).map("".join))
 
 
