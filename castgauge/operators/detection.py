@@ -6,6 +6,7 @@ The rules are those of `file_series.detect_long_layout`, which applies them to m
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +16,7 @@ from castgauge.functions.numbers import defined
 from castgauge.functions.text import to_time
 from castgauge.operators.file_series import ID_NAMES, ONLY_SERIES, TIME_NAMES, TIME_PROBE_CELLS
 from castgauge.operators.ordered import OrderedGroups
+from castgauge.sources.storage import materialize
 from castgauge.sources.tables import SchemaError, require_columns
 
 _TIME_TYPES = (T.TimestampNTZType, T.TimestampType, T.DateType)
@@ -75,29 +77,40 @@ def detect_layout(
     return Layout(id_column, time_column, targets or numeric, static_columns)
 
 
+def _place(table: DataFrame) -> Column:
+    """A row's place in the frame. A scan may read the parts of its files in any order, so those come first."""
+    try:
+        file = table.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    return F.struct(file["file_path"], file["file_block_start"], F.monotonically_increasing_id())
+
+
 def keyed_rows(table: DataFrame, layout: Layout, order_column: str | None = None) -> DataFrame:
-    """Each `row` of a scan with its `series_id`, `ts` and `line`: the order column, or else its place in the files."""
+    """Each `row` with its `series_id`, `ts` and `line`: the order column, or else its place in the table."""
     time = column(layout.time_column)
     is_text = layout.time_column in _of_type(table, T.StringType)
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     series_id = F.lit(ONLY_SERIES) if layout.id_column is None else column(layout.id_column)
     return table.select(
         series_id.cast("string").alias("series_id"),
         (to_time(time) if is_text else time.cast("timestamp_ntz")).alias("ts"),
-        (column(order_column) if order_column else place).alias("line"),
+        (column(order_column) if order_column else _place(table)).alias("line"),
         F.struct(*map(column, table.columns)).alias("row"),
     )
 
 
-def long_to_series(keyed: DataFrame, layout: Layout, dataset_id: int = 0) -> DataFrame:
-    """The `keyed_rows` that have an id and a time as a series table. Repeated times stay, in the order of their lines.
+def long_to_series(table: DataFrame, layout: Layout, dataset_id: int = 0, order_column: str | None = None) -> DataFrame:
+    """The rows that have an id and a time as a series table. Repeated times stay, in the order of their lines.
 
     Static values are those of a series' first point.
     """
+    keyed = keyed_rows(table, layout, order_column)
     row = F.col("row")
     targets = [defined(row[name].cast("double")).alias(name) for name in layout.targets]
     values = F.struct(*targets, *(row[name].alias(name) for name in layout.static_columns)).alias("values")
     points = keyed.dropna(subset=["series_id", "ts"]).select("series_id", F.struct("ts", "line").alias("at"), values)
+    # Places are numbered anew each time that a frame is computed, so they are stored once.
+    points = points if order_column else materialize(points, "points")
     series = OrderedGroups.of(points, ["series_id"], "at").to_lists(F.struct("at", "values"), "points")
     return series.select(
         F.lit(dataset_id).cast("bigint").alias("dataset_id"),

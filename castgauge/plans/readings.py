@@ -19,7 +19,7 @@ from castgauge.operators.series import Inspection, check_layout
 from castgauge.operators.timelines import HAS_KEY, READING_KEY
 from castgauge.session import concurrently
 from castgauge.sources.files import read_any
-from castgauge.sources.storage import Output, materialize
+from castgauge.sources.storage import Output
 from castgauge.sources.tables import read_parquet, read_table, require_columns, table_path
 
 DEFAULT_LAGS = (1, 2, 3, 4, 5, 6, 7, 14, 21, 28)
@@ -95,17 +95,15 @@ def convert_long_table(
     layout = detect_layout(table, id_column, time_column, static_columns, targets, order_column)
     # An id is its text, so 007 must not be read as 7.
     fields = [T.StructField(f.name, T.StringType()) if f.name == layout.id_column else f for f in table.schema]
-    keyed = keyed_rows(read_any(spark, path, T.StructType(fields)), layout, order_column)
+    table = read_any(spark, path, T.StructType(fields))
 
     def convert() -> DataFrame:
-        # Places in the files are numbered anew by each scan, so they are stored once.
-        lines = keyed if order_column else materialize(keyed, "lines")
-        written = output.write("series", long_to_series(lines, layout, dataset_id))
+        written = output.write("series", long_to_series(table, layout, dataset_id, order_column))
         output.report("irregular_series", Inspection.of(written).problems())
         return written
 
     reason = first_name_where({"no id": F.isnull("series_id"), "no time": F.isnull("ts")})
-    unplaced = keyed.where("series_id IS NULL OR ts IS NULL").select(reason.alias("reason"), "row")
+    unplaced = keyed_rows(table, layout, order_column).select(reason.alias("reason"), "row").dropna(subset="reason")
     detected = spark.range(1, numPartitions=1).select(
         F.lit(layout.id_column).cast("string").alias("id_column"),
         F.lit(layout.time_column).alias("time_column"),
