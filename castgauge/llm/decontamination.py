@@ -7,6 +7,7 @@ holds all windows, each document is scanned once, and the matches are mapped bac
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 from itertools import chain, pairwise
 
 import ahocorasick
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from castgauge.llm.batches import Shared, map_texts, readable, struct_of
 from castgauge.llm.words import CHARACTER_STARTS, Words, in_class
+from castgauge.operators.joins import lookup_join
 from castgauge.sources.storage import materialize
 
 _SPAN = "struct<first_word: long, end_word: long, start: long, end: long>"
@@ -90,8 +92,8 @@ def _spans(words: Words, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(firsts, words.bounds), spans)
 
 
-def _findings(text: Column, matcher: Shared[_Matcher]) -> Column:
-    return map_texts(text, lambda texts: matcher.get().scan(texts), _FINDINGS)
+def _digest() -> Column:
+    return F.unhex(F.sha2(readable("text"), 256)).alias("digest")
 
 
 def _joined(spans: Column) -> Column:
@@ -113,7 +115,7 @@ class BenchmarkMatcher:
     Null texts have no words, an item without an id hits words but isn't named, and repeated items count once. The
     benchmark's size is measured first. Up to `max_automaton_chars` it is broadcast as one automaton, which takes about
     500 bytes per character in each worker. A larger one is matched in parts of about that size, one pass for each,
-    with the same result.
+    with the same result. A pass only reads the texts: what it stores are the findings in those that it hits.
     """
 
     def __init__(
@@ -143,15 +145,29 @@ class BenchmarkMatcher:
         """The rows that aren't contaminated, with all their columns."""
         return self._scan(documents).where(~F.col("contaminated")).select("row.*")
 
+    def _findings(self, text: Column, part: int) -> Column:
+        items = self._items.where(F.pmod(F.xxhash64("text"), F.lit(self._parts)) == part).distinct().toArrow()
+        matcher = Shared(self._items.sparkSession, _Matcher, items, self._window)
+        return map_texts(text, lambda texts: matcher.get().scan(texts), _FINDINGS)
+
+    def _further_findings(self, documents: DataFrame) -> DataFrame:
+        """The `digest` of each text that a part after the first one hits, with the list of what they `found`."""
+        hits = []
+        # Each part gets a pass of its own, or a task would hold all automata at once.
+        for part in range(1, self._parts):
+            scanned = documents.select(_digest(), self._findings(F.col("text"), part).alias("found"))
+            once = scanned.where(F.size("found.spans") > 0).dropDuplicates(["digest"])
+            hits.append(materialize(once, "benchmark-matches"))
+        found = reduce(lambda a, b: a.union(b), hits).groupBy("digest").agg(F.collect_list("found").alias("found"))
+        return materialize(found, "benchmark-matches")
+
     def _scan(self, documents: DataFrame) -> DataFrame:
-        none = F.array().cast(f"array<struct<{_FINDINGS}>>")
-        scanned = documents.select(F.struct("*").alias("row"), none.alias("found"))
-        for part in range(self._parts):
-            items = self._items.where(F.pmod(F.xxhash64("text"), F.lit(self._parts)) == part).distinct().toArrow()
-            matcher = Shared(documents.sparkSession, _Matcher, items, self._window)
-            # Each part gets a pass of its own, or a task would hold all automata at once.
-            scanned = materialize(scanned, "benchmark-matches") if part else scanned
-            scanned = scanned.withColumn("found", F.array_append("found", _findings(F.col("row.text"), matcher)))
+        rows = documents.select(F.struct("*").alias("row"), "doc_id", _digest())
+        found = F.array(self._findings(F.col("row.text"), 0))
+        if self._parts > 1:
+            rows = lookup_join(rows, self._further_findings(documents), ["digest"], ["doc_id"], "left")
+            found = F.concat(found, F.coalesce("found", F.array()))
+        scanned = rows.select("row", found.alias("found"))
         n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end_word"] - span["first_word"])
         enough = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= self._min_hit_percent * F.col("n_words"))
         return (

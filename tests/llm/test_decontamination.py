@@ -1,13 +1,16 @@
 """Benchmark overlap against hand-counted cases, brute force and SQL. The benchmark items are made up."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from castgauge.llm.decontamination import BenchmarkMatcher
 from castgauge.llm.queries import benchmark_overlap
+from castgauge.session import MAX_BROADCAST_ROWS
+from castgauge.sources.storage import list_paths, scratch_root
 from tests.llm.corpus import STATEMENTS, awkward_rows, documents, prose, with_clashes
-from tests.support import assert_same_rows, frame_of, rows_of, run_statement, tuples_of
+from tests.support import assert_same_rows, frame_of, rows_of, run_statement, session_settings, tuples_of
 
 ITEMS = "item_id bigint, text string"
 
@@ -55,6 +58,21 @@ def test_a_twentieth_contaminates_and_odd_rows_stay(spark):
     assert BenchmarkMatcher(frame_of(spark, ITEMS, [])).drop_contaminated(frame).count() == frame.count()
 
 
+@pytest.mark.parametrize("max_broadcast_rows", ["1000", "0"])
+def test_a_benchmark_in_parts_stores_only_its_hits(spark, max_broadcast_rows):
+    items = [(number, prose(number, 13, "bb")) for number in range(6)]
+    quoting = " ".join(text for _, text in items)
+    frame = with_clashes(documents(spark, [(1, quoting), (2, quoting), *awkward_rows()]))
+    with session_settings(spark, {MAX_BROADCAST_ROWS: max_broadcast_rows}):
+        pattern = f"{scratch_root(spark)}/*/benchmark-matches-*"
+        earlier = set(list_paths(spark, pattern))
+        matcher = BenchmarkMatcher(frame_of(spark, ITEMS, items), max_automaton_chars=len(quoting) // 2)
+        kept = matcher.drop_contaminated(frame)
+        assert Counter(tuples_of(kept)) == Counter(tuples_of(frame.where("doc_id IS NULL OR doc_id > 2")))
+    stored = set(list_paths(spark, pattern)) - earlier
+    assert stored and all(spark.read.parquet(path).count() == 1 for path in stored)
+
+
 def test_the_job_matches_its_statement(spark, tiny_dir):
     expected = run_statement(STATEMENTS["benchmark_overlap"], tiny_dir)
     assert any(row["contaminated"] for row in expected)
