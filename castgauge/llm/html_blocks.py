@@ -10,7 +10,7 @@ from html import unescape
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
-    r"|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
+    r"|!(?=--).*?(?:--!?>|\Z)|[!?/][^>]*+>?)",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
@@ -25,7 +25,7 @@ _RAW_TEXT_ENDS = {
     for tag in "iframe noembed noframes noscript script style textarea title".split()
 }
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = frozenset("audio button canvas datalist object select svg template video".split())
+_UNREAD = frozenset("audio button canvas datalist label object select svg template video".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -46,8 +46,11 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     "navigation newsletter notice pager pagination popup recommended related replies reply respond search share "
     "sharing side sidebar signup social subscribe toolbar topbar widget".split()
 )
-# Class names that start with one of these say what an element comes with or is about, not what it is.
-_QUALIFIERS = ("category-", "has-", "no-", "tag-", "with-", "without-")
+# The marks that authors also give to a wrapper around the whole page, to name its layout.
+_LAYOUT_MARKS = frozenset("aside footer form header menu nav navbar navigation side sidebar".split())
+# Class names that start or end with one of these say what an element comes with or is about, not what it is.
+_QUALIFIERS = frozenset("category has no tag with without".split())
+_STATES = frozenset("closed disabled enabled open".split())
 
 
 @dataclass(slots=True, eq=False)
@@ -63,6 +66,7 @@ class Element:
     in_link: bool = False
     hidden: bool = False
     classes: str = ""
+    may_frame: bool = False
 
 
 @dataclass(slots=True)
@@ -99,8 +103,13 @@ def _mark(element: Element, words: set[str]) -> None:
     is_comment = element.tag == "article" and element.content is not None and element.content.tag == "article"
     if marks and not is_title or is_comment:
         element.furniture = element
+        is_plainly_named = words == marks and element.tag != "form"
+        element.may_frame = marks <= _LAYOUT_MARKS and not (is_comment or is_plainly_named)
     elif element.tag in _CONTENT_TAGS or words & _CONTENT_WORDS:
         element.content = element
+        # The standard allows no `main` within such furniture, so that is a wrapper or was never closed.
+        if element.tag == "main" and element.furniture is not None and element.furniture.may_frame:
+            element.furniture = None
 
 
 def _in_article(element: Element) -> bool:
@@ -109,7 +118,9 @@ def _in_article(element: Element) -> bool:
 
 def _name_words(attributes: dict[str, str]) -> set[str]:
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
-    return {part.lower() for name in names if not name.startswith(_QUALIFIERS) for part in _NAME_PART.findall(name)}
+    split = ([part.lower() for part in _NAME_PART.findall(name)] for name in names)
+    own = [parts for parts in split if parts and parts[0] not in _QUALIFIERS]
+    return set().union(*([parts for parts in own if parts[-1] not in _STATES] or own))
 
 
 class _Reader:
@@ -140,6 +151,9 @@ class _Reader:
             self._open[tag] += 1
 
     def end(self, tag: str) -> None:
+        # Browsers read these two as whole elements if nothing opened them.
+        if tag in ("br", "p") and not self._open[tag]:
+            self.start(tag, "")
         closed = None
         while self._open[tag] and closed != tag:
             closed = self.top.tag

@@ -77,14 +77,26 @@ class PageLayout:
                 inside.add(element)
         return [block.element in inside for block in self.blocks]
 
+    def _frame(self) -> Element | None:
+        """The element, if any, that is marked as furniture but holds most text, and the title or all marked content."""
+        prose = Counter()
+        with_content = set()
+        for block in self.blocks:
+            mark, content = block.element.furniture, block.element.content
+            prose[mark] += _prose(block)
+            if content is not None and (mark is None or mark.may_frame and content.depth > mark.depth):
+                with_content.add(mark)
+        titled = [title.furniture for title in self._titles]
+        if None in with_content or titled[-1:] == [None]:
+            return None
+        candidates = {*titled[-1:], *(mark for mark in titled if mark and mark.may_frame)}
+        candidates |= set() if None in titled else with_content
+        frames = (mark for mark in prose if mark in candidates and mark.tag in _FRAME_TAGS)
+        return max([None, *frames], key=lambda mark: prose[mark])
+
     def _furniture(self) -> list[bool]:
-        """What is marked as furniture or headed as an afterword, apart from a frame around the title and most text."""
-        frame = self._titles[-1].furniture if self._titles else None
-        if frame is not None:
-            framed, free = ([b for b in self.blocks if b.element.furniture is mark] for mark in (frame, None))
-            holds_most = sum(map(_prose, framed)) > sum(map(_prose, free))
-            if frame.tag not in _FRAME_TAGS or not holds_most or any(block.element.content for block in free):
-                frame = None
+        """What is marked as furniture or headed as an afterword, apart from the page's frame."""
+        frame = self._frame()
         first_children = {element.parent: element for element in reversed(self._sizes)}
         afterwords = {
             block.element.parent

@@ -34,6 +34,16 @@ LAYOUTS = {
     + f'{MENU}<p hidden>{OTHER}</p><div style="display: none">{OTHER}</div></article>',
     "framed": f'<form id="all"><div class="menu">{MENU}</div><div><h1>Title</h1>{STORY}</div></form>',
     "framed with a footer": f'<div class="layout sidebar-right"><main><h1>Title</h1>{STORY}</main></div><p>© Us</p>',
+    "framed beside marked content": f"""<div class="content-sidebar-wrap"><main><h1>Title</h1>{STORY}</main>
+        <aside><p>{OTHER}</p></aside></div><div class="entry">Older</div>""",
+    "framed before another title": f"""<div class="page sidebar-left"><div><h1>Title</h1>{STORY}</div></div>
+        <footer><h1>Site</h1></footer>""",
+    "unclosed menu": f"<nav>{MENU}<main><h1>Title</h1>{STORY}</main>",
+    "qualified names": f"""<div class="with_sidebar hasAds"><article class="post comments-open"><h2>Title</h2>{STORY}
+        </article><div class="comments-closed"><p>{OTHER * 5}</div></div>""",
+    "loose form fields": f"<article><h1>Title</h1>{STORY}<label>Your email <input></label></article>",
+    "untitled in a wrapper": f'<div class="page sidebar-left">{MENU}<article><h2>Title</h2>{STORY}</article></div>',
+    "untitled in a form": f'<form id="form1">{MENU}<div id="content"><h2>Title</h2>{STORY}</div></form>',
     "unmarked comments": f"<div><h1>Title</h1>{STORY}</div><div><h3>3 thoughts</h3>"
     + f"<div><b>Reader</b><p>{OTHER}</p></div>" * 3,
     "long comments": f"<div><h1>Title</h1>{STORY}</div><div>" + f"<div><p>{OTHER}</p></div>" * 12,
@@ -69,6 +79,8 @@ def test_the_cut_is_the_best_labelling(gains, ties):
         ("<P><b>un<i>clo</i>sed<br>line<p>next</b></i></span> one", ["unclosed line", "next one"]),
         ('<script>if (a<b) "</p>"</script ><style>p>a{}</style><!-- <p>no --><title>no</title>x < y', ["x < y"]),
         ('<div title="a>b">in<p>side</p>after</div>', ["in", "side", "after"]),
+        ("one</p>two</br>three", ["one", "two three"]),
+        ("<p>a<!--><p>b<!---><p>c<!-- no --!><p>d", ["a", "b", "c", "d"]),
         ('<svg><text>no</text></svg><p>cut <a href="', ["cut"]),
     ],
 )
@@ -88,6 +100,13 @@ def test_the_article_is_found_in_any_layout(trained, layout):
         assert extractor.main_text(LAYOUTS[layout]).split("\n") == STORY_TEXT
 
 
+@pytest.mark.parametrize("name", ["sidebar", "comments-area", "related-posts", "cookie-banner"])
+def test_marked_content_in_furniture_is_no_article(name):
+    furniture = f'<div class="{name}"><article><p>{OTHER * 5}</p></article></div>'
+    assert Extractor().main_text(furniture) == ""
+    assert Extractor().main_text(f"<div><p>{FIRST}</p><p>{SECOND}</p></div>{furniture}") == f"{FIRST}\n{SECOND}"
+
+
 def test_neighbours_decide_a_doubtful_block():
     link = '<div><a href="/x">A line that is all one link, and long enough to be a sentence of the story.</a></div>'
     assert "one link" in Extractor().main_text(f"<article><p>{FIRST}</p>{link}<p>{SECOND}</p></article>")
