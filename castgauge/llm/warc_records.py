@@ -1,5 +1,6 @@
 """WARC 1.1 records as gzip members, and finding them from any offset of an archive."""
 
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -10,6 +11,7 @@ GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP = 16 + zlib.MAX_WBITS
 _VERSION = b"WARC/1."
 _BLANK_LINE = b"\r\n\r\n"
+_LENGTH = re.compile(r"[0-9]{1,20}")
 _READ_BYTES = 1 << 20
 _INFLATE_BYTES = 1 << 13
 # Deflate copies at most this many bytes in one piece when it can't compress them.
@@ -107,7 +109,7 @@ class Archive:
         head, _, rest = bytes(content).partition(_BLANK_LINE)
         fields = _fields_of(head)
         length = fields.get("content-length", "")
-        if "warc-type" not in fields or not length.isdecimal() or rest[int(length) :] != _BLANK_LINE:
+        if "warc-type" not in fields or not _LENGTH.fullmatch(length) or rest[int(length) :] != _BLANK_LINE:
             return None
         return Record(offset, end, fields, rest[: int(length)])
 

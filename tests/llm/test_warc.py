@@ -51,6 +51,16 @@ def test_damage_is_reported_once_and_costs_no_other_record(size):
     assert [record.end - record.offset for record in records] == list(map(len, parts))
 
 
+@pytest.mark.parametrize("length", ["", "-1", "2", "9" * 5000], ids=["empty", "negative", "wrong", "endless"])
+def test_a_record_with_a_false_length_is_damage(length):
+    # The faulty record is made up for the test.
+    faulty = gzip.compress(f"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: {length}\r\n\r\nx\r\n\r\n".encode())
+    sound = record_bytes({"WARC-Type": "response"}, b"abc")
+    data = sound + faulty + sound
+    records = Archive(pa.BufferReader(data)).records(0, len(data))
+    assert [(bool(record.fields), record.block) for record in records] == [(True, b"abc"), (False, b""), (True, b"abc")]
+
+
 def test_pages_come_back_and_repeated_payloads_are_stored_once(spark, tmp_path):
     large, small = "é" * 500, "x" * 999
     htmls = [large, small, large, None, small, "", large, prose(1, 200_000), *(prose(n // 2, 400) for n in range(12))]
