@@ -158,7 +158,7 @@ class BenchmarkMatcher:
             scanned = documents.select(_digest(), self._findings(F.col("text"), part).alias("found"))
             once = scanned.where(F.size("found.spans") > 0).dropDuplicates(["digest"])
             hits.append(materialize(once, "benchmark-matches"))
-        found = reduce(lambda a, b: a.union(b), hits).groupBy("digest").agg(F.collect_list("found").alias("found"))
+        found = reduce(DataFrame.union, hits).groupBy("digest").agg(F.collect_list("found").alias("found"))
         return materialize(found, "benchmark-matches")
 
     def _scan(self, documents: DataFrame) -> DataFrame:
