@@ -1,27 +1,90 @@
 """Ranking statistics of a user's own that aren't plain means. The library puts bootstrap intervals on them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+from functools import reduce
+from operator import or_
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castgauge.operators.comparisons import Results
 from castgauge.operators.error_matrix import Bootstrap
-from castgauge.operators.ordered import OrderedGroups
+from castgauge.operators.joins import lookup_join
+from castgauge.operators.ordered import so_far
+from castgauge.sources.storage import materialize
 from castgauge.sources.tables import read_table
 
+_KEYS = ["resample", "model"]
+_QUARTILES = (0.25, 0.5, 0.75)
+# Where buckets end around each quartile, in standard deviations of its rank over the resamples.
+_DEVIATIONS = np.linspace(-4, 4, 21)
+
 
 def central_errors(draws: DataFrame) -> DataFrame:
-    """Each model's exact `median` error, and its `trimmed` mean without the lowest and the highest quarter."""
-    keys = ["resample", "model_name"]
-    groups = OrderedGroups.of(draws.withColumn("order", F.struct("error", "setup_id")), keys, "order")
-    ranked = groups.with_running_total("through", F.col("weight"))
-    total = F.col("total")
+    """Each model's exact `median` error, and its `trimmed` mean without the lowest and the highest quarter.
+
+    The draws are summed twice and never sorted. The first pass sums them by bucket of errors. Order only matters in the
+    few buckets in which a figure's range of ranks starts or ends, so the second pass sums those by single error.
+    """
+    whole = materialize(draws.where("resample = -1"), "all-errors")
+    cuts = materialize(_cuts(whole), "error-cuts")
+    weight, through, total = F.col("weight"), F.col("through"), F.col("total")
+    left_out = {"median": F.floor((total - 1) / 2), "trimmed": F.floor(total / 4)}
+
+    def kept(each_end: Column) -> Column:
+        return F.least(through, total - each_end) - F.greatest(through - weight, each_end)
 
     def mean_without(each_end: Column) -> Column:
-        kept = F.least("through", total - each_end) - F.greatest(F.col("through") - F.col("weight"), each_end)
-        return F.sum(F.when(kept > 0, kept * F.col("error"))) / F.sum(F.when(kept > 0, kept))
+        count = F.when(kept(each_end) > 0, kept(each_end))
+        return F.sum(F.when(count > 0, F.coalesce(count * F.col("error"), "amount"))) / F.sum(count)
+
+    sums = F.sum(weight).alias("weight"), F.sum(weight * F.col("error")).alias("amount")
+    bucketed = _with_bucket(lookup_join(draws, cuts, ["model"], ["setup_id"], keys_from=whole))
+    buckets = _ranked(bucketed.groupBy(*_KEYS, "bucket").agg(*sums), "bucket")
+    in_median, in_trimmed = (kept(each_end).between(1, weight - 1) for each_end in left_out.values())
+    buckets = materialize(buckets.withColumn("in_part", in_median | in_trimmed), "error-buckets")
+
+    wanted = buckets.groupBy(*_KEYS).agg(F.collect_list(F.when(F.col("in_part"), F.col("bucket"))).alias("wanted"))
+    by_resample = F.sort_array(F.collect_list(F.struct("resample", "wanted")))["wanted"].alias("wanted")
+    wanted = materialize(wanted.groupBy("model").agg(by_resample).join(cuts, "model"), "wanted-buckets")
+    error = F.col("error")
+    own = (F.get(F.col("wanted")[(F.col("resample") + 1).cast("int")], place) for place in range(2 * len(left_out)))
+    is_wanted = reduce(or_, ((F.get("cuts", bucket) <= error) & (error < F.get("cuts", bucket + 1)) for bucket in own))
+    singles = lookup_join(draws, wanted, ["model"], ["setup_id"], keys_from=whole).where(is_wanted)
+    singles = materialize(singles.groupBy(*_KEYS, "error").agg(sums[0]), "single-errors")
+    singles = _with_bucket(lookup_join(singles, cuts, ["model"], ["resample"]))
+
+    pieces = singles.unionByName(buckets.where("NOT in_part"), allowMissingColumns=True)
+    figures = (mean_without(each_end).alias(name) for name, each_end in left_out.items())
+    outcomes = _ranked(pieces, "bucket", "error").groupBy(*_KEYS).agg(*figures)
+    return lookup_join(outcomes, cuts.drop("cuts"), ["model"], ["resample"]).select("resample", "model_name", *left_out)
+
+
+def _cuts(whole: DataFrame) -> DataFrame:
+    """Per model, the errors at which buckets start. They lie close where quartiles fall; no figure depends on them."""
+    root = math.sqrt(max(whole.select("setup_id").distinct().count(), 1))
+    shares = np.sort(np.add.outer(_QUARTILES, _DEVIATIONS / (2 * root)).clip(0, 1), axis=None)
+    cuts = F.percentile_approx("error", shares.tolist(), math.ceil(100 * root))
+    # Spark orders NaN above all numbers, so it closes the last bucket.
+    closed = F.concat(F.lit([-math.inf]), cuts, F.lit([math.nan]))
+    return whole.groupBy("model", "model_name").agg(closed.alias("cuts"))
+
+
+def _with_bucket(rows: DataFrame) -> DataFrame:
+    """Add `bucket`: the place of the last of the `cuts` that the error has reached, by binary search."""
+    rows = rows.withColumn("bucket", F.lit(0))
+    for bit in reversed(range((len(_QUARTILES) * len(_DEVIATIONS)).bit_length())):
+        further = F.col("bucket") + (1 << bit)
+        reached = F.get("cuts", further) <= F.col("error")
+        rows = rows.withColumn("bucket", F.when(reached, further).otherwise(F.col("bucket")))
+    return rows
+
 
-    figures = mean_without(F.floor((total - 1) / 2)).alias("median"), mean_without(F.floor(total / 4)).alias("trimmed")
-    return ranked.with_totals(total=F.sum("weight")).to_frame().groupBy(*keys).agg(*figures)
+def _ranked(pieces: DataFrame, *order: str) -> DataFrame:
+    group = Window.partitionBy(*_KEYS)
+    weight = F.sum("weight")
+    return pieces.withColumns({"through": weight.over(so_far(group.orderBy(*order))), "total": weight.over(group)})
 
 
 def bootstrap_custom_statistics(

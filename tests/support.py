@@ -2,10 +2,11 @@
 
 import io
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from typing import Any
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from castgauge.session import MAX_BROADCAST_ROWS, MIN_SEGMENT_ROWS
+from castgauge.sources.storage import scratch_root
 from castgauge.specification import statements
 from tests.builders import add_file
 
@@ -58,6 +60,14 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def with_stored_rows(spark: SparkSession, action: Callable[[], Any]) -> tuple[Any, int]:
+    """What the action returns, and how many rows of intermediate results it stored."""
+    root = Path(urlparse(scratch_root(spark)).path)
+    before = set(root.rglob("part-*.parquet"))
+    result = action()
+    return result, sum(pq.read_metadata(path).num_rows for path in set(root.rglob("part-*.parquet")) - before)
+
+
 def deliveries(data_dir: str, logs: Sequence[str], folders: Sequence[Path]) -> Iterator[str]:
     """Deal the rows of some logs out at random, adding one share to each folder in turn and yielding that folder."""
     for share, folder in enumerate(folders):

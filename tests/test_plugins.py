@@ -16,6 +16,7 @@ from castgauge import (
     window_inputs,
 )
 from castgauge.forecasters import InputFormat
+from castgauge.operators.error_matrix import ErrorMatrix
 from castgauge.operators.windows import KEPT_KEY
 from castgauge.plans.forecasts import forecast_benchmark
 from castgauge.sources.tables import read_table
@@ -23,7 +24,7 @@ from castgauge_examples.autoregression import plugin_multivariate_forecast
 from castgauge_examples.metrics import MedianMase, WeightedRmsse
 from castgauge_examples.statistics import bootstrap_custom_statistics, central_errors
 from tests.builders import INF, NAN, days, numbered, prediction, series, task, write_tables
-from tests.support import AS_IF_HUGE, assert_same_rows, rows_of, session_settings, tuples_of
+from tests.support import AS_IF_HUGE, assert_same_rows, frame_of, rows_of, session_settings, tuples_of, with_stored_rows
 
 
 @INPUT_FORMATS.register
@@ -144,3 +145,25 @@ def test_order_statistics_are_exact_and_their_intervals_match_plain_resampling(s
     with session_settings(spark, AS_IF_HUGE):
         segmented = few_resamples()
     assert_same_rows(segmented, few_resamples())
+
+
+def test_every_resample_gets_exact_figures_without_its_draws_being_stored(spark):
+    n_setups, n_resamples = 3002, 130
+    smooth = np.random.default_rng(7).lognormal(0, 1, n_setups).tolist()
+    setups = [(number, [error, float(round(error))]) for number, error in enumerate(smooth)]
+    models = frame_of(spark, "model_name string, model long", [("smooth", 0), ("tied", 1)])
+    matrix = ErrorMatrix(frame_of(spark, "setup_id long, errors array<double>", setups), models, 2)
+    seen = {}
+
+    def watched(draws):
+        seen.update(draws=draws, figures=central_errors(draws))
+        return seen["figures"]
+
+    _, stored = with_stored_rows(spark, lambda: matrix.apply_rule(watched, Bootstrap(n_resamples), block_setups=700))
+    assert stored < n_setups * n_resamples / 5
+    figures = {(resample, model): rest for resample, model, *rest in tuples_of(seen["figures"])}
+    assert len(figures) == 2 * (n_resamples + 1)
+    for key, drawn in seen["draws"].toArrow().to_pandas().groupby(["resample", "model_name"]):
+        ordered = np.sort(np.repeat(drawn["error"], drawn["weight"]))
+        assert len(ordered) == n_setups
+        assert figures[key] == pytest.approx([np.median(ordered), ordered[750:-750].mean()], rel=1e-12)
