@@ -32,3 +32,16 @@ def test_tuning_stores_no_training_rows_and_ignores_how_windows_are_spread(spark
     assert len(backtests) == 2 * 4 * 3 and stored < N_POINTS / 10
     with session_settings(spark, ONE_LARGE_WINDOW):
         assert_same_rows(rows_of(forecasts.tune_boosted_preprocessing(spark, data_dir)), backtests)
+
+
+def test_forecasting_stores_no_training_rows_for_small_or_large_windows(spark, tmp_path):
+    data_dir = tables_with_many_categories(tmp_path)
+
+    def run():
+        return with_stored_rows(spark, lambda: rows_of(forecasts.boosted_global_forecast(spark, data_dir)))
+
+    together, stored = run()
+    with session_settings(spark, ONE_LARGE_WINDOW):
+        spread, stored_when_spread = run()
+    assert len(together) == 21 and stored < stored_when_spread < N_POINTS / 10
+    assert_same_rows(spread, together)
