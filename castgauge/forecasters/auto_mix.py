@@ -3,22 +3,28 @@
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castgauge.forecasters.base import FORECASTERS, Committee, Forecaster, LocalForecaster, point_as_quantiles
 from castgauge.forecasters.baselines import Baseline
 from castgauge.functions import arrays
+from castgauge.functions.metrics import METRICS, Step
 from castgauge.functions.numbers import comparable, finite, is_finite
 from castgauge.functions.text import texts
 from castgauge.operators import scoring
-from castgauge.operators.joins import lookup_join
+from castgauge.operators.joins import broadcast_if_small, lookup_join
 from castgauge.operators.windows import SLOT_KEY
+from castgauge.session import task_count
 from castgauge.sources.storage import materialize
 
 DEFAULT_MEMBERS = ("auto_ets", "auto_theta", "seasonal_naive", "naive", "drift")
 
 _SCORED_BY = ["quantile_levels", "seasonality", "abs_scale", "squared_scale"]
+# A task's validated slots are scored in shares of about this many.
+_SLOTS_PER_SHARE = 200
 
 
 class _SideBySide(Committee):
@@ -49,7 +55,7 @@ class AutoMix(Committee):
 
     def prepare(self, inputs: DataFrame) -> DataFrame:
         chosen = materialize(self.choose_mixes(inputs), "mixes")
-        return super().prepare(lookup_join(inputs, chosen, ["task_id"], ["series_id"], "left"))
+        return self._dealt_out(lookup_join(inputs, chosen, ["task_id"], ["series_id"], "left"), inputs)
 
     def combine(self, forecasts: Column, quantiles: Column) -> dict[str, Column]:
         weights = self._mix_table()[F.zeroifnull("mix")]
@@ -81,6 +87,16 @@ class AutoMix(Committee):
         asked = validation.selectExpr("task_id", "quantile_levels", "metrics[0] eval_metric", "metrics extra_metrics")
         names = scoring.metrics_in_use(asked)
 
+        by_step = all(METRICS.create(name).pooling == "mean" for name in names)
+        scores = (self._scores_by_step if by_step else self._scores_by_slot)(_by_task(validation), names)
+        error = F.get(arrays.finite_only("scores"), 0)
+        ranking = F.when(error.isNotNull(), F.struct(~is_finite(F.col("scores")[0]), comparable(error), "mix"))
+        best = scores.groupBy("task_id")
+        best = best.agg(F.min_by("mix", ranking).alias("mix"), F.min_by(error, ranking).alias("validation_error"))
+        times = validation.groupBy("task_id").agg(F.avg("inference_time_s").alias("training_time_s"))
+        return best.join(times, "task_id")
+
+    def _scores_by_slot(self, validation: DataFrame, names: Sequence[str]) -> DataFrame:
         weights = F.col("weights")
         mixed = {
             "forecast": _weighted(F.col("forecasts"), weights),
@@ -89,12 +105,38 @@ class AutoMix(Committee):
         candidates = validation.select("*", F.posexplode(self._mix_table()).alias("mix", "weights"))
         candidates = candidates.select("*", F.inline(F.array(F.struct(*(v.alias(name) for name, v in mixed.items())))))
         candidates = candidates.withColumn("contributions", scoring.contributions(names))
-        error = F.get(arrays.finite_only("scores"), 0)
-        ranking = F.when(error.isNotNull(), F.struct(~is_finite(F.col("scores")[0]), comparable(error), "mix"))
-        best = scoring.task_scores(candidates, ["task_id", "mix"], names).groupBy("task_id")
-        best = best.agg(F.min_by("mix", ranking).alias("mix"), F.min_by(error, ranking).alias("validation_error"))
-        times = validation.groupBy("task_id").agg(F.avg("inference_time_s").alias("training_time_s"))
-        return best.join(times, "task_id")
+        return scoring.task_scores(candidates, ["task_id", "mix"], names)
+
+    def _scores_by_step(self, validation: DataFrame, names: Sequence[str]) -> DataFrame:
+        """The same scores without building each mix's lists, which only medians and series metrics need."""
+
+        def members_at(actual: Column, at: Column) -> Column:
+            def of_each(lists: list[Column]) -> Column:
+                return F.array(*(F.when(lists[0].isNotNull(), own[at]) for own in lists))
+
+            def at_level(_: Column, level: Column) -> Column:
+                return of_each([F.col("member_quantiles")[place][level] for place in places])
+
+            points = of_each([F.col("forecasts")[place] for place in places]).alias("points")
+            return F.struct(actual.alias("value"), points, F.transform("quantile_levels", at_level).alias("bounds"))
+
+        def mixed(values: Column) -> Column:
+            return sum(_share(values[place], F.col("weights")[place]) for place in places)
+
+        places = range(len(self.members))
+        steps = validation.withColumn("coded_metrics", scoring.coded_metrics(names))
+        steps = steps.select("*", F.inline_outer(F.transform("actual", members_at)))
+        steps = steps.withColumn("losses", _quantile_losses(np.array(self.mixes)))
+        steps = steps.select("*", F.posexplode(self._mix_table()).alias("mix", "weights"))
+        steps = steps.withColumn("point", mixed(F.col("points")))
+        step = Step(
+            actual=F.col("value"),
+            forecast=F.col("point"),
+            quantiles=F.transform("bounds", mixed),
+            quantile_loss=F.get("losses", "mix"),
+            **{name: F.col(name) for name in (*_SCORED_BY, "past")},
+        )
+        return scoring.task_scores_of_steps(steps, step, ["task_id", "mix"], names)
 
     def _mix_table(self) -> Column:
         return F.array(*map(arrays.doubles, self.mixes))
@@ -109,13 +151,45 @@ def _is_validated() -> Column:
     return (F.col("window_idx") == 0) & (F.col("past_length") > F.col("horizon"))
 
 
-def _weighted(lists: Column, weights: Column) -> Column:
-    def share(values: Column, weight: Column, at: Column) -> Column:
-        return F.when(weight > 0, values[at] * weight).otherwise(0.0)
+def _by_task(validation: DataFrame) -> DataFrame:
+    """Each task's slots in as few partitions as their number allows, so that their sums combine before the shuffle."""
+    n_shares = F.ceil(F.count("*") / _SLOTS_PER_SHARE).alias("_shares")
+    large = validation.groupBy("task_id").agg(n_shares).where("_shares > 1")
+    rows = validation.join(broadcast_if_small(large), "task_id", "left")
+    dealt = rows.repartition(task_count(rows.sparkSession), "task_id", F.pmod(F.xxhash64(*SLOT_KEY), "_shares"))
+    return dealt.drop("_shares")
+
+
+def _quantile_losses(mixes: np.ndarray) -> Column:
+    """Each mix's `Step.quantile_loss` for a `value`, from the `bounds` by level and member; empty without levels."""
+
+    @F.arrow_udf("array<double>")
+    def losses(values: pa.Array, levels: pa.Array, bounds: pa.Array) -> pa.Array:
+        counts = levels.value_lengths().to_numpy()
+        actual, level = np.repeat(values.to_numpy(False), counts), levels.flatten().to_numpy(False)
+        members = bounds.flatten().to_numpy(False).reshape(-1, mixes.shape[1]).T.copy()
+        step = np.repeat(np.arange(len(counts)), counts)
+
+        def mean_loss(weights: np.ndarray) -> np.ndarray:
+            mixed = sum(own * weight for own, weight in zip(members, weights) if weight > 0)
+            return np.bincount(step, 2 * np.abs((actual - mixed) * ((actual <= mixed) - level)), len(counts)) / counts
+
+        with np.errstate(all="ignore"):
+            found = np.transpose([mean_loss(weights) for weights in mixes])[counts > 0].ravel()
+        offsets = len(mixes) * np.append(0, np.cumsum(counts > 0))
+        return pa.ListArray.from_arrays(offsets, pa.array(found, mask=np.isnan(found)))
 
+    return losses("value", "quantile_levels", F.flatten("bounds"))
+
+
+def _share(value: Column, weight: Column) -> Column:
+    return F.when(weight > 0, value * weight).otherwise(0.0)
+
+
+def _weighted(lists: Column, weights: Column) -> Column:
     def at_each_step(bound: Column) -> Column:
         return F.transform(
-            bound[0], lambda _, at: arrays.total(F.zip_with(bound, weights, lambda v, w: share(v, w, at)))
+            bound[0], lambda _, at: arrays.total(F.zip_with(bound, weights, lambda v, w: _share(v[at], w)))
         )
 
     return arrays.let(lists, at_each_step)

@@ -30,7 +30,8 @@ class Baseline(LocalForecaster):
             return {"forecast": model, "quantiles": point_as_quantiles(model)}
         deviations = baselines.random_walk_deviations(F.col("context"), F.col("horizon"), self.lag())
         quantiles = arrays.let(deviations, lambda bound: baselines.normal_quantiles(model, bound, F.col("z_scores")))
-        return {"forecast": model, "quantiles": quantiles}
+        # The deviations take a pass over the whole context, which a task without levels is spared.
+        return {"forecast": model, "quantiles": F.when(F.size("quantile_levels") == 0, F.array()).otherwise(quantiles)}
 
 
 @FORECASTERS.register

@@ -13,30 +13,44 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 BatchFunction = Callable[[np.ndarray, int, int], Mapping[str, Sequence]]
 
+MIXED_FROM_LENGTH = 10
+
 _POINTS_PER_CALL = 100_000
 _MAX_SERIES_PER_CALL = 512
 
 
-def in_batches(function: BatchFunction, fields: str, context: Column, season: Column, horizon: Column) -> Column:
+def in_batches(
+    function: BatchFunction, fields: str, context: Column, season: Column, horizon: Column, mixed: bool = False
+) -> Column:
     """A struct with `fields`, the `seconds` spent and any `error`, from `function(values, season, horizon)`.
 
     The function gets a matrix of equally long series, one per row, and returns one entry per series for each field.
     Where it raises, its series are tried one by one, and only those that fail again get null fields.
+
+    With `mixed` it is called far less often. It then gets a sequence of series, longest first, and their longest
+    horizon; each list that it returns is cut to the series' own horizon. Series shorter than a season or than
+    `MIXED_FROM_LENGTH` still come only with equally long ones.
     """
     result_type = T.StructType.fromDDL(f"{fields}, seconds double, error string")
     arrow_type = to_arrow_type(result_type)
+    lists = [field.name for field in result_type if isinstance(field.dataType, T.ArrayType)] if mixed else []
 
     def run(contexts: pa.Array, seasons: pa.Array, horizons: pa.Array) -> pa.Array:
-        series = contexts.to_numpy(zero_copy_only=False)
+        series, steps = contexts.to_numpy(zero_copy_only=False), horizons.to_pylist()
+        lengths = list(map(len, series))
         alike = defaultdict(list)
-        for row, shape in enumerate(zip(map(len, series), seasons.to_pylist(), horizons.to_pylist())):
-            alike[shape].append(row)
+        for row, (length, period, n_steps) in enumerate(zip(lengths, seasons.to_pylist(), steps)):
+            shape = min(length, max(period or 0, MIXED_FROM_LENGTH)) if mixed else (length, n_steps)
+            alike[period, shape].append(row)
         results = np.empty(len(series), dtype=object)
-        for (length, *settings), rows in alike.items():
-            per_call = min(_POINTS_PER_CALL // length + 1, _MAX_SERIES_PER_CALL)
-            for start in range(0, len(rows), per_call):
-                part = rows[start : start + per_call]
-                results[part] = _attempt(function, np.stack(series[part]), *settings)
+        for (period, _), rows in alike.items():
+            rows.sort(key=lengths.__getitem__, reverse=True)
+            while rows:
+                per_call = min(_POINTS_PER_CALL // lengths[rows[0]] + 1, _MAX_SERIES_PER_CALL)
+                part, rows = rows[:per_call], rows[per_call:]
+                values = series[part] if mixed else np.stack(series[part])
+                for row, found in zip(part, _attempt(function, values, period, max(steps[row] for row in part))):
+                    results[row] = found | {name: found[name][: steps[row]] for name in lists if name in found}
         return pa.array(results.tolist(), arrow_type)
 
     return F.arrow_udf(run, result_type).asNondeterministic()(context, season, horizon)
@@ -49,7 +63,8 @@ def _attempt(function: BatchFunction, values: np.ndarray, season: int, horizon:
             found = function(values.copy(), season, horizon)
     except Exception as error:
         if len(values) > 1:
-            return [result for single in values for result in _attempt(function, single[None], season, horizon)]
+            singles = np.split(values, len(values))
+            return [result for single in singles for result in _attempt(function, single, season, horizon)]
         found = {"error": [repr(error)]}
     seconds = (time.perf_counter() - started) / len(values)
     return [dict(zip(found, entries), seconds=seconds) for entries in zip(*found.values())]

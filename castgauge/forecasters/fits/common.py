@@ -1,5 +1,7 @@
 """Steps that the statistical fits share. `values` is always a matrix with one series per row."""
 
+from collections.abc import Callable, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +18,13 @@ def require_length(values: np.ndarray) -> None:
         raise ValueError(f"A fit needs at least {MIN_LENGTH} values")
 
 
-def aicc(sse: np.ndarray, n_points: int, n_parameters: np.ndarray | int) -> np.ndarray:
+def by_length(series: Sequence[np.ndarray], compute: Callable[[np.ndarray], Sequence[np.ndarray]]) -> list[np.ndarray]:
+    """What `compute` finds per series, given the matrix of each run of equally long ones."""
+    found = [compute(np.array(list(run))) for _, run in groupby(series, len)]
+    return [np.concatenate(parts) for parts in zip(*found)]
+
+
+def aicc(sse: np.ndarray, n_points: np.ndarray | int, n_parameters: np.ndarray | int) -> np.ndarray:
     """The small-sample Akaike criterion of Gaussian errors; infinite for a failed or overfitted candidate."""
     spare = n_points - n_parameters - 1
     penalty = np.where(spare > 0, 2 * n_parameters * n_points / np.maximum(spare, 1), np.inf)

@@ -1,16 +1,17 @@
 """The exponential smoothing family. Each fit runs a grid of candidates over all series in one pass through time, and
 then a finer grid around each series' best weights in a second pass.
 
-Every function returns, per series, the chosen `form`, the `forecast` and its standard `deviations`.
+Every function returns, per series, the chosen `form`, the `forecast` and its standard `deviations`. The series come
+longest first. They may differ in length if all cover a season and the start points; each leaves a pass at its own end.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import product
 
 import numpy as np
 
-from castgauge.forecasters.fits.common import aicc, fit_season, require_length, seasonal_adjustment, slope
+from castgauge.forecasters.fits.common import aicc, by_length, fit_season, require_length, seasonal_adjustment, slope
 
 _LEVEL_WEIGHTS = (0.01, 0.08, 0.2, 0.4, 0.65, 0.95)
 # Trend forms as (name, weight as a share of the level's, damping), and season forms as (name, weight).
@@ -49,40 +50,67 @@ def _start_level(values: np.ndarray, trend: np.ndarray | float) -> np.ndarray:
     return opening.mean(axis=1, keepdims=True) - trend * (opening.shape[1] + 1) / 2
 
 
-def _deviations(sse: np.ndarray, length: int, echoes: np.ndarray) -> np.ndarray:
+def _padded(series: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The series as a matrix with zeros behind their ends, and a column of their lengths."""
+    length = np.array([len(own) for own in series])[:, None]
+    values = np.zeros((len(series), length.max()))
+    values[np.arange(values.shape[1]) < length] = np.concatenate(series)
+    return values, length
+
+
+def _steps(values: np.ndarray, length: np.ndarray, *arrays: np.ndarray) -> Iterator[tuple]:
+    """For each time: the time, a column of the values of the series that reach it, and their rows of the `arrays`."""
+    start = 0
+    for stop in np.unique(length):
+        count = np.count_nonzero(length >= stop)
+        own = [array[:count] for array in arrays]
+        for time in range(start, stop):
+            yield time, values[:count, time, None], *own
+        start = stop
+
+
+def _deviations(sse: np.ndarray, length: np.ndarray, echoes: np.ndarray) -> np.ndarray:
     """Forecast deviations, given how strongly an error carries over to each of the following `horizon` steps."""
     carried = np.cumsum(echoes**2, axis=1) - echoes**2
     return np.sqrt(sse / (length - 1) * (1 + carried))
 
 
-def fit_ets(values: np.ndarray, season: int, horizon: int) -> dict:
+def fit_ets(series: Sequence[np.ndarray], season: int, horizon: int) -> dict:
     """Additive-error exponential smoothing (Hyndman et al., 2008)."""
-    require_length(values)
-    count, length = values.shape
-    season = season if length >= season else 1
+    values, length = _padded(series)
+    count = len(values)
+    season = season if length.min() >= season else 1
     grid = list(product(_LEVEL_WEIGHTS, _TRENDS, _SEASONS if season > 1 else _SEASONS[:1]))
     *weights, damping, seasonal = np.array([(a, t[1], s[1], t[2], s[0] != "N") for a, t, s in grid]).T
-    profile, season_size, _ = fit_season(values, season)
-    adjusted = values - profile[:, np.arange(length) % season]
+
+    def start(values: np.ndarray) -> tuple[np.ndarray, ...]:
+        require_length(values)
+        profile, season_size, _ = fit_season(values, season)
+        adjusted = values - profile[:, np.arange(values.shape[1]) % season]
+        return profile, season_size, slope(adjusted)[:, None], adjusted[:, :_START_POINTS]
+
+    profile, season_size, rise, opening = by_length(series, start)
 
     def gains(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return weights[0], weights[0] * weights[1], (1 - weights[0]) * weights[2]
 
     def smooth(weights: np.ndarray, damping: np.ndarray, seasonal: np.ndarray) -> tuple[np.ndarray, ...]:
-        alpha, beta, gamma = gains(weights)
-        sse = np.zeros((count, alpha.shape[-1]))
-        seasons = profile.T[:, :, None] * (seasonal + sse)
-        trend = slope(adjusted)[:, None] * (damping > 0) + sse
-        level = _start_level(adjusted, trend)
-        for time in range(length):
-            trend *= damping
+        zeros = np.zeros((count, weights[0].shape[-1]))
+        seasons = np.ascontiguousarray(profile.T)[:, :, None] * (seasonal + zeros)
+        trend = rise * (damping > 0) + zeros
+        state = zeros.copy(), _start_level(opening, trend), trend
+        factors = (factor + zeros for factor in (*gains(weights), damping))
+        for time, value, sse, level, trend, alpha, beta, gamma, phi in _steps(values, length, *state, *factors):
+            effect = seasons[time % season, : len(value)]
+            trend *= phi
             level += trend
-            error = values[:, time, None] - level - seasons[time % season]
+            error = value - level
+            error -= effect
             sse += error * error
             level += alpha * error
             trend += beta * error
-            seasons[time % season] += gamma * error
-        return sse, level, trend, seasons
+            effect += gamma * error
+        return *state, seasons
 
     n_weights = np.count_nonzero(weights, axis=0)
     n_parameters = 1 + n_weights + (damping > 0) + (damping % 1 > 0) + seasonal * season_size[:, None]
@@ -96,7 +124,7 @@ def fit_ets(values: np.ndarray, season: int, horizon: int) -> dict:
     reach = np.cumsum(damping**steps, axis=1)
     return {
         "form": [f"ETS(A,{grid[index][1][0]},{grid[index][2][0]})" for index in best],
-        "forecast": level + trend * reach + seasons[(length + steps - 1) % season, :, 0].T,
+        "forecast": level + trend * reach + seasons[(length + steps - 1) % season, np.arange(count)[:, None], 0],
         "deviations": _deviations(sse, length, alpha + beta * reach + gamma * (steps % season == 0)),
     }
 
@@ -105,25 +133,37 @@ def _season_names(factor: np.ndarray, shift: np.ndarray) -> np.ndarray:
     return np.select([(factor != 1).any(axis=1), shift.any(axis=1)], ["multiplicative", "additive"], "none")
 
 
-def fit_theta(values: np.ndarray, season: int, horizon: int) -> dict:
+def _without_season(series: Sequence[np.ndarray], season: int, horizon: int) -> list[np.ndarray]:
+    """Per series: its length, its adjusted values and their slope, the future's factor and shift, and their name."""
+    longest = max(map(len, series))
+
+    def adjust(values: np.ndarray) -> tuple[np.ndarray, ...]:
+        require_length(values)
+        count, length = values.shape
+        factor, shift = seasonal_adjustment(values, season, horizon)
+        adjusted = (values - shift[:, :length]) / factor[:, :length]
+        padded = np.hstack([adjusted, np.zeros((count, longest - length))])
+        future = factor[:, length:], shift[:, length:], _season_names(factor, shift)
+        return np.full((count, 1), length), padded, slope(adjusted)[:, None], *future
+
+    return by_length(series, adjust)
+
+
+def fit_theta(series: Sequence[np.ndarray], season: int, horizon: int) -> dict:
     """The Theta method as simple exponential smoothing with drift (Hyndman and Billah, 2003), with theta optimised."""
-    require_length(values)
-    length = values.shape[1]
-    factor, shift = seasonal_adjustment(values, season, horizon)
-    adjusted = (values - shift[:, :length]) / factor[:, :length]
+    length, adjusted, rise, factor, shift, names = _without_season(series, season, horizon)
     alpha, share = np.array(list(product(_LEVEL_WEIGHTS, _TREND_SHARES))).T
 
-    def smooth(alpha: np.ndarray, drift: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        level = _start_level(adjusted, drift) + np.zeros_like(alpha)
-        sse = np.zeros_like(level)
-        for time in range(length):
+    def smooth(alphas: np.ndarray, drifts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        zeros = np.zeros((len(adjusted), alphas.shape[-1]))
+        state = zeros.copy(), _start_level(adjusted, drifts) + zeros
+        for _, value, sse, level, alpha, drift in _steps(adjusted, length, *state, alphas + zeros, drifts + zeros):
             level += drift
-            error = adjusted[:, time, None] - level
+            error = value - level
             sse += error * error
             level += alpha * error
-        return sse, level
+        return state
 
-    rise = slope(adjusted)[:, None]
     best = aicc(smooth(alpha, rise * share)[0], length, 2 + share).argmin(axis=1)
     drift = rise * share[best, None]
     (alpha,), sse, level = _refined(alpha[None, best], lambda candidates: smooth(candidates[0], drift))
@@ -131,46 +171,48 @@ def fit_theta(values: np.ndarray, season: int, horizon: int) -> dict:
     echoes = np.repeat(alpha, horizon, axis=1)
     thetas = 1 / (1 - share[best])
     return {
-        "form": [f"Theta({theta:g}, season={name})" for theta, name in zip(thetas, _season_names(factor, shift))],
-        "forecast": line * factor[:, length:] + shift[:, length:],
-        "deviations": _deviations(sse, length, echoes) * factor[:, length:],
+        "form": [f"Theta({theta:g}, season={name})" for theta, name in zip(thetas, names)],
+        "forecast": line * factor + shift,
+        "deviations": _deviations(sse, length, echoes) * factor,
     }
 
 
-def fit_ces(values: np.ndarray, season: int, horizon: int) -> dict:
+def fit_ces(series: Sequence[np.ndarray], season: int, horizon: int) -> dict:
     """Complex exponential smoothing (Svetunkov, Kourentzes and Ord, 2022)."""
-    require_length(values)
-    length = values.shape[1]
-    factor, shift = seasonal_adjustment(values, season, horizon)
-    adjusted = (values - shift[:, :length]) / factor[:, :length]
+    length, adjusted, _, factor, shift, names = _without_season(series, season, horizon)
     real, imaginary = np.array(list(product(_CES_REAL, _CES_IMAGINARY))).T
 
+    def advance(error: np.ndarray | float, level: np.ndarray, potential: np.ndarray, *factors: np.ndarray) -> None:
+        lost = factors[0] * potential
+        potential *= factors[1]
+        potential += level
+        potential += factors[2] * error
+        level -= lost
+        level += factors[3] * error
+
     def smooth(real: np.ndarray, imaginary: np.ndarray, further_steps: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        level = _start_level(adjusted, np.zeros_like(real))
-        potential = level / real
-        sse = np.zeros_like(level)
-        path = []
-        for time in range(length + further_steps):
-            if time < length:
-                error = adjusted[:, time, None] - level
-            else:
-                error = 0.0
-                path.append(level)
+        levels = _start_level(adjusted, np.zeros_like(real))
+        squares = np.zeros_like(levels)
+        factors = (own + squares for own in (1 - imaginary, 1 - real, real + imaginary, real - imaginary))
+        state = levels, levels / real, *factors
+        for _, value, sse, level, *others in _steps(adjusted, length, squares, *state):
+            error = value - level
             sse += error * error
-            level, potential = (
-                level - (1 - imaginary) * potential + (real - imaginary) * error,
-                level + (1 - real) * potential + (real + imaginary) * error,
-            )
-        return sse, np.array(path)
+            advance(error, level, *others)
+        path = []
+        for _ in range(further_steps):
+            path.append(levels.copy())
+            advance(0.0, *state)
+        return squares, np.array(path)
 
     best = aicc(smooth(real, imaginary)[0], length, 2 + (imaginary != 1)).argmin(axis=1)
     imaginary = imaginary[best, None]
     (excess,), sse, path = _refined(real[None, best] - 1, lambda near: smooth(1 + near[0], imaginary, horizon))
     real = 1 + excess
     echoes = np.repeat(real - imaginary, horizon, axis=1)
-    forms = zip(real[:, 0], imaginary[:, 0], _season_names(factor, shift))
+    forms = zip(real[:, 0], imaginary[:, 0], names)
     return {
         "form": [f"CES({a:.3g}+{b:g}i, season={name})" for a, b, name in forms],
-        "forecast": np.hstack(path) * factor[:, length:] + shift[:, length:],
-        "deviations": _deviations(sse, length, echoes) * factor[:, length:],
+        "forecast": np.hstack(path) * factor + shift,
+        "deviations": _deviations(sse, length, echoes) * factor,
     }

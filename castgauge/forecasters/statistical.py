@@ -20,13 +20,19 @@ FALLBACK_FORM = "seasonal naive"
 
 
 class Fitted(LocalForecaster):
-    """A fitted model with normal quantiles. It adds its `form`, and `fell_back` where the seasonal naive stood in."""
+    """A fitted model with normal quantiles. It adds its `form`, and `fell_back` where the seasonal naive stood in.
+
+    `mixes_shapes` says that its `fit` takes the `mixed` batches of `in_batches`.
+    """
 
     fit: ClassVar[BatchFunction]
+    mixes_shapes: ClassVar[bool] = False
+    shares_work = True
 
     def model(self) -> Column:
         fields = "form string, forecast array<double>, deviations array<double>"
-        return in_batches(type(self).fit, fields, F.col("context"), F.col("seasonality"), F.col("horizon"))
+        arguments = F.col("context"), F.col("seasonality"), F.col("horizon")
+        return in_batches(type(self).fit, fields, *arguments, mixed=self.mixes_shapes)
 
     def outputs(self, model: Column) -> dict[str, Column]:
         fell_back = ~arrays.all_finite(F.concat(model["forecast"], model["deviations"]))
@@ -47,6 +53,7 @@ class AutoEts(Fitted):
 
     name = "auto_ets"
     fit = fit_ets
+    mixes_shapes = True
 
 
 @FORECASTERS.register
@@ -63,6 +70,7 @@ class AutoTheta(Fitted):
 
     name = "auto_theta"
     fit = fit_theta
+    mixes_shapes = True
 
 
 @FORECASTERS.register
@@ -71,6 +79,7 @@ class AutoCes(Fitted):
 
     name = "auto_ces"
     fit = fit_ces
+    mixes_shapes = True
 
 
 @FORECASTERS.register

@@ -116,6 +116,10 @@ def _by_metric(names: Sequence[str], code: Column, epsilon: Column, value: Calla
     return F.coalesce(*(F.when(code == place, option) for place, option in enumerate(options, start=1)))
 
 
+def _code(names: Sequence[str], request: Column) -> Column:
+    return F.array_position(texts(names), F.upper(request["name"]))
+
+
 def contributions(names: Sequence[str]) -> Column:
     """In a scored frame with a list of `metrics`: all that the forecast adds to each of them, to replace its lists.
 
@@ -146,8 +150,7 @@ def contributions(names: Sequence[str]) -> Column:
         return arrays.let(_series().terms(term), fields_from)
 
     def of_request(request: Column, place: Column) -> Column:
-        code = F.array_position(texts(names), F.upper(request["name"]))
-        return arrays.let(code, lambda bound: entry(bound, or_zero(request["epsilon"]), place))
+        return arrays.let(_code(names, request), lambda bound: entry(bound, or_zero(request["epsilon"]), place))
 
     sizes = F.array_compact("actual")
     return F.struct(
@@ -162,8 +165,34 @@ def task_scores(reduced: DataFrame, keys: Sequence[str], names: Sequence[str]) -
 
     Each is pooled per window and target, then averaged.
     """
+    parts = reduced.select(*keys, "window_idx", "target_name", "contributions.*").select("*", F.inline_outer("parts"))
+    return _scores_of_parts(parts, keys, names)
+
+
+def coded_metrics(names: Sequence[str]) -> Column:
+    """The list of `metrics` in the form that `task_scores_of_steps` takes."""
+
+    def coded(request: Column, place: Column) -> Column:
+        epsilon = or_zero(request["epsilon"]).alias("_epsilon")
+        return F.struct(place.alias("_place"), _code(names, request).alias("_metric"), epsilon)
+
+    return F.transform("metrics", coded)
+
+
+def task_scores_of_steps(steps: DataFrame, step: Step, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """`task_scores` for metrics that are pooled by mean, from one row per step with its `coded_metrics`.
+
+    This needs no lambdas and so runs as generated code, which pays where a series has many forecasts.
+    """
+    term = defined(_by_metric(names, F.col("_metric"), F.col("_epsilon"), lambda metric: metric.term(step)))
+    parts = steps.select("*", F.inline_outer("coded_metrics"))
+    parts = parts.withColumns({"_total": term, "size_total": F.abs(step.actual)})
+    counts = {"_count": F.isnotnull("_total").cast("int"), "size_count": F.isnotnull("size_total").cast("int")}
+    return _scores_of_parts(parts.withColumns(counts), keys, names)
+
+
+def _scores_of_parts(parts: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     pool = [*keys, "window_idx", "target_name", "_place"]
-    parts = reduced.select(*pool[:-1], "contributions.*").select("*", F.inline_outer("parts"))
     pooled = parts.groupBy(*pool, "_metric", "_epsilon").agg(
         F.try_divide(F.sum("_total"), F.sum("_count")).alias("_pooled"),
         F.try_divide(F.sum("size_total"), F.sum("size_count")).alias("_size"),
