@@ -62,6 +62,7 @@ class AutoArima(Fitted):
 
     name = "auto_arima"
     fit = fit_arima
+    mixes_shapes = True
 
 
 @FORECASTERS.register

@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from castgauge import Benchmark, slot_inputs
-from castgauge.forecasters import AutoMix
+from castgauge.forecasters import AutoMix, StatisticalEnsemble
+from castgauge.forecasters.fits import arima
 from castgauge.forecasters.fits.smoothing import fit_ces, fit_ets, fit_theta
 from tests.builders import NAN, series, task, write_tables
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, tuples_of
 
 
 def walks(lengths):
@@ -16,7 +17,7 @@ def walks(lengths):
     return [50 + generator.normal(size=length).cumsum() + np.resize([0, 6, 2, -4], length) for length in lengths]
 
 
-@pytest.mark.parametrize("fit", [fit_ets, fit_theta, fit_ces])
+@pytest.mark.parametrize("fit", [fit_ets, fit_theta, fit_ces, arima.fit_arima])
 def test_series_of_different_lengths_and_horizons_are_fitted_together_as_alone(fit):
     pasts = walks([300, 41, 41, 40, 10])
     with np.errstate(all="ignore"):
@@ -47,3 +48,15 @@ def test_mixes_score_the_same_step_by_step_as_from_their_lists(spark, tmp_path):
     assert chosen.where(F.col("validation_error") > 0).count() == len(tasks)
     assert len(found[0]) == 35 * len(tasks)
     assert_same_rows(*found)
+
+
+def test_a_rare_shape_meets_in_one_task_and_a_common_one_is_spread(spark):
+    shapes = spark.range(2040).selectExpr("id AS task_id", "0 AS window_idx", "'a' AS series_id", "'y' AS target_name")
+    past = F.array_repeat(F.lit(1.0), F.when(F.col("task_id") < 40, 30).otherwise(500))
+    inputs = shapes.withColumns({"past": past, "seasonality": F.lit(4), "horizon": F.lit(3)})
+    prepared = StatisticalEnsemble().prepare(inputs)
+    placed = tuples_of(prepared.select(F.size("context"), F.spark_partition_id()))
+    assert len(placed) == 2040
+    assert len({partition for length, partition in placed if length == 30}) == 1
+    spread = len({partition for length, partition in placed if length == 500})
+    assert spread >= min(spark.sparkContext.defaultParallelism, 4)
