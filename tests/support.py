@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from castgauge.session import MAX_BROADCAST_ROWS, MIN_SEGMENT_ROWS
-from castgauge.sources.storage import scratch_root
+from castgauge.sources.storage import fresh_folder
 from castgauge.specification import statements
 from tests.builders import add_file
 
@@ -62,7 +62,7 @@ def plan_of(frame: DataFrame) -> str:
 
 def with_stored_rows(spark: SparkSession, action: Callable[[], Any]) -> tuple[Any, int]:
     """What the action returns, and how many rows of intermediate results it stored."""
-    root = Path(urlparse(scratch_root(spark)).path)
+    root = Path(urlparse(fresh_folder(spark, "unused")).path).parent
     before = set(root.rglob("part-*.parquet"))
     result = action()
     return result, sum(pq.read_metadata(path).num_rows for path in set(root.rglob("part-*.parquet")) - before)
