@@ -2,10 +2,13 @@
 
 import numpy as np
 
+from castgauge import Benchmark, slot_inputs
+from castgauge.forecasters.fits.trees import BINS
+from castgauge.forecasters.lag_features import LagFeatures
 from castgauge.plans import forecasts
-from castgauge.session import MIN_SEGMENT_ROWS
+from castgauge.session import MAX_BROADCAST_ROWS, MIN_SEGMENT_ROWS
 from tests.builders import series, task, write_tables
-from tests.support import assert_same_rows, rows_of, session_settings, with_stored_rows
+from tests.support import assert_same_rows, plan_of, rows_of, session_settings, with_stored_rows
 
 LENGTH = 200
 SERIES_BY_DATASET = {1: 20, 2: 1}
@@ -45,3 +48,28 @@ def test_forecasting_stores_no_training_rows_for_small_or_large_windows(spark, t
         spread, stored_when_spread = run()
     assert len(together) == 21 and stored < stored_when_spread < N_POINTS / 10
     assert_same_rows(spread, together)
+
+
+def test_many_windows_of_few_tasks_are_cut_without_shuffling_the_series(spark, tmp_path):
+    data = [series(name, range(40)) for name in "ab"]
+    data_dir = write_tables(tmp_path, eval_tasks=[task(n, 2, num_windows=10) for n in (1, 2)], series=data)
+
+    def cut(max_broadcast_rows):
+        with session_settings(spark, {MAX_BROADCAST_ROWS: str(max_broadcast_rows)}):
+            inputs = slot_inputs(Benchmark.load(spark, data_dir))
+            return rows_of(inputs), "SortMergeJoin" in plan_of(inputs)
+
+    in_place, is_shuffled = cut(2)
+    assert len(in_place) == 2 * 10 * 2 and not is_shuffled
+    moved, is_shuffled = cut(1)
+    assert is_shuffled
+    assert_same_rows(moved, in_place)
+
+
+def test_the_bins_of_a_numeric_covariate_take_one_byte_each(spark, tmp_path):
+    data = [series("a", range(200), price=[None, 1e6, *[1.0] * 198])]
+    data_dir = write_tables(tmp_path, eval_tasks=[task(1, known_dynamic_columns=["price"])], series=data)
+    inputs = slot_inputs(Benchmark.load(spark, data_dir))
+    binned = inputs.select(*LagFeatures(inputs).columns()).select("known_price")
+    assert binned.dtypes == [("known_price", "array<tinyint>")]
+    assert rows_of(binned) == [{"known_price": [0, BINS - 1, *[BINS // 2] * 198]}]
