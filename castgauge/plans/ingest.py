ingest_long_files: don't read the dataset folders back

Symptom: ingest_long_files took 26.9 CPU seconds for 5,000 small files (2,688 a GB), of which parsing them was about 2.
Evidence: After writing 3,763 dataset folders it listed them twice, with a task per folder, and opened every file again in 941 more tasks only to return the rows it had just written.
Fix: The ingest jobs store their new series once in a compact scratch table, write the same folders from it, and read that table instead of the folders. Series of earlier runs still come from their folders.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1223 -> 827 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.09 GB, longest task 82 -> 84 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 5504 -> 3882 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 0.54 GB, longest task 542 -> 400 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 1415 -> 925 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.09 GB, longest task 114 -> 108 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -35,7 +35,7 @@ class _Ingest:
         self.kind = kind
         self.store = CatalogStore(spark, output.folder)
         self.ledger = CommitFolder(spark, output.path(f"{kind}/files"))
-        self.series = CommitFolder(spark, output.path(f"{kind}/series"), folder_per)
+        self.series = CommitFolder(spark, output.path(f"{kind}/series"), folder_per, staged=True)
 
     def pending(self, data_dir: str, folder: str | None) -> DataFrame:
         """The files that no earlier run has finished."""

@@ -8,6 +8,7 @@ stores. A table has one writer at a time.
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,13 +25,18 @@ _PART = "part"
 
 
 class CommitFolder:
-    """A table made of its latest whole copy and the parts added since. `folder_per` is as in `write_parquet`."""
+    """A table made of its latest whole copy and the parts added since.
 
-    def __init__(self, spark: SparkSession, path: str, folder_per: str | None = None):
+    `folder_per` and `staged` are as in `write_parquet`. What this object has staged, it reads from the compact copy.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, folder_per: str | None = None, staged: bool = False):
         self.spark = spark
         self.folder_per = folder_per
+        self.staged = staged
         self.path = path
         self._schema: StructType | None = None
+        self._staged_writes: dict[str, DataFrame] = {}
 
     def live_paths(self) -> list[str]:
         """The folders that make up the table now. All others are superseded or unfinished and can be cleared out."""
@@ -44,11 +50,14 @@ class CommitFolder:
 
     def read(self) -> DataFrame:
         """The table as of now; later writes don't change the returned frame."""
-        paths = self.live_paths()
-        if not paths:
+        writes = {posixpath.basename(path): path for path in self.live_paths()}
+        if not writes:
             raise FileNotFoundError(f"No finished write in {self.path}")
-        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(*paths, recursiveFileLookup=True)
+        scans = [scan for name, scan in self._staged_writes.items() if name in writes]
+        if paths := [path for name, path in writes.items() if name not in self._staged_writes]:
+            reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
+            scans.append(reader.parquet(*paths, recursiveFileLookup=True))
+        return reduce(DataFrame.unionByName, scans)
 
     def append(self, frame: DataFrame) -> DataFrame:
         """Add rows to the table and return a scan of them."""
@@ -75,8 +84,12 @@ class CommitFolder:
     def _commit(self, frame: DataFrame, kind: str) -> DataFrame:
         started = list_paths(self.spark, f"{self.path}/[0-9]*")
         number = int(posixpath.basename(started[-1]).partition("-")[0]) + 1 if started else 0
+        name = f"{number:010d}-{kind}"
         self._schema = frame.schema
-        return write_parquet(frame, f"{self.path}/{number:010d}-{kind}", self.folder_per)
+        scan = write_parquet(frame, f"{self.path}/{name}", self.folder_per, self.staged)
+        if self.staged:
+            self._staged_writes[name] = scan
+        return scan
 
 
 @dataclass(frozen=True)

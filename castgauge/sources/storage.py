@@ -84,18 +84,23 @@ def _grouped_by(frame: DataFrame, name: str) -> DataFrame:
     return frame.hint("rebalance", F.col(name))
 
 
-def write_parquet(frame: DataFrame, path: str, folder_per: str | None = None) -> DataFrame:
+def write_parquet(frame: DataFrame, path: str, folder_per: str | None = None, staged: bool = False) -> DataFrame:
     """Write a frame to a new folder, which ends up with a `_SUCCESS` marker, and return a scan of it.
 
     With `folder_per`, each value of that column gets a subfolder. The files keep the column, so each subfolder is a
     complete table too. Rows are brought together by that column first; on a cluster, many tasks share a large value.
+
+    Listing and opening many small subfolders costs far more than their rows do. With `staged`, the rows are therefore
+    materialized first, and the scan is of that compact copy.
     """
+    if staged:
+        frame = materialize(frame, "staged")
     writer = frame.write
     if folder_per is not None:
         grouped = _grouped_by(frame, folder_per).withColumn(f"by_{folder_per}", F.col(folder_per))
         writer = grouped.write.partitionBy(f"by_{folder_per}")
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path, recursiveFileLookup=True)
+    return frame if staged else frame.sparkSession.read.schema(frame.schema).parquet(path, recursiveFileLookup=True)
 
 
 def write_documents(documents: DataFrame, path: str, ending: str) -> None:

@@ -12,7 +12,7 @@ from castgauge.sources.catalog_store import CatalogStore
 from castgauge.sources.commits import CommitFolder
 from tests import plain_files
 from tests.builders import dataset, days, raw_files, write_tables
-from tests.support import assert_same_rows, frame_of, rows_of, tuples_of
+from tests.support import assert_same_rows, frame_of, rows_of, session_settings, tuples_of
 
 
 def array_file(*variables):
@@ -154,6 +154,40 @@ def test_a_restart_on_a_folder_converts_only_the_new_files(spark, tmp_path, out)
     assert len(list(Path(out).glob("sequences/series/*/by_dataset_id=*"))) == 2
 
 
+def test_dataset_folders_are_written_in_full_but_neither_listed_nor_read_back(spark, tmp_path, out):
+    files = raw_files("long", {f"{n}.csv": f"date,v\n2024-01-01,{n}\n" for n in range(5)})
+    context = spark.sparkContext
+    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4"}):
+        listings = context._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_PARALLEL_LISTING_JOB_COUNT()
+        before = listings.getCount()
+        series = ingest.ingest_long_files(spark, write_tables(tmp_path, raw_files=files), out)
+        assert listings.getCount() == before
+    assert not [path for path in series.inputFiles() if "by_dataset_id" in path]
+    folders = sorted(Path(out).glob("long/series/*/by_dataset_id=*"))
+    stored = [tuples_of(spark.read.parquet(str(folder)), *series.columns) for folder in folders]
+    assert len(stored) == 5 and stored == [[row] for row in tuples_of(series)]
+
+
+def test_long_files_keep_null_keys_and_repeats_across_empty_and_stopped_runs(spark, tmp_path, out, monkeypatch):
+    def run(*files):
+        rows = [dict(zip(["file_id", "dataset_id", "content"], file), kind="long", path="a.csv") for file in files]
+        series = ingest.ingest_long_files(spark, write_tables(tmp_path, raw_files=rows), out)
+        return tuples_of(series, "file_id", "target")
+
+    def stop(*_):
+        raise InterruptedError
+
+    # Made up for the test: an empty file, and one with a missing value and a row without an id.
+    content = "id,date,v\na,2024-01-02,\na,2024-01-01,1\n,2024-01-01,9\n"
+    assert run() == run((1, 1, "")) == []
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ingest._Ingest, "finish", stop)
+        run((2, None, content))
+    found = run((3, 1, content), (3, 1, content), (None, 2, content))
+    assert found == [(2, [1, None]), (3, [1, 1, None, None]), (None, [1, None])]
+    assert found == tuples_of(CommitFolder(spark, f"{out}/long/series").read(), "file_id", "target")
+
+
 def test_collected_summaries_feed_a_leaderboard(spark, tmp_path, out):
     contents = {
         "old.csv": "model_name,cutoff,test_error\nseasonal_naive,-8,2\nother,-8,9\n",
