ingest_array_files: read only the lists of targets

Symptom: ingest_array_files took 34.1 CPU seconds for 3,000 small files (3,408 a GB), and 11.9 once it no longer read its dataset folders back.
Evidence: After the write, the costliest stage was parsing (2.5 JVM seconds). It decoded the times and values of every variable, although the job drops all but the targets straight away.
Fix: with_variables takes a variable type and decodes only the lists of that type. Other variables keep their names, so a covariate named like a target still sets the file aside.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1290 -> 716 s, shuffle 0.12 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.10 GB, longest task 42 -> 49 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 3878 -> 2845 s, shuffle 0.67 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 0.58 GB, longest task 235 -> 315 s, peak JVM execution memory of a task 170 -> 172 MB; with hot keys, at 1 GB of input CPU 1193 -> 688 s, shuffle 0.12 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.10 GB, longest task 39 -> 52 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -21,20 +21,27 @@ def _read_list(cell: Column, element_type: str) -> Column:
     return F.from_json(as_json, f"array<{element_type}>")
 
 
-def _variable(row: Column) -> Column:
+def _variable(row: Column, variable_type: str | None) -> Column:
     """A cell that holds no list counts as an empty one; a list with anything but numbers leaves `values` null."""
     times = F.transform(F.coalesce(_read_list(row["timestamps"], "string"), F.array()), to_time)
     no_list = F.when(_read_list(row["values"], "string").isNull(), F.array())
     values = F.coalesce(F.transform(_read_list(row["values"], "double"), defined), no_list)
+    if variable_type is not None:
+        is_wanted = row["variable_type"] == variable_type
+        times, values = F.when(is_wanted, times), F.when(is_wanted, values)
     named = row["variable_name"].alias("name"), row["variable_type"].alias("type")
     return F.struct(*named, times.alias("times"), values.alias("values"))
 
 
-def with_variables(parsed: DataFrame) -> DataFrame:
-    """Replace a parsed file's `columns` by `variables`, a list of struct(name, type, times, values)."""
+def with_variables(parsed: DataFrame, variable_type: str | None = None) -> DataFrame:
+    """Replace a parsed file's `columns` by `variables`, a list of struct(name, type, times, values).
+
+    With a `variable_type`, only the lists of that type are read. Other variables keep just their name and type.
+    """
     blank = F.array_repeat(F.lit(None).cast("string"), row_count())
     rows = F.arrays_zip(*(F.coalesce(cells_of(name), blank).alias(name) for name in _COLUMNS))
-    return parsed.withColumn("variables", arrays.computed_once(F.transform(rows, _variable))).drop("columns")
+    variables = F.transform(rows, lambda row: _variable(row, variable_type))
+    return parsed.withColumn("variables", arrays.computed_once(variables)).drop("columns")
 
 
 def _of_type(variable_type: str | None) -> Column:
@@ -97,7 +104,7 @@ def target_files(parsed: DataFrame) -> DataFrame:
     times = F.sort_array(F.array_distinct(F.array_compact(F.flatten("targets.times"))))
     step = calendar.seconds_in(arrays.commonest(arrays.lagged_differences(F.col("times"), 1)))
     files = (
-        with_variables(parsed)
+        with_variables(parsed, TARGET)
         .withColumn("targets", _of_type(TARGET))
         .withColumn("times", times)
         .withColumn("step", step)

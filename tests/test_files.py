@@ -6,13 +6,15 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from castgauge.operators import array_files
 from castgauge.operators.detection import Layout, detect_layout
 from castgauge.plans import imports, ingest, leaderboards, readings
 from castgauge.sources.catalog_store import CatalogStore
 from castgauge.sources.commits import CommitFolder
+from castgauge.sources.files import load_files, parse_tables
 from tests import plain_files
 from tests.builders import dataset, days, raw_files, write_tables
-from tests.support import assert_same_rows, frame_of, rows_of, session_settings, tuples_of
+from tests.support import assert_same_rows, frame_of, plan_of, rows_of, session_settings, tuples_of
 
 
 def array_file(*variables):
@@ -239,6 +241,34 @@ def test_files_of_one_dataset_with_different_horizons_both_reach_the_store(spark
     assert tuples_of(errors, "prediction_length", "metric_value") == [(14, 10.5), (24, 12.5)]
 
 
+def test_only_the_lists_of_targets_are_read_for_resampling(spark, tmp_path):
+    content = array_file(("a", "target", TWO_DAYS, [1, 2]), ("b", "covariate", TWO_DAYS, [3, 4]))
+    data_dir = write_tables(tmp_path, raw_files=raw_files("arrays", {"a.csv": content}))
+    parsed = parse_tables(load_files(spark, data_dir, "arrays"))
+    assert "variable_type = target) THEN" in plan_of(array_files.target_files(parsed))
+    assert tuples_of(array_files.with_variables(parsed, "target"), "variables.values") == [([[1, 2], None],)]
+    assert tuples_of(array_files.with_variables(parsed), "variables.values") == [([[1, 2], [3, 4]],)]
+
+
+def test_array_files_keep_null_keys_and_repeats_and_any_variable_can_take_a_name(spark, tmp_path, out):
+    # Made up for the test: a repeated file id, missing names and types, a covariate named like a target, no content.
+    target = ("a", "target", TWO_DAYS, [1, 2])
+    files = [
+        (1, None, array_file(target, (None, "covariate", None, None), ("b", None, TWO_DAYS, [5, 6]))),
+        (1, None, array_file(("a", "target", TWO_DAYS, [3, None]))),
+        (2, 1, array_file(target, ("a", "covariate", TWO_DAYS, [3, 4]))),
+        (3, 1, array_file(("a", "covariate", TWO_DAYS, [3, 4]))),
+        (4, 1, ""),
+        (None, 1, array_file(target)),
+    ]
+    rows = [dict(zip(["file_id", "dataset_id", "content"], file), kind="arrays", path="a.csv") for file in files]
+    series = ingest.ingest_array_files(spark, write_tables(tmp_path, raw_files=rows), out)
+    assert tuples_of(series, "file_id", "series_id", "target") == [(1, "a", [2, 2]), (None, "a", [1, 2])]
+    skipped = CommitFolder(spark, f"{out}/arrays/files").read().where("file_id > 1")
+    reasons = [(2, "a target is malformed"), (3, "fewer than two times"), (4, "unreadable: no data row")]
+    assert tuples_of(skipped, "file_id", "error_message") == reasons
+
+
 def test_known_names_go_before_content(spark):
     rows = [("x", 1, None, "2024-01-01", 1)] * 3
     table = frame_of(spark, "kind string, ID int, seen date, ds string, v double", rows)
