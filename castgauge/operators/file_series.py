evaluate_wide_files: find the time column once per file

Symptom: evaluate_wide_files took 32.5 CPU seconds for 3,000 small files (3,249 a GB), and 10.1 once it no longer read its folders back. Its cost still grew with the square of a file's number of columns.
Evidence: The plan had the search for the time column inside the filter over the columns, so all names were searched again for every column.
Fix: The name of the time column is found once per file, and the filter compares with it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1083 -> 678 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.11 GB, longest task 48 -> 53 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 3964 -> 2602 s, shuffle 0.30 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 0.61 GB, longest task 302 -> 245 s, peak JVM execution memory of a task 170 -> 173 MB; with hot keys, at 1 GB of input CPU 1119 -> 673 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.11 GB, longest task 50 -> 51 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -100,8 +100,10 @@ def long_series(files: DataFrame) -> DataFrame:
 
 def wide_files(parsed: DataFrame) -> DataFrame:
     """Per wide file: the `times` in its timestamp column, or else its first, and the other numeric columns."""
-    time_column = F.coalesce(first_present(["timestamp"]), F.get("columns.name", 0))
-    layout = parsed.select(
+    # Found once per file: inside the lambda below, the search through all names would be repeated for every column.
+    named = parsed.withColumn("time_column", F.coalesce(first_present(["timestamp"]), F.get("columns.name", 0)))
+    time_column = F.col("time_column")
+    layout = named.select(
         *FILE_KEY,
         "path",
         "problem",

@@ -6,7 +6,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from castgauge.operators import array_files
+from castgauge.operators import array_files, file_series
 from castgauge.operators.detection import Layout, detect_layout
 from castgauge.plans import imports, ingest, leaderboards, readings
 from castgauge.sources.catalog_store import CatalogStore
@@ -269,6 +269,35 @@ def test_array_files_keep_null_keys_and_repeats_and_any_variable_can_take_a_name
     assert tuples_of(skipped, "file_id", "error_message") == reasons
 
 
+def test_the_time_column_of_a_wide_file_is_looked_for_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path, raw_files=raw_files("wide", {"a.csv": "a,timestamp,b\n1,2024-01-01,2\n"}))
+    files = file_series.wide_files(parse_tables(load_files(spark, data_dir, "wide")))
+    assert plan_of(files).count("array_intersect(") == 1
+    assert tuples_of(files, "targets.name") == [(["a", "b"],)]
+
+
+def test_wide_files_keep_null_keys_and_repeats_across_a_stopped_run(spark, tmp_path, out, monkeypatch):
+    def run(*files):
+        rows = [dict(zip(["file_id", "dataset_id", "content"], file), kind="wide", path="a.csv") for file in files]
+        results = ingest.evaluate_wide_files(spark, write_tables(tmp_path, raw_files=rows), out, horizon=1)
+        return tuples_of(results, "file_id", "status", "n_series", "n_points", "mae")
+
+    def stop(*_):
+        raise InterruptedError
+
+    # Made up for the test: unsorted rows with a missing value and an empty column, and a file without content.
+    content = "day,a,empty\n2024-01-03,4,\n2024-01-01,1,\n2024-01-02,,\n"
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ingest._Ingest, "score", stop)
+        run((1, None, content))
+    assert run((2, 1, content), (2, 1, content), (3, 1, ""), (None, 1, content)) == [
+        (1, "success", 1, 2, 3),
+        *[(2, "success", 4, 8, 3)] * 2,
+        (3, "failed", None, None, None),
+        (None, "failed", None, None, None),
+    ]
+
+
 def test_known_names_go_before_content(spark):
     rows = [("x", 1, None, "2024-01-01", 1)] * 3
     table = frame_of(spark, "kind string, ID int, seen date, ds string, v double", rows)
